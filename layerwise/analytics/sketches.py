@@ -70,22 +70,22 @@ def estimate_frequent_records(rows: DataFrame, keys: Sequence[str], share: float
     """
     slots = math.ceil(_FREQUENT_ERROR_FACTOR / (share / 5))
     cells = ", ".join(f"coalesce(STRING({quoted(name)}), '')" for name in keys)
-    types = dict(rows.dtypes)
-    # Sketches are merged in two steps, so that no task receives one from every split.
+    # Sketches are merged in two steps, so that no task receives one from every split. The second
+    # step groups by a constant because Spark cannot combine no sketches at all.
     merged = (
         rows.selectExpr(f"concat_ws(',', {cells}) AS item", "spark_partition_id() AS split")
         .groupBy(F.pmod("split", F.lit(_MERGE_GROUPS)))
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {slots}) AS sketch"))
-        .selectExpr("sum(rows) AS rows", f"approx_top_k_combine(sketch, {slots}) AS sketch")
+        .agg(F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(item, {slots}) AS top"))
+        .groupBy(F.lit("everything"))
+        .agg(F.expr("sum(rows) AS rows"), F.expr(f"approx_top_k_combine(top, {slots}) AS top"))
     )
+    types = dict(rows.dtypes)
+    values = [
+        f"CAST(nullif(split_part(item, ',', {place}), '') AS {types[name]}) AS {quoted(name)}"
+        for place, name in enumerate(keys, start=1)
+    ]
     return (
-        merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
+        merged.selectExpr("rows", f"inline(approx_top_k_estimate(top, {math.ceil(2 / share)}))")
         .where(f"count > {literal(0.75 * share)} * rows")
-        .selectExpr(
-            *(
-                f"CAST(nullif(split_part(item, ',', {place}), '') AS {types[name]}) AS {quoted(name)}"
-                for place, name in enumerate(keys, start=1)
-            ),
-            "count AS estimated_rows",
-        )
+        .selectExpr(*values, "count AS estimated_rows")
     )

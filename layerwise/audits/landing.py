@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
 from layerwise.functions.delimited import split_fields
-from layerwise.functions.numbers import is_fraction, is_integer, is_real
-from layerwise.functions.sql import array_of, literal
+from layerwise.functions.numbers import is_fraction
+from layerwise.functions.sql import array_of
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import aggregate_by
+from layerwise.operators.inference import MISSING, cell_rank, inferred_type
 from layerwise.operators.rules import keep_valid
 from layerwise.plans.lean import declared_schema
-from layerwise.sources.headers import bind_by_name, bind_by_position
+from layerwise.sources.headers import bind_by_name, bind_by_position, slots_of
 from layerwise.sources.line_tables import data_lines, describe_files, index_files
 
-# The texts that type inference takes for a missing cell.
-MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
-
 
 def check_headers(lines: DataFrame, contract: TableContract) -> DataFrame:
     """Per file: its delimiter, its normalised names and the contract's columns that it lacks."""
@@ -35,7 +33,10 @@ def check_rows(lines: DataFrame, contract: TableContract) -> DataFrame:
 
     The verdict is the first of `empty`, `long_lines` and `fractions` that applies, or else `ok`.
     """
-    files = index_files(lines, contract.integers)
+    # By position, because a refused file may have an integer column twice.
+    is_integer = f"array_contains({array_of(contract.integers)}, name)"
+    positions = f"transform(names, (name, i) -> IF({is_integer}, i, NULL))"
+    files = index_files(lines, f"array_compact({positions}) AS slots")
     fractions = f"size(filter(slots, slot -> {is_fraction('get(fields, slot)')}))"
     counts = (
         data_lines(lines, files)
@@ -71,33 +72,19 @@ def check_rows(lines: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Per column of each readable file: the narrowest type that holds all of its cells.
-
-    An `integer` column has no missing cell, a `double` column only numbers and missing cells, and
-    a single other text makes it a `string` column.
-    """
-    kind = f"""CASE
-        WHEN cell IS NULL OR cell IN ({", ".join(map(literal, MISSING_MARKERS))}) THEN 'missing'
-        WHEN {is_integer("cell")} THEN 'integer'
-        WHEN {is_real("cell")} THEN 'double'
-        ELSE 'string'
-    END"""
-    inferred_type = """CASE
-        WHEN bool_and(kind = 'integer') THEN 'integer'
-        WHEN bool_or(kind = 'string') THEN 'string'
-        ELSE 'double'
-    END"""
+    """Per column of each readable file: its missing cells and the type that all its cells fit."""
+    rank = f"{cell_rank('cell')} AS rank"
     return (
         data_lines(lines, index_files(lines))
         .where("refusal IS NULL")
         .selectExpr("file_name", "names", f"{split_fields('text', 'separator')} AS fields")
         .selectExpr("file_name", "fields", "posexplode(names) AS (slot, column_name)")
         .selectExpr("file_name", "slot", "column_name", "get(fields, slot) AS cell")
-        .selectExpr("file_name", "slot + 1 AS column_position", "column_name", f"{kind} AS kind")
+        .selectExpr("file_name", "slot + 1 AS column_position", "column_name", rank)
         .groupBy("file_name", "column_position", "column_name")
         .agg(
-            F.expr(f"{inferred_type} AS inferred_type"),
-            F.expr("count_if(kind = 'missing') AS missing_cells"),
+            F.expr(f"{inferred_type('rank')} AS inferred_type"),
+            F.expr(f"count_if(rank = {MISSING}) AS missing_cells"),
         )
     )
 
@@ -108,7 +95,7 @@ def reconcile_refreshes(lines: DataFrame, contract: TableContract) -> DataFrame:
     `found_by` names that refresh, `first_file` the first file in which it reads the record, and
     `line_count` the lines from which it does.
     """
-    data = data_lines(lines, index_files(lines, contract.columns))
+    data = data_lines(lines, index_files(lines, slots_of(contract.columns)))
     readings = {
         "audited": bind_by_name(data.where("refusal IS NULL"), contract.columns, "file_name"),
         "lean": bind_by_position(data, declared_schema(contract), "file_name"),

@@ -15,7 +15,8 @@ from layerwise.analytics.moments import measure_moments
 from layerwise.functions.sql import listed, literal, quoted
 
 SEED_ROWS = 10_000
-_SEED_TRIES = 8
+# Fewer rows have more local optima and are quicker to cluster, so they get more tries.
+_SEED_WORK, _MAX_SEED_TRIES = 60_000, 200
 _SEED_ITERATIONS = 60
 # The clusters have settled when at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.005
@@ -99,10 +100,10 @@ def _nearest(axes: list[str], centres: np.ndarray) -> str:
 
 def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
     """The tightest of several k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
+    random, by_axis = np.random.default_rng(0), sample.T.copy()
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((sample - centre) ** 2).sum(axis=1) for centre in centres])
+        return sum((axis - at[:, None]) ** 2 for axis, at in zip(by_axis, centres.T, strict=True))
 
     def run() -> np.ndarray:
         centres = random.choice(sample, 1)
@@ -116,5 +117,5 @@ def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
             centres = means
         return centres
 
-    tries = [run() for _ in range(_SEED_TRIES)]
+    tries = [run() for _ in range(min(_SEED_WORK // len(sample), _MAX_SEED_TRIES))]
     return min(tries, key=lambda centres: squared_distances(centres).min(axis=0).sum())

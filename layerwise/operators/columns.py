@@ -43,14 +43,14 @@ def is_missing(rows: DataFrame, name: str) -> str:
 
 
 def nan_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Make null the only spelling of a missing value in these columns."""
+    """Make null the only spelling of a missing value in these columns, and 0.0 that of zero."""
     floating = {name for name in names if _is_floating(rows, name)}
-    return rows.selectExpr(
-        *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in floating else quoted(name)
-            for name in rows.columns
-        )
-    )
+
+    def canonical(name: str) -> str:
+        column = quoted(name)
+        return f"nanvl({column}, NULL) + 0F AS {column}" if name in floating else column
+
+    return rows.selectExpr(*map(canonical, rows.columns))
 
 
 def _is_floating(rows: DataFrame, name: str) -> bool:

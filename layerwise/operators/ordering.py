@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwise.functions.sql import listed, quoted
-from layerwise.sources.scratch import stage_measured
+from layerwise.sources.scratch import stage
 
 # Rows are numbered in blocks of at most 2**BLOCK_BITS.
 BLOCK_BITS = 16
@@ -22,14 +22,12 @@ def add_running_total(
     columns must not be null.
     """
     # The range bounds come from a sample, so the ranges are stored before they are used twice.
-    ranged, measured = stage_measured(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()),
-        is_split="min(_range) < max(_range)",
-    )
+    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    ranged = stage(ranged)
     piece = [*groups, "_range"]
     within_range = _sum_before(weight, piece, order)
-    if not measured["is_split"]:
-        return ranged.withColumn(name, within_range).drop("_range")
+    if len(ranged.inputFiles()) == 1:  # each range writes a file, so there is nothing to carry
+        return ranged.coalesce(1).withColumn(name, within_range).drop("_range")
     carried = (
         ranged.groupBy(*piece)
         .agg(F.sum(weight).alias("_total"))

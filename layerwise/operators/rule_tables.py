@@ -134,5 +134,5 @@ def _count_failures_by_join(
             F.expr("count_if(is_valid) AS valid_failing"),
             F.expr("count_if(NOT is_valid) AS invalid_failing"),
         )
-        .withColumns({name: F.lit(total) for name, total in totals.items()})
+        .withColumns({name: F.lit(total) for name, total in totals.asDict().items()})
     )

@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.errors import EmptyInputError
-from layerwise.lineage import stamp_ingestion
+from layerwise.lineage import SOURCE_ORDER, stamp_ingestion
+from layerwise.operators.inference import apply_inferred_types
+from layerwise.sources.filesystem import require_apart
 from layerwise.sources.landing import Delivery, open_landing
 from layerwise.sources.layers import StoredLayer, write_layer
 
@@ -23,19 +25,29 @@ class BronzeResult:
 
 
 def ingest_bronze(
-    spark: SparkSession, landing_path: str, bronze_path: str, *, at: datetime | None = None
+    spark: SparkSession,
+    landing_path: str,
+    bronze_path: str,
+    *,
+    infer_types: bool = False,
+    at: datetime | None = None,
 ) -> BronzeResult:
-    """Replace Bronze by the data lines of a landing folder, read by header and left as text.
+    """Replace Bronze by the data lines of a landing folder, read by header.
 
-    Raises `FileNotFoundError` or `EmptyInputError`, and then leaves the stored layer alone, if the
-    folder is missing or no readable file has a data line.
+    Values stay text, exactly as delivered, unless `infer_types` stores the columns that hold only
+    numbers as numbers. Raises `FileNotFoundError` or `EmptyInputError`, and then leaves the stored
+    layer alone, if the folder is missing or no readable file has a data line.
     """
+    require_apart(spark, inputs=[landing_path], outputs=[bronze_path])
     with open_landing(spark, landing_path) as landing:
         delivery = landing.read_by_header()
         report_refusals(delivery)
         if not delivery.row_count:
             raise EmptyInputError(f"No readable file in {landing_path} has a data line.")
-        bronze = write_layer(stamp_ingestion(delivery.rows, at), bronze_path, "Bronze")
+        rows = delivery.rows
+        if infer_types:
+            rows = apply_inferred_types(rows, rows.drop(*SOURCE_ORDER).columns)
+        bronze = write_layer(stamp_ingestion(rows, at), bronze_path, "Bronze")
     return BronzeResult(bronze, delivery.refused_files)
 
 

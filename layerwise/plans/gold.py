@@ -12,6 +12,7 @@ from layerwise.operators.features import add_features
 from layerwise.operators.gate import Check, assert_publishable
 from layerwise.operators.ordering import number_rows
 from layerwise.operators.profiles import summarise_long
+from layerwise.sources.filesystem import require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer, write_report
 from layerwise.sources.scratch import cached
 
@@ -38,6 +39,7 @@ def build_gold(
     A missing or empty Silver, an absent column or a failed assertion stops the job before any
     write.
     """
+    require_apart(spark, inputs=[silver_path], outputs=[gold_path, summary_path])
     silver = require_columns(read_layer(spark, silver_path), [*contract.columns, *SOURCE_ORDER])
     with cached(derive_gold(silver, contract, at=at)) as candidates:
         gold, _ = publish_gold(candidates, gold_path, contract)

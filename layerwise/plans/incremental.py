@@ -37,6 +37,7 @@ def merge_into_silver(
     Stored rows are never rewritten, and the new ones take Silver's columns. The delivery's invalid
     records replace the quarantine. After a failure, a second run appends what is still absent.
     """
+    require_apart(spark, inputs=[bronze_path, silver_path], outputs=[quarantine_path])
     stored = read_layer(spark, silver_path, allow_empty=True)
     bronze = conform(read_layer(spark, bronze_path, allow_empty=True), contract)
     # An invalid record that is somehow in Silver must not keep its copies out of the quarantine.
@@ -77,7 +78,7 @@ def upsert_bronze(
 
     The old layer stays as it is, so a failed run can simply be repeated.
     """
-    require_apart(spark, output_path, bronze_path, resends_path)
+    require_apart(spark, inputs=[bronze_path, resends_path], outputs=[output_path])
     bronze = read_layer(spark, bronze_path, allow_empty=True)
     resends = read_layer(spark, resends_path, allow_empty=True)
     return write_layer(apply_resends(bronze, resends), output_path, "Upserted Bronze")

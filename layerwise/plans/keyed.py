@@ -7,6 +7,7 @@ from layerwise.operators.columns import require_columns
 from layerwise.operators.features import add_features
 from layerwise.operators.ordering import number_rows
 from layerwise.operators.rules import keep_rejected, keep_valid
+from layerwise.sources.filesystem import require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer
 
 
@@ -22,6 +23,7 @@ def refresh_keyed_table(
 
     The valid rows are numbered by the unique integer `key` and get the contract's features.
     """
+    require_apart(spark, inputs=[source_path], outputs=[valid_path, quarantine_path])
     source = read_layer(spark, source_path, allow_empty=True)
     rows = require_columns(source, [key, *contract.columns])
     numbered = number_rows(keep_valid(rows, contract.rules), [key], contract.id_column)

@@ -14,6 +14,7 @@ from layerwise.operators.columns import is_missing, normalise_names, require_col
 from layerwise.operators.dedup import COPIES, keep_first
 from layerwise.operators.profiles import funnel_aggregates
 from layerwise.operators.rules import keep_rejected, keep_valid
+from layerwise.sources.filesystem import require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer
 from layerwise.sources.scratch import cached
 
@@ -55,6 +56,7 @@ def build_silver(
     are removed before the rules, so a bad record is quarantined once. A missing or empty Bronze,
     an absent column or a fraction in an integer column fails the job before any write.
     """
+    require_apart(spark, inputs=[bronze_path], outputs=[silver_path, quarantine_path])
     bronze = conform(read_layer(spark, bronze_path), contract)
     typed = coerce_numbers(bronze, contract, fail_on_fractions=True)
     with cached(keep_first(typed, contract.columns, SOURCE_ORDER, count_copies=True)) as records:
@@ -72,6 +74,7 @@ def build_quarantine(
     spark: SparkSession, bronze_path: str, quarantine_path: str, contract: TableContract
 ) -> StoredLayer:
     """Replace the quarantine alone. A fraction counts as a missing value here."""
+    require_apart(spark, inputs=[bronze_path], outputs=[quarantine_path])
     bronze = conform(read_layer(spark, bronze_path, allow_empty=True), contract)
     return write_layer(rejected_records(bronze, contract), quarantine_path, "Quarantine")
 

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from collections.abc import Sequence
+from itertools import permutations
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,12 +35,13 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such file or folder: {path}")
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Raise `ValueError` if replacing the folder `output` would destroy one of the inputs."""
-    replaced = full_uri(spark, output).rstrip("/") + "/"
-    for path in inputs:
-        if f"{full_uri(spark, path)}/".startswith(replaced):
-            raise ValueError(f"The output {output} would replace the input {path}")
+def require_apart(spark: SparkSession, *, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Raise `ValueError` if replacing an output folder would destroy an input or another output."""
+    paths = [*outputs, *inputs]
+    folders = [full_uri(spark, path).rstrip("/") + "/" for path in paths]
+    for replaced, other in permutations(range(len(paths)), 2):
+        if replaced < len(outputs) and folders[other].startswith(folders[replaced]):
+            raise ValueError(f"Writing {paths[replaced]} would replace {paths[other]}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

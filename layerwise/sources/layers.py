@@ -5,8 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,30 +35,23 @@ def read_layer(spark: SparkSession, path: str, *, allow_empty: bool = False) ->
 
 def write_layer(rows: DataFrame, path: str, name: str) -> StoredLayer:
     """Replace the layer at `path`, also with no rows, and log its size and columns."""
-    stored, measured = write_measured(rows, path, row_count="count(*)")
+    stored = write_and_read(rows, path)
+    row_count = stored.count()  # reads only the Parquet footers
     log.info(
         "%s: %d rows and %d columns stored at %s (%s)",
         name,
-        measured["row_count"],
+        row_count,
         len(stored.columns),
         path,
         ", ".join(f"{column} {sql_type}" for column, sql_type in stored.dtypes),
     )
-    return StoredLayer(path, stored, measured["row_count"])
+    return StoredLayer(path, stored, row_count)
 
 
-def write_measured(rows: DataFrame, path: str, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Write Parquet; return the stored rows and SQL aggregates taken in the same pass.
-
-    The aggregates are observed in the writing tasks, of which Spark counts one attempt each.
-    """
-    observation = Observation()
-    if aggregates:
-        columns = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-        rows = rows.observe(observation, *columns)
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet folder at `path` by `rows`, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored, observation.get if aggregates else {}
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

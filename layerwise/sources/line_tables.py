@@ -1,19 +1,11 @@
 """Line tables: landing files archived as rows of `file_name`, `line_number` and `line_text`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.delimited import is_blank, without_byte_order_mark, without_carriage_return
 from layerwise.operators.joins import GroupTable
-from layerwise.sources.headers import (
-    add_refusals,
-    describe_headers,
-    greatest_widths,
-    line_widths,
-    slots_of,
-)
+from layerwise.sources.headers import add_refusals, describe_headers, greatest_widths, line_widths
 
 
 def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
@@ -55,9 +47,9 @@ def describe_files(lines: DataFrame) -> DataFrame:
     return add_refusals(describe_headers(files))
 
 
-def index_files(lines: DataFrame, columns: Sequence[str] = ()) -> GroupTable:
-    """Store `describe_files`, with the `slots` of `columns`, for joining to the lines."""
-    files = describe_files(lines).selectExpr("*", slots_of(columns))
+def index_files(lines: DataFrame, *facts: str) -> GroupTable:
+    """Store `describe_files`, with further `facts` given as SQL, for joining to the lines."""
+    files = describe_files(lines).selectExpr("*", *facts)
     return GroupTable(files, ["file_name"], weight="line_count")
 
 

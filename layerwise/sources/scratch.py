@@ -4,10 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from layerwise.sources.filesystem import make_temporary_folder
-from layerwise.sources.layers import write_measured
+from layerwise.sources.layers import write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,12 +29,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` by writing them to the shared folder and reading them back."""
-    return stage_measured(rows)[0]
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
 
 
-def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Like `stage`, and evaluate SQL aggregates during the write."""
-    return write_measured(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows", **aggregates)
+def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Like `stage`, and evaluate named SQL aggregates on the stored rows."""
+    stored = stage(rows)
+    return stored, stored.selectExpr(*(f"{sql} AS {n}" for n, sql in aggregates.items())).first()
 
 
 @contextmanager

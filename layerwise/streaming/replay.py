@@ -1,7 +1,7 @@
 """Replaying stored data into a watched folder, to backfill a stream or rehearse its restarts.
 
 The data is written once, in waves, beside the watched folder. Each step of the returned iterator
-then makes one whole wave appear in it.
+then makes one whole wave appear in it and gives that wave's path.
 """
 
 from collections.abc import Iterator
@@ -16,40 +16,45 @@ from layerwise.sources.scratch import scratch_folder
 WAVES = 3
 
 
-def replay_rows(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[int]:
+def replay_rows(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[str]:
     """Deliver rows as Parquet files in no particular order, so that many arrive late."""
     dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
-    return _replay_parquet(dealt, folder, waves)
+    return _replay_parquet(dealt, folder)
 
 
 def replay_rows_in_order(
     rows: DataFrame, folder: str, time_column: str, waves: int = WAVES
-) -> Iterator[int]:
+) -> Iterator[str]:
     """Deliver rows as Parquet files in equal spans of time, so that none arrives late."""
     seconds = F.unix_seconds(time_column)
     first, last = rows.select(F.min(seconds), F.max(seconds)).first()
     span = (last - first + 1) / waves if first is not None else 1
     timed = rows.withColumn("wave", F.floor((seconds - F.lit(first)) / span))
-    return _replay_parquet(timed, folder, waves)
+    return _replay_parquet(timed, folder)
 
 
-def replay_files(lines: DataFrame, folder: str, waves: int = WAVES) -> Iterator[int]:
+def replay_files(lines: DataFrame, folder: str, waves: int = WAVES) -> Iterator[str]:
     """Deliver the files of a line table as CSV, each one whole, in no particular order."""
     waiting = f"{scratch_folder(lines.sparkSession, 'replay')}/waiting"
     dealt = lines.withColumn("wave", F.pmod(F.xxhash64("file_name"), F.lit(waves)))
     write_files(dealt, waiting, "wave")
-    return _release(lines.sparkSession, waiting, folder, waves)
+    return _release(waiting, folder, lines.select("line_text"), "text")
 
 
-def _replay_parquet(rows: DataFrame, folder: str, waves: int) -> Iterator[int]:
+def _replay_parquet(rows: DataFrame, folder: str) -> Iterator[str]:
     waiting = f"{scratch_folder(rows.sparkSession, 'replay')}/waiting"
     rows.write.partitionBy("wave").parquet(waiting)
-    return _release(rows.sparkSession, waiting, folder, waves)
+    return _release(waiting, folder, rows.drop("wave"), "parquet")
 
 
-def _release(spark: SparkSession, waiting: str, folder: str, waves: int) -> Iterator[int]:
+def _release(waiting: str, folder: str, content: DataFrame, file_format: str) -> Iterator[str]:
+    spark = content.sparkSession
+    written = matching_paths(spark, f"{waiting}/wave=*")
     make_folder(spark, folder)
-    for wave in range(waves):
-        for written in matching_paths(spark, f"{waiting}/wave={wave}"):
-            move(spark, written, f"{folder}/wave-{wave}")
-        yield wave
+    if not written:
+        # An empty file still makes a batch, so that the stream stores its empty result.
+        content.limit(0).write.save(folder, file_format, mode="append")
+        yield folder
+    for wave, path in sorted((int(path.split("=")[-1]), path) for path in written):
+        move(spark, path, f"{folder}/wave-{wave}")
+        yield f"{folder}/wave-{wave}"
