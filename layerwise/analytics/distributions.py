@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from layerwise.functions.sql import literal, quoted
 from layerwise.operators.features import melt
 from layerwise.operators.joins import GroupTable
-from layerwise.operators.ordering import add_running_total
+from layerwise.operators.ordering import add_running_totals
 
 MEASURE = "measure_name"
 QUARTILES = {"lower_quartile": 0.25, "median_value": 0.5, "upper_quartile": 0.75}
@@ -25,8 +25,8 @@ def count_values(records: DataFrame, measures: Sequence[str], *groups: str) -> D
 
 
 def add_rows_below(frequencies: DataFrame, *groups: str) -> DataFrame:
-    """Add to `count_values` how many rows lie `below` each value."""
-    return add_running_total(frequencies, "frequency", ["value"], "below", [MEASURE, *groups])
+    """Add to `count_values` how many rows lie `below` each value, and their group's `total`."""
+    return add_running_totals(frequencies, "frequency", ["value"], [MEASURE, *groups])
 
 
 def describe_measures(records: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
@@ -35,13 +35,13 @@ def describe_measures(records: DataFrame, measures: Sequence[str], group: str) -
     values = add_rows_below(count_values(records, measures, group), group)
     # Keeping the mean between the extremes makes it exact for a constant measure.
     mean = "least(greatest(sum(value * frequency) / sum(frequency), min(value)), max(value))"
-    sizes = values.groupBy(*keys).agg(
-        F.sum("frequency").alias("record_count"), F.expr(f"{mean} AS mean_value")
-    )
+    means = values.groupBy(*keys).agg(F.expr(f"{mean} AS mean_value"), F.count("*").alias("size"))
     squares = "sum(frequency * pow(value - mean_value, 2))"
     return (
-        values.join(sizes, keys)
-        .groupBy(*sizes.columns)
+        GroupTable(means, keys, weight="size")
+        .attach_to(values, spread=["value"])
+        .withColumnRenamed("total", "record_count")
+        .groupBy(*keys, "record_count", "mean_value")
         .agg(
             F.expr(f"sqrt(try_divide({squares}, record_count - 1)) AS std_dev"),
             F.min("value").alias("min_value"),
@@ -61,10 +61,8 @@ def rank_among_peers(
     records: DataFrame, measures: Sequence[str], peers: Sequence[str]
 ) -> DataFrame:
     """Add `peer_count`, and per measure `<measure>_rank`: the share of peers not above the row."""
-    values = add_rows_below(count_values(records, measures, *peers), *peers)
-    sizes = values.groupBy(MEASURE, *peers).agg(F.sum("frequency").alias("peer_count"))
-    ranks = values.join(sizes, [MEASURE, *peers]).selectExpr(
-        "* EXCEPT (below)", "(below + frequency) / peer_count AS rank"
+    ranks = add_rows_below(count_values(records, measures, *peers), *peers).selectExpr(
+        "* EXCEPT (below, total)", "total AS peer_count", "(below + frequency) / total AS rank"
     )
     table = GroupTable(ranks, [MEASURE, *peers, "value"], weight="frequency")
     spread = records.columns
@@ -92,21 +90,18 @@ def measure_drift(
     Between two of a group's values its distribution is flat and the baseline's only rises, so the
     greatest gap lies at one of those values or just before it. Only those places are looked up.
     """
-    keys = [group, MEASURE]
     values = add_rows_below(count_values(records, measures, group), group)
-    sizes = values.groupBy(*keys).agg(
-        F.sum("frequency").alias("row_count"),
-        F.expr("sum(value * frequency) / sum(frequency) AS group_mean"),
-        F.count("*").alias("distinct_values"),
-    )
-    places = GroupTable(sizes, keys, weight="distinct_values").attach_to(values, spread=["value"])
-    gap = """greatest(
-        abs(below / row_count - share_below), abs((below + frequency) / row_count - share_up_to))"""
+    just_before, at = "below / total - share_below", "(below + frequency) / total - share_up_to"
     return (
         _baseline_shares(baseline, measures, values)
-        .attach_to(places, spread=[group])
-        .groupBy(*keys, "row_count", "group_mean")
-        .agg(F.max("baseline_mean").alias("baseline_mean"), F.expr(f"max({gap}) AS ks_distance"))
+        .attach_to(values, spread=[group])
+        .groupBy(group, MEASURE)
+        .agg(
+            F.sum("frequency").alias("row_count"),
+            F.expr("sum(value * frequency) / sum(frequency) AS group_mean"),
+            F.max("baseline_mean").alias("baseline_mean"),
+            F.expr(f"max(greatest(abs({just_before}), abs({at}))) AS ks_distance"),
+        )
     )
 
 
@@ -119,13 +114,12 @@ def _baseline_shares(baseline: DataFrame, measures: Sequence[str], wanted: DataF
         .groupBy(MEASURE, "value")
         .agg(F.expr("count_if(NOT is_wanted) AS frequency"), F.expr("count_if(is_wanted) AS uses"))
     )
-    totals = points.groupBy(MEASURE).agg(
-        F.sum("frequency").alias("total"),
-        F.expr("try_divide(sum(value * frequency), sum(frequency)) AS baseline_mean"),
+    means = points.groupBy(MEASURE).agg(
+        F.expr("try_divide(sum(value * frequency), sum(frequency)) AS baseline_mean")
     )
     shares = (
         points.where("uses > 0")
-        .join(F.broadcast(totals), MEASURE)  # one row per measure
+        .join(F.broadcast(means), MEASURE)  # one row per measure
         .selectExpr(
             MEASURE,
             "value",

@@ -8,6 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from layerwise.functions.sql import literal, quoted
+from layerwise.session import default_settings
+
+# Thirteen columns already give more sums than the hundred that Spark compiles by default.
+_WIDE_CODE_GENERATION = {"spark.sql.codegen.maxFields": "256"}
 
 
 @dataclass(frozen=True)
@@ -55,21 +59,19 @@ def measure_moments(records: DataFrame, columns: Sequence[str]) -> Moments:
     column a variance of exactly 0.
     """
     size = len(columns)
-    values = records.selectExpr(*(f"DOUBLE({quoted(name)}) AS x{i}" for i, name in enumerate(columns)))
+    values = records.selectExpr(*(f"DOUBLE({quoted(c)}) AS x{i}" for i, c in enumerate(columns)))
     origin = values.first()
     if origin is None:
         return Moments(columns, 0, np.zeros(size), np.zeros((size, size)))
 
     pairs = list(combinations_with_replacement(range(size), 2))
-    count, sums, products = (
-        values.selectExpr(*(f"x{i} - {literal(origin[i])} AS x{i}" for i in range(size)))
-        .selectExpr(
+    shifted = values.selectExpr(*(f"x{i} - {literal(origin[i])} AS x{i}" for i in range(size)))
+    with default_settings(records.sparkSession, _WIDE_CODE_GENERATION):
+        count, sums, products = shifted.selectExpr(
             "count(*)",
             f"array({', '.join(f'sum(x{i})' for i in range(size))}) AS sums",
             f"array({', '.join(f'sum(x{i} * x{j})' for i, j in pairs)}) AS products",
-        )
-        .first()
-    )
+        ).first()
     scatter = np.zeros((size, size))
     for (i, j), product in zip(pairs, products, strict=True):
         scatter[i, j] = scatter[j, i] = product - sums[i] * sums[j] / count

@@ -4,18 +4,24 @@ Spark reduces the records to a covariance matrix with a row per column. What is
 matrix goes back as an expression, so scoring the records is a plain projection.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from layerwise.analytics.distributions import MEASURE, add_rows_below, count_values, look_up_values
 from layerwise.analytics.moments import Moments, measure_moments
-from layerwise.functions.sql import literal
+from layerwise.functions.sql import array_of, literal, quoted
 from layerwise.operators.joins import GroupTable
 from layerwise.sources.layers import small_table
 
+# The ranks of so few integers go into the plan as constants. All others are joined.
+MAX_INDEXED_VALUES = 4096
+
 # Sizes below these are floating-point noise.
 _NEGLIGIBLE = 1e-9
 _SINGULAR = 1e-12
@@ -39,11 +45,30 @@ def _mean_ranks(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         "* EXCEPT (below)", "below + (frequency + 1) / 2 AS rank"
     )
     table = GroupTable(ranks, [MEASURE, "value"], weight="frequency")
-    spread = records.columns
+    indexed = _ranks_by_index(records, table.rows)
+    ranked = records.withColumns({f"{name}_rank": F.expr(sql) for name, sql in indexed.items()})
     for name in columns:
-        records = look_up_values(records, name, table, spread)
-        records = records.withColumnRenamed("rank", f"{name}_rank")
-    return records
+        if name not in indexed:
+            ranked = look_up_values(ranked, name, table, spread=records.columns)
+            ranked = ranked.withColumnRenamed("rank", f"{name}_rank")
+    return ranked
+
+
+def _ranks_by_index(records: DataFrame, ranks: DataFrame) -> dict[str, str]:
+    """SQL that finds a value's rank in a constant array, for integer columns of a narrow range."""
+    integers = [f.name for f in records.schema if isinstance(f.dataType, IntegralType)]
+    rows = ranks.where(F.col(MEASURE).isin(integers)).take(MAX_INDEXED_VALUES + 1)
+    if len(rows) > MAX_INDEXED_VALUES:
+        return {}
+    by_column = defaultdict(dict)
+    for row in rows:
+        by_column[row[MEASURE]][int(row.value)] = row.rank
+    lookups = {}
+    for name, rank_of in by_column.items():
+        if max(rank_of) - min(rank_of) < MAX_INDEXED_VALUES:
+            dense = array_of(rank_of.get(v, 0.0) for v in range(min(rank_of), max(rank_of) + 1))
+            lookups[name] = f"get({dense}, INT({quoted(name)} - {min(rank_of)}))"
+    return lookups
 
 
 def _correlation(moments: Moments, i: int, j: int) -> float | None:

@@ -39,11 +39,11 @@ def estimate_quantiles(
     rows: DataFrame, measures: Sequence[str], group: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per group and measure: its number of values and the named quantiles, each a real value."""
-    shares = array_of(quantiles.values())
+    settings = f"{array_of(quantiles.values())}, {_QUANTILE_ACCURACY}"
     summaries = [
-        F.expr(
-            f"""struct(count({quoted(name)}) AS size,
-                percentile_approx(DOUBLE({quoted(name)}), {shares}, {_QUANTILE_ACCURACY}) AS cuts)"""
+        F.struct(
+            F.count(quoted(name)).alias("size"),
+            F.expr(f"percentile_approx(DOUBLE({quoted(name)}), {settings}) AS cuts"),
         ).alias(name)
         for name in measures
     ]

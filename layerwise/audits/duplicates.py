@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
-from layerwise.functions.sql import quoted
+from layerwise.functions.sql import listed, quoted
 from layerwise.lineage import INGESTED_AT, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.columns import nan_to_null
@@ -16,7 +16,7 @@ from layerwise.operators.components import connected_components
 from layerwise.operators.dedup import COPIES, aggregate_by, keep_first
 from layerwise.operators.joins import GroupTable
 from layerwise.operators.ordering import number_rows
-from layerwise.operators.rules import breaks_any, keep_valid
+from layerwise.operators.rules import keep_valid, passes
 from layerwise.sources.scratch import cached, stage
 
 _KEPT_ROW = {SOURCE_FILE: "kept_file", ROW_NUMBER: "kept_row_number"}
@@ -54,20 +54,32 @@ def list_duplicate_groups(typed: DataFrame, contract: TableContract) -> DataFram
 
 
 def trace_rows(typed: DataFrame, contract: TableContract) -> DataFrame:
-    """Per row: its outcome in a refresh, the row that is kept for it and the Gold id it gets."""
-    rows = typed.select(*contract.columns, *SOURCE_ORDER)
-    with cached(keep_first(rows, contract.columns, SOURCE_ORDER, count_copies=True)) as kept:
-        valid = number_rows(keep_valid(kept, contract.rules), SOURCE_ORDER, contract.id_column)
-        rejected = kept.where(breaks_any(kept, contract.rules))
-        numbered = valid.unionByName(rejected, allowMissingColumns=True)
-        records = GroupTable(numbered.withColumnsRenamed(_KEPT_ROW), contract.columns, weight=COPIES)
-    outcome = f"""CASE
-        WHEN kept_row_number <> {ROW_NUMBER} OR kept_file <> {SOURCE_FILE} THEN 'duplicate'
-        WHEN {quoted(contract.id_column)} IS NULL THEN 'rejected'
-        ELSE 'valid'
-    END AS outcome"""
-    return records.attach_to(rows, spread=SOURCE_ORDER).selectExpr(
-        *SOURCE_ORDER, outcome, *_KEPT_ROW.values(), quoted(contract.id_column)
+    """Per row: its outcome in a refresh, the row that is kept for it and the Gold id it gets.
+
+    Kept rows come straight from the deduplication. Only repeated records carry their values any
+    further, to be joined back to their other rows.
+    """
+    rows, record_id = typed.select(*contract.columns, *SOURCE_ORDER), quoted(contract.id_column)
+    records = keep_first(rows, contract.columns, SOURCE_ORDER, count_copies=True).selectExpr(
+        *(f"{name} AS {alias}" for name, alias in _KEPT_ROW.items()),
+        COPIES,
+        f"{passes(rows, contract.rules)} AS is_valid",
+        f"IF({COPIES} > 1, struct({listed(contract.columns)}), NULL) AS repeated",
+    )
+    kept_row = list(_KEPT_ROW.values())
+    with cached(records):
+        valid = number_rows(records.where("is_valid"), kept_row, contract.id_column)
+        numbered = stage(valid.unionByName(records.where("NOT is_valid"), allowMissingColumns=True))
+
+    repeated = numbered.where(F.col(COPIES) > 1).select("repeated.*", *kept_row, record_id, COPIES)
+    duplicates = (
+        GroupTable(repeated, contract.columns, weight=COPIES)
+        .attach_to(rows, spread=SOURCE_ORDER)
+        .where(f"kept_row_number <> {ROW_NUMBER} OR kept_file <> {SOURCE_FILE}")
+        .selectExpr(*SOURCE_ORDER, "'duplicate' AS outcome", *kept_row, record_id)
+    )
+    return duplicates.union(
+        numbered.selectExpr(*kept_row, "IF(is_valid, 'valid', 'rejected')", *kept_row, record_id)
     )
 
 
@@ -99,7 +111,7 @@ def measure_file_overlap(typed: DataFrame, contract: TableContract) -> DataFrame
     shared = stage(
         origins.attach_to(rows, spread=SOURCE_ORDER)
         .where(F.col(SOURCE_FILE) != F.col("origin_file"))
-        .select(SOURCE_FILE, "origin_file", *contract.columns)
+        .select(SOURCE_FILE, "origin_file", F.struct(*contract.columns))
         .distinct()
         .groupBy(SOURCE_FILE, "origin_file")
         .count()

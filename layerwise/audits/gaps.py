@@ -8,7 +8,7 @@ from layerwise.functions.sql import array_of, count_true, quoted
 from layerwise.lineage import SOURCE_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.columns import is_missing
-from layerwise.operators.joins import GroupTable, split_by_keys
+from layerwise.operators.joins import GroupTable, few_enough_keys
 from layerwise.operators.rules import keep_valid
 from layerwise.sources.scratch import stage
 
@@ -68,14 +68,21 @@ def _possible_fillers(records: DataFrame, incomplete: DataFrame, columns: list[s
         for index, name in enumerate(columns)
     ]
     whole = " ^ ".join(cells)
-    signed = (
-        records.selectExpr("*", f"{whole} AS whole")
-        .selectExpr("*", f"posexplode(array({', '.join(cells)})) AS (gap, cell)")
-        .selectExpr("*", "whole ^ cell AS signature")
-    )
-    wanted, _ = split_by_keys(signed, incomplete.selectExpr(f"{whole} AS signature"), ["signature"])
+    needed = incomplete.selectExpr(f"{whole} AS signature").distinct()
+
+    def signatures(hashed: DataFrame) -> DataFrame:
+        gaps = hashed.selectExpr("*", f"posexplode(array({', '.join(cells)})) AS (gap, cell)")
+        return gaps.selectExpr("*", "whole ^ cell AS signature")
+
+    if few_enough_keys(incomplete):
+        hashed = records.selectExpr("*", f"{whole} AS whole")
+        wanted = signatures(hashed).join(F.broadcast(needed), "signature", "left_semi")
+    else:
+        # Only hashes are shuffled once per column; the values join the hits afterwards.
+        hashed = records.distinct().selectExpr("*", f"{whole} AS whole")
+        hits = signatures(hashed).join(needed, "signature", "left_semi").select("whole", "gap")
+        wanted = hashed.join(hits, "whole")
+
     values = ", ".join(f"DOUBLE({quoted(name)})" for name in columns)
-    return wanted.selectExpr(
-        *(f"IF(gap = {i}, NULL, {quoted(name)}) AS {quoted(name)}" for i, name in enumerate(columns)),
-        f"array({values})[gap] AS filler",
-    ).distinct()
+    blanked = [f"IF(gap = {i}, NULL, {quoted(c)}) AS {quoted(c)}" for i, c in enumerate(columns)]
+    return wanted.selectExpr(*blanked, f"array({values})[gap] AS filler").distinct()

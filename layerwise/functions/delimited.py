@@ -4,7 +4,7 @@ A field that starts with a quote runs to its closing quote and may hold delimite
 inside it is one quote. No field spans lines, so files stay splittable.
 """
 
-from layerwise.functions.sql import literal
+from layerwise.functions.sql import literal, occurrences
 
 _BLANK = literal(r"\A[ \t]*+\r?\z")
 _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
@@ -27,14 +27,9 @@ def without_byte_order_mark(line: str) -> str:
     return f"IF(startswith({line}, {_BYTE_ORDER_MARK}), substring({line}, 2), {line})"
 
 
-def _occurrences(text: str, character: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, {character})))"
-
-
 def detect_separator(header: str) -> str:
     """A semicolon if the header holds more of them than commas, else a comma."""
-    semicolons, commas = _occurrences(header, "';'"), _occurrences(header, "','")
-    return f"IF({semicolons} > {commas}, ';', ',')"
+    return f"IF({occurrences(header, ';')} > {occurrences(header, ',')}, ';', ',')"
 
 
 def _raw_fields(text: str, separator: str) -> str:
@@ -42,10 +37,10 @@ def _raw_fields(text: str, separator: str) -> str:
     return f"regexp_extract_all(concat({text}, {separator}), {field}, 1)"
 
 
-def field_count(text: str, separator: str) -> str:
-    """The number of fields in a line."""
+def field_count(text: str, character: str) -> str:
+    """The number of fields in a line if it is cut at a given character."""
     return f"""IF(contains({text}, '"'),
-        size({_raw_fields(text, separator)}), {_occurrences(text, separator)} + 1)"""
+        size({_raw_fields(text, literal(character))}), {occurrences(text, character)} + 1)"""
 
 
 def split_fields(text: str, separator: str) -> str:

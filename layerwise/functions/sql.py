@@ -44,6 +44,11 @@ def count_true(conditions: Iterable[str]) -> str:
     return "(" + (" + ".join(f"IF({each}, 1, 0)" for each in conditions) or "0") + ")"
 
 
+def occurrences(text: str, character: str) -> str:
+    """How often a given ASCII character occurs in text."""
+    return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)})))"
+
+
 def stacked(rows: Iterable[Iterable[str]], *names: str) -> str:
     """A generator that turns each input row into `rows`, whose columns are called `names`."""
     tuples = [", ".join(row) for row in rows]

@@ -38,6 +38,9 @@ def rank_features(
         f"DOUBLE({quoted(contract.label)}) AS label",
         f"pmod({fingerprint(contract.features)}, {_HOLD_OUT}) = 0 AS is_held_out",
     ).withColumn("features", array_to_vector("features"))
+    cores = gold.sparkSession.sparkContext.defaultParallelism
+    if examples.rdd.getNumPartitions() < cores:
+        examples = examples.repartition(cores)
     with cached(examples):
         sides = {tuple(row) for row in examples.select("is_held_out", "label").distinct().collect()}
         if not sides > {(False, 0), (False, 1)}:

@@ -36,11 +36,9 @@ def inferred_type(rank: str) -> str:
 
 def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast text columns to their inferred types, after one extra pass. Markers become null."""
-    types = (
-        rows.selectExpr(*(f"{compiled_apart(cell_rank(quoted(c)))} AS {quoted(c)}" for c in columns))
-        .selectExpr(*(inferred_type(quoted(name)) for name in columns))
-        .first()
-    )
+    cells = list(map(quoted, columns))
+    ranks = rows.selectExpr(*(f"{compiled_apart(cell_rank(cell))} AS {cell}" for cell in cells))
+    types = ranks.selectExpr(*map(inferred_type, cells)).first()
     stored_as = {name: _STORED_AS[found] for name, found in zip(columns, types, strict=True)}
 
     def typed(name: str) -> str:

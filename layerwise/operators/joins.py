@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.keys import fingerprint
@@ -47,13 +47,17 @@ class GroupTable:
         """
         key = [f"{fingerprint(self._keys)} AS _hash", f"struct({listed(self._keys)}) AS _key"]
         left, right = rows.selectExpr("*", *key), self.rows.selectExpr("*", *key).drop(*self._keys)
+        if self._totals["size"] <= BROADCAST_BYTES:
+            return left.join(F.broadcast(right), "_key").drop("_hash", "_key")
+
+        # The leading hash lets the join's sorts compare one long instead of the whole key.
         on = ["_hash", "_key"]
-        if self._totals["size"] > BROADCAST_BYTES and (hot := self._hot_hashes()):
+        if hot := self._hot_hashes():
             salts = f"IF(_hash IN ({', '.join(f'{each}L' for each in hot)}), {SALTS}L, 1L)"
             left = left.selectExpr("*", f"pmod(xxhash64({listed(spread)}), {salts}) AS _salt")
             right = right.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
             on.append("_salt")
-        return left.join(broadcast_if_small(right, self._totals["size"]), on).drop(*on)
+        return left.join(right.hint("merge"), on).drop(*on)
 
     def _hot_hashes(self) -> list[int]:
         limit = max(HOT_KEY_ROWS, self._totals["weight"] // MAX_HOT_KEYS)
@@ -63,18 +67,41 @@ class GroupTable:
         return [row[0] for row in hot.collect()]
 
 
+def few_enough_keys(rows: DataFrame) -> bool:
+    """Count the rows, and tell whether one 64-bit hash of each can be broadcast."""
+    return rows.count() * _BYTES_PER_VALUE <= BROADCAST_BYTES
+
+
+def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows whose key surely does not occur in `others`.
+
+    This only saves work for the exact aggregation that must follow. If `others` is too large to
+    broadcast, all rows are returned.
+    """
+    if not few_enough_keys(others):
+        return rows
+    return rows.join(F.broadcast(_hashes(others, keys)), _has_hash(keys), "left_semi")
+
+
 def split_by_keys(
     rows: DataFrame, others: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key may occur in `others` and those whose key surely does not.
+    """Split rows of unique keys into those that may occur in `others` and those that do not.
 
     Only hashes are compared, so the first part must still be matched exactly. While `others` is
     small its hashes are broadcast, and `rows` is not shuffled at all.
     """
-    hashes = others.selectExpr(f"{fingerprint(keys)} AS _hash").distinct()
-    hashes = broadcast_if_small(hashes, others.count() * _BYTES_PER_VALUE)
-    same_hash = F.expr(f"{fingerprint(keys)} = _hash")
-    return rows.join(hashes, same_hash, "left_semi"), rows.join(hashes, same_hash, "left_anti")
+    hashes = _hashes(others, keys).hint("broadcast" if few_enough_keys(others) else "merge")
+    matches = _has_hash(keys)
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
+def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"{fingerprint(keys)} AS _hash").distinct()
+
+
+def _has_hash(keys: Sequence[str]) -> Column:
+    return F.expr(f"{fingerprint(keys)} = _hash")
 
 
 def _row_bytes(table: DataFrame) -> str:

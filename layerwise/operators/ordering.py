@@ -12,10 +12,10 @@ from layerwise.sources.scratch import stage
 BLOCK_BITS = 16
 
 
-def add_running_total(
-    rows: DataFrame, weight: str, order: Sequence[str], name: str, groups: Sequence[str] = ()
+def add_running_totals(
+    rows: DataFrame, weight: str, order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `weight` over the earlier rows of each group, by a unique `order`.
+    """Sum `weight` within groups: over earlier rows by a unique `order` as `below`, all as `total`.
 
     A window would send a whole group to one task. Here the rows are cut into ranges of similar
     size, each range is summed on its own, and only the ranges' totals meet in one place. Group
@@ -25,18 +25,18 @@ def add_running_total(
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranged = stage(ranged)
     piece = [*groups, "_range"]
-    within_range = _sum_before(weight, piece, order)
     if len(ranged.inputFiles()) == 1:  # each range writes a file, so there is nothing to carry
-        return ranged.coalesce(1).withColumn(name, within_range).drop("_range")
+        return ranged.coalesce(1).withColumns(_window_sums(weight, piece, order)).drop("_range")
     carried = (
         ranged.groupBy(*piece)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*piece, _sum_before("_total", groups, ["_range"]).alias("_carried"))
+        .agg(F.sum(weight).alias("_size"))
+        .withColumns(_window_sums("_size", groups, ["_range"]))
+        .selectExpr(*map(quoted, piece), "below AS _carried", "total")
     )
     return (
-        ranged.withColumn(name, within_range)
+        ranged.withColumn("below", _window_sums(weight, piece, order)["below"])
         .join(carried, piece)
-        .select(*map(quoted, rows.columns), (F.col(name) + F.col("_carried")).alias(name))
+        .selectExpr(*map(quoted, rows.columns), "_carried + below AS below", "total")
     )
 
 
@@ -51,7 +51,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, *, after: int
     block = [*leading, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
     sizes = blocked.groupBy(*block).agg(F.count("*").alias("_size"))
-    offsets = add_running_total(sizes, "_size", block, "_offset")
+    offsets = add_running_totals(sizes, "_size", block)
+    offsets = offsets.select(*block, F.col("below").alias("_offset"))
     rank = F.row_number().over(Window.partitionBy(*block).orderBy(position))
     return (
         blocked.withColumn("_rank", rank)
@@ -72,6 +73,11 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFra
     )
 
 
-def _sum_before(weight: str, groups: Sequence[str], order: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+def _window_sums(weight: str, groups: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "below": F.coalesce(F.sum(weight).over(earlier), F.lit(0)),
+        "total": F.sum(weight).over(everything),
+    }

@@ -10,7 +10,7 @@ from layerwise.functions.sql import listed, quoted
 from layerwise.lineage import ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER, VERSION_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import aggregate_by, keep_last
-from layerwise.operators.joins import split_by_keys
+from layerwise.operators.joins import prefilter, split_by_keys
 from layerwise.operators.rules import keep_valid
 from layerwise.sources.scratch import stage
 
@@ -35,8 +35,8 @@ def apply_resends(bronze: DataFrame, resends: DataFrame) -> DataFrame:
 def silver_changes(bronze: DataFrame, resends: DataFrame, contract: TableContract) -> DataFrame:
     """The records that the resends `insert` into Silver, `delete` from it or `move` to another row.
 
-    Only a record that a resent row held or now holds can change, so only the rows of those records
-    are shuffled. Neither the old nor the new Silver is built.
+    Only a record that a resent row held or now holds can change, so while the resends are few, only
+    the rows of those records are shuffled. Neither the old nor the new Silver is built.
     """
 
     def marked(rows: DataFrame, is_old: bool, is_new: bool) -> DataFrame:
@@ -48,7 +48,7 @@ def silver_changes(bronze: DataFrame, resends: DataFrame, contract: TableContrac
     resent = marked(upsert.before, True, False).union(marked(upsert.after, False, True))
     resent = stage(keep_valid(coerce_numbers(resent, contract), contract.rules))
     untouched = coerce_numbers(marked(upsert.untouched, True, True), contract)
-    other_holders, _ = split_by_keys(untouched, resent, contract.columns)
+    other_holders = prefilter(keep_valid(untouched, contract.rules), resent, contract.columns)
 
     place = f"struct({listed(SOURCE_ORDER)})"
     kept_rows = aggregate_by(

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from layerwise.contract import Between, OneOf, Required, Rule, TableContract
-from layerwise.functions.sql import array_of, count_true, literal, quoted, stacked
+from layerwise.functions.sql import array_of, literal, occurrences, quoted, stacked
 from layerwise.lineage import REASON
 from layerwise.operators.columns import nan_to_null
 from layerwise.operators.features import melt
-from layerwise.operators.rules import breaks, passes, reason
+from layerwise.operators.rules import passes, reason
 from layerwise.sources.scratch import stage_measured
 
 MAX_INLINED_RULES = 200
@@ -33,14 +33,17 @@ def validate(
     rule_sets = _load_if_short(rule_table, columns)
     if not rule_sets:
         return _validate_by_join(rows, rule_table, columns, row_key)
-    verdicts = [
-        (literal(name), count_true(breaks(rows, rule) for rule in rules), reason(rows, rules))
-        for name, rules in rule_sets.items()
-    ]
+    reasons = ", ".join(reason(rows, rules) for rules in rule_sets.values())
     return (
-        rows.selectExpr(*map(quoted, row_key), stacked(verdicts, "rule_set", "failed_rules", REASON))
-        .where("failed_rules > 0")
-        .select("rule_set", *row_key, "failed_rules", REASON)
+        rows.selectExpr(*map(quoted, row_key), f"array({reasons}) AS reasons")
+        .selectExpr(*map(quoted, row_key), f"posexplode_outer(reasons) AS (set_index, {REASON})")
+        .where(F.col(REASON) != "")
+        .selectExpr(
+            f"{array_of(rule_sets)}[set_index] AS rule_set",
+            *map(quoted, row_key),
+            f"{occurrences(REASON, ';')} AS failed_rules",
+            REASON,
+        )
     )
 
 

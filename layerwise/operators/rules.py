@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from layerwise.contract import Required, Rule
-from layerwise.functions.sql import all_of, any_of, literal
+from layerwise.functions.sql import all_of, any_of, compiled_apart, literal
 from layerwise.lineage import REASON
 from layerwise.operators.columns import is_missing
 
+_TAGS_PER_METHOD = 32
+
 
 def breaks(rows: DataFrame, rule: Rule) -> str:
     """SQL that is true where a row breaks the rule, and false, never null, elsewhere."""
@@ -37,7 +39,11 @@ def passes(rows: DataFrame, rules: Sequence[Rule]) -> str:
 def reason(rows: DataFrame, rules: Sequence[Rule]) -> str:
     """SQL for the tags of all broken rules, each closed by a semicolon; empty for a valid row."""
     tags = [f"IF({breaks(rows, rule)}, {literal(rule.tag + ';')}, NULL)" for rule in rules]
-    return f"concat_ws('', {', '.join(tags)})" if tags else "''"
+    pieces = [
+        compiled_apart(f"concat_ws('', {', '.join(tags[start : start + _TAGS_PER_METHOD])})")
+        for start in range(0, len(tags), _TAGS_PER_METHOD)
+    ]
+    return f"concat({', '.join(pieces)})" if pieces else "''"
 
 
 def add_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

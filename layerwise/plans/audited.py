@@ -12,6 +12,7 @@ from layerwise.plans.bronze import BronzeResult, ingest_bronze
 from layerwise.plans.gold import GoldResult, build_gold
 from layerwise.plans.layout import LAYERS, Layout, refresh_step
 from layerwise.plans.silver import SilverResult, build_silver
+from layerwise.sources.filesystem import SUCCESS_MARKER, matching_paths
 from layerwise.sources.layers import read_layer
 
 
@@ -47,9 +48,11 @@ def run_audited_refresh(
     steps = {
         "bronze": lambda: ingest_bronze(spark, landing_path, layout.bronze),
         "silver": lambda: build_silver(
-            spark, layout.bronze, layout.silver, layout.quarantine, contract
+            spark, _finished(spark, layout.bronze), layout.silver, layout.quarantine, contract
+        ),
+        "gold": lambda: build_gold(
+            spark, _finished(spark, layout.silver), layout.gold, layout.summary, contract
         ),
-        "gold": lambda: build_gold(spark, layout.silver, layout.gold, layout.summary, contract),
     }
     results = {}
     for layer in layers:
@@ -58,6 +61,13 @@ def run_audited_refresh(
     return RefreshResult(**results)
 
 
+def _finished(spark: SparkSession, path: str) -> str:
+    """The path of a layer, unless the run that wrote it died before all of its files were there."""
+    if not matching_paths(spark, f"{path}/{SUCCESS_MARKER}"):
+        raise FileNotFoundError(f"No completely written layer is stored at {path}")
+    return path
+
+
 def count_stored(spark: SparkSession, layout: Layout) -> DataFrame:
     """The rows and source files that each stored layer holds now. Gold has no file count."""
     paths = {

@@ -47,7 +47,7 @@ def ingest_bronze(
         rows = delivery.rows
         if infer_types:
             rows = apply_inferred_types(rows, rows.drop(*SOURCE_ORDER).columns)
-        bronze = write_layer(stamp_ingestion(rows, at), bronze_path, "Bronze")
+        bronze = write_layer(stamp_ingestion(rows, at), bronze_path, "Bronze", delivery.row_count)
     return BronzeResult(bronze, delivery.refused_files)
 
 

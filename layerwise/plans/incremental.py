@@ -12,7 +12,7 @@ from layerwise.lineage import INGESTED_AT, REASON, RESEND_ID, SILVER_AT, SOURCE_
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import keep_first_unknown
 from layerwise.operators.gate import assert_publishable
-from layerwise.operators.joins import split_by_keys
+from layerwise.operators.joins import prefilter
 from layerwise.operators.resends import apply_resends, latest_versions
 from layerwise.operators.rules import add_reasons, keep_rejected, keep_valid
 from layerwise.plans.gold import derive_gold, publish_gold
@@ -119,7 +119,7 @@ def replay_quarantine(
     resent = stage(resent.to(StructType([resends.schema[RESEND_ID], *quarantine.schema])))
 
     now_valid = resent.where(F.col(REASON) == "").drop(RESEND_ID, REASON)
-    rivals, _ = split_by_keys(known.select(*contract.columns), now_valid, contract.columns)
+    rivals = prefilter(known.select(*contract.columns), now_valid, contract.columns)
     released = keep_first_unknown(now_valid, rivals, contract.columns, SOURCE_ORDER)
     recovered = write_layer(stamp(released, SILVER_AT, at), recovered_path, "Recovered rows")
 

@@ -13,7 +13,7 @@ from layerwise.operators.coercion import coerce_numbers, fraction_errors
 from layerwise.operators.columns import is_missing, normalise_names, require_columns
 from layerwise.operators.dedup import COPIES, keep_first
 from layerwise.operators.profiles import funnel_aggregates
-from layerwise.operators.rules import keep_rejected, keep_valid
+from layerwise.operators.rules import add_reasons, breaks_any, keep_rejected, keep_valid
 from layerwise.sources.filesystem import require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer
 from layerwise.sources.scratch import cached
@@ -65,8 +65,9 @@ def build_silver(
         log.info("Silver: %s", funnel)
         kept = records.drop(COPIES)
         valid = stamp(keep_valid(kept, contract.rules), SILVER_AT, at)
-        silver = write_layer(valid, silver_path, "Silver")
-        quarantine = write_layer(keep_rejected(kept, contract.rules), quarantine_path, "Quarantine")
+        rejected = keep_rejected(kept, contract.rules)
+        silver = write_layer(valid, silver_path, "Silver", funnel.valid_rows)
+        quarantine = write_layer(rejected, quarantine_path, "Quarantine", funnel.rejected_rows)
     return SilverResult(silver, quarantine, funnel)
 
 
@@ -81,8 +82,9 @@ def build_quarantine(
 
 def rejected_records(bronze: DataFrame, contract: TableContract) -> DataFrame:
     """The first row of each invalid record, with its reason. Valid rows are never shuffled."""
-    rejected = keep_rejected(coerce_numbers(bronze, contract), contract.rules)
-    return keep_first(rejected, contract.columns, SOURCE_ORDER)
+    typed = coerce_numbers(bronze, contract)
+    invalid = typed.where(breaks_any(typed, contract.rules))
+    return add_reasons(keep_first(invalid, contract.columns, SOURCE_ORDER), contract.rules)
 
 
 def conform(bronze: DataFrame, contract: TableContract) -> DataFrame:

@@ -87,7 +87,8 @@ def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of `bronze_records`, grouped into families of resent and overlapping exports."""
-    return duplicates.group_redeliveries(read_table(spark, data_dir, "bronze_records"), EXAMINATIONS)
+    bronze = read_table(spark, data_dir, "bronze_records")
+    return duplicates.group_redeliveries(bronze, EXAMINATIONS)
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

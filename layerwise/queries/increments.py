@@ -12,13 +12,12 @@ from layerwise.plans.silver import build_quarantine
 from layerwise.presets import EXAMINATIONS
 from layerwise.queries.tables import read_table, scratch_layout, table_path, typed_bronze
 from layerwise.sources.batches import BatchTable
-from layerwise.sources.layers import write_layer
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge `bronze_records` into a copy of `silver_records`; `is_new` marks the inserted rows."""
     layout, delivery = scratch_layout(spark), table_path(data_dir, "bronze_records")
-    write_layer(read_table(spark, data_dir, "silver_records"), layout.silver, "Silver")
+    read_table(spark, data_dir, "silver_records").write.parquet(layout.silver)
     now = datetime.now(UTC)
     merged = incremental.merge_into_silver(
         spark, delivery, layout.silver, layout.quarantine, EXAMINATIONS, at=now

@@ -23,7 +23,8 @@ def diagnosis_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's diagnosis probability from a model that never saw it. Logs the AUC per fold."""
     scored = logistic.cross_validate(analysis_records(spark, data_dir), EXAMINATIONS)
     scored = stage(scored.select(*SOURCE_ORDER, EXAMINATIONS.label, "fold", "probability"))
-    for fold, auc in sorted(evaluation.area_under_roc(scored, EXAMINATIONS.label, "fold").collect()):
+    areas = evaluation.area_under_roc(scored, EXAMINATIONS.label, "fold")
+    for fold, auc in sorted(areas.collect()):
         log.info("Area under the ROC curve of fold %s: %s", fold, auc)
     return scored
 

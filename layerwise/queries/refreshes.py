@@ -72,7 +72,7 @@ def refresh_audited(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an audited refresh after Bronze, resume it over a stale Silver, and count the layers."""
     layout = scratch_layout(spark)
-    write_layer(read_table(spark, data_dir, "silver_records"), layout.silver, "Earlier Silver")
+    read_table(spark, data_dir, "silver_records").write.parquet(layout.silver)
     landing = restore_landing(spark, data_dir)
     audited.run_audited_refresh(spark, landing, layout, EXAMINATIONS, stop_after="bronze")
     audited.run_audited_refresh(spark, None, layout, EXAMINATIONS, start_at="silver")

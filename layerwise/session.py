@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A record compresses to about ten bytes, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Tasks that read many small files keep one aggregation buffer per file rather than sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }

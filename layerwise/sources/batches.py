@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.lineage import BATCH_ID
-from layerwise.sources.filesystem import matching_paths
+from layerwise.sources.filesystem import SUCCESS_MARKER, matching_paths
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,10 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The complete batches in order; raises `FileNotFoundError` if there is none."""
-        markers = matching_paths(self.spark, f"{self.path}/{BATCH_ID}=*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.path}/{BATCH_ID}=*/{SUCCESS_MARKER}")
         if not markers:
             raise FileNotFoundError(f"No complete batch is stored at {self.path}")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches, with the columns of any of them."""

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The file that Spark adds to a folder once a write to it is complete.
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def _path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,10 +61,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Could not make the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    make_folder(spark, path)
-    files, location = _locate(spark, path)
-    files.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        make_folder(spark, self.path)
+        self._files, self._location = _locate(spark, self.path)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

@@ -21,8 +21,8 @@ LONG_LINES = "long_lines"
 def line_widths(text: str) -> list[str]:
     """The columns `comma_fields` and `semicolon_fields` of a line."""
     return [
-        f"{field_count(text, literal(','))} AS comma_fields",
-        f"{field_count(text, literal(';'))} AS semicolon_fields",
+        f"{field_count(text, ',')} AS comma_fields",
+        f"{field_count(text, ';')} AS semicolon_fields",
     ]
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,16 +28,25 @@ class StoredLayer:
 def read_layer(spark: SparkSession, path: str, *, allow_empty: bool = False) -> DataFrame:
     """Read a stored layer; raise `FileNotFoundError` or `EmptyInputError` if there is nothing."""
     require_path(spark, path)
-    rows = spark.read.parquet(path)
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise EmptyInputError(f"The folder {path} holds no Parquet file.") from error
+        raise
     if not allow_empty and rows.isEmpty():
         raise EmptyInputError(f"The layer at {path} holds no rows.")
     return rows
 
 
-def write_layer(rows: DataFrame, path: str, name: str) -> StoredLayer:
-    """Replace the layer at `path`, also with no rows, and log its size and columns."""
+def write_layer(rows: DataFrame, path: str, name: str, row_count: int | None = None) -> StoredLayer:
+    """Replace the layer at `path`, also with no rows, and log its size and columns.
+
+    Unless the caller knows the `row_count`, it is taken from the footers of the stored files.
+    """
     stored = write_and_read(rows, path)
-    row_count = stored.count()  # reads only the Parquet footers
+    if row_count is None:
+        row_count = stored.count()
     log.info(
         "%s: %d rows and %d columns stored at %s (%s)",
         name,

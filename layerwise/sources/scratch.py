@@ -2,19 +2,33 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from layerwise.sources.filesystem import make_temporary_folder
+from layerwise.sources.filesystem import TemporaryFolder
 from layerwise.sources.layers import write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It lasts as long as the application."""
-    return make_temporary_folder(spark, _shared_folder(spark), purpose)
+    """A new folder that every executor can reach, until the application or `scratch_scope` ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, for long-lived applications."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from layerwise.plans.silver import conform
 from layerwise.sources.batches import BatchTable
 from layerwise.sources.filesystem import require_path
 from layerwise.sources.landing import Landing, scan_text
-from layerwise.sources.scratch import cached
+from layerwise.sources.scratch import cached, scratch_scope
 from layerwise.streaming.dedup import first_arrivals
 from layerwise.streaming.runtime import Schedule
 
@@ -27,9 +27,10 @@ def stream_bronze(
     """
 
     def append_files(text: DataFrame, batch_id: int) -> None:
-        delivery = Landing(text, landing_path).read_by_header()
-        report_refusals(delivery)
-        bronze.write(stamp_ingestion(delivery.rows), batch_id)
+        with scratch_scope():
+            delivery = Landing(text, landing_path).read_by_header()
+            report_refusals(delivery)
+            bronze.write(stamp_ingestion(delivery.rows), batch_id)
 
     require_path(spark, landing_path)
     return schedule.start(scan_text(spark.readStream, landing_path), append_files)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -44,3 +45,15 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def compute_ahead(request):
+    """Start a function on the parameters of all selected tests of a module; give futures by test.
+
+    Small Spark jobs mostly wait for planning, so several at a time finish much sooner.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield lambda compute: {test: pool.submit(compute, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)

@@ -1,4 +1,4 @@
-"""A small data folder of awkward rows. All of it, junk and broken files too, is made up for tests."""
+"""A small data folder of awkward rows, junk and broken files, all made up for the tests."""
 
 import math
 import random
@@ -87,14 +87,17 @@ def _as_text(row: dict, chance: random.Random) -> dict:
 
 
 def _with_lineage(rows: list[dict], chance: random.Random) -> list[dict]:
-    midnight = datetime(2025, 1, 28, tzinfo=UTC)
+    around_midnights = [
+        datetime(2025, 1, 28, tzinfo=UTC) + timedelta(days=day, microseconds=offset)
+        for day in (0, 1, 6, 7, 8, 20)
+        for offset in (-1, 0)
+    ]
     return [
         row
         | {
             "visit_note": chance.choice([None, "", 'said "fine",\nthen left']),
             "_source_file": chance.choice(FILES),
-            "_ingestion_timestamp_utc": midnight
-            + timedelta(days=chance.choice([0, 1, 6, 7, 8, 20]), microseconds=chance.choice([-1, 0])),
+            "_ingestion_timestamp_utc": chance.choice(around_midnights),
             "_source_row_number": number + chance.choice([0, 0, 2**16 - 200, 2**33]),
         }
         for number, row in enumerate(chance.sample(rows, len(rows)), start=1)
@@ -135,7 +138,7 @@ def _landing_lines() -> pa.Table:
     plain, other = csv_line(), csv_line(age=61, oldpeak=" 2.5e0 ")
     files = {
         "plain.csv": [HEADER, plain, "", " \t", plain, HEADER, "50,1", csv_line(age="63.0"), "#"],
-        "Z+%20 [1]=é.CSV": ["\ufeff" + HEADER + "\r", other + "\r", "\r", csv_line(age=" 62") + "\r"],
+        "Z+%20 [1]=é.CSV": [f"\ufeff{HEADER}\r", f"{other}\r", "\r", csv_line(age=" 62") + "\r"],
         "_hidden/name:.csv": ["\ufeff", "  ", HEADER, csv_line(age=64, oldpeak="NaN"), "," * 13],
         "semicolons.csv": [
             " Visit Note ;" + HEADER.upper().replace(",", " ;") + ";Ward  Code",
@@ -143,7 +146,7 @@ def _landing_lines() -> pa.Table:
             '"";' + csv_line(age=66, chol="NA").replace(",", ";"),
             'back\\slash and 5" nail;' + csv_line(age='"67"').replace(",", ";") + ";",
         ],
-        "quoted.csv": ['"' + HEADER.replace(",", '","') + '"', '"' + other.replace(",", '","') + '"'],
+        "quoted.csv": ['"' + line.replace(",", '","') + '"' for line in (HEADER, other)],
         "swapped.csv": [HEADER.replace("trestbps,chol", "chol,trestbps"), csv_line(age=68)],
         "lacking.csv": ["Âge;Max Rate, bpm;chol;", "1;2,5;99999999999999999999;x", "2;inf;3"],
         "tie.csv": ["a;b,c", "1;2,3"],

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,15 +40,17 @@ def empty_dir(odd_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir, compute_ahead):
+    return compute_ahead(lambda name: ready_made_runs()[name](spark, empty_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", ready_made_runs())
-def test_run_refuses_or_counts_nothing(spark, empty_dir, name):
-    run = ready_made_runs()[name]
+def test_run_refuses_or_counts_nothing(results, request, name):
     if name in REFUSING:
-        with pytest.raises(REFUSING[name]):
-            run(spark, empty_dir)
+        assert isinstance(results[request.node].exception(), REFUSING[name])
         return
-    result = run(spark, empty_dir)
-    rows = result.collect()
-    assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
-    counts = [column for column, sql_type in result.dtypes if sql_type == "bigint"]
-    assert all(row[column] == 0 for row in rows for column in counts)
+    table = results[request.node].result()
+    assert table.num_rows == FIXED_ROW_COUNTS.get(name, 0)
+    counts = [column for column in table.columns if column.type == pa.int64()]
+    assert all(set(column.to_pylist()) <= {0} for column in counts)

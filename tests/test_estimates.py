@@ -65,7 +65,8 @@ def test_frequent_keys_stand_out_from_many_more_than_the_sketch_holds(spark):
 
 
 def test_the_screen_flags_every_known_record(spark, data_dir):
-    kept = run_sql(data_dir, f"FROM ({statement('dedup_keep_first')}) WHERE {statement('parts/is_valid')}")
+    records, is_valid = statement("dedup_keep_first"), statement("parts/is_valid")
+    kept = run_sql(data_dir, f"FROM ({records}) WHERE {is_valid}")
     known = set(rows_of(run_sql(data_dir, "FROM silver_records"), *PLAIN))
     is_known = {row[:2]: row[2:] in known for row in rows_of(kept, *SOURCE_ORDER, *PLAIN)}
     found = rows_of(statistics.approx_known_record_screen(spark, data_dir))

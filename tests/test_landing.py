@@ -106,7 +106,7 @@ def test_a_missing_folder_or_an_output_over_it_is_refused(spark, tmp_path):
 
 
 def test_the_lean_read_binds_by_position_and_refuses_nothing(spark, tmp_path):
-    lines = ["any header", csv_line(age='"61"') + ",surplus", "63.0,1", csv_line().replace(",", ";")]
+    lines = ["ignored", csv_line(age='"61"') + ",surplus", "63.0,1", csv_line().replace(",", ";")]
     folder = write_landing(tmp_path / "in", {"a.csv": "\n".join(lines), "b.csv": HEADER})
     bronze = ingest_typed_bronze(spark, folder, str(tmp_path / "bronze"), EXAMINATIONS)
     assert rows_of(bronze.rows, ROW_NUMBER, "age", "sex", "oldpeak") == [
@@ -141,6 +141,6 @@ def test_fields_written_by_a_csv_writer_are_read_back(spark, records, separator)
     csv.writer(text, delimiter=separator, lineterminator="\n").writerows(records)
     lines = [(line, separator) for line in text.getvalue().splitlines()]
     read = small_table(spark, lines, "text string, sep string").selectExpr(
-        split_fields("text", "sep"), field_count("text", "sep")
+        split_fields("text", "sep"), field_count("text", separator)
     )
     assert read.collect() == [(fields, len(fields)) for fields in records]

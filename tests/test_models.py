@@ -6,7 +6,11 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from layerwise.analytics.multivariate import add_principal_components, correlate_pairs, find_outliers
+from layerwise.analytics.multivariate import (
+    add_principal_components,
+    correlate_pairs,
+    find_outliers,
+)
 from layerwise.lineage import SOURCE_ORDER
 from layerwise.models import clusters, logistic
 from layerwise.models.evaluation import area_under_roc
@@ -28,7 +32,8 @@ def data(request):
     folder = request.getfixturevalue(request.param)
 
     def load(part):
-        select = f"SELECT *, {statement('parts/reason')} AS reason FROM {statement(f'parts/{part}')}"
+        reason, rows = statement("parts/reason"), statement(f"parts/{part}")
+        select = f"SELECT *, {reason} AS reason FROM {rows}"
         return run_sql(folder, f"{select} ORDER BY {', '.join(SOURCE_ORDER)}").to_pandas()
 
     return SimpleNamespace(folder=folder, silver=load("valid_silver"), typed=load("typed_rows"))
@@ -194,8 +199,9 @@ def test_constant_and_collinear_columns_have_defined_results(spark):
     assert find_outliers(records, MEASURES, limit=0).count() == 0
     assert rows_of(correlate_pairs(records, ["age", "sex"])) == [("age", "sex", None, None)]
     assert logistic.list_odds_ratios(records, EXAMINATIONS).count() == 0
-    assert all(0 < p <= 1 for (p,) in rows_of(logistic.cross_validate(records, EXAMINATIONS), "probability"))
+    scored = logistic.cross_validate(records, EXAMINATIONS)
+    assert all(0 < row.probability <= 1 for row in scored.collect())
 
     single = exam_table(spark, [exam()])
     assert rows_of(add_principal_components(single, FEATURES, 1), "pc1") == [(0,)]
-    assert rows_of(clusters.cluster_records(single, MEASURES, SOURCE_ORDER, 4), "cluster_id") == [(0,)]
+    assert clusters.cluster_records(single, MEASURES, SOURCE_ORDER, 4).first().cluster_id == 0

@@ -71,13 +71,15 @@ def test_columns_that_are_already_numbers_are_widened(spark):
 
 
 def test_a_fraction_can_fail_the_job_by_name(spark):
-    raw = small_table(spark, [("?", "1.5"), ("1e30", "1"), (" 63.5", "1")], "whole string, real string")
+    rows = [("?", "1.5"), ("1e30", "1"), (" 63.5", "1")]
+    raw = small_table(spark, rows, "whole string, real string")
     with pytest.raises(FractionError, match=r"column whole: 63\.5$"), fraction_errors():
         coerce_numbers(raw, PAIR, fail_on_fractions=True).collect()
 
 
 def test_names_and_values_survive_any_characters(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", 0.1, -1e-300, -math.inf, -5]
+    values = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak"]
+    values += [0.1, -1e-300, -math.inf, -5]
     name = "a`b.c d"
     row = spark.range(1).selectExpr(*(f"{literal(value)} AS {quoted(name)}" for value in values))
     assert list(row.first()) == values

@@ -105,8 +105,9 @@ def test_the_two_summaries_break_ties_differently(spark):
 def test_a_failed_step_leaves_later_layers_and_a_clean_run_replaces_them(spark, tmp_path, layout):
     for stale in (layout.silver, layout.quarantine, layout.gold):
         spark.range(7).write.parquet(stale)
+    landing = land(tmp_path, [HEADER, csv_line(age=63.5)])
     with pytest.raises(RefreshError, match="silver layer.*age: 63.5") as failure:
-        run_audited_refresh(spark, land(tmp_path, [HEADER, csv_line(age=63.5)]), layout, EXAMINATIONS)
+        run_audited_refresh(spark, landing, layout, EXAMINATIONS)
     assert isinstance(failure.value.__cause__, FractionError)
     assert spark.read.parquet(layout.silver, layout.quarantine, layout.gold).count() == 21
 
@@ -123,12 +124,22 @@ def test_without_a_valid_record_silver_is_empty_and_gold_fails(spark, tmp_path,
     assert not Path(layout.gold).exists()
 
 
+def test_a_refresh_does_not_resume_from_a_half_written_layer(spark, layout):
+    exam_table(spark, [PLAIN], "string").write.parquet(layout.bronze)
+    Path(layout.bronze, "_SUCCESS").unlink()
+    with pytest.raises(RefreshError, match="No completely written layer"):
+        run_audited_refresh(spark, None, layout, EXAMINATIONS, start_at="silver")
+
+
 @pytest.mark.parametrize("build", [build_silver, build_gold])
 def test_a_job_refuses_a_missing_empty_or_incomplete_layer(spark, layout, build):
     arguments = (spark, layout.bronze, layout.silver, layout.summary, EXAMINATIONS)
     with pytest.raises(FileNotFoundError):
         build(*arguments)
-    exam_table(spark, []).write.parquet(layout.bronze)
+    Path(layout.bronze).mkdir()
+    with pytest.raises(EmptyInputError):
+        build(*arguments)
+    exam_table(spark, []).write.parquet(layout.bronze, mode="overwrite")
     with pytest.raises(EmptyInputError):
         build(*arguments)
     exam_table(spark, [PLAIN]).drop("chol", "thal").write.parquet(layout.bronze, mode="overwrite")
@@ -174,17 +185,19 @@ def test_lean_cleaning_keeps_whole_input_rows_and_is_idempotent(spark, odd_dir):
 
 
 def test_each_layer_runs_from_the_command_line(spark, tmp_path, layout, capsys):
-    def run(command, **paths):
-        return main([command, *(f"--{name}={path}" for name, path in paths.items())])
-
     landing = land(tmp_path, DIRTY_LINES)
+    paths = vars(layout) | {"landing": landing, "report": tmp_path / "check"}
+
+    def run(command, *options):
+        return main([command, *(f"--{option}={paths[option]}" for option in options)])
+
     write_landing(Path(landing), {"short.csv": "age\n63.5,1\n"})
-    assert run("check-landing", landing=landing, report=tmp_path / "check") == 0
+    assert run("check-landing", "landing", "report") == 0
     shown = capsys.readouterr().out
     assert "short.csv" in shown and "exams.csv" not in shown
 
-    assert run("gold", silver=layout.silver, gold=layout.gold, summary=layout.summary) == 1
-    assert run("bronze", landing=landing, bronze=layout.bronze) == 0
-    assert run("silver", bronze=layout.bronze, silver=layout.silver, quarantine=layout.quarantine) == 0
+    assert run("gold", "silver", "gold", "summary") == 1
+    assert run("bronze", "landing", "bronze") == 0
+    assert run("silver", "bronze", "silver", "quarantine") == 0
     assert main(["refresh", f"--output={tmp_path}", "--start-at=gold"]) == 0
     assert "316.67" in capsys.readouterr().out

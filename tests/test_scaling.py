@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -21,7 +22,7 @@ from layerwise.queries.statements import statement
 from layerwise.queries.tables import read_table, typed_bronze
 from layerwise.session import default_settings
 from layerwise.sources.layers import small_table
-from layerwise.sources.scratch import scratch_folder, stage
+from layerwise.sources.scratch import scratch_folder, scratch_scope, stage
 from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
 
 
@@ -54,6 +55,7 @@ def operators_in(plan: str) -> list[str]:
         audits.row_disposition,
         audits.file_overlap,
         audits.incomplete_record_matches,
+        increments.quarantine_replay,
         increments.silver_change_set,
         statistics.measure_profile_by_target,
         statistics.peer_percentile_ranks,
@@ -88,9 +90,9 @@ def test_running_totals_carry_across_ranges_within_groups(spark, as_if_large):
     weights = {"hot": range(1, 300), "lone": [5], "small": [7, 0, 2]}
     rows = [(g, at, weight) for g, each in weights.items() for at, weight in enumerate(each)]
     table = small_table(spark, rows, "g string, at int, weight long")
-    totals = ordering.add_running_total(table, "weight", ["at"], "before", ["g"])
-    expected = [total for each in weights.values() for total in [0, *accumulate(each)][:-1]]
-    assert [row[-1] for row in rows_of(totals)] == expected
+    totals = ordering.add_running_totals(table, "weight", ["at"], ["g"])
+    expected = [(below, sum(w)) for w in weights.values() for below in [0, *accumulate(w)][:-1]]
+    assert [row[-2:] for row in rows_of(totals)] == expected
 
 
 def test_components_follow_long_chains_and_stars(spark, as_if_large):
@@ -139,9 +141,16 @@ def test_a_few_resends_do_not_shuffle_the_untouched_rows(spark, odd_dir, capsys)
     assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in stage(spark.range(3)).inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder_until_their_scope_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = stage(spark.range(3))
+    assert all(str(shared) in path for path in lasting.inputFiles())
+
+    before = set(shared.iterdir())
+    with scratch_scope():
+        stage(lasting)
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -98,6 +98,14 @@ def test_a_record_passes_again_once_it_is_forgotten(spark, tmp_path, schedule, d
     assert rows_of(output.read(), ROW_NUMBER, "age") == [(0, 50), (30, 60), (31, 50)]
 
 
+def test_by_arrival_time_no_record_is_too_old(spark, tmp_path, schedule, deliver):
+    output = BatchTable(spark, str(tmp_path / "output"))
+    for years, age in enumerate([50, 51, 52]):
+        rows = [exam(age=50), exam(age=age, at=NOON - timedelta(days=365 * years))]
+        stream_recent_dedup(deliver(rows, "int"), output, EXAMINATIONS, schedule).awaitTermination()
+    assert rows_of(output.read(), "age") == [(50,), (51,), (52,)]
+
+
 def test_expiring_dedup_of_a_whole_table_loses_no_record(spark, odd_dir):
     def sightings(rows):
         times = {}
