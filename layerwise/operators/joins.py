@@ -9,7 +9,11 @@ from layerwise.functions.keys import fingerprint
 from layerwise.functions.sql import listed, quoted
 from layerwise.sources.scratch import stage_measured
 
+# A table up to the first size is always broadcast, and one up to the second where every byte of it
+# spares the shuffle of several rows.
 BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 2**30
+_ROWS_SPARED_PER_BYTE = 10
 
 # A key is hot if it has more rows than both limits allow, so there are fewer than MAX_HOT_KEYS.
 HOT_KEY_ROWS = 100_000
@@ -19,9 +23,25 @@ SALTS = 1024
 _BYTES_PER_VALUE = 32
 
 
-def broadcast_if_small(table: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark a table of a measured size for broadcast, or else for a shuffled sort-merge join."""
-    return table.hint("broadcast" if size_in_bytes <= BROADCAST_BYTES else "merge")
+def row_bytes(table: DataFrame) -> str:
+    """SQL for about how much memory a row takes in a broadcast table."""
+    lengths = [
+        f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)"
+        for name, sql_type in table.dtypes
+        if sql_type.startswith(("string", "binary", "array", "struct", "map"))
+    ]
+    return " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])
+
+
+def fits_broadcast(size_in_bytes: int, joined_rows: int = 0) -> bool:
+    """Whether to broadcast a table of a measured size that is joined to so many rows."""
+    worthwhile = min(joined_rows // _ROWS_SPARED_PER_BYTE, MAX_BROADCAST_BYTES)
+    return size_in_bytes <= max(BROADCAST_BYTES, worthwhile)
+
+
+def broadcast_if_small(table: DataFrame, size_in_bytes: int, joined_rows: int = 0) -> DataFrame:
+    """Mark a table for broadcast if it `fits_broadcast`, or else for a shuffled sort-merge join."""
+    return table.hint("broadcast" if fits_broadcast(size_in_bytes, joined_rows) else "merge")
 
 
 class GroupTable:
@@ -34,7 +54,7 @@ class GroupTable:
         self._keys, self._weight = keys, weight
         self.rows, self._totals = stage_measured(
             groups,
-            size=f"coalesce(sum({_row_bytes(groups)}), 0)",
+            size=f"coalesce(sum({row_bytes(groups)}), 0)",
             weight=f"coalesce(sum({weight}), 0)",
             heaviest=f"coalesce(max({weight}), 0)",
         )
@@ -47,7 +67,7 @@ class GroupTable:
         """
         key = [f"{fingerprint(self._keys)} AS _hash", f"struct({listed(self._keys)}) AS _key"]
         left, right = rows.selectExpr("*", *key), self.rows.selectExpr("*", *key).drop(*self._keys)
-        if self._totals["size"] <= BROADCAST_BYTES:
+        if fits_broadcast(self._totals["size"], self._totals["weight"]):
             return left.join(F.broadcast(right), "_key").drop("_hash", "_key")
 
         # The leading hash lets the join's sorts compare one long instead of the whole key.
@@ -69,7 +89,7 @@ class GroupTable:
 
 def few_enough_keys(rows: DataFrame) -> bool:
     """Count the rows, and tell whether one 64-bit hash of each can be broadcast."""
-    return rows.count() * _BYTES_PER_VALUE <= BROADCAST_BYTES
+    return fits_broadcast(rows.count() * _BYTES_PER_VALUE)
 
 
 def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,13 +122,3 @@ def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _has_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"{fingerprint(keys)} = _hash")
-
-
-def _row_bytes(table: DataFrame) -> str:
-    """SQL for about how much memory a row takes in a broadcast table."""
-    lengths = [
-        f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)"
-        for name, sql_type in table.dtypes
-        if sql_type.startswith(("string", "binary", "array", "struct", "map"))
-    ]
-    return " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])

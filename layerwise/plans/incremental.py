@@ -1,5 +1,6 @@
 """Jobs that bring stored layers up to date. Running one twice leaves the same rows as once."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +23,8 @@ from layerwise.sources.filesystem import require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer
 from layerwise.sources.scratch import cached, stage
 
+log = logging.getLogger(__name__)
+
 
 def merge_into_silver(
     spark: SparkSession,
@@ -46,6 +49,7 @@ def merge_into_silver(
     with cached(keep_first_unknown(delivered, known, contract.columns, SOURCE_ORDER)) as records:
         write_layer(keep_rejected(records, contract.rules), quarantine_path, "Quarantine")
         inserted = stamp(keep_valid(records, contract.rules), SILVER_AT, at)
+        log.info("Silver: inserting %d new records at %s", inserted.count(), silver_path)
         inserted.to(stored.schema).write.mode("append").parquet(silver_path)
     return spark.read.schema(stored.schema).parquet(silver_path)
 

@@ -1,5 +1,6 @@
 """A Spark session with suitable defaults, and settings that hold for one block of code."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,15 +15,31 @@ DEFAULT_SETTINGS = {
     # Tasks that read many small files keep one aggregation buffer per file rather than sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
+# A job that is started with plain `python` serves no web page and keeps the terminal for its log.
+_WITHOUT_SPARK_SUBMIT = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and all else that `spark-submit` sets are respected."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    _set_where_unset(spark, DEFAULT_SETTINGS)
+    builder = SparkSession.builder.appName(name)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config(map=_WITHOUT_SPARK_SUBMIT)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    _set_where_unset(spark, DEFAULT_SETTINGS | local_settings(spark))
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core instead of 200; on a cluster, nothing."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the user has not chosen, until the block ends."""

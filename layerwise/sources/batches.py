@@ -1,6 +1,7 @@
 """Parquet tables that grow batch by batch and are safe to write again after a failure."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,11 @@ class BatchTable:
             raise FileNotFoundError(f"No complete batch is stored at {self.path}")
         return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches, with the columns of any of them."""
-        folders = [self.folder(batch_id) for batch_id in self.batch_ids()]
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of these batches, by default all complete ones, with the columns of any."""
+        folders = [self.folder(batch_id) for batch_id in batch_ids or self.batch_ids()]
         return self.spark.read.parquet(*folders, mergeSchema=True)
 
     def read_latest(self) -> DataFrame:
         """The last complete batch, for tables in which every batch is a full snapshot."""
-        return self.spark.read.parquet(self.folder(self.batch_ids()[-1]))
+        return self.read(self.batch_ids()[-1:])

@@ -14,16 +14,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from layerwise.functions.delimited import is_blank, without_carriage_return
 from layerwise.functions.sql import literal
 from layerwise.lineage import ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER, TECHNICAL_COLUMNS
-from layerwise.operators.joins import broadcast_if_small
+from layerwise.operators.joins import broadcast_if_small, row_bytes
 from layerwise.session import default_settings
 from layerwise.sources.filesystem import full_uri, require_path
 from layerwise.sources.headers import (
@@ -44,7 +43,6 @@ OTHER_FIELDS = "_other_fields"
 
 _SPLIT = ["path", "split_start"]
 _PART_OF_FILE = literal(r"/file_name=([^/]+)/part-([0-9]{1,18})[^/]*\z")
-_BYTES_PER_SPLIT = 200
 
 
 @dataclass(frozen=True)
@@ -56,19 +54,6 @@ class Delivery:
     refused_files: DataFrame
 
 
-@contextmanager
-def open_landing(spark: SparkSession, folder: str) -> Iterator["Landing"]:
-    """Open a landing folder, or a single file, until the block ends.
-
-    Spark sizes splits by the number of live cores. That number is held still meanwhile, so both
-    passes see the same splits even if executors come and go between them.
-    """
-    require_path(spark, folder)
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
-        yield Landing(scan_text(spark.read, folder), folder)
-
-
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of a folder with the split that holds each; byte-order marks are dropped."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -82,90 +67,111 @@ class Landing:
     def __init__(self, text: DataFrame, folder: str):
         self._root = full_uri(text.sparkSession, folder).rstrip("/") + "/"
         self._text = text
-        # Positions are consecutive within a split, and a retried task repeats them.
-        self._lines = text.where(f"NOT {is_blank('value')}").selectExpr(
-            *_SPLIT,
-            "monotonically_increasing_id() AS position",
-            f"{without_carriage_return('value')} AS text",
-        )
 
     def read_by_header(self) -> Delivery:
         """Bind fields to normalised header names and leave them as text; empty ones are null.
 
         A file is refused whole if two of its names are equal or a line has surplus fields.
         """
-        whole_file = Window.partitionBy(SOURCE_FILE)
-        splits = self._index_splits(
-            self._lines.selectExpr("*", *line_widths("text")),
+        lines = self._filled_lines()
+        splits = self._describe_splits(
+            lines.selectExpr("*", *line_widths("text")),
             F.min_by("text", "position").alias("first_line"),
             *greatest_widths(),
-        ).withColumns(
-            {
-                "header": F.min_by("first_line", "lines_before").over(whole_file),
-                "comma_fields": F.max("comma_fields").over(whole_file),
-                "semicolon_fields": F.max("semicolon_fields").over(whole_file),
-            }
-        )
-        splits, totals = stage_measured(
-            add_refusals(describe_headers(splits)),
-            row_count="coalesce(sum(IF(refusal IS NULL, line_count - INT(opens_file), 0)), 0)",
-            size=_size_in_bytes("octet_length(header) + 16 * size(names)"),
         )
-        files = splits.where("opens_file")
+        index = _SplitIndex(_add_file_facts(splits), readable="refusal IS NULL")
+        files = index.splits.where("lines_before = 0")
         columns, has_other_fields = _choose_columns(files.where("refusal IS NULL"))
 
-        lines = self._data_lines(splits.selectExpr("*", slots_of(columns)), totals["size"])
+        data = index.number(lines, slots_of(columns)).where(f"{ROW_NUMBER} > 0 AND refusal IS NULL")
         other_fields = [f"{_other_fields()} AS {OTHER_FIELDS}"] if has_other_fields else []
-        readable = lines.where("refusal IS NULL")
         return Delivery(
-            rows=bind_by_name(readable, columns, *other_fields, *SOURCE_ORDER),
-            row_count=totals["row_count"],
+            rows=bind_by_name(data, columns, *other_fields, *SOURCE_ORDER),
+            row_count=index.data_line_count,
             refused_files=files.where("refusal IS NOT NULL").select(SOURCE_FILE, "refusal"),
         )
 
     def read_by_position(self, schema: StructType) -> DataFrame:
         """Bind fields to a declared schema, skipping every header. No file is refused."""
-        splits, totals = stage_measured(self._index_splits(self._lines), size=_size_in_bytes())
-        return bind_by_position(self._data_lines(splits, totals["size"]), schema, *SOURCE_ORDER)
+        lines = self._filled_lines()
+        data = _SplitIndex(self._describe_splits(lines)).number(lines).where(f"{ROW_NUMBER} > 0")
+        return bind_by_position(data, schema, *SOURCE_ORDER)
 
     def read_lines(self) -> DataFrame:
         """Every line, blank ones too, as a line table: `file_name`, `line_number`, `line_text`."""
-        lines = self._text.selectExpr("*", "monotonically_increasing_id() AS position")
-        splits, totals = stage_measured(self._index_splits(lines), size=_size_in_bytes())
-        return _number_lines(lines, splits, totals["size"]).selectExpr(
+        lines = _add_positions(self._text)
+        numbered = _SplitIndex(self._describe_splits(lines)).number(lines)
+        return numbered.selectExpr(
             f"{SOURCE_FILE} AS file_name", f"{ROW_NUMBER} + 1 AS line_number", "value AS line_text"
         )
 
-    def _index_splits(self, lines: DataFrame, *facts: Column) -> DataFrame:
+    def _filled_lines(self) -> DataFrame:
+        filled = _add_positions(self._text.where(f"NOT {is_blank('value')}"))
+        return filled.selectExpr(*_SPLIT, "position", f"{without_carriage_return('value')} AS text")
+
+    def _describe_splits(self, lines: DataFrame, *facts: Column) -> DataFrame:
         """One row per split, with its file and the number of that file's lines before it."""
-        in_file_order = Window.partitionBy(SOURCE_FILE).orderBy("part", *_SPLIT)
-        part = f"BIGINT(nullif(regexp_extract(path, {_PART_OF_FILE}, 2), ''))"
+        part = F.expr(f"BIGINT(nullif(regexp_extract(path, {_PART_OF_FILE}, 2), ''))")
+        lines_so_far = F.sum("line_count").over(
+            Window.partitionBy(SOURCE_FILE).orderBy(part, *_SPLIT)
+        )
         return (
             lines.groupBy(*_SPLIT)
             .agg(F.count("*").alias("line_count"), F.min("position").alias("start"), *facts)
-            .selectExpr("*", f"{_file_name(self._root)} AS {SOURCE_FILE}", f"{part} AS part")
-            .withColumn(
-                "lines_before", F.sum("line_count").over(in_file_order) - F.col("line_count")
-            )
-            .selectExpr("*", "lines_before = 0 AS opens_file")
+            .withColumn(SOURCE_FILE, F.expr(_file_name(self._root)))
+            .withColumn("lines_before", lines_so_far - F.col("line_count"))
         )
 
-    def _data_lines(self, splits: DataFrame, size: int) -> DataFrame:
-        return _number_lines(self._lines, splits, size).where(f"{ROW_NUMBER} > 0")
 
+@contextmanager
+def open_landing(spark: SparkSession, folder: str) -> Iterator[Landing]:
+    """Open a landing folder, or a single file, until the block ends.
 
-def _number_lines(lines: DataFrame, splits: DataFrame, size: int) -> DataFrame:
-    """Number each file's lines from 0, and fail on a line that the first pass did not see."""
-    number = """IF(position >= start AND position < start + line_count,
-        lines_before + position - start,
-        raise_error(concat('A landing file changed while it was read: ', path)))"""
-    return lines.join(broadcast_if_small(splits, size), _SPLIT, "left").selectExpr(
-        "*", f"{number} AS {ROW_NUMBER}"
-    )
+    Spark sizes splits by the number of live cores. That number is held still meanwhile, so both
+    passes see the same splits even if executors come and go between them.
+    """
+    require_path(spark, folder)
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        yield Landing(scan_text(spark.read, folder), folder)
 
 
-def _size_in_bytes(extra: str = "0") -> str:
-    return f"coalesce(sum({_BYTES_PER_SPLIT} + 3 * octet_length(path) + {extra}), 0)"
+class _SplitIndex:
+    """The stored result of the first pass."""
+
+    def __init__(self, splits: DataFrame, readable: str = "true"):
+        data_lines = f"IF({readable}, line_count - INT(lines_before = 0), 0)"
+        self.splits, (self._size, self.data_line_count) = stage_measured(
+            splits,
+            size=f"coalesce(sum({row_bytes(splits)}), 0)",
+            data_lines=f"coalesce(sum({data_lines}), 0)",
+        )
+
+    def number(self, lines: DataFrame, *facts: str) -> DataFrame:
+        """Join lines to their split, with further SQL `facts` of it, and number them from 0."""
+        splits = self.splits.selectExpr("*", *facts)
+        splits = broadcast_if_small(splits, self._size, self.data_line_count)
+        number = """IF(position >= start AND position < start + line_count,
+            lines_before + position - start,
+            raise_error(concat('A landing file changed while it was read: ', path)))"""
+        return lines.join(splits, _SPLIT, "left").selectExpr("*", f"{number} AS {ROW_NUMBER}")
+
+
+def _add_positions(text: DataFrame) -> DataFrame:
+    """Straight after a scan these are consecutive within a split, and the same on every retry."""
+    return text.withColumn("position", F.monotonically_increasing_id())
+
+
+def _add_file_facts(splits: DataFrame) -> DataFrame:
+    """Replace what was seen in each split by its file's `separator`, `names` and `refusal`."""
+    whole_file = Window.partitionBy(SOURCE_FILE)
+    seen = {
+        "header": F.min_by("first_line", "lines_before").over(whole_file),
+        "comma_fields": F.max("comma_fields").over(whole_file),
+        "semicolon_fields": F.max("semicolon_fields").over(whole_file),
+    }
+    described = add_refusals(describe_headers(splits.withColumns(seen)))
+    return described.drop(*seen, "first_line", "names_collide")
 
 
 def _file_name(root: str) -> str:

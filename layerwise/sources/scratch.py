@@ -7,11 +7,15 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from layerwise.session import default_settings, is_local
 from layerwise.sources.filesystem import TemporaryFolder
 from layerwise.sources.layers import write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a small cached result keeps every shuffle partition, and is written as that many files.
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,7 +39,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="layerwise-"))
     return context.getCheckpointDir()
@@ -55,7 +59,8 @@ def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors until the block ends. Lost partitions are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

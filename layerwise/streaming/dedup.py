@@ -10,6 +10,7 @@ from layerwise.contract import TableContract
 from layerwise.functions.sql import listed, quoted
 from layerwise.operators.columns import nan_to_null
 from layerwise.operators.dedup import aggregate_by
+from layerwise.operators.joins import SALTS
 from layerwise.sources.batches import BatchTable
 from layerwise.streaming.runtime import Schedule
 
@@ -45,17 +46,22 @@ def stream_recent_dedup(
     remember: str = "7 days",
     time_column: str | None = None,
 ) -> StreamingQuery:
-    """Pass rows on unless their record passed within `remember`, which bounds the state.
+    """Drop repeats that come within `remember`, and forget older records to bound the state.
 
     Time is the time of arrival, so no row is ever late. To replay history, name a `time_column`
     instead, and deliver in its order: Spark drops rows that lag more than `remember` behind.
+
+    Expiring deduplication has no partial step, so each record's copies are first dealt over many
+    tasks and thinned out there.
     """
     seen_at = F.col(time_column) if time_column else F.current_timestamp()
+    salt = F.expr(f"pmod(xxhash64({listed(typed.columns)}), {SALTS})")
     fresh = (
         nan_to_null(typed, contract.columns)
-        .withColumn(_SEEN_AT, seen_at)
+        .withColumns({_SEEN_AT: seen_at, "_salt": salt})
         .withWatermark(_SEEN_AT, remember)
+        .dropDuplicatesWithinWatermark([*contract.columns, "_salt"])
         .dropDuplicatesWithinWatermark(contract.columns)
-        .drop(_SEEN_AT)
+        .drop(_SEEN_AT, "_salt")
     )
     return schedule.start(fresh, output.write, large_state=True)

@@ -42,8 +42,7 @@ def stream_cohorts(
 
     def add_to_figures(batch: DataFrame, batch_id: int) -> None:
         if batch_id:
-            before = batch.sparkSession.read.parquet(figures.folder(batch_id - 1))
-            batch = batch.union(before.select(*batch.columns))
+            batch = batch.union(figures.read([batch_id - 1]).select(*batch.columns))
         totals = batch.groupBy(*cohort).agg(*(F.sum(name).alias(name) for name in contributions))
         figures.write(totals.withColumns(means), batch_id)
 

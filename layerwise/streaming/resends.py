@@ -12,6 +12,8 @@ from layerwise.sources.batches import BatchTable
 from layerwise.streaming.runtime import Schedule
 
 VERSION_COUNT = "version_count"
+# Every batch whose id is a multiple of this holds the whole table.
+SNAPSHOT_EVERY = 50
 
 
 def stream_resends(
@@ -21,16 +23,29 @@ def stream_resends(
 
     The stream's state picks the winner, so a late or repeated message cannot displace it. Parquet
     cannot be changed in place, so a batch stores the whole new row of each key that it changed,
-    at a cost that does not grow with the table. Read the table with `current_rows`.
+    and only an occasional one rewrites the table. Read the table with `current_rows`.
     """
-    columns = [RESEND_ID, *contract.columns, *LINEAGE]
-    versions = messages.select(*columns).dropDuplicates([RESEND_ID])
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            changed = _newest(changed.unionByName(_rows_as_of(upserts, batch_id - 1)))
+        upserts.write(changed, batch_id)
+
+    versions = messages.select(RESEND_ID, *contract.columns, *LINEAGE).dropDuplicates([RESEND_ID])
     latest = keep_last(versions, SOURCE_ORDER, VERSION_ORDER, count_copies=True)
     checked = add_reasons(coerce_numbers(latest, contract), contract.rules)
-    changed = checked.selectExpr(f"* EXCEPT ({COPIES})", f"{COPIES} AS {VERSION_COUNT}")
-    return schedule.start(changed, upserts.write, mode="update", large_state=True)
+    rows = checked.selectExpr(f"* EXCEPT ({COPIES})", f"{COPIES} AS {VERSION_COUNT}")
+    return schedule.start(rows, upsert, mode="update", large_state=True)
 
 
 def current_rows(upserts: BatchTable) -> DataFrame:
-    """The table that `stream_resends` keeps: of each key, the row that supersedes the others."""
-    return keep_last(upserts.read(), SOURCE_ORDER, [VERSION_COUNT])
+    """The table that `stream_resends` keeps, with one row per source row."""
+    return _newest(_rows_as_of(upserts, upserts.batch_ids()[-1]))
+
+
+def _rows_as_of(upserts: BatchTable, batch_id: int) -> DataFrame:
+    return upserts.read(range(batch_id - batch_id % SNAPSHOT_EVERY, batch_id + 1))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return keep_last(rows, SOURCE_ORDER, [VERSION_COUNT])

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from layerwise.session import default_settings
+from layerwise.session import default_settings, local_settings
 
-MAX_BATCH_BYTES = 64 * 2**30
+MAX_BATCH_BYTES = 16 * 2**30
 
 # State that grows with the data belongs on disk, and only its changes need saving per batch.
 _STATE_ON_DISK = {
@@ -42,7 +42,8 @@ class Schedule:
     ) -> StreamingQuery:
         """Start or resume a stream that hands each batch, with its id, to `store_batch`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with default_settings(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+        settings = local_settings(stream.sparkSession) | (_STATE_ON_DISK if large_state else {})
+        with default_settings(stream.sparkSession, settings):
             return (
                 stream.writeStream.foreachBatch(store_batch)
                 .outputMode(mode)

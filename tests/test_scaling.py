@@ -7,9 +7,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from layerwise.lineage import SOURCE_ORDER
+from layerwise.lineage import GOLD_AT, SOURCE_ORDER
 from layerwise.operators import components, joins, ordering, rule_tables
 from layerwise.operators.dedup import keep_first
 from layerwise.operators.resends import apply_resends
@@ -17,7 +18,7 @@ from layerwise.operators.rules import keep_valid
 from layerwise.plans.gold import derive_gold
 from layerwise.plans.lean import clean_records
 from layerwise.presets import EXAMINATIONS
-from layerwise.queries import audits, increments, statistics
+from layerwise.queries import audits, increments, refreshes, statistics
 from layerwise.queries.statements import statement
 from layerwise.queries.tables import read_table, typed_bronze
 from layerwise.session import default_settings
@@ -153,6 +154,21 @@ def test_intermediate_tables_go_to_the_shared_folder_until_their_scope_ends(spar
     assert set(shared.iterdir()) == before
 
 
+def test_a_refresh_survives_losing_all_cached_and_shuffled_data(spark, odd_dir, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    write = DataFrameWriter.parquet
+
+    def write_after_a_loss(writer, *arguments, **options):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    gold = refreshes.refresh_audited(spark, odd_dir).drop(GOLD_AT)
+    assert rows_of(gold) == rows_of(run_sql(odd_dir, statement("refresh_audited")))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,6 +11,7 @@ from layerwise.presets import EXAMINATIONS
 from layerwise.queries import streams
 from layerwise.queries.tables import read_table
 from layerwise.sources.batches import BatchTable
+from layerwise.streaming import resends
 from layerwise.streaming.dedup import stream_recent_dedup
 from layerwise.streaming.figures import stream_cohorts
 from layerwise.streaming.layers import stream_bronze, stream_silver
@@ -88,6 +89,21 @@ def test_a_repeated_batch_is_not_added_to_the_figures_twice(spark, tmp_path, sch
     assert rows_of(figures.read_latest(), "number_of_records", "mean_age") == [(2, 55.5)]
 
 
+def test_upserts_stay_right_across_a_snapshot(spark, tmp_path, schedule, deliver, monkeypatch):
+    monkeypatch.setattr(resends, "SNAPSHOT_EVERY", 2)
+    table, late = BatchTable(spark, str(tmp_path / "table")), NOON - timedelta(days=1)
+    waves = [
+        ([exam(row=1, age=51), exam(row=2, age=52)], [(1, 51, 1), (2, 52, 1)]),
+        ([exam(row=1, age=51), exam(row=1, age=53, at=late)], [(1, 51, 2), (2, 52, 1)]),
+        ([exam(row=3, age=54)], [(1, 51, 2), (2, 52, 1), (3, 54, 1)]),
+        ([exam(row=1, age=55)], [(1, 55, 3), (2, 52, 1), (3, 54, 1)]),
+    ]
+    for rows, expected in waves:
+        messages = deliver(rows, "string").selectExpr("*", "BIGINT(age) AS resend_id")
+        resends.stream_resends(messages, table, EXAMINATIONS, schedule).awaitTermination()
+        assert rows_of(resends.current_rows(table), ROW_NUMBER, "age", "version_count") == expected
+
+
 def test_a_record_passes_again_once_it_is_forgotten(spark, tmp_path, schedule, deliver):
     output = BatchTable(spark, str(tmp_path / "output"))
     for wave in [[(0, 50), (0, 50)], [(1, 50), (30, 60)], [(31, 50), (31, 60)]]:
