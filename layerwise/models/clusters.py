@@ -8,7 +8,7 @@ then run on all rows, and from so good a start they settle within a few passes.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from layerwise.analytics.moments import measure_moments
@@ -29,15 +29,15 @@ def cluster_records(
 
     Fewer than `k` clusters are used only if there are fewer distinct points.
     """
+    moments = measure_moments(records, columns)
+    if not moments.count:
+        return records.selectExpr("*", "0 AS cluster_id", "0D AS squared_distance")
     axes = [f"_axis_{index}" for index in range(len(columns))]
-    standardised = zip(measure_moments(records, columns).standardised(), axes, strict=True)
+    standardised = zip(moments.standardised(), axes, strict=True)
     points = records.selectExpr("*", *(f"{sql} AS {axis}" for sql, axis in standardised))
 
-    drawn = points.orderBy(F.expr(f"xxhash64({listed(row_key)})")).select(*axes).limit(SEED_ROWS)
-    sample = np.column_stack(drawn.toArrow().columns)
-    if not len(sample):
-        return records.selectExpr("*", "0 AS cluster_id", "0D AS squared_distance")
-    assigning, means = _settle(points, axes, _best_start(sample, k), k)
+    start = _best_start(_seed_points(points, axes, row_key, moments.count), k)
+    assigning, means = _settle(points, axes, start, k)
     return points.selectExpr("*", f"{_nearest(axes, assigning)} AS cluster_id").selectExpr(
         *map(quoted, records.columns),
         "cluster_id",
@@ -45,30 +45,26 @@ def cluster_records(
     )
 
 
+def _seed_points(
+    points: DataFrame, axes: list[str], row_key: Sequence[str], count: int
+) -> np.ndarray:
+    """The `SEED_ROWS` points of least hash. Only about twice as many leave their tasks."""
+    draw = F.expr(f"xxhash64({listed(row_key)}) / {literal(2.0**64)} + 0.5D")
+    drawn = points.where(draw <= 2 * SEED_ROWS / count).orderBy(draw).limit(SEED_ROWS)
+    return np.column_stack(drawn.select(*axes).toArrow().columns)
+
+
 def _settle(
     points: DataFrame, axes: list[str], centres: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Iterate over all points; return centres that assign them, and those clusters' means."""
-    previous = None
+    # Points that differ only by rounding may be impossible to split, so attempts are limited.
+    previous, splits_left = None, 2 * k
     while True:
-        earlier = "NULL" if previous is None else _nearest(axes, previous)
-        clusters = (
-            points.selectExpr(*axes, f"{_nearest(axes, centres)} AS id", f"{earlier} AS earlier")
-            .groupBy("id")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("count_if(id IS DISTINCT FROM earlier) AS moved"),
-                F.array(*map(F.avg, axes)).alias("mean"),
-                F.array(*map(F.min, axes)).alias("low"),
-                F.array(*map(F.max, axes)).alias("high"),
-            )
-            .collect()
-        )
-        clusters.sort(key=lambda cluster: cluster.id)
+        clusters = _measure_clusters(points, axes, centres, previous)
         means = np.array([cluster.mean for cluster in clusters])
-        extents = np.array([np.subtract(cluster.high, cluster.low) for cluster in clusters])
-        if len(clusters) < k and extents.any():
-            previous, centres = None, _split_widest(means, extents)
+        if len(clusters) < k and splits_left and any(c.low != c.high for c in clusters):
+            previous, centres, splits_left = None, _split_widest(clusters), splits_left - 1
         elif len(clusters) < len(centres):
             previous, centres = None, means
         elif sum(c.moved for c in clusters) <= _SETTLED_SHARE * sum(c.size for c in clusters):
@@ -77,11 +73,31 @@ def _settle(
             previous, centres = centres, means
 
 
-def _split_widest(means: np.ndarray, extents: np.ndarray) -> np.ndarray:
-    """One more centre: the widest cluster is cut through its mean, across its widest axis."""
-    cluster, axis = np.unravel_index(extents.argmax(), extents.shape)
-    centres = np.vstack([means, means[cluster]])
-    centres[[cluster, -1], axis] += np.array([-0.01, 0.01]) * extents[cluster, axis]
+def _measure_clusters(
+    points: DataFrame, axes: list[str], centres: np.ndarray, previous: np.ndarray | None
+) -> list[Row]:
+    """One pass: each occupied cluster's size, mean, extent and points that `moved` into it."""
+    earlier = "NULL" if previous is None else _nearest(axes, previous)
+    return sorted(
+        points.selectExpr(*axes, f"{_nearest(axes, centres)} AS id", f"{earlier} AS earlier")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("count_if(id IS DISTINCT FROM earlier) AS moved"),
+            F.array(*map(F.avg, axes)).alias("mean"),
+            F.array(*map(F.min, axes)).alias("low"),
+            F.array(*map(F.max, axes)).alias("high"),
+        )
+        .collect()
+    )
+
+
+def _split_widest(clusters: list[Row]) -> np.ndarray:
+    """The clusters' means, with two centres at the ends of the widest cluster in place of one."""
+    extents = np.array([np.subtract(cluster.high, cluster.low) for cluster in clusters])
+    widest, axis = np.unravel_index(extents.argmax(), extents.shape)
+    centres = np.array([cluster.mean for cluster in [*clusters, clusters[widest]]])
+    centres[[widest, -1], axis] = clusters[widest].low[axis], clusters[widest].high[axis]
     return centres
 
 

@@ -20,7 +20,14 @@ class Check(NamedTuple):
     violations: int
 
 
-def run_checks(rows: DataFrame, contract: TableContract) -> list[Check]:
+class GateReport(NamedTuple):
+    """The number of rows that were checked, and every check in the order in which it is judged."""
+
+    row_count: int
+    checks: list[Check]
+
+
+def run_checks(rows: DataFrame, contract: TableContract) -> GateReport:
     """Count, in one pass, the violations of `not_null`, `unique_id` and `label_domain`.
 
     Distinct ids are counted exactly as bits, 64 neighbouring ids to a word, so gapless ids shuffle
@@ -34,25 +41,27 @@ def run_checks(rows: DataFrame, contract: TableContract) -> list[Check]:
         is_binary = f"{quoted(contract.label)} IN (0, 1)"
         per_word["label_domain", contract.label] = f"count_if(({is_binary}) IS NOT TRUE)"
 
-    totals = (
+    counts = ["count(*)", *per_word.values()]
+    row_count, *violations = (
         rows.groupBy(F.expr(f"shiftright({record_id}, 6)"))
-        .agg(F.expr(f"array({', '.join(per_word.values())}) AS found"))
-        .selectExpr(*(f"coalesce(sum(found[{index}]), 0)" for index in range(len(per_word))))
+        .agg(F.expr(f"array({', '.join(counts)}) AS found"))
+        .selectExpr(*(f"coalesce(sum(found[{index}]), 0)" for index in range(len(counts))))
         .first()
     )
-    return [Check(*check, total) for check, total in zip(per_word, totals, strict=True)]
+    checks = [Check(*check, found) for check, found in zip(per_word, violations, strict=True)]
+    return GateReport(row_count, checks)
 
 
-def assert_publishable(rows: DataFrame, contract: TableContract) -> list[Check]:
-    """Return the checks if all pass; otherwise raise a `GateError` naming the first that fails."""
-    checks = run_checks(rows, contract)
-    if failed := [check for check in checks if check.violations]:
+def assert_publishable(rows: DataFrame, contract: TableContract) -> GateReport:
+    """Return the report if all checks pass; otherwise raise a `GateError` that names the first."""
+    report = run_checks(rows, contract)
+    if failed := [check for check in report.checks if check.violations]:
         first = failed[0].name
         counts = ", ".join(
             f"{check.column}: {check.violations}" for check in failed if check.name == first
         )
-        raise GateError(f"The check {first} failed ({counts})", checks)
-    return checks
+        raise GateError(f"The check {first} failed ({counts})", report.checks)
+    return report
 
 
 def find_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

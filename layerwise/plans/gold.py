@@ -59,8 +59,8 @@ def publish_gold(
     candidates: DataFrame, gold_path: str, contract: TableContract
 ) -> tuple[StoredLayer, list[Check]]:
     """Replace Gold if the candidates pass every assertion; otherwise raise `GateError`."""
-    checks = assert_publishable(candidates, contract)
-    return write_layer(candidates, gold_path, "Gold"), checks
+    row_count, checks = assert_publishable(candidates, contract)
+    return write_layer(candidates, gold_path, "Gold", row_count), checks
 
 
 def write_summary(gold: DataFrame, summary_path: str, contract: TableContract) -> DataFrame:

@@ -15,15 +15,22 @@ DEFAULT_SETTINGS = {
     # Tasks that read many small files keep one aggregation buffer per file rather than sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
-# A job that is started with plain `python` serves no web page and keeps the terminal for its log.
-_WITHOUT_SPARK_SUBMIT = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+# These must be chosen before Spark starts, so they apply only without `spark-submit`.
+LAUNCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Short jobs spend much of their time planning and compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and all else that `spark-submit` sets are respected."""
     builder = SparkSession.builder.appName(name)
     if "PYSPARK_GATEWAY_PORT" not in os.environ:
-        builder = builder.config(map=_WITHOUT_SPARK_SUBMIT)
+        builder = builder.config(map=LAUNCH_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     _set_where_unset(spark, DEFAULT_SETTINGS | local_settings(spark))
     return spark
@@ -35,9 +42,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
-    """On one machine, a shuffle partition per core instead of 200; on a cluster, nothing."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+    """On one machine: a shuffle partition per core, and no Spark job just to list folders."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
 
 
 @contextmanager

@@ -190,7 +190,10 @@ def _file_name(root: str) -> str:
 
 
 def _choose_columns(files: DataFrame) -> tuple[list[str], bool]:
-    """The names that become columns, in their usual order, and whether any name is left over."""
+    """The names that become columns, and whether any name is left over.
+
+    They stand in their usual order, except that rare ones come last.
+    """
     common = (
         files.selectExpr("posexplode(names) AS (place, name)")
         .groupBy("name")
@@ -199,8 +202,8 @@ def _choose_columns(files: DataFrame) -> tuple[list[str], bool]:
         .take(MAX_COLUMNS + 1)
     )
     unusable = {"", OTHER_FIELDS, *TECHNICAL_COLUMNS}
-    chosen = sorted((row.place, row.name) for row in common[:MAX_COLUMNS])
-    columns = [name for _, name in chosen if name not in unusable]
+    ranked = [(uses < common[0].files / 2, place, name) for name, uses, place in common]
+    columns = [name for *_, name in sorted(ranked[:MAX_COLUMNS]) if name not in unusable]
     return columns, len(columns) < len(common)
 
 

@@ -34,7 +34,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
             "file_name",
             f"{unmarked} AS text",
             f"IF({is_blank(unmarked)}, NULL, line_number) AS line_number",
-            *line_widths("line_text"),
+            *line_widths(unmarked),
         )
         .groupBy("file_name")
         .agg(

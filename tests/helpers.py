@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from layerwise.operators import components, joins, ordering, rule_tables
+from layerwise.session import default_settings
 from layerwise.sources.layers import small_table
 
 # An unremarkable valid examination, made up for the tests.
@@ -105,6 +108,23 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def large_data_strategies(spark: SparkSession) -> Iterator[None]:
+    """Nothing is small enough to broadcast, inline or coalesce, and three rows make a hot key."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with pytest.MonkeyPatch.context() as patch, default_settings(spark, settings):
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(joins, "HOT_KEY_ROWS", 2)
+        patch.setattr(ordering, "BLOCK_BITS", 3)
+        patch.setattr(components, "FINAL_EDGES", 3)
+        patch.setattr(rule_tables, "MAX_INLINED_RULES", 0)
+        yield
+
+
 def physical_plan(rows: DataFrame, capsys) -> str:
     capsys.readouterr()
     rows.explain("formatted")

@@ -52,6 +52,7 @@ def test_every_dialect_gives_the_same_untouched_values(spark, tmp_path, caplog):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     body = "".join(f"{n};x\n" + "\n" * (n % 7 == 0) for n in range(1, 5001))
     files = {"big.csv": "\n" * 5000 + "n;pad\n" + body, "bad end.csv": f"n;pad\n{body}1;2;3"}
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):

@@ -1,4 +1,4 @@
-"""The strategies that only large data takes, forced on small data, and the shapes of plans."""
+"""Balance under skew, the shapes of plans, and surviving the loss of executors."""
 
 import random
 import re
@@ -11,35 +11,24 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from layerwise.lineage import GOLD_AT, SOURCE_ORDER
-from layerwise.operators import components, joins, ordering, rule_tables
+from layerwise.operators import components, joins, ordering
 from layerwise.operators.dedup import keep_first
 from layerwise.operators.resends import apply_resends
 from layerwise.operators.rules import keep_valid
 from layerwise.plans.gold import derive_gold
 from layerwise.plans.lean import clean_records
 from layerwise.presets import EXAMINATIONS
-from layerwise.queries import audits, increments, refreshes, statistics
+from layerwise.queries import refreshes
 from layerwise.queries.statements import statement
 from layerwise.queries.tables import read_table, typed_bronze
-from layerwise.session import default_settings
 from layerwise.sources.layers import small_table
 from layerwise.sources.scratch import scratch_folder, scratch_scope, stage
-from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.helpers import large_data_strategies, physical_plan, rows_of, run_sql
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Nothing is small enough to broadcast, inline or coalesce, and three rows make a hot key."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
-    monkeypatch.setattr(components, "FINAL_EDGES", 3)
-    monkeypatch.setattr(rule_tables, "MAX_INLINED_RULES", 0)
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with default_settings(spark, settings):
+def as_if_large(spark):
+    with large_data_strategies(spark):
         yield
 
 
@@ -47,29 +36,6 @@ def operators_in(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
 
-@pytest.mark.parametrize(
-    "run",
-    [
-        audits.landing_row_check,
-        audits.rule_table_validation,
-        audits.rule_set_impact,
-        audits.row_disposition,
-        audits.file_overlap,
-        audits.incomplete_record_matches,
-        increments.quarantine_replay,
-        increments.silver_change_set,
-        statistics.measure_profile_by_target,
-        statistics.peer_percentile_ranks,
-        statistics.file_measure_drift,
-        statistics.feature_correlations,
-    ],
-    ids=lambda run: run.__name__,
-)
-def test_large_data_strategies_give_the_same_rows(spark, odd_dir, as_if_large, run):
-    expected = run_sql(odd_dir, statement(run.__name__))
-    assert_same_rows(rows_of(run(spark, odd_dir)), rows_of(expected))
-
-
 def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_large):
     rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
     groups = joins.GroupTable(rows.groupBy("key").count(), ["key"], weight="count")
