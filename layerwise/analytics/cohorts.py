@@ -9,6 +9,7 @@ from layerwise.contract import Score, TableContract
 from layerwise.functions.keys import utc_date
 from layerwise.functions.sql import literal, quoted, stacked
 from layerwise.lineage import INGESTED_AT
+from layerwise.operators.dedup import aggregate_by
 from layerwise.operators.rules import keep_valid
 
 POOLED = "all"
@@ -85,15 +86,13 @@ def measure_association(records: DataFrame, features: Sequence[str], label: str)
 def replay_summary_by_day(typed: DataFrame, contract: TableContract) -> DataFrame:
     """The Gold summary after each UTC ingestion day; a record counts from its first arrival."""
     dated = typed.selectExpr(*map(quoted, contract.columns), f"{utc_date(INGESTED_AT)} AS day")
-    arrivals = (
-        keep_valid(dated, contract.rules)
-        .groupBy(*contract.columns)
-        .agg(F.min("day").alias("day"), F.lit(True).alias("is_new"))
-    )
+    valid = keep_valid(dated, contract.rules)
+    arrivals = aggregate_by(valid, contract.fields, F.min("day").alias("day"))
     means = {name: quoted(column) for name, column in contract.averages.items()}
     means[f"{contract.label}_1_percentage"] = f"100 * {quoted(contract.label)}"
     days = (
-        arrivals.unionByName(dated.select("day").distinct(), allowMissingColumns=True)
+        arrivals.withColumn("is_new", F.lit(True))
+        .unionByName(dated.select("day").distinct(), allowMissingColumns=True)
         .groupBy(F.col("day").alias("ingestion_day"))
         .agg(
             F.count("is_new").alias("new_records"),

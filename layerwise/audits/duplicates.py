@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
-from layerwise.functions.sql import listed, quoted
+from layerwise.functions.sql import quoted
 from layerwise.lineage import INGESTED_AT, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.columns import nan_to_null
@@ -16,6 +16,7 @@ from layerwise.operators.components import connected_components
 from layerwise.operators.dedup import COPIES, aggregate_by, keep_first
 from layerwise.operators.joins import GroupTable
 from layerwise.operators.ordering import number_rows
+from layerwise.operators.packing import Packing
 from layerwise.operators.rules import keep_valid, passes
 from layerwise.sources.scratch import cached, stage
 
@@ -24,15 +25,13 @@ _KEPT_ROW = {SOURCE_FILE: "kept_file", ROW_NUMBER: "kept_row_number"}
 
 def list_duplicate_groups(typed: DataFrame, contract: TableContract) -> DataFrame:
     """Each repeated record with its kept row, and how often, how widely and when it came."""
-    per_file = (
-        nan_to_null(typed, contract.columns)
-        .groupBy(*contract.columns, SOURCE_FILE)
-        .agg(
-            F.count("*").alias(COPIES),
-            F.min(ROW_NUMBER).alias(ROW_NUMBER),
-            F.min(INGESTED_AT).alias("first_ingested"),
-            F.max(INGESTED_AT).alias("last_ingested"),
-        )
+    per_file = aggregate_by(
+        nan_to_null(typed, contract.columns),
+        [*contract.fields, SOURCE_FILE],
+        F.count("*").alias(COPIES),
+        F.min(ROW_NUMBER).alias(ROW_NUMBER),
+        F.min(INGESTED_AT).alias("first_ingested"),
+        F.max(INGESTED_AT).alias("last_ingested"),
     )
     facts = {
         "removed_rows": F.sum(COPIES) - 1,
@@ -42,7 +41,7 @@ def list_duplicate_groups(typed: DataFrame, contract: TableContract) -> DataFram
     }
     records = aggregate_by(
         per_file,
-        contract.columns,
+        contract.fields,
         F.min(F.struct(*SOURCE_ORDER)).alias("kept"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
@@ -56,25 +55,21 @@ def list_duplicate_groups(typed: DataFrame, contract: TableContract) -> DataFram
 def trace_rows(typed: DataFrame, contract: TableContract) -> DataFrame:
     """Per row: its outcome in a refresh, the row that is kept for it and the Gold id it gets.
 
-    Kept rows come straight from the deduplication. Only repeated records carry their values any
-    further, to be joined back to their other rows.
+    Kept rows come straight from the deduplication. Only repeated records are joined back to their
+    other rows.
     """
-    rows, record_id = typed.select(*contract.columns, *SOURCE_ORDER), quoted(contract.id_column)
-    records = keep_first(rows, contract.columns, SOURCE_ORDER, count_copies=True).selectExpr(
-        *(f"{name} AS {alias}" for name, alias in _KEPT_ROW.items()),
-        COPIES,
-        f"{passes(rows, contract.rules)} AS is_valid",
-        f"IF({COPIES} > 1, struct({listed(contract.columns)}), NULL) AS repeated",
-    )
+    packing, record_id = Packing(typed, contract.fields), quoted(contract.id_column)
+    checked = typed.selectExpr("*", f"{passes(typed, contract.rules)} AS is_valid")
+    rows = packing.pack(checked).select(*packing.keys, *SOURCE_ORDER, "is_valid")
+    kept = keep_first(rows, packing.keys, SOURCE_ORDER, with_copies=True)
     kept_row = list(_KEPT_ROW.values())
-    with cached(records):
+    with cached(kept.withColumnsRenamed(_KEPT_ROW)) as records:
         valid = number_rows(records.where("is_valid"), kept_row, contract.id_column)
         numbered = stage(valid.unionByName(records.where("NOT is_valid"), allowMissingColumns=True))
 
-    repeated = numbered.where(F.col(COPIES) > 1).select("repeated.*", *kept_row, record_id, COPIES)
     duplicates = (
-        GroupTable(repeated, contract.columns, weight=COPIES)
-        .attach_to(rows, spread=SOURCE_ORDER)
+        GroupTable(numbered.where(F.col(COPIES) > 1), packing.keys, weight=COPIES)
+        .attach_to(rows.drop("is_valid"), spread=SOURCE_ORDER)
         .where(f"kept_row_number <> {ROW_NUMBER} OR kept_file <> {SOURCE_FILE}")
         .selectExpr(*SOURCE_ORDER, "'duplicate' AS outcome", *kept_row, record_id)
     )
@@ -85,33 +80,33 @@ def trace_rows(typed: DataFrame, contract: TableContract) -> DataFrame:
 
 def find_label_conflicts(typed: DataFrame, contract: TableContract) -> DataFrame:
     """The feature combinations whose valid rows carry both labels, which dedup keeps apart."""
-    label = quoted(contract.label)
-    counts = [F.expr(f"count_if({label} = {v}) AS {contract.label}_{v}_rows") for v in (0, 1)]
-    return (
-        keep_valid(typed, contract.rules)
-        .groupBy(*contract.features)
-        .agg(*counts, F.count_distinct(SOURCE_FILE).alias("file_count"))
-        .where(f"{contract.label}_0_rows > 0 AND {contract.label}_1_rows > 0")
+    features = [each for each in contract.fields if each.name != contract.label]
+    counts = {f"{contract.label}_{value}_rows": F.col(contract.label) == value for value in (0, 1)}
+    combinations = aggregate_by(
+        keep_valid(typed, contract.rules),
+        features,
+        *(F.count_if(has_label).alias(name) for name, has_label in counts.items()),
+        F.count_distinct(SOURCE_FILE).alias("file_count"),
     )
+    return combinations.where(F.least(*counts) > 0)
 
 
 def measure_file_overlap(typed: DataFrame, contract: TableContract) -> DataFrame:
     """Per file and `origin_file`: how many of its distinct records that earlier file had first."""
-    rows = typed.select(*contract.columns, *SOURCE_ORDER)
-    records = aggregate_by(
-        rows,
-        contract.columns,
+    packing = Packing(typed, contract.fields)
+    rows = packing.pack(typed).select(*packing.keys, *SOURCE_ORDER)
+    records = rows.groupBy(*packing.keys).agg(
         F.min(SOURCE_FILE).alias("origin_file"),
         (F.min(SOURCE_FILE) < F.max(SOURCE_FILE)).alias("is_shared"),
         F.count("*").alias(COPIES),
     )
     with cached(records):
         own = stage(records.groupBy(F.col("origin_file").alias(SOURCE_FILE)).count())
-        origins = GroupTable(records.where("is_shared"), contract.columns, weight=COPIES)
+        origins = GroupTable(records.where("is_shared"), packing.keys, weight=COPIES)
     shared = stage(
         origins.attach_to(rows, spread=SOURCE_ORDER)
         .where(F.col(SOURCE_FILE) != F.col("origin_file"))
-        .select(SOURCE_FILE, "origin_file", F.struct(*contract.columns))
+        .select(SOURCE_FILE, "origin_file", *packing.keys)
         .distinct()
         .groupBy(SOURCE_FILE, "origin_file")
         .count()

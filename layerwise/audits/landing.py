@@ -106,7 +106,7 @@ def reconcile_refreshes(lines: DataFrame, contract: TableContract) -> DataFrame:
     )
     records = aggregate_by(
         audited.unionByName(lean),
-        contract.columns,
+        contract.fields,
         F.min("side").alias("found_by"),
         F.max("side").alias("also_found_by"),
         F.min("file_name").alias("first_file"),

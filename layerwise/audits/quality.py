@@ -13,7 +13,7 @@ from layerwise.functions.sql import compiled_apart, count_true, literal, quoted,
 from layerwise.lineage import INGESTED_AT, REASON, SOURCE_FILE, SOURCE_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.columns import is_missing, nan_to_null
-from layerwise.operators.dedup import COPIES, keep_first
+from layerwise.operators.dedup import COPIES, count_copies, keep_first
 from layerwise.operators.rules import breaks, breaks_any, keep_rejected, passes
 from layerwise.sources.layers import small_table
 
@@ -55,7 +55,7 @@ def score_files(typed: DataFrame, contract: TableContract) -> DataFrame:
     delivered = typed.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("bronze_rows"), F.expr(f"sum({missing}) AS missing_cells")
     )
-    kept = keep_first(typed.select(*contract.columns, SOURCE_FILE), contract.columns, [SOURCE_FILE])
+    kept = keep_first(typed.select(*contract.columns, SOURCE_FILE), contract.fields, [SOURCE_FILE])
     tag_counts = ", ".join(
         f"struct(-count_if({breaks(kept, rule)}) AS rank, {literal(rule.tag)} AS tag)"
         for rule in contract.rules
@@ -84,7 +84,7 @@ def follow_funnel_by_day(bronze: DataFrame, contract: TableContract) -> DataFram
     dated = bronze.selectExpr(
         *map(quoted, contract.columns), *SOURCE_ORDER, f"{utc_date(INGESTED_AT)} AS ingestion_day"
     )
-    kept = keep_first(coerce_numbers(dated, contract), contract.columns, SOURCE_ORDER)
+    kept = keep_first(coerce_numbers(dated, contract), contract.fields, SOURCE_ORDER)
     # Each row counts once without a verdict, and each kept row once more with its verdict.
     days = (
         dated.selectExpr("ingestion_day", "BOOLEAN(NULL) AS is_valid")
@@ -144,8 +144,7 @@ def explain_lean_losses(typed: DataFrame, contract: TableContract) -> DataFrame:
     A row counts for the first step that drops it: duplicates, then incomplete, out-of-range and
     wrongly coded records.
     """
-    rows = nan_to_null(typed, contract.columns)
-    records = rows.groupBy(*contract.columns).agg(F.count("*").alias(COPIES))
+    records = count_copies(nan_to_null(typed, contract.columns), contract.fields)
     filters = {"incomplete": Required, "out_of_range": Between, "wrong_code": OneOf}
     first_fault = " ".join(
         f"WHEN {breaks_any(records, contract.rules, kind)} THEN '{step}'"

@@ -4,6 +4,7 @@ A contract is plain data. The operators turn it into Spark expressions, so one d
 typing, checking, quarantine, features, assertions and summaries.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import Enum
@@ -124,6 +125,14 @@ class Field:
     bounds: tuple[float, float] | None = None
     required: bool = True
 
+    @property
+    def span(self) -> tuple[int, int] | None:
+        """The least and the greatest valid value of an integer field, if it has both."""
+        limits = self.allowed or self.bounds
+        if self.kind is not Kind.INTEGER or not limits or not all(map(math.isfinite, limits)):
+            return None
+        return math.floor(min(limits)), math.ceil(max(limits))
+
 
 @dataclass(frozen=True)
 class TableContract:

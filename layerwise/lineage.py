@@ -21,6 +21,8 @@ TECHNICAL_COLUMNS = (*LINEAGE, SILVER_AT, GOLD_AT, REASON, BATCH_ID)
 
 # Stands in for the order of lines in files, which Spark does not keep.
 SOURCE_ORDER = (SOURCE_FILE, ROW_NUMBER)
+# Identifies a source row. The number leads because sorts compare it faster than a name.
+ROW_KEY = (ROW_NUMBER, SOURCE_FILE)
 # Ranks the versions of one source row. A stored row has no resend id, so it loses a tie in time.
 VERSION_ORDER = (INGESTED_AT, RESEND_ID)
 

@@ -1,7 +1,8 @@
 """Reducing rows to one per key. Null equals null throughout.
 
 Every operator here is an aggregation. Each task collapses its own copies before the shuffle, so a
-key that fills a third of the table arrives as one row per task.
+key that fills a third of the table arrives as one row per task. A key consists of column names or
+of a contract's fields, which are shuffled in packed form.
 """
 
 from collections.abc import Sequence
@@ -10,58 +11,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.sql import listed, quoted
+from layerwise.operators.packing import Key, Packing, names_of
 
 COPIES = "_copies"
-_KEY_HASH = "_key_hash"
 
 
-def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for wide keys.
+def aggregate_by(rows: DataFrame, key: Key, *aggregates: Column) -> DataFrame:
+    """`groupBy(key).agg(...)`, for aggregates that do not read the key's columns."""
+    packing = Packing(rows, key)
+    return packing.unpack(packing.pack(rows).groupBy(*map(quoted, packing.keys)).agg(*aggregates))
 
-    Spark sorts to aggregate text or structs. Leading the key with its hash lets that sort decide
-    on one long instead of comparing column after column.
-    """
-    grouped = rows.groupBy(_key_hash(keys).alias(_KEY_HASH), *map(quoted, keys))
-    return grouped.agg(*aggregates).drop(_KEY_HASH)
+
+def count_copies(rows: DataFrame, key: Key) -> DataFrame:
+    """Each distinct key with its number of rows as `COPIES`."""
+    return aggregate_by(rows, key, F.count("*").alias(COPIES))
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, count_copies: bool = False
+    rows: DataFrame, key: Key, order: Sequence[str], *, with_copies: bool = False
 ) -> DataFrame:
     """The first row of each key by `order`, if asked with the key's number of rows as `COPIES`."""
-    return _keep(rows, keys, order, "min", count_copies)
+    return _keep(rows, key, order, "min", with_copies)
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, count_copies: bool = False
+    rows: DataFrame, key: Key, order: Sequence[str], *, with_copies: bool = False
 ) -> DataFrame:
     """Like `keep_first`, from the other end. Null comes before every value in `order`."""
-    return _keep(rows, keys, order, "max", count_copies)
+    return _keep(rows, key, order, "max", with_copies)
 
 
-def keep_any(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_any(rows: DataFrame, key: Key) -> DataFrame:
     """One whole row of each key, whichever comes first."""
-    hashed = rows.withColumn(_KEY_HASH, _key_hash(keys))
-    return hashed.dropDuplicates([_KEY_HASH, *keys]).drop(_KEY_HASH)
+    packing = Packing(rows, key)
+    kept = packing.unpack(packing.pack(rows).dropDuplicates(packing.keys))
+    return kept.selectExpr(*map(quoted, rows.columns))
 
 
 def keep_first_unknown(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, known: DataFrame, key: Key, order: Sequence[str]
 ) -> DataFrame:
     """The first row of each key that `known` does not hold.
 
     Known keys enter the same aggregation and win it, which takes one shuffle and no join.
     """
     both = rows.selectExpr("*", "true AS _unknown").unionByName(
-        known.selectExpr(*map(quoted, keys), "false AS _unknown"), allowMissingColumns=True
+        known.selectExpr(*map(quoted, names_of(key)), "false AS _unknown"), allowMissingColumns=True
     )
-    return keep_first(both, keys, ["_unknown", *order]).where("_unknown").drop("_unknown")
+    return keep_first(both, key, ["_unknown", *order]).where("_unknown").drop("_unknown")
 
 
-def count_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_duplicates(rows: DataFrame, key: Key) -> DataFrame:
     """One row: the rows, the distinct and the repeated keys, and the rows that dedup removes."""
-    copies = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias(COPIES))
-    return copies.selectExpr(
+    return count_copies(rows, key).selectExpr(
         f"coalesce(sum({COPIES}), 0) AS row_count",
         "count(*) AS distinct_records",
         f"count_if({COPIES} > 1) AS repeated_records",
@@ -70,18 +72,15 @@ def count_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _keep(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, count_copies: bool
+    rows: DataFrame, key: Key, order: Sequence[str], pick: str, with_copies: bool
 ) -> DataFrame:
+    keys = names_of(key)
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     groups = aggregate_by(
         rows,
-        keys,
+        key,
         F.expr(f"{pick}(struct({listed([*order, *rest])})) AS _kept"),
-        F.expr(f"count(*) AS {COPIES}"),
+        F.count("*").alias(COPIES),
     )
     columns = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns]
-    return groups.selectExpr(*columns, *([COPIES] if count_copies else []))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({listed(keys)})")
+    return groups.selectExpr(*columns, *([COPIES] if with_copies else []))

@@ -4,13 +4,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
 from layerwise.functions.numbers import hundredths_half_even
 from layerwise.functions.sql import literal, quoted, stacked
 from layerwise.operators.columns import is_missing
-from layerwise.operators.dedup import COPIES
+from layerwise.operators.dedup import COPIES, count_copies
 from layerwise.operators.rules import passes
 
 
@@ -52,7 +51,7 @@ def profile_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def funnel(typed: DataFrame, contract: TableContract) -> DataFrame:
     """One row that accounts for every typed row as a duplicate, a valid or a rejected record."""
-    records = typed.groupBy(*map(quoted, contract.columns)).agg(F.count("*").alias(COPIES))
+    records = count_copies(typed, contract.fields)
     return records.selectExpr(*funnel_aggregates(records, contract))
 
 

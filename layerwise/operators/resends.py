@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
 from layerwise.functions.sql import listed, quoted
-from layerwise.lineage import ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER, VERSION_ORDER
+from layerwise.lineage import ROW_KEY, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER, VERSION_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import aggregate_by, keep_last
 from layerwise.operators.joins import prefilter, split_by_keys
@@ -23,7 +23,7 @@ class _Upsert(NamedTuple):
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The newest version of each source row; of equally new ones, that of the last resend."""
-    return keep_last(versions, SOURCE_ORDER, VERSION_ORDER)
+    return keep_last(versions, ROW_KEY, VERSION_ORDER)
 
 
 def apply_resends(bronze: DataFrame, resends: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def silver_changes(bronze: DataFrame, resends: DataFrame, contract: TableContrac
     place = f"struct({listed(SOURCE_ORDER)})"
     kept_rows = aggregate_by(
         resent.union(other_holders),
-        contract.columns,
+        contract.fields,
         F.expr(f"min({place}) FILTER (WHERE is_old) AS old"),
         F.expr(f"min({place}) FILTER (WHERE is_new) AS new"),
     )
@@ -70,6 +70,6 @@ def silver_changes(bronze: DataFrame, resends: DataFrame, contract: TableContrac
 
 def _plan_upsert(bronze: DataFrame, resends: DataFrame) -> _Upsert:
     """Set apart the stored rows that may have a resend; only they compete with other versions."""
-    touched, untouched = split_by_keys(bronze, resends, SOURCE_ORDER)
+    touched, untouched = split_by_keys(bronze, resends, ROW_KEY)
     winners = latest_versions(touched.unionByName(resends, allowMissingColumns=True))
     return _Upsert(untouched, touched, winners)

@@ -16,6 +16,7 @@ from layerwise.contract import Between, OneOf, Required, Rule, TableContract
 from layerwise.functions.sql import array_of, literal, occurrences, quoted, stacked
 from layerwise.lineage import REASON
 from layerwise.operators.columns import nan_to_null
+from layerwise.operators.dedup import keep_any
 from layerwise.operators.features import melt
 from layerwise.operators.rules import passes, reason
 from layerwise.sources.scratch import stage_measured
@@ -51,7 +52,8 @@ def compare_with_contract(
     rows: DataFrame, rule_table: DataFrame, contract: TableContract
 ) -> DataFrame:
     """Per rule set, on how many distinct records it agrees and disagrees with the contract."""
-    records = nan_to_null(rows.select(*contract.columns), contract.columns).distinct()
+    records = nan_to_null(rows.select(*contract.columns), contract.columns)
+    records = keep_any(records, contract.fields)
     records = records.selectExpr("*", f"{passes(records, contract.rules)} AS is_valid")
     if rule_sets := _load_if_short(rule_table, contract.columns):
         failures = _count_failures_inline(records, rule_sets)

@@ -11,6 +11,7 @@ from layerwise.operators.columns import require_columns
 from layerwise.operators.features import add_features
 from layerwise.operators.gate import Check, assert_publishable
 from layerwise.operators.ordering import number_rows
+from layerwise.operators.packing import Packing
 from layerwise.operators.profiles import summarise_long
 from layerwise.sources.filesystem import require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer, write_report
@@ -51,8 +52,10 @@ def derive_gold(
 ) -> DataFrame:
     """Number the records in source order and add their features; drop all other columns."""
     records = silver.select(*contract.columns, *SOURCE_ORDER)
-    numbered = number_rows(records, SOURCE_ORDER, contract.id_column, after=after_id)
-    return stamp(add_features(numbered.drop(*SOURCE_ORDER), contract.derived), GOLD_AT, at)
+    packing = Packing(records, contract.fields)
+    numbered = number_rows(packing.pack(records), SOURCE_ORDER, contract.id_column, after=after_id)
+    gold = packing.unpack(numbered).select(contract.id_column, *contract.columns)
+    return stamp(add_features(gold, contract.derived), GOLD_AT, at)
 
 
 def publish_gold(

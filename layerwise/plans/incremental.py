@@ -46,7 +46,7 @@ def merge_into_silver(
     # An invalid record that is somehow in Silver must not keep its copies out of the quarantine.
     known = keep_valid(stored, contract.rules)
     delivered = coerce_numbers(bronze, contract)
-    with cached(keep_first_unknown(delivered, known, contract.columns, SOURCE_ORDER)) as records:
+    with cached(keep_first_unknown(delivered, known, contract.fields, SOURCE_ORDER)) as records:
         write_layer(keep_rejected(records, contract.rules), quarantine_path, "Quarantine")
         inserted = stamp(keep_valid(records, contract.rules), SILVER_AT, at)
         log.info("Silver: inserting %d new records at %s", inserted.count(), silver_path)
@@ -69,7 +69,7 @@ def append_to_gold(delivery: DataFrame, gold: BatchTable, contract: TableContrac
     last_id = stored.agg(F.max(contract.id_column)).first()[0] or 0
     typed = coerce_numbers(delivery.select(*contract.columns, *SOURCE_ORDER), contract)
     valid = keep_valid(typed, contract.rules)
-    records = stage(keep_first_unknown(valid, stored, contract.columns, SOURCE_ORDER))
+    records = stage(keep_first_unknown(valid, stored, contract.fields, SOURCE_ORDER))
     with cached(derive_gold(records, contract, after_id=last_id)) as appended:
         assert_publishable(stored.unionByName(appended), contract)
         return write_layer(appended, gold.folder(gold.batch_ids()[-1] + 1), "Appended Gold")
@@ -124,7 +124,7 @@ def replay_quarantine(
 
     now_valid = resent.where(F.col(REASON) == "").drop(RESEND_ID, REASON)
     rivals = prefilter(known.select(*contract.columns), now_valid, contract.columns)
-    released = keep_first_unknown(now_valid, rivals, contract.columns, SOURCE_ORDER)
+    released = keep_first_unknown(now_valid, rivals, contract.fields, SOURCE_ORDER)
     recovered = write_layer(stamp(released, SILVER_AT, at), recovered_path, "Recovered rows")
 
     still_rejected = resent.where(F.col(REASON) != "").drop(RESEND_ID)

@@ -76,7 +76,7 @@ def clean_records(
 ) -> DataFrame:
     """Lean Silver: any one row of each valid record. Bad rows are dropped before the shuffle."""
     valid = keep_valid(require_columns(typed, contract.columns), contract.rules)
-    return stamp(keep_any(valid, contract.columns), SILVER_AT, at)
+    return stamp(keep_any(valid, contract.fields), SILVER_AT, at)
 
 
 def enrich_records(

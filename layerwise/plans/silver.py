@@ -59,7 +59,7 @@ def build_silver(
     require_apart(spark, inputs=[bronze_path], outputs=[silver_path, quarantine_path])
     bronze = conform(read_layer(spark, bronze_path), contract)
     typed = coerce_numbers(bronze, contract, fail_on_fractions=True)
-    with cached(keep_first(typed, contract.columns, SOURCE_ORDER, count_copies=True)) as records:
+    with cached(keep_first(typed, contract.fields, SOURCE_ORDER, with_copies=True)) as records:
         with fraction_errors():
             funnel = _count_funnel(records, contract)
         log.info("Silver: %s", funnel)
@@ -84,7 +84,7 @@ def rejected_records(bronze: DataFrame, contract: TableContract) -> DataFrame:
     """The first row of each invalid record, with its reason. Valid rows are never shuffled."""
     typed = coerce_numbers(bronze, contract)
     invalid = typed.where(breaks_any(typed, contract.rules))
-    return add_reasons(keep_first(invalid, contract.columns, SOURCE_ORDER), contract.rules)
+    return add_reasons(keep_first(invalid, contract.fields, SOURCE_ORDER), contract.rules)
 
 
 def conform(bronze: DataFrame, contract: TableContract) -> DataFrame:

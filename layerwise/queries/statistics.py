@@ -118,6 +118,6 @@ def approx_known_record_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_layer(membership.build_filter(silver, keys), filter_path, "Silver filter")
 
     delivered = keep_valid(read_table(spark, data_dir, "typed_records"), EXAMINATIONS.rules)
-    records = keep_first(delivered.select(*keys, *SOURCE_ORDER), keys, SOURCE_ORDER)
+    records = keep_first(delivered.select(*keys, *SOURCE_ORDER), EXAMINATIONS.fields, SOURCE_ORDER)
     screened = membership.screen(coerce_numbers(records, EXAMINATIONS), stored.rows, keys)
     return screened.select(*SOURCE_ORDER, "maybe_known")

@@ -34,7 +34,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row of each record of `typed_records`, valid or not. Logs the rows removed."""
     typed = nan_to_null(read_table(spark, data_dir, "typed_records"), EXAMINATIONS.columns)
-    kept = dedup.keep_first(typed, EXAMINATIONS.columns, SOURCE_ORDER, count_copies=True)
+    kept = dedup.keep_first(typed, EXAMINATIONS.fields, SOURCE_ORDER, with_copies=True)
     kept, counts = stage_measured(kept, removed=f"coalesce(sum({dedup.COPIES} - 1), 0)")
     log.info("Removed %d duplicate rows", counts["removed"])
     return kept.drop(dedup.COPIES)
@@ -43,7 +43,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of `typed_records` repeat, and how many rows deduplication removes."""
     typed = nan_to_null(read_table(spark, data_dir, "typed_records"), EXAMINATIONS.columns)
-    return dedup.count_duplicates(typed, EXAMINATIONS.columns)
+    return dedup.count_duplicates(typed, EXAMINATIONS.fields)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def gold_summary_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report that a refresh of `bronze_records` would give, without storing a layer."""
     valid = keep_valid(typed_bronze(spark, data_dir), EXAMINATIONS.rules)
-    return profiles.summarise_long(valid.select(*EXAMINATIONS.columns).distinct(), EXAMINATIONS)
+    records = dedup.keep_any(valid.select(*EXAMINATIONS.columns), EXAMINATIONS.fields)
+    return profiles.summarise_long(records, EXAMINATIONS)
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

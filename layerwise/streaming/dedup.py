@@ -1,7 +1,5 @@
 """Dropping repeated records from a stream, for good or for a while."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,23 +9,25 @@ from layerwise.functions.sql import listed, quoted
 from layerwise.operators.columns import nan_to_null
 from layerwise.operators.dedup import aggregate_by
 from layerwise.operators.joins import SALTS
+from layerwise.operators.packing import Key, Packing, names_of
 from layerwise.sources.batches import BatchTable
 from layerwise.streaming.runtime import Schedule
 
 _SEEN_AT = "_seen_at"
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: Key, time_column: str) -> DataFrame:
     """One row of each key, in the first batch that has it, with that batch's time. Update mode.
 
     `dropDuplicates` would shuffle every copy of a key to one task. This is an aggregation, so each
     task collapses its copies first. A key is new while its first and last sighting are the same
     batch. There is no watermark, so no row is ever too late.
     """
+    keys = names_of(key)
     rest = [name for name in stream.columns if name not in keys]
     sightings = aggregate_by(
         stream.withColumn(_SEEN_AT, F.current_timestamp()),
-        keys,
+        key,
         F.min(_SEEN_AT).alias(time_column),
         F.max(_SEEN_AT).alias("_last_seen_at"),
         *([F.expr(f"min(struct({listed(rest)})) AS _kept")] if rest else []),
@@ -56,12 +56,13 @@ def stream_recent_dedup(
     """
     seen_at = F.col(time_column) if time_column else F.current_timestamp()
     salt = F.expr(f"pmod(xxhash64({listed(typed.columns)}), {SALTS})")
-    fresh = (
-        nan_to_null(typed, contract.columns)
-        .withColumns({_SEEN_AT: seen_at, "_salt": salt})
+    rows = nan_to_null(typed, contract.columns).withColumns({_SEEN_AT: seen_at, "_salt": salt})
+    packing = Packing(rows, contract.fields)
+    packed = (
+        packing.pack(rows)
         .withWatermark(_SEEN_AT, remember)
-        .dropDuplicatesWithinWatermark([*contract.columns, "_salt"])
-        .dropDuplicatesWithinWatermark(contract.columns)
-        .drop(_SEEN_AT, "_salt")
+        .dropDuplicatesWithinWatermark([*packing.keys, "_salt"])
+        .dropDuplicatesWithinWatermark(packing.keys)
     )
+    fresh = packing.unpack(packed).selectExpr(*map(quoted, typed.columns))
     return schedule.start(fresh, output.write, large_state=True)

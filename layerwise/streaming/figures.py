@@ -47,7 +47,7 @@ def stream_cohorts(
         figures.write(totals.withColumns(means), batch_id)
 
     valid = keep_valid(typed, contract.rules).select(*contract.columns)
-    new_records = add_features(first_arrivals(valid, contract.columns, "_at"), contract.derived)
+    new_records = add_features(first_arrivals(valid, contract.fields, "_at"), contract.derived)
     added = new_records.selectExpr(
         *map(quoted, cohort), *(f"{sql} AS {quoted(name)}" for name, sql in contributions.items())
     )

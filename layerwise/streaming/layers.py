@@ -54,5 +54,5 @@ def stream_silver(
             quarantine.write(keep_rejected(batch.drop(SILVER_AT), contract.rules), batch_id)
 
     typed = coerce_numbers(conform(bronze, contract), contract)
-    new_records = first_arrivals(typed, contract.columns, SILVER_AT)
+    new_records = first_arrivals(typed, contract.fields, SILVER_AT)
     return schedule.start(new_records, append_records, mode="update", large_state=True)

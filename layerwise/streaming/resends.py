@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from layerwise.contract import TableContract
-from layerwise.lineage import LINEAGE, RESEND_ID, SOURCE_ORDER, VERSION_ORDER
+from layerwise.lineage import LINEAGE, RESEND_ID, ROW_KEY, VERSION_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import COPIES, keep_last
 from layerwise.operators.rules import add_reasons
@@ -32,7 +32,7 @@ def stream_resends(
         upserts.write(changed, batch_id)
 
     versions = messages.select(RESEND_ID, *contract.columns, *LINEAGE).dropDuplicates([RESEND_ID])
-    latest = keep_last(versions, SOURCE_ORDER, VERSION_ORDER, count_copies=True)
+    latest = keep_last(versions, ROW_KEY, VERSION_ORDER, with_copies=True)
     checked = add_reasons(coerce_numbers(latest, contract), contract.rules)
     rows = checked.selectExpr(f"* EXCEPT ({COPIES})", f"{COPIES} AS {VERSION_COUNT}")
     return schedule.start(rows, upsert, mode="update", large_state=True)
@@ -48,4 +48,4 @@ def _rows_as_of(upserts: BatchTable, batch_id: int) -> DataFrame:
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    return keep_last(rows, SOURCE_ORDER, [VERSION_COUNT])
+    return keep_last(rows, ROW_KEY, [VERSION_COUNT])

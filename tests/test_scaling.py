@@ -76,7 +76,7 @@ def test_components_follow_long_chains_and_stars(spark, as_if_large):
 
 def test_silver_parses_each_cell_once_and_combines_before_its_one_shuffle(spark, odd_dir, capsys):
     typed = typed_bronze(spark, odd_dir)
-    silver = keep_valid(keep_first(typed, EXAMINATIONS.columns, SOURCE_ORDER), EXAMINATIONS.rules)
+    silver = keep_valid(keep_first(typed, EXAMINATIONS.fields, SOURCE_ORDER), EXAMINATIONS.rules)
     plan = physical_plan(silver, capsys)
     assert operators_in(plan).count("Exchange") == 1
     assert "partial_min" in plan and "Python" not in plan
