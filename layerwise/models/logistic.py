@@ -1,13 +1,14 @@
 """A logistic model of a contract's label on its standardised features."""
 
 import math
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ def fit_model(records: DataFrame, contract: TableContract) -> PipelineModel | No
     ).first()
     if not has_both_labels:
         return None
+    # Dividing by infinity turns a constant feature into 0.
     standardised = {
         f"_standard_{index}": f"({quoted(name)} - {literal(mean)}) / {literal(spread or math.inf)}"
         for index, (name, (mean, spread)) in enumerate(zip(contract.features, spreads, strict=True))
@@ -38,8 +40,8 @@ def fit_model(records: DataFrame, contract: TableContract) -> PipelineModel | No
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=list(standardised), outputCol="_features"),
     ]
-    regression = _regression(contract, tolerance=1e-12)
-    return PipelineModel([*prepare, regression.fit(PipelineModel(prepare).transform(records))])
+    examples = _with_features(records, standardised.values())
+    return PipelineModel([*prepare, _regression(contract, tolerance=1e-12).fit(examples)])
 
 
 def list_odds_ratios(records: DataFrame, contract: TableContract) -> DataFrame:
@@ -54,10 +56,10 @@ def list_odds_ratios(records: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def train_and_store(records: DataFrame, contract: TableContract, model_path: str) -> bool:
-    """Replace the stored model. Returns False, and stores nothing, unless both labels occur."""
+    """Store a model at a new path. Returns False, and stores nothing, unless both labels occur."""
     model = fit_model(records, contract)
     if model:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     return model is not None
 
 
@@ -75,7 +77,7 @@ def cross_validate(records: DataFrame, contract: TableContract, folds: int = 5)
     """
     dealt = records.selectExpr("*", f"INT(pmod({fingerprint(contract.features)}, {folds})) AS fold")
     sizes = dealt.groupBy("fold").agg(F.count("*"), F.sum(contract.label)).collect()
-    assembled = VectorAssembler(inputCols=contract.features, outputCol="_features").transform(dealt)
+    assembled = _with_features(dealt, map(quoted, contract.features))
 
     def probability_without(fold: int) -> str:
         rows = sum(count for other, count, _ in sizes if other != fold)
@@ -94,6 +96,11 @@ def cross_validate(records: DataFrame, contract: TableContract, folds: int = 5)
     return dealt.selectExpr("*", f"CASE fold {by_fold} END AS probability")
 
 
+def _with_features(records: DataFrame, values: Iterable[str]) -> DataFrame:
+    doubles = ", ".join(f"DOUBLE({value})" for value in values)
+    return records.withColumn("_features", array_to_vector(F.expr(f"array({doubles})")))
+
+
 def _regression(contract: TableContract, tolerance: float) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="_features",

@@ -25,6 +25,9 @@ from layerwise.sources.scratch import cached, stage
 
 log = logging.getLogger(__name__)
 
+# A layer with more than this many times a delivery's rows is searched rather than shuffled.
+MUCH_LARGER = 10
+
 
 def merge_into_silver(
     spark: SparkSession,
@@ -44,7 +47,7 @@ def merge_into_silver(
     stored = read_layer(spark, silver_path, allow_empty=True)
     bronze = conform(read_layer(spark, bronze_path, allow_empty=True), contract)
     # An invalid record that is somehow in Silver must not keep its copies out of the quarantine.
-    known = keep_valid(stored, contract.rules)
+    known = keep_valid(_narrow_to_delivery(stored, bronze, contract), contract.rules)
     delivered = coerce_numbers(bronze, contract)
     with cached(keep_first_unknown(delivered, known, contract.fields, SOURCE_ORDER)) as records:
         write_layer(keep_rejected(records, contract.rules), quarantine_path, "Quarantine")
@@ -69,12 +72,23 @@ def append_to_gold(delivery: DataFrame, gold: BatchTable, contract: TableContrac
     last_id = stored.agg(F.max(contract.id_column)).first()[0] or 0
     typed = coerce_numbers(delivery.select(*contract.columns, *SOURCE_ORDER), contract)
     valid = keep_valid(typed, contract.rules)
-    records = stage(keep_first_unknown(valid, stored, contract.fields, SOURCE_ORDER))
+    known = _narrow_to_delivery(stored, delivery, contract)
+    records = stage(keep_first_unknown(valid, known, contract.fields, SOURCE_ORDER))
     with cached(derive_gold(records, contract, after_id=last_id)) as appended:
         assert_publishable(stored.unionByName(appended), contract)
         return write_layer(appended, gold.folder(gold.batch_ids()[-1] + 1), "Appended Gold")
 
 
+def _narrow_to_delivery(
+    stored: DataFrame, delivery: DataFrame, contract: TableContract
+) -> DataFrame:
+    """The stored rows that the delivery may repeat, where sparing the others is worth a pass."""
+    if stored.count() <= MUCH_LARGER * delivery.count():
+        return stored
+    typed = (coerce_numbers(rows, contract) for rows in (stored, delivery))
+    return prefilter(*typed, contract.columns)
+
+
 def upsert_bronze(
     spark: SparkSession, bronze_path: str, resends_path: str, output_path: str
 ) -> StoredLayer:

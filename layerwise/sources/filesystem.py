@@ -47,6 +47,14 @@ def require_apart(spark: SparkSession, *, inputs: Sequence[str], outputs: Sequen
             raise ValueError(f"Writing {paths[replaced]} would replace {paths[other]}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise `ValueError` if `path` holds something, but no sign of an earlier write by Spark."""
+    files, location = _locate(spark, path)
+    if files.exists(location) and files.listStatusIterator(location).hasNext():
+        if not files.globStatus(_path(spark, f"{path}/{{{SUCCESS_MARKER},_temporary,part-*}}")):
+            raise ValueError(f"Will not replace {path}, which is not the output of an earlier run")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a new path in an existing folder."""
     files, destination = _locate(spark, target)

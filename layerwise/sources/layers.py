@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from layerwise.errors import EmptyInputError
-from layerwise.sources.filesystem import require_path
+from layerwise.sources.filesystem import require_path, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def write_layer(rows: DataFrame, path: str, name: str, row_count: int | None = N
 
     Unless the caller knows the `row_count`, it is taken from the footers of the stored files.
     """
+    require_replaceable(rows.sparkSession, path)
     stored = write_and_read(rows, path)
     if row_count is None:
         row_count = stored.count()
@@ -66,6 +67,7 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace the folder `path` by one CSV file with a header. Meant for a few aggregate rows."""
+    require_replaceable(report.sparkSession, path)
     report.coalesce(1).write.csv(path, mode="overwrite", header=True)
     return report.sparkSession.read.csv(path, schema=report.schema, header=True)
 

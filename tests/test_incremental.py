@@ -37,6 +37,18 @@ def test_merging_a_delivery_again_inserts_nothing(spark, tmp_path):
         assert rows_of(spark.read.parquet(layout.quarantine), REASON) == [("out_of_range_age;",)]
 
 
+def test_a_small_delivery_finds_its_repeats_in_a_much_larger_silver(spark, tmp_path):
+    layout = Layout.under(str(tmp_path))
+    stored = exam_table(spark, [exam(chol=chol, oldpeak=-0.0) for chol in range(100, 200)], "int")
+    stamp(stored, SILVER_AT).write.parquet(layout.silver)
+    delivery = [exam(chol=chol, oldpeak=0) for chol in (199, 200)]
+    exam_table(spark, delivery, "string").write.parquet(layout.bronze)
+    merged = incremental.merge_into_silver(
+        spark, layout.bronze, layout.silver, layout.quarantine, EXAMINATIONS
+    )
+    assert rows_of(merged, "chol") == [(chol,) for chol in range(100, 201)]
+
+
 def test_gold_ids_survive_a_broken_off_and_a_repeated_append(spark, tmp_path):
     gold = BatchTable(spark, str(tmp_path))
     incremental.start_gold(exam_table(spark, [exam(age=70, file="z")]), gold, EXAMINATIONS)

@@ -106,6 +106,13 @@ def test_a_missing_folder_or_an_output_over_it_is_refused(spark, tmp_path):
         ingest_bronze(spark, write_landing(tmp_path / "in", {"a.csv": "n\n1"}), str(tmp_path))
 
 
+def test_a_folder_that_is_not_an_earlier_layer_is_never_replaced(spark, tmp_path):
+    write_landing(tmp_path / "bronze", {"notes.txt": "keep me"})
+    with pytest.raises(ValueError, match="Will not replace"):
+        ingest(spark, tmp_path, {"a.csv": "n\n1"})
+    assert (tmp_path / "bronze" / "notes.txt").read_text() == "keep me"
+
+
 def test_the_lean_read_binds_by_position_and_refuses_nothing(spark, tmp_path):
     lines = ["ignored", csv_line(age='"61"') + ",surplus", "63.0,1", csv_line().replace(",", ";")]
     folder = write_landing(tmp_path / "in", {"a.csv": "\n".join(lines), "b.csv": HEADER})
