@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.keys import fingerprint
-from layerwise.functions.sql import listed, quoted
+from layerwise.functions.sql import listed, literal, quoted
 from layerwise.sources.scratch import stage_measured
 
 # A table up to the first size is always broadcast, and one up to the second where every byte of it
@@ -18,7 +18,7 @@ _ROWS_SPARED_PER_BYTE = 10
 # A key is hot if it has more rows than both limits allow, so there are fewer than MAX_HOT_KEYS.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
-SALTS = 1024
+SALTS = 2**10
 
 _BYTES_PER_VALUE = 32
 
@@ -65,19 +65,19 @@ class GroupTable:
         A small table is broadcast. Otherwise the rows of hot keys are dealt over many tasks by
         their `spread` columns, and only those keys' groups are copied to each.
         """
-        key = [f"{fingerprint(self._keys)} AS _hash", f"struct({listed(self._keys)}) AS _key"]
-        left, right = rows.selectExpr("*", *key), self.rows.selectExpr("*", *key).drop(*self._keys)
-        if fits_broadcast(self._totals["size"], self._totals["weight"]):
-            return left.join(F.broadcast(right), "_key").drop("_hash", "_key")
-
-        # The leading hash lets the join's sorts compare one long instead of the whole key.
-        on = ["_hash", "_key"]
-        if hot := self._hot_hashes():
-            salts = f"IF(_hash IN ({', '.join(f'{each}L' for each in hot)}), {SALTS}L, 1L)"
-            left = left.selectExpr("*", f"pmod(xxhash64({listed(spread)}), {salts}) AS _salt")
-            right = right.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-            on.append("_salt")
-        return left.join(right.hint("merge"), on).drop(*on)
+        hashed, key = f"{fingerprint(self._keys)} AS _hash", f"struct({listed(self._keys)}) AS _key"
+        left = rows.selectExpr("*", hashed, key)
+        right = self.rows.selectExpr("*", hashed, key).drop(*self._keys)
+        is_small = fits_broadcast(self._totals["size"], self._totals["weight"])
+        if not is_small and (hot := self._hot_hashes()):
+            last_salt = f"IF(_hash IN ({', '.join(map(literal, hot))}), {SALTS - 1}L, 0L)"
+            left = _mix_in_salt(left, f"xxhash64({listed(spread)}) & {last_salt}")
+            right = _mix_in_salt(right, f"explode(sequence(0L, {last_salt}))")
+        right = right.withColumnsRenamed({"_hash": "_group_hash", "_key": "_group_key"})
+        # Written as a range, the exact comparison stays out of the join key, which is one long.
+        matches = F.expr("_hash = _group_hash AND _key >= _group_key AND _key <= _group_key")
+        joined = left.join(right.hint("broadcast" if is_small else "merge"), matches)
+        return joined.drop("_hash", "_key", "_group_hash", "_group_key")
 
     def _hot_hashes(self) -> list[int]:
         limit = max(HOT_KEY_ROWS, self._totals["weight"] // MAX_HOT_KEYS)
@@ -87,6 +87,11 @@ class GroupTable:
         return [row[0] for row in hot.collect()]
 
 
+def _mix_in_salt(hashed: DataFrame, salt: str) -> DataFrame:
+    salted = hashed.selectExpr("*", f"{salt} AS _salt")
+    return salted.selectExpr("* EXCEPT (_hash, _salt)", "_hash ^ _salt AS _hash")
+
+
 def few_enough_keys(rows: DataFrame) -> bool:
     """Count the rows, and tell whether one 64-bit hash of each can be broadcast."""
     return fits_broadcast(rows.count() * _BYTES_PER_VALUE)

@@ -1,20 +1,25 @@
 """A Spark session with suitable defaults, and settings that hold for one block of code."""
 
 import os
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-# Speed and file formats only: no result depends on these.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A record compresses to about ten bytes, so even a small file is worth several tasks.
+# All settings here concern speed and file formats only: no result depends on them.
+SMALL_FILE_SETTINGS = {
+    # A record takes only tens of bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # Tasks that read many small files keep one aggregation buffer per file rather than sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
+DEFAULT_SETTINGS = SMALL_FILE_SETTINGS | {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 # These must be chosen before Spark starts, so they apply only without `spark-submit`.
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +30,9 @@ LAUNCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_holders: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and all else that `spark-submit` sets are respected."""
@@ -53,13 +61,22 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the user has not chosen, until the block ends."""
-    applied = _set_where_unset(spark, settings)
+    """Apply those of the settings that the user has not chosen, until the block ends.
+
+    Blocks may overlap in several threads; a setting stays until the last one that wants it ends.
+    """
+    with _lock:
+        holders = _holders.setdefault(spark, Counter())
+        held = [key for key in settings if holders[key]] + _set_where_unset(spark, settings)
+        holders.update(held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _lock:
+            holders.subtract(held)
+            for key in held:
+                if not holders[key]:
+                    spark.conf.unset(key)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -23,7 +23,7 @@ from layerwise.functions.delimited import is_blank, without_carriage_return
 from layerwise.functions.sql import literal
 from layerwise.lineage import ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER, TECHNICAL_COLUMNS
 from layerwise.operators.joins import broadcast_if_small, row_bytes
-from layerwise.session import default_settings
+from layerwise.session import SMALL_FILE_SETTINGS, default_settings, local_settings
 from layerwise.sources.filesystem import full_uri, require_path
 from layerwise.sources.headers import (
     add_refusals,
@@ -131,8 +131,8 @@ def open_landing(spark: SparkSession, folder: str) -> Iterator[Landing]:
     passes see the same splits even if executors come and go between them.
     """
     require_path(spark, folder)
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+    cores = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, cores | SMALL_FILE_SETTINGS | local_settings(spark)):
         yield Landing(scan_text(spark.read, folder), folder)
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import ExitStack
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,9 +19,10 @@ from layerwise.operators.rules import keep_valid
 from layerwise.plans.gold import derive_gold
 from layerwise.plans.lean import clean_records
 from layerwise.presets import EXAMINATIONS
-from layerwise.queries import refreshes
+from layerwise.queries import audits, refreshes, steps
 from layerwise.queries.statements import statement
 from layerwise.queries.tables import read_table, typed_bronze
+from layerwise.session import default_settings
 from layerwise.sources.layers import small_table
 from layerwise.sources.scratch import scratch_folder, scratch_scope, stage
 from tests.helpers import large_data_strategies, physical_plan, rows_of, run_sql
@@ -83,8 +85,16 @@ def test_silver_parses_each_cell_once_and_combines_before_its_one_shuffle(spark,
     assert plan.count("RLIKE") == physical_plan(typed, capsys).count("RLIKE")
 
 
-def test_parsing_compiles_to_methods_that_the_jvm_optimises(spark, odd_dir, capsys):
-    keep_valid(typed_bronze(spark, odd_dir), EXAMINATIONS.rules).explain("codegen")
+@pytest.mark.parametrize(
+    "run",
+    [steps.quality_funnel, audits.row_disposition, audits.rule_table_validation],
+    ids=lambda run: run.__name__,
+)
+def test_generated_methods_are_small_enough_for_the_jit(spark, odd_dir, capsys, monkeypatch, run):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *sizes: False)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        run(spark, odd_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < 8000
 
@@ -135,6 +145,16 @@ def test_a_refresh_survives_losing_all_cached_and_shuffled_data(spark, odd_dir,
     assert rows_of(gold) == rows_of(run_sql(odd_dir, statement("refresh_audited")))
 
 
+def test_a_default_setting_yields_to_the_user_and_outlasts_overlapping_blocks(spark):
+    own, users = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(default_settings(spark, {own: "3", users: "3"}))
+        first.close()
+        assert (spark.conf.get(own), spark.conf.get(users)) == ("3", "8")
+    assert spark.conf.get(own, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
