@@ -19,7 +19,7 @@ from layerwise.functions.sql import array_of, literal, quoted
 from layerwise.operators.joins import GroupTable
 from layerwise.sources.layers import small_table
 
-# The ranks of so few integers go into the plan as constants. All others are joined.
+# Up to this many ranks of integers go into the plan as constants. All others are joined.
 MAX_INDEXED_VALUES = 4096
 
 # Sizes below these are floating-point noise.
@@ -42,16 +42,16 @@ def correlate_pairs(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _mean_ranks(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `<column>_rank`, where equal values share the mean of their ranks."""
     ranks = add_rows_below(count_values(records, columns)).selectExpr(
-        "* EXCEPT (below)", "below + (frequency + 1) / 2 AS rank"
+        "* EXCEPT (below, total)", "below + (frequency + 1) / 2 AS rank"
     )
     table = GroupTable(ranks, [MEASURE, "value"], weight="frequency")
     indexed = _ranks_by_index(records, table.rows)
-    ranked = records.withColumns({f"{name}_rank": F.expr(sql) for name, sql in indexed.items()})
+    ranked = records
     for name in columns:
         if name not in indexed:
             ranked = look_up_values(ranked, name, table, spread=records.columns)
             ranked = ranked.withColumnRenamed("rank", f"{name}_rank")
-    return ranked
+    return ranked.withColumns({f"{name}_rank": F.expr(sql) for name, sql in indexed.items()})
 
 
 def _ranks_by_index(records: DataFrame, ranks: DataFrame) -> dict[str, str]:

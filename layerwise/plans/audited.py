@@ -12,7 +12,7 @@ from layerwise.plans.bronze import BronzeResult, ingest_bronze
 from layerwise.plans.gold import GoldResult, build_gold
 from layerwise.plans.layout import LAYERS, Layout, refresh_step
 from layerwise.plans.silver import SilverResult, build_silver
-from layerwise.sources.filesystem import SUCCESS_MARKER, matching_paths
+from layerwise.sources.filesystem import is_complete
 from layerwise.sources.layers import read_layer
 
 
@@ -63,7 +63,7 @@ def run_audited_refresh(
 
 def _finished(spark: SparkSession, path: str) -> str:
     """The path of a layer, unless the run that wrote it died before all of its files were there."""
-    if not matching_paths(spark, f"{path}/{SUCCESS_MARKER}"):
+    if not is_complete(spark, path):
         raise FileNotFoundError(f"No completely written layer is stored at {path}")
     return path
 

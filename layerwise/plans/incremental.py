@@ -19,7 +19,7 @@ from layerwise.operators.rules import add_reasons, keep_rejected, keep_valid
 from layerwise.plans.gold import derive_gold, publish_gold
 from layerwise.plans.silver import conform
 from layerwise.sources.batches import BatchTable
-from layerwise.sources.filesystem import require_apart
+from layerwise.sources.filesystem import is_complete, require_apart
 from layerwise.sources.layers import StoredLayer, read_layer, write_layer
 from layerwise.sources.scratch import cached, stage
 
@@ -58,7 +58,13 @@ def merge_into_silver(
 
 
 def start_gold(silver: DataFrame, gold: BatchTable, contract: TableContract) -> StoredLayer:
-    """Store the valid rows of Silver, numbered from 1, as the first batch of a growing Gold."""
+    """Store the valid rows of Silver, numbered from 1, as the first batch of a growing Gold.
+
+    A Gold that was started before is left as it is, because its ids are already in use.
+    """
+    if is_complete(gold.spark, gold.folder(0)):
+        first = gold.read([0])
+        return StoredLayer(gold.folder(0), first, first.count())
     with cached(derive_gold(keep_valid(silver, contract.rules), contract)) as candidates:
         return publish_gold(candidates, gold.folder(0), contract)[0]
 

@@ -100,7 +100,9 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     work, rows = _Workspace(spark), read_table(spark, data_dir, "typed_records")
     fresh = work.table("fresh")
     for _ in replay.replay_rows_in_order(rows, work.inbox, INGESTED_AT):
+        # A wave is not sorted inside, so reading it in parts would make some of its rows late.
+        arrivals = watch_parquet(spark, work.inbox, rows.schema, max_batch_bytes=None)
         dedup.stream_recent_dedup(
-            work.arrivals_like(rows), fresh, EXAMINATIONS, work.schedule, time_column=INGESTED_AT
+            arrivals, fresh, EXAMINATIONS, work.schedule, time_column=INGESTED_AT
         ).awaitTermination()
     return fresh.read()

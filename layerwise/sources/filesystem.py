@@ -31,6 +31,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the folder."""
+    return bool(matching_paths(spark, f"{path}/{SUCCESS_MARKER}"))
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless the path, or a match of the glob, exists."""
     files, location = _locate(spark, path)

@@ -54,6 +54,7 @@ def stream_recent_dedup(
     Expiring deduplication has no partial step, so each record's copies are first dealt over many
     tasks and thinned out there.
     """
+    schedule.pin_fields(typed.sparkSession, contract)
     seen_at = F.col(time_column) if time_column else F.current_timestamp()
     salt = F.expr(f"pmod(xxhash64({listed(typed.columns)}), {SALTS})")
     rows = nan_to_null(typed, contract.columns).withColumns({_SEEN_AT: seen_at, "_salt": salt})

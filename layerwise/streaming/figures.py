@@ -46,6 +46,7 @@ def stream_cohorts(
         totals = batch.groupBy(*cohort).agg(*(F.sum(name).alias(name) for name in contributions))
         figures.write(totals.withColumns(means), batch_id)
 
+    schedule.pin_fields(typed.sparkSession, contract)
     valid = keep_valid(typed, contract.rules).select(*contract.columns)
     new_records = add_features(first_arrivals(valid, contract.fields, "_at"), contract.derived)
     added = new_records.selectExpr(

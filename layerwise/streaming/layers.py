@@ -53,6 +53,7 @@ def stream_silver(
             silver.write(keep_valid(batch, contract.rules), batch_id)
             quarantine.write(keep_rejected(batch.drop(SILVER_AT), contract.rules), batch_id)
 
+    schedule.pin_fields(bronze.sparkSession, contract)
     typed = coerce_numbers(conform(bronze, contract), contract)
     new_records = first_arrivals(typed, contract.fields, SILVER_AT)
     return schedule.start(new_records, append_records, mode="update", large_state=True)

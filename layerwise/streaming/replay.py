@@ -1,7 +1,7 @@
 """Replaying stored data into a watched folder, to backfill a stream or rehearse its restarts.
 
-The data is written once, in waves, beside the watched folder. Each step of the returned iterator
-then makes one whole wave appear in it and gives that wave's path.
+The data is written once, in waves, to scratch space on the same file system. Each step of the
+returned iterator then moves one whole wave into the folder and gives that wave's path.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,7 @@ def replay_rows(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[st
 def replay_rows_in_order(
     rows: DataFrame, folder: str, time_column: str, waves: int = WAVES
 ) -> Iterator[str]:
-    """Deliver rows as Parquet files in equal spans of time, so that none arrives late."""
+    """Deliver rows as Parquet files in equal spans of time. Read each wave as one batch."""
     seconds = F.unix_seconds(time_column)
     first, last = rows.select(F.min(seconds), F.max(seconds)).first()
     span = (last - first + 1) / waves if first is not None else 1

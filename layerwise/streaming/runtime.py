@@ -1,5 +1,6 @@
 """Opening and starting streams."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from layerwise.contract import TableContract
+from layerwise.errors import SchemaError
 from layerwise.session import default_settings, local_settings
+from layerwise.sources.filesystem import make_folder, matching_paths
 
 MAX_BATCH_BYTES = 16 * 2**30
 
@@ -32,6 +36,17 @@ class Schedule:
     checkpoint_path: str
     every: str | None = None
 
+    def pin_fields(self, spark: SparkSession, contract: TableContract) -> None:
+        """Note the contract's fields with the progress, or refuse to resume under other ones.
+
+        State holds packed records, which other ranges would read as different records.
+        """
+        marker = f"fields-{hashlib.sha256(repr(contract.fields).encode()).hexdigest()[:16]}"
+        earlier = matching_paths(spark, f"{self.checkpoint_path}/fields-*")
+        if any(not path.endswith(marker) for path in earlier):
+            raise SchemaError(f"The progress at {self.checkpoint_path} is of another contract.")
+        make_folder(spark, f"{self.checkpoint_path}/{marker}")
+
     def start(
         self,
         stream: DataFrame,
@@ -52,8 +67,15 @@ class Schedule:
             )
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive in a folder, read with a declared schema in bounded batches."""
-    return spark.readStream.load(
-        folder, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
-    )
+def watch_parquet(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, read with a declared schema.
+
+    Without `max_batch_bytes`, a batch takes everything that has arrived.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **limit)

@@ -58,6 +58,7 @@ def test_gold_ids_survive_a_broken_off_and_a_repeated_append(spark, tmp_path):
     Path(gold.folder(1), "_SUCCESS").unlink()
 
     for appended in (2, 0):
+        assert incremental.start_gold(delivery, gold, EXAMINATIONS).row_count == 1
         assert incremental.append_to_gold(delivery, gold, EXAMINATIONS).row_count == appended
         assert rows_of(gold.read(), "patient_record_id", "age") == [(1, 70), (2, 62), (3, 61)]
 

@@ -4,6 +4,7 @@ import logging
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from layerwise.analytics.multivariate import (
@@ -192,6 +193,14 @@ def test_rare_points_that_the_seed_rows_miss_still_get_clusters(spark, monkeypat
     assert max(rows_of(clustered, "squared_distance")) == pytest.approx((0,), abs=1e-12)
 
 
+def test_rank_correlation_joins_the_ranks_of_widely_spread_values(spark):
+    draws = np.random.default_rng(0).integers(-9, 9, (60, 3)).cumsum(axis=1) * [1, 10**9, 1]
+    table = pd.DataFrame(draws, columns=["narrow", "wide", "real"]).astype({"real": float})
+    expected = table.rank().corr()
+    for a, b, _, spearman in correlate_pairs(spark.createDataFrame(table), [*table]).collect():
+        assert spearman == pytest.approx(expected[a][b])
+
+
 def test_constant_and_collinear_columns_have_defined_results(spark):
     draws = np.random.default_rng(0).integers(60, 100, (20, 3))
     rows = [exam(age=a, trestbps=b, chol=a + b, thalach=c, oldpeak=c % 7 / 10) for a, b, c in draws]

@@ -1,11 +1,14 @@
 """What streams do across batches, restarts and crashes."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from layerwise import Field
+from layerwise.errors import SchemaError
 from layerwise.lineage import INGESTED_AT, REASON, ROW_NUMBER, SILVER_AT, SOURCE_FILE
 from layerwise.presets import EXAMINATIONS
 from layerwise.queries import streams
@@ -137,6 +140,14 @@ def test_expiring_dedup_of_a_whole_table_loses_no_record(spark, odd_dir):
         assert all(after - before > timedelta(days=7) for before, after in zip(times, times[1:]))
 
 
+def test_a_stream_does_not_resume_under_other_ranges(spark, schedule):
+    wider = (Field("age", bounds=(0, 120)), *EXAMINATIONS.fields[1:])
+    for _ in range(2):
+        schedule.pin_fields(spark, EXAMINATIONS)
+    with pytest.raises(SchemaError, match="another contract"):
+        schedule.pin_fields(spark, replace(EXAMINATIONS, fields=wider))
+
+
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
