@@ -23,18 +23,18 @@ PENALTY = 0.001
 
 def fit_model(records: DataFrame, contract: TableContract) -> PipelineModel | None:
     """Fit standardisation and regression as one pipeline; None unless both labels occur."""
-    label = quoted(contract.label)
+    label, features = quoted(contract.label), list(map(quoted, contract.features))
     has_both_labels, *spreads = records.selectExpr(
         f"min({label}) < max({label})",
-        *(f"struct(avg({quoted(name)}), stddev({quoted(name)}))" for name in contract.features),
+        *(f"struct(avg({x}), stddev({x}), min({x}) = max({x}))" for x in features),
     ).first()
     if not has_both_labels:
         return None
-    # Dividing by infinity turns a constant feature into 0.
-    standardised = {
-        f"_standard_{index}": f"({quoted(name)} - {literal(mean)}) / {literal(spread or math.inf)}"
-        for index, (name, (mean, spread)) in enumerate(zip(contract.features, spreads, strict=True))
-    }
+    standardised = {}
+    for index, (mean, deviation, is_constant) in enumerate(spreads):
+        scale = 0.0 if is_constant else 1 / deviation
+        centred = f"{features[index]} - {literal(mean)}"
+        standardised[f"_standard_{index}"] = f"({centred}) * {literal(scale)}"
     columns = ", ".join(f"{sql} AS {name}" for name, sql in standardised.items())
     prepare = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
@@ -76,13 +76,14 @@ def cross_validate(records: DataFrame, contract: TableContract, folds: int = 5)
     data, and a rerun deals the same way.
     """
     dealt = records.selectExpr("*", f"INT(pmod({fingerprint(contract.features)}, {folds})) AS fold")
-    sizes = dealt.groupBy("fold").agg(F.count("*"), F.sum(contract.label)).collect()
+    counts = F.count("*").alias("rows"), F.sum(contract.label).alias("positives")
+    sizes = dealt.groupBy("fold").agg(*counts).collect()
     assembled = _with_features(dealt, map(quoted, contract.features))
 
     def probability_without(fold: int) -> str:
-        rows = sum(count for other, count, _ in sizes if other != fold)
-        positives = sum(count for other, _, count in sizes if other != fold)
-        if positives in (0, rows):
+        rows = sum(other.rows for other in sizes if other.fold != fold)
+        positives = sum(other.positives for other in sizes if other.fold != fold)
+        if positives in (0, rows):  # nothing to regress on, so predict the smoothed share
             return literal((positives + 1) / (rows + 2))
         fitted = _regression(contract, tolerance=1e-5).fit(assembled.where(f"fold <> {fold}"))
         weights = zip(fitted.coefficients.toArray(), contract.features, strict=True)

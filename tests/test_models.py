@@ -80,6 +80,13 @@ def test_odds_ratios_are_those_of_the_penalised_optimum(spark, data):
     assert found == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_constant_real_feature_has_no_effect_however_it_is_partitioned(spark):
+    rows = [exam(age=20 + n % 71, oldpeak=0.1, target=int(n % 71 > n % 50)) for n in range(333)]
+    records = exam_table(spark, rows).repartition(7)
+    odds = dict(logistic.list_odds_ratios(records, EXAMINATIONS).collect())
+    assert odds["oldpeak"] == 1 and odds["age"] > 2
+
+
 def test_the_stored_model_scores_rows_that_lack_only_the_diagnosis(spark, data):
     unlabelled = data.typed[data.typed.reason == "missing_target;"]
     scored = predictions.diagnosis_score_unlabelled(spark, data.folder)
