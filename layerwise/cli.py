@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.audits import landing as landing_audits
+from layerwise.audits.catalogue import BRONZE_AUDITS
 from layerwise.errors import RefreshError
 from layerwise.lineage import SOURCE_ORDER
 from layerwise.operators.ordering import first_rows
@@ -92,6 +93,12 @@ def _check_landing(spark: SparkSession, args: Namespace) -> None:
     _show(stored.where("verdict <> 'ok' OR names_collide OR missing_columns <> ''"))
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Explain what a refresh does to a stored Bronze layer."""
+    rows = silver.conform(read_layer(spark, args.bronze, allow_empty=True), args.contract)
+    _deliver(BRONZE_AUDITS[args.name](rows, args.contract), args, source=args.bronze)
+
+
 def _merge_silver(spark: SparkSession, args: Namespace) -> None:
     """Add the new valid records of a Bronze delivery to Silver."""
     incremental.merge_into_silver(spark, args.bronze, args.silver, args.quarantine, args.contract)
@@ -131,8 +138,14 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = ready_made_runs()[args.name](spark, args.data)
-    _show(write_layer(result, args.output, args.name).rows if args.output else result)
+    _deliver(ready_made_runs()[args.name](spark, args.data), args, source=args.data)
+
+
+def _deliver(result: DataFrame, args: Namespace, source: str) -> None:
+    if args.output:
+        require_apart(result.sparkSession, inputs=[source], outputs=[args.output])
+        result = write_layer(result, args.output, args.name).rows
+    _show(result)
 
 
 def _show(rows: DataFrame) -> None:
@@ -175,7 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     command("replay-quarantine", _replay_quarantine, *replay_paths)
     watch = command("watch", _watch, "landing", "bronze", "progress")
     watch.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "5 minutes"')
-    run = command("run", _run, "data")
-    run.add_argument("name", choices=sorted(ready_made_runs()), metavar="NAME", help="%(choices)s")
-    run.add_argument("--output", metavar="PATH", help="store the result as Parquet")
+    for named, names in (
+        (command("audit", _audit, "bronze"), BRONZE_AUDITS),
+        (command("run", _run, "data"), ready_made_runs()),
+    ):
+        named.add_argument("name", choices=sorted(names), metavar="NAME", help="%(choices)s")
+        named.add_argument("--output", metavar="PATH", help="store the result as Parquet")
     return parser

@@ -125,6 +125,10 @@ class Field:
     bounds: tuple[float, float] | None = None
     required: bool = True
 
+    def __post_init__(self):
+        if self.kind is not Kind.UNCHANGED and any(isinstance(v, str) for v in self.allowed or ()):
+            raise ValueError(f"{self.name} allows text, so its kind must be UNCHANGED")
+
     @property
     def span(self) -> tuple[int, int] | None:
         """The least and the greatest valid value of an integer field, if it has both."""
@@ -152,6 +156,8 @@ class TableContract:
         names = [*self.columns, *(feature.name for feature in self.derived), self.id_column]
         if repeated := sorted({name for name in names if names.count(name) > 1}):
             raise ValueError(f"The contract declares these columns twice: {repeated}")
+        if awkward := [name for name in names if "." in name or "`" in name]:
+            raise ValueError(f"Spark reads dots and backticks in a name as syntax: {awkward}")
         used = {self.label, *self.averages.values(), *(band.column for band in self.bandings)}
         if unknown := sorted(used - {None, *self.columns}):
             raise ValueError(f"The contract uses columns that it does not declare: {unknown}")

@@ -25,7 +25,8 @@ def add_running_totals(
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranged = stage(ranged)
     piece = [*groups, "_range"]
-    if len(ranged.inputFiles()) == 1:  # each range writes a file, so there is nothing to carry
+    if len(ranged.inputFiles()) == 1:
+        # Spark found the table small enough for a single range, so there is nothing to carry.
         return ranged.coalesce(1).withColumns(_window_sums(weight, piece, order)).drop("_range")
     carried = (
         ranged.groupBy(*piece)

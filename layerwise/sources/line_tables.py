@@ -26,23 +26,35 @@ def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
 def describe_files(lines: DataFrame) -> DataFrame:
     """One row per file: its header's facts, its `refusal` if any, and its `line_count`.
 
-    The header is the first line that holds more than white space and a byte-order mark.
+    The header is the first line that is not blank. A byte-order mark is text except at the start
+    of the file, and that place is known only after the aggregation. So it yields two candidates:
+    the first line with any text, and the first with more than a mark.
     """
     unmarked = without_byte_order_mark("line_text")
+
+    def first_line_filled_in(text: str) -> str:
+        return f"min(IF({is_blank(text)}, NULL, struct(line_number, line_text)))"
+
+    def text_of(line: str) -> str:
+        text = f"{line}.line_text"
+        return f"IF({line}.line_number = start, {without_byte_order_mark(text)}, {text})"
+
     files = (
-        lines.selectExpr(
-            "file_name",
-            f"{unmarked} AS text",
-            f"IF({is_blank(unmarked)}, NULL, line_number) AS line_number",
-            *line_widths(unmarked),
-        )
+        lines.selectExpr("*", *line_widths(unmarked))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
-            F.min("line_number").alias("header_line"),
-            F.expr(without_carriage_return("min_by(text, line_number)")).alias("header"),
+            F.min("line_number").alias("start"),
+            F.expr(first_line_filled_in("line_text")).alias("any_text"),
+            F.expr(first_line_filled_in(unmarked)).alias("more_text"),
             *greatest_widths(),
         )
+        .selectExpr("*", f"IF({is_blank(text_of('any_text'))}, more_text, any_text) AS found")
+        .selectExpr(
+            "* EXCEPT (start, any_text, more_text, found)",
+            "found.line_number AS header_line",
+            f"{without_carriage_return(text_of('found'))} AS header",
+        )
     )
     return add_refusals(describe_headers(files))
 

@@ -150,6 +150,7 @@ def _landing_lines() -> pa.Table:
         "swapped.csv": [HEADER.replace("trestbps,chol", "chol,trestbps"), csv_line(age=68)],
         "lacking.csv": ["Âge;Max Rate, bpm;chol;", "1;2,5;99999999999999999999;x", "2;inf;3"],
         "marked and quoted.csv": ['\ufeff"rate, bpm",age', "1,2"],
+        "late mark.csv": ["", "\ufeffage,sex", "1,0"],
         "tie.csv": ["a;b,c", "1;2,3"],
         "pipes.csv": [HEADER.replace(",", "|"), plain.replace(",", "|")],
         "colliding.csv": [HEADER + ",Chol ", csv_line(age=69) + ",1.5", csv_line(age=1.5) + ",1"],

@@ -109,5 +109,9 @@ def test_a_contradictory_contract_is_refused():
         TableContract((Field("age"), Field("age")))
     with pytest.raises(ValueError, match="does not declare"):
         TableContract((Field("age"),), label="target")
+    with pytest.raises(ValueError, match="dots"):
+        TableContract((Field("a.b"),))
+    with pytest.raises(ValueError, match="allows text"):
+        Field("status", allowed=("open", "closed"))
     with pytest.raises(ValueError, match="rise"):
         Banding("group", "age", {"old": 120, "young": 39})
