@@ -57,6 +57,6 @@ def fraction_errors() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        if found := re.search(rf"{FRACTION_MESSAGE} .+?: \s*\S+", str(error)):
+        if found := re.search(rf"{FRACTION_MESSAGE} [^:]+: \s*[-+.\d]\S*", str(error)):
             raise FractionError(found[0]) from error
         raise

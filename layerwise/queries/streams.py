@@ -11,6 +11,7 @@ from layerwise.operators.columns import select_or_null
 from layerwise.presets import EXAMINATIONS
 from layerwise.queries.refreshes import BRONZE_COLUMNS
 from layerwise.queries.tables import read_table
+from layerwise.session import SMALL_FILE_SETTINGS, default_settings, local_settings
 from layerwise.sources.batches import BatchTable
 from layerwise.sources.scratch import scratch_folder
 from layerwise.streaming import dedup, figures, layers, replay, resends
@@ -36,8 +37,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing files to Bronze as they arrive."""
     work = _Workspace(spark)
     bronze = work.table("bronze")
-    for _ in replay.replay_files(read_table(spark, data_dir, "landing_lines"), work.inbox):
-        layers.stream_bronze(spark, work.inbox, bronze, work.schedule).awaitTermination()
+    with default_settings(spark, local_settings(spark) | SMALL_FILE_SETTINGS):
+        for _ in replay.replay_files(read_table(spark, data_dir, "landing_lines"), work.inbox):
+            layers.stream_bronze(spark, work.inbox, bronze, work.schedule).awaitTermination()
     return select_or_null(bronze.read(), BRONZE_COLUMNS)
 
 
