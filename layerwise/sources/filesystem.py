@@ -1,7 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
 from collections.abc import Sequence
-from itertools import permutations
+from itertools import combinations, product
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,12 +44,13 @@ def require_path(spark: SparkSession, path: str) -> None:
 
 
 def require_apart(spark: SparkSession, *, inputs: Sequence[str], outputs: Sequence[str]) -> None:
-    """Raise `ValueError` if replacing an output folder would destroy an input or another output."""
-    paths = [*outputs, *inputs]
-    folders = [full_uri(spark, path).rstrip("/") + "/" for path in paths]
-    for replaced, other in permutations(range(len(paths)), 2):
-        if replaced < len(outputs) and folders[other].startswith(folders[replaced]):
-            raise ValueError(f"Writing {paths[replaced]} would replace {paths[other]}")
+    """Raise `ValueError` if an output folder holds, or lies in, an input or another output."""
+    folders = {path: full_uri(spark, path).rstrip("/") + "/" for path in (*inputs, *outputs)}
+    for output, other in (*product(outputs, inputs), *combinations(outputs, 2)):
+        if folders[other].startswith(folders[output]):
+            raise ValueError(f"Writing {output} would replace {other}")
+        if folders[output].startswith(folders[other]):
+            raise ValueError(f"Writing {output} would add files to {other}")
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

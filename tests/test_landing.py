@@ -99,11 +99,13 @@ def test_nothing_is_written_without_a_data_line(spark, tmp_path, files):
     assert not (tmp_path / "bronze").exists()
 
 
-def test_a_missing_folder_or_an_output_over_it_is_refused(spark, tmp_path):
+def test_a_missing_folder_or_an_output_that_overlaps_it_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_bronze(spark, str(tmp_path / "absent"), str(tmp_path / "bronze"))
     with pytest.raises(ValueError, match="would replace"):
         ingest_bronze(spark, write_landing(tmp_path / "in", {"a.csv": "n\n1"}), str(tmp_path))
+    with pytest.raises(ValueError, match="would add files"):
+        ingest_bronze(spark, str(tmp_path), str(tmp_path / "bronze"))
 
 
 def test_a_folder_that_is_not_an_earlier_layer_is_never_replaced(spark, tmp_path):
