@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from itertools import combinations, product
 from uuid import uuid4
 
@@ -75,6 +76,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Could not make the folder {path}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(content)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent` that goes away when the application ends."""
 
