@@ -111,7 +111,8 @@ def add_canonical_url(rows: DataFrame) -> DataFrame:
     query = f"""array_join(sort_array(transform(
         filter(split(query, '&'), pair -> pair <> '' AND NOT pair RLIKE r'{TRACKING_PARAMETERS}'),
         (pair, place) -> struct(substring_index(pair, '=', 1), place, pair AS pair))).pair, '&')"""
-    canonical = f"IF(host = '', url, {origin} || '/' || {path} || rtrim('?', '?' || {query}))"
+    rebuilt = f"concat_ws('?', {origin} || '/' || {path}, nullif({query}, ''))"
+    canonical = f"IF(host = '', url, {rebuilt})"
     return (
         rows.selectExpr("struct(*) AS row")
         .selectExpr("row", f"{unescaped} AS url")
