@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,6 +123,7 @@ def train_secret_filter(
     cues = _commonest(examples, _CUE_WORDS, _CUES)
     steps = [
         CountVectorizerModel.from_vocabulary(cues, inputCol="cues", outputCol="context"),
+        VectorSizeHint(inputCol="shape", size=len(describe_value("", dictionary))),
         VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
         RandomForestClassifier(
             numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
