@@ -12,7 +12,6 @@ FRACTION_MESSAGE = "Not a whole number in integer column"
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?[0-9]++"
 _DECIMAL = rf"{_MANTISSA}(?:{_EXPONENT})?"
-_WHOLE_OR_SCALED = rf"[0-9]++(?:\.0*+)?|\.0++|{_MANTISSA}{_EXPONENT}"
 
 
 def _is_signed(text: str, body: str, padding: str = r"[ \t]*+") -> str:
@@ -29,17 +28,17 @@ def _is_plain(text: str) -> str:
 
 
 def _is_whole(text: str) -> str:
-    """Exact without an exponent; with one, judged at double precision."""
-    return f"({_is_signed(text, _WHOLE_OR_SCALED)} AND TRY_CAST({text} AS DOUBLE) % 1 = 0)"
-
-
-def _is_within_64_bits(text: str) -> str:
-    return f"({_is_signed(text, _DECIMAL)} AND abs(TRY_CAST({text} AS DOUBLE)) <= {2.0**63}D)"
+    """Whether a decimal number has no digit but 0 behind its point, once the exponent moved it."""
+    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
+    exponent = f"DOUBLE(regexp_extract(concat({text}, 'e0'), '[eE]([+-]?[0-9]+)', 1))"
+    last_digit = f"length(rtrim('0', replace({mantissa}, '.')))"
+    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    return f"({last_digit} <= greatest({point}, 0))"
 
 
 def is_fraction(text: str) -> str:
-    """Whether text is a number that fits an integer column but is not whole, such as `63.5`."""
-    return f"(NOT {_is_plain(text)} AND {_is_within_64_bits(text)} AND NOT {_is_whole(text)})"
+    """Whether text is a number that is not whole, such as `63.5`, judged exactly."""
+    return f"(NOT {_is_plain(text)} AND {_is_signed(text, _DECIMAL)} AND NOT {_is_whole(text)})"
 
 
 def is_integer(text: str) -> str:
@@ -61,17 +60,19 @@ def lenient_real(text: str) -> str:
 def lenient_integer(text: str, fail_as: str | None = None) -> str:
     """Any spelling of a whole number (`+63`, `63.0`, `6.3E1`) as a bigint, other text as null.
 
-    With `fail_as`, a fraction raises an error that names that column instead.
+    With `fail_as`, a fraction within 64 bits raises an error that names that column instead.
     """
     # Zero is set apart because `0e99` does not fit a decimal.
     digits = f"IF(CAST({text} AS DOUBLE) = 0, '0', {text})"
     branches = [
         f"WHEN {_is_plain(text)} THEN CAST({text} AS BIGINT)",
+        f"WHEN NOT {_is_signed(text, _DECIMAL)} THEN NULL",
         f"WHEN {_is_whole(text)} THEN TRY_CAST(TRY_CAST({digits} AS DECIMAL(19, 0)) AS BIGINT)",
     ]
     if fail_as:
         message = f"concat({literal(f'{FRACTION_MESSAGE} {fail_as}: ')}, trim({text}))"
-        branches.append(f"WHEN {_is_within_64_bits(text)} THEN raise_error({message})")
+        fits = f"abs(CAST({text} AS DOUBLE)) <= {2.0**63}D"
+        branches.append(f"WHEN {fits} THEN raise_error({message})")
     return f"CASE {' '.join(branches)} END"
 
 

@@ -16,6 +16,9 @@ from layerwise.operators.coercion import coerce_numbers, fraction_errors
 from layerwise.sources.layers import small_table
 
 PAIR = TableContract((Field("whole"), Field("real", Kind.REAL)))
+ANY_SHORT_TEXT = st.text("0159+-.eE \t", max_size=5)
+DIGITS = st.sampled_from(["", "0", "7", "120", "0" * 20, "9" * 20, "0" * 19 + "1", str(2**63)])
+LONG_NUMBER = st.builds("{}.{}e{}".format, DIGITS, DIGITS, st.integers(-25, 25))
 
 
 def evaluate(spark, texts, expression):
@@ -27,10 +30,11 @@ def test_integers_are_read_in_any_spelling_and_junk_is_null(spark):
     expected = dict.fromkeys(["63", "+63", "0063", "63.", "63.000", " 63\t", "6.3E+01"], 63)
     expected |= {"630e-1": 63, ".5e1": 5, "-0": 0, ".0": 0, "0e99": 0, "-7": -7}
     expected |= {str(value): value for value in (2**53 + 1, 2**63 - 1, -(2**63))}
-    expected |= {f"{2**63 - 1}.0": 2**63 - 1, "0" * 60 + "7": 7}
+    expected |= {f"{2**63 - 1}.0": 2**63 - 1, "0" * 60 + "7": 7, "0e-400": 0, "1200e-2": 12}
     junk = [None, "", " ", ".", "-", "NaN", "inf", "1,5", "1d", "0x1p3", "1_0", "1e", "6 3", "63\n"]
     junk += ["\uff16\uff13", "\u0661", "1\u00a0", str(2**63), "1e19", "1e999999999999"]
-    fractions = ["63.5", "1e-1", "63.00000000000000000001"]
+    fractions = ["63.5", "1e-1", "63.00000000000000000001", "1e-400", "0.99999999999999999999e0"]
+    fractions += ["6.30000000000000000001E1", "99999999999999999999.5", "1e-99999999999"]
     expected |= dict.fromkeys(junk + fractions)
 
     assert evaluate(spark, expected, numbers.lenient_integer("text")) == expected
@@ -51,7 +55,7 @@ def test_strict_integers_are_only_sign_and_digits(spark):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("0159+-.eE \t", max_size=5), min_size=150, max_size=300, unique=True))
+@given(st.lists(ANY_SHORT_TEXT | LONG_NUMBER, min_size=150, max_size=300, unique=True))
 def test_integers_agree_with_exact_arithmetic(spark, texts):
     def exactly(text):
         if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip()):
