@@ -1,8 +1,9 @@
 """A Bloom filter kept as a table, to tell cheaply which new records cannot be repeats.
 
 Each key sets a few bits in one 64-bit word (a register-blocked filter; Putze, Sanders and Singler,
-"Cache-, hash- and space-efficient Bloom filters", 2007). Building it is an aggregation and probing
-it is an equi-join, so it can outgrow the memory of any machine.
+"Cache-, hash- and space-efficient Bloom filters", 2007). A row of the table is a block of many
+words, so the filter takes no more room when it is broadcast. Building it is an aggregation and
+probing it is an equi-join, so it can also outgrow the memory of any machine.
 """
 
 from collections.abc import Sequence
@@ -17,28 +18,39 @@ from layerwise.operators.joins import broadcast_if_small
 # Two bytes of filter per key, for about 0.4% false positives.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
-_BYTES_PER_ROW = 48
+_WORDS_PER_BLOCK = 256
+_BYTES_PER_BLOCK = 8 * _WORDS_PER_BLOCK + 96
 
 
 def build_filter(known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The filter of the known keys: each `word` in use, its `bits`, and the `word_count`."""
-    word_count = known.count() // _KEYS_PER_WORD + 64
+    """The filter of the known keys: the `words` of every `block`."""
+    word_count = (known.count() // (_KEYS_PER_WORD * _WORDS_PER_BLOCK) + 1) * _WORDS_PER_BLOCK
     return (
         _locate(known, keys, word_count)
-        .groupBy("word")
-        .agg(F.bit_or("_mask").alias("bits"), F.lit(word_count).cast("long").alias("word_count"))
+        .select("_word", "_mask")
+        .union(known.sparkSession.range(word_count).withColumn("_mask", F.lit(0)))
+        .groupBy("_word")
+        .agg(F.bit_or("_mask").alias("bits"))
+        .groupBy(F.expr(f"_word DIV {_WORDS_PER_BLOCK} AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(_word, bits))).bits AS words"))
     )
 
 
-def screen(rows: DataFrame, bloom_filter: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `maybe_known`, which is true for every known key. Key types must be as when built."""
-    any_word = bloom_filter.first()
-    word_count = any_word.word_count if any_word else 1
-    words = broadcast_if_small(bloom_filter.select("word", "bits"), word_count * _BYTES_PER_ROW)
+def screen(
+    rows: DataFrame, bloom_filter: DataFrame, keys: Sequence[str], row_count: int = 0
+) -> DataFrame:
+    """Add `maybe_known`, which is true for every known key. Key types must be as when built.
+
+    The greater the approximate `row_count`, the larger a filter is worth broadcasting.
+    """
+    block_count = bloom_filter.count()
+    blocks = bloom_filter.selectExpr("block AS _block", "words AS _words")
+    is_set = f"(_words[INT(_word % {_WORDS_PER_BLOCK})] & _mask) = _mask"
     return (
-        _locate(rows, keys, word_count)
-        .join(words, "word", "left")
-        .selectExpr(*map(quoted, rows.columns), "((bits & _mask) = _mask) IS TRUE AS maybe_known")
+        _locate(rows, keys, block_count * _WORDS_PER_BLOCK)
+        .selectExpr("*", f"_word DIV {_WORDS_PER_BLOCK} AS _block")
+        .join(broadcast_if_small(blocks, block_count * _BYTES_PER_BLOCK, row_count), "_block")
+        .selectExpr(*map(quoted, rows.columns), f"{is_set} AS maybe_known")
     )
 
 
@@ -46,6 +58,6 @@ def _locate(rows: DataFrame, keys: Sequence[str], word_count: int) -> DataFrame:
     bits = [f"shiftleft(1L, INT(shiftright(_bits, {6 * i}) & 63))" for i in range(_BITS_PER_KEY)]
     return (
         rows.selectExpr("*", f"{fingerprint(keys)} AS _hash")
-        .selectExpr("*", f"pmod(_hash, {word_count}L) AS word", "xxhash64(_hash) AS _bits")
+        .selectExpr("*", f"pmod(_hash, {word_count}L) AS _word", "xxhash64(_hash) AS _bits")
         .selectExpr("*", f"{' | '.join(bits)} AS _mask")
     )

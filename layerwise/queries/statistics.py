@@ -117,7 +117,8 @@ def approx_known_record_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     filter_path = f"{scratch_folder(spark, 'screen')}/filter"
     stored = write_layer(membership.build_filter(silver, keys), filter_path, "Silver filter")
 
-    delivered = keep_valid(read_table(spark, data_dir, "typed_records"), EXAMINATIONS.rules)
-    records = keep_first(delivered.select(*keys, *SOURCE_ORDER), EXAMINATIONS.fields, SOURCE_ORDER)
-    screened = membership.screen(coerce_numbers(records, EXAMINATIONS), stored.rows, keys)
+    delivered = read_table(spark, data_dir, "typed_records").select(*keys, *SOURCE_ORDER)
+    valid = keep_valid(delivered, EXAMINATIONS.rules)
+    records = coerce_numbers(keep_first(valid, EXAMINATIONS.fields, SOURCE_ORDER), EXAMINATIONS)
+    screened = membership.screen(records, stored.rows, keys, delivered.count())
     return screened.select(*SOURCE_ORDER, "maybe_known")
