@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from layerwise.contract import Banding, Score
 from layerwise.functions.sql import literal, quoted, stacked
+from layerwise.operators.joins import measured_for_join
 
 
 def add_features(rows: DataFrame, features: Iterable[Banding | Score]) -> DataFrame:
@@ -39,7 +40,7 @@ def count_by_band_table(
         .agg(F.count("*").alias("records"), F.count_if(F.col(label) == 1).alias("positives"))
     )
     counts = (
-        values.join(bands, "column_name")
+        values.join(measured_for_join(bands), "column_name")
         .where("(value > nanvl(lower_edge, NULL)) IS NOT FALSE")
         .where("(value <= nanvl(upper_edge, NULL)) IS NOT FALSE")
         .groupBy("band_id")

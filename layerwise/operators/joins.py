@@ -44,6 +44,12 @@ def broadcast_if_small(table: DataFrame, size_in_bytes: int, joined_rows: int =
     return table.hint("broadcast" if fits_broadcast(size_in_bytes, joined_rows) else "merge")
 
 
+def measured_for_join(table: DataFrame) -> DataFrame:
+    """Measure a stored table that is expected to be small, and `broadcast_if_small`."""
+    size = table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0]
+    return broadcast_if_small(table, size)
+
+
 class GroupTable:
     """A table with one row per key, stored and measured so that it can be joined to many rows.
 

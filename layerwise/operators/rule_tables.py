@@ -18,6 +18,7 @@ from layerwise.lineage import REASON
 from layerwise.operators.columns import nan_to_null
 from layerwise.operators.dedup import keep_any
 from layerwise.operators.features import melt
+from layerwise.operators.joins import measured_for_join
 from layerwise.operators.rules import passes, reason
 from layerwise.sources.scratch import stage_measured
 
@@ -103,7 +104,7 @@ def _validate_by_join(
     tags = f"sort_array(collect_list(struct({kind} AS kind, rule_id, {tag} AS tag))).tag"
     return (
         melt(nan_to_null(rows, columns), columns, "column_name", *row_key)
-        .join(rule_table, "column_name")
+        .join(measured_for_join(rule_table), "column_name")
         .where(is_broken)
         .groupBy("rule_set", *row_key)
         .agg(F.expr("INT(count(*)) AS failed_rules"), F.expr(f"array_join({tags}, '') AS {REASON}"))
