@@ -41,8 +41,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="layerwise-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def stage(rows: DataFrame) -> DataFrame:
