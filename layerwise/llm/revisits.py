@@ -112,7 +112,7 @@ def add_canonical_url(rows: DataFrame) -> DataFrame:
         filter(split(query, '&'), pair -> pair <> '' AND NOT pair RLIKE r'{TRACKING_PARAMETERS}'),
         (pair, place) -> struct(substring_index(pair, '=', 1), place, pair AS pair))).pair, '&')"""
     rebuilt = f"concat_ws('?', {origin} || '/' || {path}, nullif({query}, ''))"
-    canonical = f"IF(host = '', url, {rebuilt})"
+    canonical = f"IF(host <> '', {rebuilt}, url)"
     return (
         rows.selectExpr("struct(*) AS row")
         .selectExpr("row", f"{unescaped} AS url")
@@ -149,7 +149,7 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
 
 
 def _outcome() -> str:
-    """Entity tags, compared weakly, outrank dates. A stated reference or digest must hold too."""
+    """Entity tags, compared weakly, outrank dates. A stated record id or digest must hold too."""
 
     def header(side: str, name: str) -> str:
         return f"get(filter({side}.headers, each -> each.name = '{name}'), 0).value"

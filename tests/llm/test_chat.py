@@ -45,7 +45,7 @@ def test_every_order_of_roles_is_judged_as_the_machine_would(spark, monkeypatch,
                 return "unknown_role" if role == "narrator" else "out_of_order"
         return None if roles[-1] in machine.final else "unfinished"
 
-    rows = [(n, turn - 1, role, "x") for n, own in enumerate(orders) for turn, role in enumerate(own)]
+    rows = [(n, at - 1, role, "x") for n, own in enumerate(orders) for at, role in enumerate(own)]
     assert rows_of(audit_chats(format_chats(turns(spark, rows))), "conv_id", "violation") == [
         (n, first_violation(roles)) for n, roles in enumerate(orders)
     ]
