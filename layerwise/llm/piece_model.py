@@ -1,24 +1,23 @@
-"""Segmenting text into the pieces of a SentencePiece model, in one Viterbi pass.
+"""A SentencePiece model as a scored vocabulary for `Segmenter`, and its way back to text.
 
-An Aho-Corasick automaton over the pieces reports, through its output links, every piece that ends
-at each position, and each relaxes the best score of that position. For a unigram model that is
-all. A BPE model's scores are merge ranks, which do not add up: there a step is free if merging
-would keep its two pieces apart, and else impossible. The one path left is the model's own; see
-Berglund and van der Merwe, "Formalizing BPE tokenization", NCMA 2023.
+A unigram model's segmentation is the path of best total score. A BPE model's scores are merge
+ranks, which do not add up: there a piece may only follow one from which merging would keep it
+apart. The one path left is the model's own; see Berglund and van der Merwe, "Formalizing BPE
+tokenization", NCMA 2023.
 """
 
-import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from layerwise.llm.viterbi import Segmenter
+
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Numbers of fields and of their values in the model file's protocol buffer.
@@ -32,14 +31,8 @@ _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
 _UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 
-# Ways to cut a text into words, which are segmented alone and remembered. A model uses the first
-# that cuts none of its pieces: around Latin letters and before spaces, before spaces, or nowhere.
-_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u1e00-\u1eff"
-_WORD_PATTERNS = tuple(
-    map(re.compile, [f" *[{_LATIN}]+| *[^ {_LATIN}]+| +", " +[^ ]*|[^ ]+", "(?s).+"])
-)
-_MEMO_ENTRIES = 2**19
-_LONGEST_REMEMBERED = 64
+# The code points from which UTF-8 takes one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 class PieceModel:
@@ -54,116 +47,90 @@ class PieceModel:
         sections = dict(_fields(proto))
         trainer, normaliser = (dict(_fields(sections.get(n, b""))) for n in (_TRAINER, _NORMALISER))
         kinds = [piece.get(_PIECE_TYPE, _NORMAL) for piece in pieces]
+        self._index([piece[_PIECE_TEXT].decode() for piece in pieces], kinds)
         if (
             trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
             or trainer.get(_SPACE_AS_SUFFIX)
             or not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+            or not set("".join(self._scores)) <= self._scores.keys()
         ):
             raise ValueError("Only unigram and BPE models of ordinary pieces are supported.")
-        self._is_bpe, self._unknown_id = trainer.get(_MODEL_TYPE) == _BPE, kinds.index(_UNKNOWN)
+        self._is_bpe, self._unknown = trainer.get(_MODEL_TYPE) == _BPE, kinds.index(_UNKNOWN)
         self._leading_space = " " * normaliser.get(_ADD_LEADING_SPACE, 1)
         self._rewrites = normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZE_SPACES, 1)
-        self._index([piece[_PIECE_TEXT].decode() for piece in pieces], kinds)
-        self._encoded, self._stays_apart = _Memo(self._encode_word), _Memo(self._survives_merging)
 
     def __reduce__(self):
         return PieceModel, (self._proto,)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The piece ids of each text."""
-        encode_word = self._encoded.__getitem__
-        packed = [
-            b"".join(map(encode_word, self._words.findall(self._normalise(text)))) for text in texts
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
+        texts = list(map(self._normalise, texts))
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *map(len, texts)])
+        ids, places = self._segmenter.segment(points, bounds)
+
+        is_unknown, counts = ids == self._unknown, np.ones(len(ids), int)
+        unknown = places[is_unknown]
+        if self._byte_ids:
+            counts[is_unknown] = np.searchsorted(_UTF8_STEPS, points[unknown], side="right")
+            spelled = points[unknown].tobytes().decode("utf-32-le").encode()
+            ids = np.repeat(ids, counts)
+            ids[ids == self._unknown] = [self._byte_ids[byte] for byte in spelled]
+        else:
+            counts[is_unknown] = (np.diff(unknown, prepend=-2) > 1) | np.isin(unknown, bounds)
+            ids = np.repeat(ids, counts)
+        offsets = np.cumsum(np.append(0, counts))[np.searchsorted(places, bounds)]
         return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. Null and foreign ids read as unknown."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         offsets = np.cumsum([0, *id_lists.value_lengths().fill_null(0).to_pylist()])
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
         texts = (text.decode(errors="replace") for text in joined.to_pylist())
         return [text.removeprefix(self._leading_space) for text in texts]
 
     def _index(self, pieces: list[str], kinds: list[int]) -> None:
-        self._automaton, self._scores, self._byte_ids = ahocorasick.Automaton(), {}, {}
-        surfaces = []
+        self._texts, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
         for piece_id, (piece, kind) in enumerate(zip(pieces, kinds)):
             if kind == _NORMAL:
-                text, score = piece.replace(SPACE_MARK, " "), self._library.get_score(piece_id)
-                self._automaton.add_word(text, (text, (piece_id,), 0 if self._is_bpe else score))
-                self._scores[text] = score
+                self._texts[piece_id] = text = piece.replace(SPACE_MARK, " ")
+                self._scores[text] = self._library.get_score(piece_id)
                 surfaces.append(text.encode())
             elif kind == _BYTE:
                 surfaces.append(bytes.fromhex(piece[3:5]))
                 self._byte_ids[surfaces[-1][0]] = piece_id
             else:
                 surfaces.append(_UNKNOWN_TEXT.encode() if kind == _UNKNOWN else b"")
-        self._automaton.make_automaton()
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._unknown_score = 0 if self._is_bpe else min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._words = next(cut for cut in _WORD_PATTERNS if all(map(cut.fullmatch, self._scores)))
+
+    @cached_property
+    def _segmenter(self) -> Segmenter:
+        scores = np.full(len(self._surfaces), min(self._scores.values()) - _UNKNOWN_PENALTY, "f4")
+        scores[list(self._texts)] = [self._scores[text] for text in self._texts.values()]
+        pieces = {text: piece_id for piece_id, text in self._texts.items()}
+        return Segmenter(pieces, scores, self._unknown, self._stay_apart if self._is_bpe else None)
 
     def _normalise(self, text: str) -> str:
         if self._rewrites:
             return self._library.normalize(text).replace(SPACE_MARK, " ")
         return text and self._leading_space + text
 
-    def _encode_word(self, word: str) -> bytes:
-        matches = self._automaton.iter(word)
-        if not self._scores.keys() >= set(word):
-            matches = sorted([*matches, *self._unknown_characters(word)], key=lambda m: m[0])
-        best = [0.0] + [-inf] * len(word)
-        last = [("", ())] * len(best)
-        for final, (text, ids, score) in matches:
-            start, end = final + 1 - len(text), final + 1
-            if best[start] + score > best[end] and (
-                not self._is_bpe or self._stays_apart[last[start][0], text]
-            ):
-                best[end], last[end] = best[start] + score, (text, ids)
-        backwards, end, unknown = array("i"), len(word), (self._unknown_id,)
-        while end:
-            text, ids = last[end]
-            end -= len(text)
-            if not ids == last[end][1] == unknown:
-                backwards.extend(ids[::-1])
-        return backwards[::-1].tobytes()
-
-    def _unknown_characters(self, word: str) -> Iterator[tuple]:
-        for index, character in enumerate(word):
-            if character not in self._scores:
-                ids = tuple(self._byte_ids[byte] for byte in character.encode() if self._byte_ids)
-                yield index, (character, ids or (self._unknown_id,), self._unknown_score)
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of two pieces, best rank first, gives just these two."""
-        symbols = list("".join(pair))
-        scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
-        while (top := max(scores, default=-inf)) > -inf:
+    def _stay_apart(self, *ids: int) -> bool:
+        """Whether merging the characters of some pieces, best rank first, gives just these."""
+        pieces = [self._texts[each] for each in ids if each != self._unknown]
+        symbols, score = list("".join(pieces)), self._scores.get
+        scores = [score(left + right, -inf) for left, right in pairwise(symbols)]
+        while scores and (top := max(scores)) > -inf:
             at = scores.index(top)
             symbols[at] += symbols.pop(at + 1)
             del scores[at]
-            for left in range(max(at - 1, 0), min(at + 1, len(scores))):
-                scores[left] = self._scores.get(symbols[left] + symbols[left + 1], -inf)
-        return symbols == [piece for piece in pair if piece]
-
-
-class _Memo(dict):
-    """The results of a function for short arguments; it starts afresh when it is full."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
+            if at:
+                scores[at - 1] = score(symbols[at - 1] + symbols[at], -inf)
+            if at < len(scores):
+                scores[at] = score(symbols[at] + symbols[at + 1], -inf)
+        return symbols == pieces
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -42,9 +42,10 @@ def unigram_model(scores: dict[str, float], kind: int = 1, normaliser: bytes = b
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join))
 def test_a_bpe_model_gives_the_librarys_ids_and_the_text_back(bpe, text):
     model, library = bpe
-    ids = model.encode([text])
-    assert model.decode(ids) == [text]
-    assert SPACE_MARK in text or ids.to_pylist() == [library.encode(text)]
+    for texts in ([text], [text] * 30):
+        ids = model.encode(texts)
+        assert model.decode(ids) == texts
+        assert SPACE_MARK in text or ids.to_pylist() == [library.encode(text)] * len(texts)
 
 
 @pytest.mark.parametrize("letters", ["ab", f"ab{SPACE_MARK}"])
@@ -64,8 +65,9 @@ def test_a_unigram_model_gives_the_best_segmentation(letters):
         text = "".join(draw.choices("aabb ", k=draw.randrange(20)))
         [ids] = model.encode([text]).to_pylist()
         assert sum(map(library.get_score, ids)) == pytest.approx(best(library.normalize(text)))
+        assert model.encode([text] * 30).to_pylist() == [ids] * 30
         assert model.decode(model.encode([text])) == [" ".join(text.split())]
-    assert model.encode(["a??b ?"]).to_pylist() == [library.encode("a??b ?")]
+    assert model.encode(["a??b ?", "?"]).to_pylist() == library.encode(["a??b ?", "?"])
 
 
 def test_a_model_with_user_defined_pieces_is_refused():
