@@ -1,33 +1,67 @@
 """Repeatable k-means on standardised columns.
 
 Spark's own k-means starts from one random draw that depends on how the rows are partitioned. Here
-the start is the best of several tries on a fixed number of rows chosen by hash. Lloyd's iterations
-then run on all rows, and from so good a start they settle within a few passes.
+several k-means++ runs draw their centres by hash, and all advance together: each pass over the rows
+is one aggregation that gives every cluster of every run. Only those figures reach this process.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import groupby, product
+from math import inf
 
-import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from layerwise.analytics.moments import measure_moments
-from layerwise.functions.sql import listed, literal, quoted
+from layerwise.functions.sql import listed, quoted
+from layerwise.sources.scratch import cached
 
-SEED_ROWS = 10_000
-# Fewer rows have more local optima and are quicker to cluster, so they get more tries.
-_SEED_WORK, _MAX_SEED_TRIES = 60_000, 200
-_SEED_ITERATIONS = 60
 # The clusters have settled when at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.005
+# A run that is not in the lead stops once a pass lowers its cost by less than this share.
+_LEAST_GAIN = 0.002
+# Stands in for a centre that is not drawn yet. All points are equally far from it.
+_FAR_AWAY = 1e100
+
+Centres = list[list[float]]
+
+
+@dataclass
+class _Run:
+    """One start. Its `centres` are the means of the clusters that the `previous` ones gave."""
+
+    centres: Centres = field(default_factory=list)
+    previous: Centres = field(default_factory=list)
+    cost: float = inf
+    is_improving: bool = True
+    is_settled: bool = False
+
+    def advance(self, clusters: list[Row], k: int) -> None:
+        """Draw another centre, move the centres to their means, or find them settled."""
+        cost = sum(cluster.cost for cluster in clusters)
+        moving = sum(cluster.moved - _SETTLED_SHARE * cluster.size for cluster in clusters)
+        if not cost:
+            self.previous, self.cost, self.is_settled = self.centres, cost, True
+        elif len(clusters) < k or not self.centres:
+            drawn = min((each.ticket, each.candidate) for each in clusters if each.cost)[1]
+            occupied = [self.centres[cluster.id] for cluster in clusters if self.centres]
+            self.previous, self.centres = [], [*occupied, drawn]
+        elif self.previous and moving <= 0:
+            self.cost, self.is_settled = cost, True
+        else:
+            self.cost, self.is_improving = cost, cost < (1 - _LEAST_GAIN) * self.cost
+            self.previous, self.centres = self.centres, [cluster.mean for cluster in clusters]
 
 
 def cluster_records(
-    records: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int
+    records: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int, starts: int = 16
 ) -> DataFrame:
     """Add `cluster_id` and the `squared_distance` from the record to the mean of its cluster.
 
-    Fewer than `k` clusters are used only if there are fewer distinct points.
+    The clusters are the tightest of so many `starts`. Fewer than `k` are used only if there are
+    fewer distinct points.
     """
     moments = measure_moments(records, columns)
     if not moments.count:
@@ -36,102 +70,78 @@ def cluster_records(
     standardised = zip(moments.standardised(), axes, strict=True)
     points = records.selectExpr("*", *(f"{sql} AS {axis}" for sql, axis in standardised))
 
-    start = _best_start(_seed_points(points, axes, row_key, moments.count), k)
-    assigning, means = _settle(points, axes, start, k)
-    return points.selectExpr("*", f"{_nearest(axes, assigning)} AS cluster_id").selectExpr(
+    runs = [_Run() for _ in range(starts)]
+    narrow = points.selectExpr(*axes, f"xxhash64({listed([*row_key, *columns])}) AS draw")
+    with cached(narrow.repartition("draw")) as narrow:
+        while active := _worth_a_pass(runs):
+            measured = _measure_clusters(narrow, axes, active, k)
+            for number, clusters in groupby(measured, lambda cluster: cluster.run):
+                runs[number].advance(list(clusters), k)
+
+    own_distance = f"array({', '.join(f'_to_centres_{n}' for n in range(k))})[_previous]"
+    return _assign(points, axes, {0: _leader(runs)}, k).selectExpr(
         *map(quoted, records.columns),
-        "cluster_id",
-        f"{_distances(axes, means)}[cluster_id] AS squared_distance",
+        "_previous AS cluster_id",
+        f"{own_distance} AS squared_distance",
     )
 
 
-def _seed_points(
-    points: DataFrame, axes: list[str], row_key: Sequence[str], count: int
-) -> np.ndarray:
-    """The `SEED_ROWS` points of least hash. Only about twice as many leave their tasks."""
-    draw = F.expr(f"xxhash64({listed(row_key)}) / {literal(2.0**64)} + 0.5D")
-    drawn = points.where(draw <= 2 * SEED_ROWS / count).orderBy(draw).limit(SEED_ROWS)
-    return np.column_stack(drawn.select(*axes).toArrow().columns)
-
-
-def _settle(
-    points: DataFrame, axes: list[str], centres: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Iterate over all points; return centres that assign them, and those clusters' means."""
-    # Points that differ only by rounding may be impossible to split, so attempts are limited.
-    previous, splits_left = None, 2 * k
-    while True:
-        clusters = _measure_clusters(points, axes, centres, previous)
-        means = np.array([cluster.mean for cluster in clusters])
-        if len(clusters) < k and splits_left and any(c.low != c.high for c in clusters):
-            previous, centres, splits_left = None, _split_widest(clusters), splits_left - 1
-        elif len(clusters) < len(centres):
-            previous, centres = None, means
-        elif sum(c.moved for c in clusters) <= _SETTLED_SHARE * sum(c.size for c in clusters):
-            return previous, centres
-        else:
-            previous, centres = centres, means
+def _leader(runs: list[_Run]) -> _Run:
+    """Sums differ by rounding from one execution to the next, which must not change the choice."""
+    least = min(run.cost for run in runs)
+    return next(run for run in runs if run.cost <= least * (1 + 1e-9))
+
+
+def _worth_a_pass(runs: list[_Run]) -> dict[int, _Run]:
+    return {
+        number: run
+        for number, run in enumerate(runs)
+        if not run.is_settled and (run.is_improving or run is _leader(runs))
+    }
 
 
 def _measure_clusters(
-    points: DataFrame, axes: list[str], centres: np.ndarray, previous: np.ndarray | None
+    points: DataFrame, axes: list[str], runs: dict[int, _Run], k: int
 ) -> list[Row]:
-    """One pass: each occupied cluster's size, mean, extent and points that `moved` into it."""
-    earlier = "NULL" if previous is None else _nearest(axes, previous)
+    """One pass: each occupied cluster's size, mean, cost, and points that `moved` into it.
+
+    The point with the least `ticket` is a draw in proportion to squared distance.
+    """
+    uniform = f"(shiftrightunsigned(xxhash64(draw, _run, _drawn), 12) + 0.5D) / {2**52}"
+    figures = f"""struct(
+        count(*) AS size, count_if(_centres <> _previous) AS moved, sum(_least_to_centres) AS cost,
+        array({", ".join(f"avg({axis})" for axis in axes)}) AS mean, min(ticket) AS ticket,
+        array({", ".join(f"min_by({axis}, ticket)" for axis in axes)}) AS candidate)"""
     return sorted(
-        points.selectExpr(*axes, f"{_nearest(axes, centres)} AS id", f"{earlier} AS earlier")
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("count_if(id IS DISTINCT FROM earlier) AS moved"),
-            F.array(*map(F.avg, axes)).alias("mean"),
-            F.array(*map(F.min, axes)).alias("low"),
-            F.array(*map(F.max, axes)).alias("high"),
-        )
+        _assign(points, axes, runs, k)
+        .selectExpr("*", f"try_divide(-ln({uniform}), _least_to_centres) AS ticket")
+        .groupBy("_run", "_centres")
+        .agg(F.expr(figures).alias("figures"))
+        .selectExpr("_run AS run", "_centres AS id", "figures.*")
         .collect()
     )
 
 
-def _split_widest(clusters: list[Row]) -> np.ndarray:
-    """The clusters' means, with two centres at the ends of the widest cluster in place of one."""
-    extents = np.array([np.subtract(cluster.high, cluster.low) for cluster in clusters])
-    widest, axis = np.unravel_index(extents.argmax(), extents.shape)
-    centres = np.array([cluster.mean for cluster in [*clusters, clusters[widest]]])
-    centres[[widest, -1], axis] = clusters[widest].low[axis], clusters[widest].high[axis]
-    return centres
-
-
-def _distances(axes: list[str], centres: np.ndarray) -> str:
-    def squared(centre: np.ndarray) -> str:
-        offsets = (f"({axis} - {literal(at)})" for axis, at in zip(axes, centre, strict=True))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+def _assign(points: DataFrame, axes: list[str], runs: dict[int, _Run], k: int) -> DataFrame:
+    """One row per point and `_run`, with the nearest of its `_centres` and of its `_previous` ones.
 
-    return f"array({', '.join(map(squared, centres))})"
-
-
-def _nearest(axes: list[str], centres: np.ndarray) -> str:
-    distances = _distances(axes, centres)
-    return f"INT(array_position({distances}, array_min({distances}))) - 1"
-
-
-def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
-    """The tightest of several k-means++ runs on the sample."""
-    random, by_axis = np.random.default_rng(0), sample.T.copy()
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - at[:, None]) ** 2 for axis, at in zip(by_axis, centres.T, strict=True))
-
-    def run() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < k and (gaps := squared_distances(centres).min(axis=0)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_SEED_ITERATIONS):
-            nearest = squared_distances(centres).argmin(axis=0)
-            means = np.array([sample[nearest == each].mean(axis=0) for each in np.unique(nearest)])
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
-
-    tries = [run() for _ in range(min(_SEED_WORK // len(sample), _MAX_SEED_TRIES))]
-    return min(tries, key=lambda centres: squared_distances(centres).min(axis=0).sum())
+    The runs are one constant value rather than code, so that all passes share a compiled plan.
+    """
+    constants = [{"_run": number, "_drawn": len(run.centres)} for number, run in runs.items()]
+    coordinates, distances, choices = [], [], []
+    for kind in ("centres", "previous"):
+        for index, place in product(range(k), range(len(axes))):
+            coordinates.append(f"_{kind}_{index}_{place}")
+            for constant, run in zip(constants, runs.values(), strict=True):
+                known = getattr(run, kind)
+                constant[coordinates[-1]] = known[index][place] if index < len(known) else _FAR_AWAY
+        names = [f"_to_{kind}_{index}" for index in range(k)]
+        for index, name in enumerate(names):
+            squares = (f"pow({axis} - _{kind}_{index}_{n}, 2)" for n, axis in enumerate(axes))
+            distances.append(f"{' + '.join(squares)} AS {name}")
+        least = f"least({', '.join(names)}, DOUBLE('inf'))"
+        cases = " ".join(f"WHEN {name} <= {least} THEN {index}" for index, name in enumerate(names))
+        choices += [f"{least} AS _least_to_{kind}", f"CASE {cases} END AS _{kind}"]
+    fields = ", ".join(["_run int", "_drawn int", *(f"{name} double" for name in coordinates)])
+    each_run = F.inline(F.from_json(F.lit(json.dumps(constants)), f"array<struct<{fields}>>"))
+    return points.select("*", each_run).selectExpr("*", *distances).selectExpr("*", *choices)

@@ -1,33 +1,22 @@
 """Judging predicted probabilities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.sql import quoted
-
-# Probabilities closer than one part in this many count as tied.
-_RESOLUTION = 10_000
+from layerwise.operators.ordering import add_running_totals
 
 
 def area_under_roc(scored: DataFrame, label: str, group: str) -> DataFrame:
-    """The `auc` of `probability` in each group and in `all`; null where only one label occurs.
-
-    Rows are counted per step of probability, so the window below sees a bounded histogram.
-    """
-    steps = (
-        scored.groupBy(group, F.expr(f"floor(probability * {_RESOLUTION})").alias("step"))
+    """The exact `auc` of `probability` in each group and in `all`; null without both labels."""
+    values = (
+        scored.withColumn(group, F.expr(f"explode(array(STRING({quoted(group)}), 'all'))"))
+        .groupBy(group, "probability")
         .agg(F.sum(label).alias("positives"), F.expr(f"sum(1 - {quoted(label)}) AS negatives"))
-        .withColumn(group, F.expr(f"explode(array(STRING({quoted(group)}), 'all'))"))
     )
-    rising = Window.partitionBy(group).orderBy("step")
-    not_above = F.sum("negatives").over(rising)
-    tied = F.sum("negatives").over(rising.rangeBetween(0, 0))
+    won = "sum(positives * (below + negatives / 2))"
     return (
-        steps.withColumn("beaten", not_above - tied / 2)
+        add_running_totals(values, "negatives", ["probability"], [group])
         .groupBy(group)
-        .agg(
-            F.expr(
-                "try_divide(sum(positives * beaten), DOUBLE(sum(positives)) * sum(negatives))"
-            ).alias("auc")
-        )
+        .agg(F.expr(f"try_divide({won}, DOUBLE(sum(positives)) * sum(negatives)) AS auc"))
     )

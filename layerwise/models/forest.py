@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 _TREES = 16
 # One in this many feature combinations is held out to choose the depth.
 _HOLD_OUT = 5
+# Rows per partition: the first few are made at the lower size, all further ones at the upper.
+_FEWEST_ROWS, _MOST_ROWS = 5_000, 2_000_000
 _SCHEMA = """feature_rank int, feature_name string, is_derived boolean, importance double,
     max_depth int, held_out_brier_score double"""
 
@@ -37,10 +39,8 @@ def rank_features(
         f"array({', '.join(f'DOUBLE({sql})' for sql in inputs.values())}) AS features",
         f"DOUBLE({quoted(contract.label)}) AS label",
         f"pmod({fingerprint(contract.features)}, {_HOLD_OUT}) = 0 AS is_held_out",
-    ).withColumn("features", array_to_vector("features"))
-    cores = gold.sparkSession.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() < cores:
-        examples = examples.repartition(cores)
+    )
+    examples = _deal_by_content(examples).withColumn("features", array_to_vector("features"))
     with cached(examples):
         sides = {tuple(row) for row in examples.select("is_held_out", "label").distinct().collect()}
         if not sides > {(False, 0), (False, 1)}:
@@ -56,6 +56,14 @@ def rank_features(
     return small_table(gold.sparkSession, ranking, _SCHEMA)
 
 
+def _deal_by_content(examples: DataFrame) -> DataFrame:
+    """A forest draws per partition, so partitions and their order must depend on the rows alone."""
+    count = examples.count()
+    partitions = 1 + max(min(count // _FEWEST_ROWS, 7), count // _MOST_ROWS)
+    draw = F.xxhash64("features", "label")
+    return examples.repartition(partitions, draw).sortWithinPartitions(draw)
+
+
 def _numeric_inputs(contract: TableContract) -> dict[str, str]:
     """SQL for each feature as a number. Bands are ordered, so each becomes its place."""
     inputs = {name: quoted(name) for name in contract.features}

@@ -21,6 +21,7 @@ from layerwise.operators.features import add_features
 from layerwise.presets import EXAMINATIONS
 from layerwise.queries import predictions, statistics
 from layerwise.queries.statements import statement
+from layerwise.queries.tables import analysis_records
 from layerwise.sources.layers import small_table
 from tests.helpers import exam, exam_table, rows_of, run_sql
 
@@ -106,10 +107,11 @@ def test_each_fold_is_predicted_from_the_other_folds(spark, data, caplog):
     assert caplog.text.count("Area under the ROC curve") == 6
 
 
-def test_auc_counts_ties_as_half(spark):
+@pytest.mark.parametrize("step", [1 / 8, 1e-6])
+def test_auc_is_exact_and_counts_ties_as_half(spark, step):
     chance = np.random.default_rng(0)
-    fold, probability = chance.integers(0, 2, 300), chance.integers(0, 9, 300) / 8
-    label = (chance.random(300) < probability).astype(int)
+    fold, level = chance.integers(0, 2, 300), chance.integers(0, 9, 300)
+    label, probability = (chance.random(300) < level / 8).astype(int), level * step
     rows = [*zip(fold, probability, label)]
     scored = small_table(spark, rows, "fold int, probability double, label int")
     expected = {str(f): auc_by_pairs(probability[fold == f], label[fold == f]) for f in (0, 1)}
@@ -133,6 +135,12 @@ def test_the_forest_beats_guessing_on_held_out_records(spark, sample_dir):
     assert ranking[0].held_out_brier_score < 0.22
 
 
+def test_the_forest_does_not_depend_on_the_partitions_of_its_input(spark, sample_dir):
+    gold = analysis_records(spark, sample_dir)
+    four, eight = (rank_features(gold.repartition(n), EXAMINATIONS, depths=[4]) for n in (4, 8))
+    assert rows_of(four) == rows_of(eight)
+
+
 def test_imputation_is_the_least_squares_estimate(spark, data):
     others = [name for name in FEATURES if name != "chol"]
     weights, *_ = np.linalg.lstsq(with_intercept(data.silver[others]), data.silver.chol)
@@ -192,8 +200,13 @@ def test_clusters_are_tight_settled_and_repeatable(spark, data):
     assert (values_for(data.silver, again, "cluster_id")[:, 0] == labels).all()
 
 
-def test_rare_points_that_the_seed_rows_miss_still_get_clusters(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "SEED_ROWS", 5)
+def test_a_few_extreme_points_among_many_get_their_own_cluster(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id < 3, 1e6, id % 7) AS x", "id % 100 AS y")
+    clustered = clusters.cluster_records(rows, ["x", "y"], ["id"], 4)
+    assert min(rows_of(clustered.groupBy("cluster_id").count(), "count")) == (3,)
+
+
+def test_rare_points_still_get_clusters(spark):
     rows = exam_table(spark, [exam(oldpeak=0.1)] * 300 + [exam(age=age) for age in (20, 80, 81)])
     clustered = clusters.cluster_records(rows, MEASURES, SOURCE_ORDER, 4)
     assert len(set(rows_of(clustered, "cluster_id"))) == 4
