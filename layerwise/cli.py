@@ -13,7 +13,7 @@ from layerwise.audits.catalogue import BRONZE_AUDITS
 from layerwise.errors import RefreshError
 from layerwise.lineage import SOURCE_ORDER
 from layerwise.operators.ordering import first_rows
-from layerwise.plans import audited, bronze, gold, incremental, lean, silver
+from layerwise.plans import audited, bronze, gold, incremental, lean, per_file, silver
 from layerwise.plans.layout import LAYERS, Layout
 from layerwise.queries.catalogue import ready_made_runs
 from layerwise.session import start_session
@@ -45,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Load a landing folder of CSV files into Bronze."""
-    result = bronze.ingest_bronze(spark, args.landing, args.bronze, infer_types=args.infer_types)
+    result = bronze.ingest_bronze(
+        spark, args.landing, args.bronze, infer_types=args.infer_types, multiline=args.multiline
+    )
     _show(first_rows(result.bronze.rows, SOURCE_ORDER))
 
 
@@ -82,6 +84,13 @@ def _lean_refresh(spark: SparkSession, args: Namespace) -> None:
     _show(result.summary)
 
 
+def _refresh_files(spark: SparkSession, args: Namespace) -> None:
+    """Refresh every file as a data set of its own, and show the files that failed."""
+    layout = Layout.under(args.output)
+    outcomes = per_file.refresh_each_file(spark, args.landing, layout, args.contract)
+    _show(outcomes.where("outcome <> 'ok'"))
+
+
 def _check_landing(spark: SparkSession, args: Namespace) -> None:
     """Store a check of every landing file, and show the files that have a problem."""
     require_apart(spark, inputs=[args.landing], outputs=[args.report])
@@ -172,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("bronze", _bronze, "landing", "bronze")
     ingest.add_argument("--infer-types", action="store_true", help="store numbers as numbers")
+    ingest.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
     command("silver", _silver, "bronze", "silver", "quarantine")
     command("gold", _gold, "silver", "gold", "summary")
     refresh = command("refresh", _refresh, "output")
@@ -179,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--start-at", choices=LAYERS, default=LAYERS[0])
     refresh.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     command("lean-refresh", _lean_refresh, "landing", "output")
+    command("refresh-files", _refresh_files, "landing", "output")
     command("check-landing", _check_landing, "landing", "report")
     command("merge-silver", _merge_silver, "bronze", "silver", "quarantine")
     command("start-gold", _start_gold, "silver", "gold")

@@ -1,7 +1,7 @@
 """Lines of delimited text whose delimiter is data, not a reader option.
 
 A field that starts with a quote runs to its closing quote and may hold delimiters; a doubled quote
-inside it is one quote. No field spans lines, so files stay splittable.
+inside it is one quote.
 """
 
 from layerwise.functions.sql import literal, occurrences
@@ -9,6 +9,8 @@ from layerwise.functions.sql import literal, occurrences
 _BLANK = literal(r"\A[ \t]*+\r?\z")
 _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
 _QUOTED_PART = literal(r'(?:"(?:[^"]++|"")*+")?+')
+_QUOTED_FIELD_START = literal(r'(?:"(?:[^"]++|"")*+"|(?!"))')
+_OPEN_FIELD = literal(r'"(?:[^"]++|"")*+\z')
 _OUTER_WHITE_SPACE = literal(r"(?U)\A[\s\x1c-\x1f]++|[\s\x1c-\x1f]++\z")
 
 
@@ -37,6 +39,12 @@ def _raw_fields(text: str, separator: str) -> str:
     return f"regexp_extract_all(concat({text}, {separator}), {field}, 1)"
 
 
+def ends_in_quotes(text: str, separator: str) -> str:
+    """Whether a line that starts a record ends before the closing quote of a field."""
+    whole_fields = f"'^(?:', {_QUOTED_FIELD_START}, '[^', {separator}, ']*+', {separator}, ')*+'"
+    return f"""(contains({text}, '"') AND {text} RLIKE concat({whole_fields}, {_OPEN_FIELD}))"""
+
+
 def field_count(text: str, character: str) -> str:
     """The number of fields in a line if it is cut at a given character."""
     return f"""IF(contains({text}, '"'),

@@ -49,6 +49,11 @@ def occurrences(text: str, character: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)})))"
 
 
+def percent_decoded(text: str) -> str:
+    """A part of a URI as plain text; unlike in a form, a plus stays a plus."""
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def stacked(rows: Iterable[Iterable[str]], *names: str) -> str:
     """A generator that turns each input row into `rows`, whose columns are called `names`."""
     tuples = [", ".join(row) for row in rows]

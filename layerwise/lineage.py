@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerwise.functions.sql import quoted
+from layerwise.functions.sql import percent_decoded, quoted
 
 SOURCE_FILE = "_source_file"
 ROW_NUMBER = "_source_row_number"
@@ -32,6 +32,14 @@ def stamp(rows: DataFrame, column: str, at: datetime | None = None) -> DataFrame
     return rows.withColumn(column, F.lit(at or datetime.now(UTC)))
 
 
+def with_source_order(stored: DataFrame) -> DataFrame:
+    """Give the rows of a Parquet table without lineage the file and place they are stored in."""
+    if set(SOURCE_ORDER) <= set(stored.columns):
+        return stored
+    path, index = F.expr(percent_decoded("_metadata.file_path")), F.col("_metadata.row_index")
+    return stored.withColumns({SOURCE_FILE: path, ROW_NUMBER: index + 1})
+
+
 def stamp_ingestion(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     """Complete the lineage of rows read from files: file name, ingestion time, row number."""
     values = [quoted(name) for name in rows.columns if name not in LINEAGE]

@@ -10,6 +10,8 @@ from layerwise.contract import TableContract
 from layerwise.errors import GateError
 from layerwise.functions.sql import quoted
 from layerwise.operators.columns import is_missing
+from layerwise.operators.joins import prefilter
+from layerwise.sources.scratch import stage
 
 
 class Check(NamedTuple):
@@ -28,11 +30,34 @@ class GateReport(NamedTuple):
 
 
 def run_checks(rows: DataFrame, contract: TableContract) -> GateReport:
-    """Count, in one pass, the violations of `not_null`, `unique_id` and `label_domain`.
+    """Count, in one pass, the violations of `not_null`, `unique_id` and `label_domain`."""
+    row_count, violations = count_violations(rows, contract).first()
+    checks = zip(_checks_per_word(rows, contract), violations, strict=True)
+    return GateReport(row_count, [Check(*check, found) for check, found in checks])
+
+
+def count_violations(
+    rows: DataFrame, contract: TableContract, groups: Sequence[str] = ()
+) -> DataFrame:
+    """The `row_count` of each group, and the number of `violations` of each check in it.
 
     Distinct ids are counted exactly as bits, 64 neighbouring ids to a word, so gapless ids shuffle
     a sixty-fourth of the rows. All null ids count as one.
     """
+    counts = _checks_per_word(rows, contract).values()
+    totals = (f"coalesce(sum(found[{index}]), 0)" for index in range(len(counts)))
+    return (
+        rows.groupBy(*groups, F.expr(f"shiftright({quoted(contract.id_column)}, 6)"))
+        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(counts)}) AS found"))
+        .groupBy(*groups)
+        .agg(
+            F.expr("coalesce(sum(size), 0) AS row_count"),
+            F.expr(f"array({', '.join(totals)}) AS violations"),
+        )
+    )
+
+
+def _checks_per_word(rows: DataFrame, contract: TableContract) -> dict[tuple[str, str], str]:
     record_id = quoted(contract.id_column)
     per_word = {("not_null", name): f"count_if({is_missing(rows, name)})" for name in rows.columns}
     distinct_ids = f"coalesce(bit_count(bit_or(shiftleft(1L, INT({record_id} & 63)))), 1)"
@@ -40,16 +65,7 @@ def run_checks(rows: DataFrame, contract: TableContract) -> GateReport:
     if contract.label:
         is_binary = f"{quoted(contract.label)} IN (0, 1)"
         per_word["label_domain", contract.label] = f"count_if(({is_binary}) IS NOT TRUE)"
-
-    counts = ["count(*)", *per_word.values()]
-    row_count, *violations = (
-        rows.groupBy(F.expr(f"shiftright({record_id}, 6)"))
-        .agg(F.expr(f"array({', '.join(counts)}) AS found"))
-        .selectExpr(*(f"coalesce(sum(found[{index}]), 0)" for index in range(len(counts))))
-        .first()
-    )
-    checks = [Check(*check, found) for check, found in zip(per_word, violations, strict=True)]
-    return GateReport(row_count, checks)
+    return per_word
 
 
 def assert_publishable(rows: DataFrame, contract: TableContract) -> GateReport:
@@ -65,9 +81,14 @@ def assert_publishable(rows: DataFrame, contract: TableContract) -> GateReport:
 
 
 def find_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that break a uniqueness assertion; `distinct_rows` is 1 if all rows are copies."""
+    """The keys that break a uniqueness assertion; `distinct_rows` is 1 if all rows are copies.
+
+    Keys are counted first, so that while few repeat, only their rows are shuffled whole.
+    """
+    sizes = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
     return (
-        rows.groupBy(*map(quoted, rows.columns))
+        prefilter(rows, stage(sizes.where("_copies > 1")), keys)
+        .groupBy(*map(quoted, rows.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*map(quoted, keys))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

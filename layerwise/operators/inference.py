@@ -36,6 +36,8 @@ def inferred_type(rank: str) -> str:
 
 def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast text columns to their inferred types, after one extra pass. Markers become null."""
+    if not columns:
+        return rows
     cells = list(map(quoted, columns))
     ranks = rows.selectExpr(*(f"{compiled_apart(cell_rank(cell))} AS {cell}" for cell in cells))
     types = ranks.selectExpr(*map(inferred_type, cells)).first()

@@ -41,18 +41,21 @@ def add_running_totals(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0, groups: Sequence[str] = ()
+) -> DataFrame:
     """Put first a column of gapless ids from `after` + 1, rising with `order`.
 
     `order` must be unique and not null, and end in an integer column. That column is cut into
     blocks, which are counted, and a row's id is its block's offset plus its rank in the block. The
-    rows are shuffled once, evenly, and the ids depend on the data alone.
+    rows are shuffled once, evenly, and the ids depend on the data alone. Ids start anew for each
+    value of `groups`, which must be the first columns of `order`.
     """
     *leading, position = order
     block = [*leading, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
     sizes = blocked.groupBy(*block).agg(F.count("*").alias("_size"))
-    offsets = add_running_totals(sizes, "_size", block)
+    offsets = add_running_totals(sizes, "_size", block[len(groups) :], groups)
     offsets = offsets.select(*block, F.col("below").alias("_offset"))
     rank = F.row_number().over(Window.partitionBy(*block).orderBy(position))
     return (

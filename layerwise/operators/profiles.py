@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
 from layerwise.functions.numbers import hundredths_half_even
@@ -68,17 +69,31 @@ def funnel_aggregates(records: DataFrame, contract: TableContract) -> list[str]:
 
 def summarise_long(gold: DataFrame, contract: TableContract) -> DataFrame:
     """The summary report as rows of `metric` and `value`; means are rounded half to even."""
+    return list_metrics(measure_metrics(gold, contract))
+
+
+def measure_metrics(gold: DataFrame, contract: TableContract, *groups: str) -> DataFrame:
+    """The metrics of the summary report as columns, with one row for each of the `groups`."""
     metrics = {"number_of_records": "count(*)", "number_of_features": str(len(contract.features))}
     if contract.label:
         for value in (0, 1):
             has_value = f"{quoted(contract.label)} = {value}"
             metrics[f"{contract.label}_{value}_count"] = f"count_if({has_value})"
-    for metric, mean in (_positive_percentage(contract) | _averages(contract)).items():
+    for metric, mean in reported_means(contract).items():
         metrics[metric] = hundredths_half_even(mean)
-    lines = [(literal(metric), quoted(metric)) for metric in metrics]
-    return gold.selectExpr(
-        *(f"DOUBLE({sql}) AS {quoted(metric)}" for metric, sql in metrics.items())
-    ).selectExpr(stacked(lines, "metric", "value"))
+    columns = (F.expr(f"DOUBLE({sql})").alias(metric) for metric, sql in metrics.items())
+    return gold.groupBy(*groups).agg(*columns)
+
+
+def list_metrics(measured: DataFrame, *groups: str) -> DataFrame:
+    """Turn each column of `measure_metrics` into a row of `metric` and `value`."""
+    lines = [(literal(name), quoted(name)) for name in measured.columns if name not in groups]
+    return measured.selectExpr(*groups, stacked(lines, "metric", "value"))
+
+
+def reported_means(contract: TableContract) -> dict[str, str]:
+    """The aggregates of the summary report that are means, by name."""
+    return _positive_percentage(contract) | _averages(contract)
 
 
 def summarise_wide(gold: DataFrame, contract: TableContract) -> DataFrame:

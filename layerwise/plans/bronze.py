@@ -1,20 +1,25 @@
 """Bronze: the landing files as they are, with lineage."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.errors import EmptyInputError
-from layerwise.lineage import SOURCE_ORDER, stamp_ingestion
+from layerwise.lineage import SOURCE_FILE, SOURCE_ORDER, stamp_ingestion
 from layerwise.operators.inference import apply_inferred_types
+from layerwise.sources.exports import read_exports
 from layerwise.sources.filesystem import require_apart
 from layerwise.sources.landing import Delivery, open_landing
 from layerwise.sources.layers import StoredLayer, write_layer
 
 log = logging.getLogger(__name__)
 
+# Readers of a layer pass over this subfolder. A file in it without a refusal has an open quote.
+PROBLEMS = "_reports/problem_files"
+LOGGED_FILES = 20
+
 
 @dataclass(frozen=True)
 class BronzeResult:
@@ -30,28 +35,50 @@ def ingest_bronze(
     bronze_path: str,
     *,
     infer_types: bool = False,
+    multiline: bool = False,
     at: datetime | None = None,
 ) -> BronzeResult:
     """Replace Bronze by the data lines of a landing folder, read by header.
 
     Values stay text, exactly as delivered, unless `infer_types` stores the columns that hold only
-    numbers as numbers. Raises `FileNotFoundError` or `EmptyInputError`, and then leaves the stored
-    layer alone, if the folder is missing or no readable file has a data line.
+    numbers as numbers. With `multiline`, quoted fields may span lines, which costs a shuffle.
+    Raises `FileNotFoundError` or `EmptyInputError`, and then leaves the stored layer alone, if the
+    folder is missing or no readable file has a data line.
     """
     require_apart(spark, inputs=[landing_path], outputs=[bronze_path])
     with open_landing(spark, landing_path) as landing:
-        delivery = landing.read_by_header()
-        report_refusals(delivery)
+        delivery = read_exports(landing) if multiline else landing.read_by_header()
+        refused = delivery.refused_files.union(landing.hidden_files())
+        delivery = replace(delivery, refused_files=refused)
         if not delivery.row_count:
+            report_problems(delivery)
             raise EmptyInputError(f"No readable file in {landing_path} has a data line.")
-        rows = delivery.rows
-        if infer_types:
-            rows = apply_inferred_types(rows, rows.drop(*SOURCE_ORDER).columns)
-        bronze = write_layer(stamp_ingestion(rows, at), bronze_path, "Bronze", delivery.row_count)
-    return BronzeResult(bronze, delivery.refused_files)
+        bronze = store_bronze(delivery, bronze_path, infer_types=infer_types, at=at)
+    return BronzeResult(bronze, refused)
+
+
+def store_bronze(
+    delivery: Delivery, bronze_path: str, *, infer_types: bool = False, at: datetime | None = None
+) -> StoredLayer:
+    """Replace Bronze by the rows of a delivery, and report its problems beside them."""
+    rows = delivery.rows
+    if infer_types:
+        rows = apply_inferred_types(rows, rows.drop(*SOURCE_ORDER).columns)
+    bronze = write_layer(stamp_ingestion(rows, at), bronze_path, "Bronze", delivery.row_count)
+    report_problems(delivery, bronze_path)
+    return bronze
 
 
-def report_refusals(delivery: Delivery) -> None:
-    """Log a warning for each refused file, fetching their names a partition at a time."""
-    for file_name, refusal in delivery.refused_files.toLocalIterator():
-        log.warning("Refused the file %s: %s", file_name, refusal)
+def report_problems(delivery: Delivery, layer_path: str | None = None) -> None:
+    """Log the first refused or doubtful files, and store all in the layer's `PROBLEMS` folder."""
+    problems = delivery.refused_files.unionByName(delivery.doubtful_files, allowMissingColumns=True)
+    first = problems.orderBy(SOURCE_FILE).take(LOGGED_FILES)
+    for file_name, refusal in first:
+        if refusal:
+            log.warning("Refused the file %s: %s", file_name, refusal)
+        else:
+            log.warning("A line of %s ends inside quotes; may its fields span lines?", file_name)
+    if first and layer_path:
+        count = len(first) if len(first) < LOGGED_FILES else None
+        stored = write_layer(problems, f"{layer_path}/{PROBLEMS}", "Problem report", count)
+        log.warning("%d files with a problem are listed at %s", stored.row_count, stored.path)

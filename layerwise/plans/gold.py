@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.contract import TableContract
-from layerwise.lineage import GOLD_AT, SOURCE_ORDER, stamp
+from layerwise.lineage import GOLD_AT, SOURCE_FILE, SOURCE_ORDER, stamp, with_source_order
 from layerwise.operators.columns import require_columns
 from layerwise.operators.features import add_features
 from layerwise.operators.gate import Check, assert_publishable
@@ -38,23 +38,34 @@ def build_gold(
     """Replace Gold and its summary report from stored Silver.
 
     A missing or empty Silver, an absent column or a failed assertion stops the job before any
-    write.
+    write. A Silver without lineage is numbered in its stored order.
     """
     require_apart(spark, inputs=[silver_path], outputs=[gold_path, summary_path])
-    silver = require_columns(read_layer(spark, silver_path), [*contract.columns, *SOURCE_ORDER])
+    silver = with_source_order(require_columns(read_layer(spark, silver_path), contract.columns))
     with cached(derive_gold(silver, contract, at=at)) as candidates:
         gold, _ = publish_gold(candidates, gold_path, contract)
     return GoldResult(gold, write_summary(gold.rows, summary_path, contract))
 
 
 def derive_gold(
-    silver: DataFrame, contract: TableContract, *, after_id: int = 0, at: datetime | None = None
+    silver: DataFrame,
+    contract: TableContract,
+    *,
+    after_id: int = 0,
+    per_file: bool = False,
+    at: datetime | None = None,
 ) -> DataFrame:
-    """Number the records in source order and add their features; drop all other columns."""
+    """Number the records in source order and add their features; drop all other columns.
+
+    With `per_file`, each file is numbered on its own, and its records keep its name.
+    """
+    groups = [SOURCE_FILE] if per_file else []
     records = silver.select(*contract.columns, *SOURCE_ORDER)
     packing = Packing(records, contract.fields)
-    numbered = number_rows(packing.pack(records), SOURCE_ORDER, contract.id_column, after=after_id)
-    gold = packing.unpack(numbered).select(contract.id_column, *contract.columns)
+    numbered = number_rows(
+        packing.pack(records), SOURCE_ORDER, contract.id_column, after=after_id, groups=groups
+    )
+    gold = packing.unpack(numbered).select(*groups, contract.id_column, *contract.columns)
     return stamp(add_features(gold, contract.derived), GOLD_AT, at)
 
 

@@ -12,7 +12,6 @@ from layerwise.contract import TableContract
 from layerwise.lineage import INGESTED_AT, REASON, RESEND_ID, SILVER_AT, SOURCE_ORDER, stamp
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import keep_first_unknown
-from layerwise.operators.gate import assert_publishable
 from layerwise.operators.joins import prefilter
 from layerwise.operators.resends import apply_resends, latest_versions
 from layerwise.operators.rules import add_reasons, keep_rejected, keep_valid
@@ -46,6 +45,8 @@ def merge_into_silver(
     require_apart(spark, inputs=[bronze_path, silver_path], outputs=[quarantine_path])
     stored = read_layer(spark, silver_path, allow_empty=True)
     bronze = conform(read_layer(spark, bronze_path, allow_empty=True), contract)
+    if dropped := [name for name in bronze.columns if name not in stored.columns]:
+        log.warning("Silver lacks these columns, so they are not merged: %s", ", ".join(dropped))
     # An invalid record that is somehow in Silver must not keep its copies out of the quarantine.
     known = keep_valid(_narrow_to_delivery(stored, bronze, contract), contract.rules)
     delivered = coerce_numbers(bronze, contract)
@@ -73,6 +74,7 @@ def append_to_gold(delivery: DataFrame, gold: BatchTable, contract: TableContrac
     """Add the delivery's valid records that Gold lacks as one batch, under the next free ids.
 
     A batch that was cut short does not count and is replaced, so a restart gives the same ids.
+    Earlier batches passed the assertions and hold only smaller ids, so just the new one is checked.
     """
     stored = gold.read()
     last_id = stored.agg(F.max(contract.id_column)).first()[0] or 0
@@ -81,8 +83,7 @@ def append_to_gold(delivery: DataFrame, gold: BatchTable, contract: TableContrac
     known = _narrow_to_delivery(stored, delivery, contract)
     records = stage(keep_first_unknown(valid, known, contract.fields, SOURCE_ORDER))
     with cached(derive_gold(records, contract, after_id=last_id)) as appended:
-        assert_publishable(stored.unionByName(appended), contract)
-        return write_layer(appended, gold.folder(gold.batch_ids()[-1] + 1), "Appended Gold")
+        return publish_gold(appended, gold.folder(gold.batch_ids()[-1] + 1), contract)[0]
 
 
 def _narrow_to_delivery(

@@ -17,7 +17,7 @@ from layerwise.operators.profiles import summarise_wide
 from layerwise.operators.rules import keep_valid
 from layerwise.plans.layout import Layout, refresh_step
 from layerwise.sources.filesystem import require_apart
-from layerwise.sources.landing import open_landing
+from layerwise.sources.landing import open_landing, warn_of_hidden_files
 from layerwise.sources.layers import StoredLayer, write_layer
 
 log = logging.getLogger(__name__)
@@ -67,6 +67,7 @@ def ingest_typed_bronze(
     """Replace Bronze by the lines of a landing folder, read with the `declared_schema`."""
     require_apart(spark, inputs=[landing_path], outputs=[bronze_path])
     with open_landing(spark, landing_path) as landing:
+        warn_of_hidden_files(spark, landing_path)
         rows = landing.read_by_position(declared_schema(contract))
         return write_layer(stamp_ingestion(rows, at), bronze_path, "Bronze")
 

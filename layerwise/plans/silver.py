@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.contract import TableContract
 from layerwise.functions.sql import count_true
-from layerwise.lineage import SILVER_AT, SOURCE_ORDER, stamp
+from layerwise.lineage import SILVER_AT, SOURCE_ORDER, stamp, with_source_order
 from layerwise.operators.coercion import coerce_numbers, fraction_errors
 from layerwise.operators.columns import is_missing, normalise_names, require_columns
 from layerwise.operators.dedup import COPIES, keep_first
@@ -54,7 +54,8 @@ def build_silver(
 
     Values are typed before duplicates are removed, so `50` and `50.0` are the same, and duplicates
     are removed before the rules, so a bad record is quarantined once. A missing or empty Bronze,
-    an absent column or a fraction in an integer column fails the job before any write.
+    an absent column or a fraction in an integer column fails the job before any write. A Bronze
+    without lineage is taken in its stored order.
     """
     require_apart(spark, inputs=[bronze_path], outputs=[silver_path, quarantine_path])
     bronze = conform(read_layer(spark, bronze_path), contract)
@@ -88,8 +89,8 @@ def rejected_records(bronze: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def conform(bronze: DataFrame, contract: TableContract) -> DataFrame:
-    """Normalise Bronze's column names, then insist on the contract's columns and on lineage."""
-    return require_columns(normalise_names(bronze), [*contract.columns, *SOURCE_ORDER])
+    """Normalise stored Bronze's names, insist on the contract's columns, and see to its order."""
+    return with_source_order(require_columns(normalise_names(bronze), contract.columns))
 
 
 def _count_funnel(records: DataFrame, contract: TableContract) -> Funnel:

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.errors import GateError
+from layerwise.functions.sql import literal
 from layerwise.lineage import LINEAGE, REASON
 from layerwise.operators.columns import select_or_null
 from layerwise.operators.features import add_features
-from layerwise.plans import audited, bronze, gold, keyed, lean, silver
+from layerwise.plans import audited, bronze, gold, keyed, lean, per_file, silver
+from layerwise.plans.layout import refresh_step
 from layerwise.presets import EXAMINATIONS, ORDERS
 from layerwise.queries.tables import read_table, restore_landing, scratch_layout, table_path
 from layerwise.sources.layers import read_layer, small_table, write_layer
@@ -25,6 +27,24 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_or_null(result.bronze.rows, BRONZE_COLUMNS)
 
 
+def bronze_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports into a Bronze of inferred types; show the values and all stored types."""
+    landing, path = restore_landing(spark, data_dir, "export_lines"), scratch_layout(spark).bronze
+    bronze.ingest_bronze(spark, landing, path, infer_types=True, multiline=True)
+    stored = read_layer(spark, path)
+    types = dict(sorted(stored.drop(*LINEAGE).dtypes))
+
+    def shown(name: str, sql_type: str, *stored_as: str) -> str:
+        return f"{sql_type}({name if types.get(name) in stored_as else 'NULL'}) AS {name}"
+
+    return stored.selectExpr(
+        *(shown(name, "DOUBLE", "bigint", "double") for name in EXAMINATIONS.columns),
+        shown("visit_note", "STRING", "string"),
+        *LINEAGE,
+        f"{literal('|'.join(map('='.join, types.items())))} AS column_types",
+    )
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and its quarantine from `bronze_records`."""
     layout, source = scratch_layout(spark), table_path(data_dir, "bronze_records")
@@ -79,6 +99,22 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.count_stored(spark, layout)
 
 
+def refresh_without_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver and Gold from `gold_candidates`, a table without lineage; show Gold."""
+    layout, source = scratch_layout(spark), table_path(data_dir, "gold_candidates")
+    with refresh_step("silver"):
+        silver.build_silver(spark, source, layout.silver, layout.quarantine, EXAMINATIONS)
+    with refresh_step("gold"):
+        result = gold.build_gold(spark, layout.silver, layout.gold, layout.summary, EXAMINATIONS)
+    return result.gold.rows
+
+
+def refresh_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh each export as a data set of its own; show its outcome, counts and means."""
+    landing = restore_landing(spark, data_dir, "export_lines")
+    return per_file.refresh_each_file(spark, landing, scratch_layout(spark), EXAMINATIONS)
+
+
 def bronze_ingest_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files into a typed Bronze, binding fields by position."""
     landing = restore_landing(spark, data_dir)

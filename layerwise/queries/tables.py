@@ -1,6 +1,7 @@
 """The tables of a data folder.
 
 - `landing_lines`: CSV files of examinations, archived as one row per line.
+- `export_lines`: more such files, written by machines, with line breaks in quoted fields.
 - `bronze_records`: a Bronze layer of raw text, and `bronze_resends`: new versions of its rows.
 - `typed_records`: a typed but unchecked Bronze layer.
 - `silver_records`: a Silver layer, and `gold_candidates`: records that were numbered elsewhere.
@@ -42,10 +43,10 @@ def analysis_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(valid.select(*SOURCE_ORDER, *EXAMINATIONS.columns), EXAMINATIONS.derived)
 
 
-def restore_landing(spark: SparkSession, data_dir: str) -> str:
-    """Write the files of `landing_lines` to a new landing folder and return its path."""
+def restore_landing(spark: SparkSession, data_dir: str, table: str = "landing_lines") -> str:
+    """Write the files of a line table to a new landing folder and return its path."""
     folder = f"{scratch_folder(spark, 'landing')}/files"
-    write_files(read_table(spark, data_dir, "landing_lines"), folder)
+    write_files(read_table(spark, data_dir, table), folder)
     return folder
 
 

@@ -32,6 +32,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def unlisted_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark's readers pass over in a folder, by its name, other than Spark's own markers."""
+    files, _ = _locate(spark, folder)
+    found, level = [], folder.rstrip("/")
+    while files.globStatus(_path(spark, f"{level}/*")):
+        found += matching_paths(spark, f"{level}/{{_*,.*,*._COPYING_}}")
+        level += "/*"
+    return [path for path in found if not path.endswith((f"/{SUCCESS_MARKER}", ".crc"))]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the folder."""
     return bool(matching_paths(spark, f"{path}/{SUCCESS_MARKER}"))

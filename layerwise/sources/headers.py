@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
+from layerwise.errors import SchemaError
 from layerwise.functions.delimited import column_names, detect_separator, field_count, split_fields
 from layerwise.functions.numbers import strict_integer, strict_real
 from layerwise.functions.sql import array_of, compiled_apart, literal, quoted
@@ -17,6 +18,9 @@ from layerwise.functions.sql import array_of, compiled_apart, literal, quoted
 REPEATED_NAMES = "repeated_column_names"
 LONG_LINES = "long_lines"
 
+# So many different names come from files that lack a header, and no table could hold them.
+TOO_MANY_NAMES = 20_000
+
 
 def line_widths(text: str) -> list[str]:
     """The columns `comma_fields` and `semicolon_fields` of a line."""
@@ -58,6 +62,21 @@ def add_refusals(files: DataFrame) -> DataFrame:
     )
 
 
+def all_names(files: DataFrame) -> list[str]:
+    """Every one of the files' `names`, in their usual order, except that rare ones come last."""
+    counted = (
+        files.selectExpr("posexplode(names) AS (place, name)")
+        .groupBy("name")
+        .agg(F.count("*").alias("files"), F.mode("place", deterministic=True).alias("place"))
+        .orderBy(F.desc("files"))
+        .take(TOO_MANY_NAMES)
+    )
+    if len(counted) == TOO_MANY_NAMES:
+        raise SchemaError(f"The headers hold {TOO_MANY_NAMES} or more different column names.")
+    ranked = sorted((uses < counted[0].files / 2, place, name) for name, uses, place in counted)
+    return [name for *_, name in ranked]
+
+
 def slots_of(columns: Sequence[str]) -> str:
     """The column `slots`: where each of `columns` is among a file's `names`, or -1 if absent."""
     return f"transform({array_of(columns)}, name -> INT(array_position(names, name)) - 1) AS slots"

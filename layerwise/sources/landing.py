@@ -5,11 +5,12 @@ as text, in splits, twice. The first pass reduces each split to one row: its lin
 first line. From those rows follow each file's header and each split's starting row number. The
 second pass joins them back and cuts the lines into fields. No file is ever handled by one task.
 
-A file is named by its path within the folder. A large file may also be delivered in parts, as a
-folder `file_name=<name>` of `part-<number>` files of which only the first has the header. As
-everywhere in Spark, names that start with `_` or `.` are not read.
+A file is named by its path within the folder. A large file may also be delivered in parts, each in
+a folder `part=<number>-of-(<name>)`; only the first has the header. Spark cannot read names that
+start with `_` or `.` or end in `._COPYING_`, so such files are reported instead.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,14 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from layerwise.functions.delimited import is_blank, without_carriage_return
-from layerwise.functions.sql import literal
+from layerwise.functions.delimited import (
+    detect_separator,
+    ends_in_quotes,
+    is_blank,
+    without_carriage_return,
+)
+from layerwise.functions.sql import literal, percent_decoded
 from layerwise.lineage import ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER, TECHNICAL_COLUMNS
 from layerwise.operators.joins import broadcast_if_small, row_bytes
 from layerwise.session import SMALL_FILE_SETTINGS, default_settings, local_settings
-from layerwise.sources.filesystem import full_uri, require_path
+from layerwise.sources.filesystem import full_uri, require_path, unlisted_paths
 from layerwise.sources.headers import (
     add_refusals,
+    all_names,
     bind_by_name,
     bind_by_position,
     describe_headers,
@@ -34,24 +41,30 @@ from layerwise.sources.headers import (
     line_widths,
     slots_of,
 )
+from layerwise.sources.layers import small_table
 from layerwise.sources.scratch import stage_measured
 
-# The most common header names become columns. Fields under any other name, or under one that
-# cannot be a column, are kept together as a JSON object in OTHER_FIELDS.
-MAX_COLUMNS = 500
+log = logging.getLogger(__name__)
+
+# Fields under a name that cannot be a column are kept together as a JSON object in this one.
 OTHER_FIELDS = "_other_fields"
+HIDDEN_NAME = "hidden_name"
 
 _SPLIT = ["path", "split_start"]
-_PART_OF_FILE = literal(r"/file_name=([^/]+)/part-([0-9]{1,18})[^/]*\z")
+_PART_OF_FILE = literal(r"/part=([0-9]{1,18})-of-\(([^/]*)\)/[^/]+\z")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files read by header: the rows of the readable ones, and each refused one with its reason."""
+    """Files read by header: the rows of the readable ones, and each refused one with its reason.
+
+    `doubtful_files` were read, but have a line that ends inside quotes.
+    """
 
     rows: DataFrame
     row_count: int
     refused_files: DataFrame
+    doubtful_files: DataFrame
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -66,7 +79,7 @@ class Landing:
 
     def __init__(self, text: DataFrame, folder: str):
         self._root = full_uri(text.sparkSession, folder).rstrip("/") + "/"
-        self._text = text
+        self._text, self._folder = text, folder
 
     def read_by_header(self) -> Delivery:
         """Bind fields to normalised header names and leave them as text; empty ones are null.
@@ -74,21 +87,26 @@ class Landing:
         A file is refused whole if two of its names are equal or a line has surplus fields.
         """
         lines = self._filled_lines()
+        open_at = (f"IF({ends_in_quotes('text', at)}, {at}, '')" for at in map(literal, ",;"))
         splits = self._describe_splits(
-            lines.selectExpr("*", *line_widths("text")),
+            lines.selectExpr("*", *line_widths("text"), f"concat({', '.join(open_at)}) AS open_at"),
             F.min_by("text", "position").alias("first_line"),
+            F.concat_ws("", F.collect_set("open_at")).alias("open_at"),
             *greatest_widths(),
         )
         index = _SplitIndex(_add_file_facts(splits), readable="refusal IS NULL")
         files = index.splits.where("lines_before = 0")
-        columns, has_other_fields = _choose_columns(files.where("refusal IS NULL"))
+        names = all_names(files.where("refusal IS NULL"))
+        columns = [name for name in names if name not in {"", OTHER_FIELDS, *TECHNICAL_COLUMNS}]
 
         data = index.number(lines, slots_of(columns)).where(f"{ROW_NUMBER} > 0 AND refusal IS NULL")
-        other_fields = [f"{_other_fields()} AS {OTHER_FIELDS}"] if has_other_fields else []
+        other_fields = [f"{_other_fields()} AS {OTHER_FIELDS}"] if columns != names else []
+        refused = files.where("refusal IS NOT NULL").select(SOURCE_FILE, "refusal")
         return Delivery(
             rows=bind_by_name(data, columns, *other_fields, *SOURCE_ORDER),
             row_count=index.data_line_count,
-            refused_files=files.where("refusal IS NOT NULL").select(SOURCE_FILE, "refusal"),
+            refused_files=refused,
+            doubtful_files=files.where("refusal IS NULL AND has_open_quote").select(SOURCE_FILE),
         )
 
     def read_by_position(self, schema: StructType) -> DataFrame:
@@ -99,10 +117,32 @@ class Landing:
 
     def read_lines(self) -> DataFrame:
         """Every line, blank ones too, as a line table: `file_name`, `line_number`, `line_text`."""
+        return self.read_delimited_lines().drop("separator")
+
+    def read_delimited_lines(self) -> DataFrame:
+        """`read_lines` with the `separator` of each file."""
         lines = _add_positions(self._text)
-        numbered = _SplitIndex(self._describe_splits(lines)).number(lines)
+        first_line = F.min_by("value", F.expr(f"IF({is_blank('value')}, NULL, position)"))
+        header = F.min_by("first_line", F.expr("IF(first_line IS NULL, NULL, lines_before)"))
+        splits = (
+            self._describe_splits(lines, first_line.alias("first_line"))
+            .withColumn("first_line", header.over(Window.partitionBy(SOURCE_FILE)))
+            .selectExpr("* EXCEPT (first_line)", f"{detect_separator('first_line')} AS separator")
+        )
+        numbered = _SplitIndex(splits).number(lines)
         return numbered.selectExpr(
-            f"{SOURCE_FILE} AS file_name", f"{ROW_NUMBER} + 1 AS line_number", "value AS line_text"
+            f"{SOURCE_FILE} AS file_name",
+            f"{ROW_NUMBER} + 1 AS line_number",
+            "value AS line_text",
+            "separator",
+        )
+
+    def hidden_files(self) -> DataFrame:
+        """The files and subfolders that no read sees, with that as their `refusal`."""
+        spark = self._text.sparkSession
+        paths = [(full_uri(spark, path),) for path in unlisted_paths(spark, self._folder)]
+        return small_table(spark, paths, "path string").selectExpr(
+            f"{_file_name(self._root)} AS {SOURCE_FILE}", f"'{HIDDEN_NAME}' AS refusal"
         )
 
     def _filled_lines(self) -> DataFrame:
@@ -111,7 +151,7 @@ class Landing:
 
     def _describe_splits(self, lines: DataFrame, *facts: Column) -> DataFrame:
         """One row per split, with its file and the number of that file's lines before it."""
-        part = F.expr(f"BIGINT(nullif(regexp_extract(path, {_PART_OF_FILE}, 2), ''))")
+        part = F.expr(f"BIGINT(nullif(regexp_extract(path, {_PART_OF_FILE}, 1), ''))")
         lines_so_far = F.sum("line_count").over(
             Window.partitionBy(SOURCE_FILE).orderBy(part, *_SPLIT)
         )
@@ -123,6 +163,12 @@ class Landing:
         )
 
 
+def warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    """For jobs that keep no report of refused files: log if some cannot be read at all."""
+    if hidden := unlisted_paths(spark, folder):
+        log.warning("%d paths have names that Spark does not read, as %s", len(hidden), hidden[0])
+
+
 @contextmanager
 def open_landing(spark: SparkSession, folder: str) -> Iterator[Landing]:
     """Open a landing folder, or a single file, until the block ends.
@@ -171,17 +217,16 @@ def _add_file_facts(splits: DataFrame) -> DataFrame:
         "semicolon_fields": F.max("semicolon_fields").over(whole_file),
     }
     described = add_refusals(describe_headers(splits.withColumns(seen)))
-    return described.drop(*seen, "first_line", "names_collide")
+    has_open_quote = F.bool_or(F.contains("open_at", "separator")).over(whole_file)
+    described = described.withColumn("has_open_quote", has_open_quote)
+    return described.drop(*seen, "first_line", "names_collide", "open_at")
 
 
 def _file_name(root: str) -> str:
-    def decoded(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
-
-    # The name of a folder of parts is escaped once by Spark's writer and once more as a URI.
-    in_parts = decoded(decoded(f"regexp_extract(path, {_PART_OF_FILE}, 1)"))
-    within_folder = decoded(f"substring(path, {len(root) + 1})")
-    base_name = decoded("substring_index(path, '/', -1)")
+    # The name of a part's folder is escaped once by Spark's writer and once more as a URI.
+    in_parts = percent_decoded(percent_decoded(f"regexp_extract(path, {_PART_OF_FILE}, 2)"))
+    within_folder = percent_decoded(f"substring(path, {len(root) + 1})")
+    base_name = percent_decoded("substring_index(path, '/', -1)")
     return f"""CASE
         WHEN path RLIKE {_PART_OF_FILE} THEN {in_parts}
         WHEN startswith(path, {literal(root)}) THEN {within_folder}
@@ -189,24 +234,6 @@ def _file_name(root: str) -> str:
     END"""
 
 
-def _choose_columns(files: DataFrame) -> tuple[list[str], bool]:
-    """The names that become columns, and whether any name is left over.
-
-    They stand in their usual order, except that rare ones come last.
-    """
-    common = (
-        files.selectExpr("posexplode(names) AS (place, name)")
-        .groupBy("name")
-        .agg(F.count("*").alias("files"), F.mode("place", deterministic=True).alias("place"))
-        .orderBy(F.desc("files"), "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    unusable = {"", OTHER_FIELDS, *TECHNICAL_COLUMNS}
-    ranked = [(uses < common[0].files / 2, place, name) for name, uses, place in common]
-    columns = [name for *_, name in sorted(ranked[:MAX_COLUMNS]) if name not in unusable]
-    return columns, len(columns) < len(common)
-
-
 def _other_fields() -> str:
     values = "transform(names, (name, i) -> IF(array_contains(slots, i), NULL, get(fields, i)))"
     filled = f"map_filter(map_from_arrays(names, {values}), (name, value) -> value <> '')"

@@ -65,10 +65,10 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace the folder `path` by one CSV file with a header. Meant for a few aggregate rows."""
+def write_report(report: DataFrame, path: str, *, single_file: bool = True) -> DataFrame:
+    """Replace the folder `path` by CSV with a header. A `single_file` suits a few rows only."""
     require_replaceable(report.sparkSession, path)
-    report.coalesce(1).write.csv(path, mode="overwrite", header=True)
+    (report.coalesce(1) if single_file else report).write.csv(path, mode="overwrite", header=True)
     return report.sparkSession.read.csv(path, schema=report.schema, header=True)
 
 

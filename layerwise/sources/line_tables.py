@@ -1,24 +1,42 @@
 """Line tables: landing files archived as rows of `file_name`, `line_number` and `line_text`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwise.functions.delimited import is_blank, without_byte_order_mark, without_carriage_return
 from layerwise.operators.joins import GroupTable
 from layerwise.sources.headers import add_refusals, describe_headers, greatest_widths, line_widths
 
+# A part has about this many lines if the file's line numbers are evenly spaced.
+PART_LINES = 2**17
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
     """Lay archived lines out as the CSV files of a new landing folder.
 
-    Each file is written in ordered parts, which `Landing` reads as one file, so that many tasks
-    share a large one. The columns `subfolders` group the files further.
+    Each file is written in numbered parts, which `Landing` reads as one file, so that many tasks
+    share a large one. Readers drop a byte-order mark at the start of every part, so each later
+    part is given one of its own. The columns `subfolders` group the files further.
     """
+    extents = lines.groupBy("file_name").agg(
+        F.count("*").alias("size"),
+        F.min("line_number").alias("first"),
+        F.max("line_number").alias("last"),
+    )
+    share = "(DOUBLE(line_number) - first) / (DOUBLE(last) - first + 1)"
+    place = F.row_number().over(Window.partitionBy(*subfolders, "part").orderBy("line_number"))
     (
-        lines.repartitionByRange("file_name", "line_number")
-        .sortWithinPartitions(*subfolders, "file_name", "line_number")
-        .select(*subfolders, "file_name", "line_text")
-        .write.partitionBy(*subfolders, "file_name")
+        GroupTable(extents, ["file_name"], weight="size")
+        .attach_to(lines, spread=["line_number"])
+        .selectExpr("*", f"floor({share} * size / {PART_LINES}) AS number")
+        .selectExpr("*", "concat(number, '-of-(', file_name, ')') AS part")
+        .withColumn("mark", F.when((place == 1) & (F.col("number") > 0), _BYTE_ORDER_MARK))
+        .sortWithinPartitions(*subfolders, "part", "line_number")
+        .select(*subfolders, "part", F.concat_ws("", "mark", "line_text"))
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*subfolders, "part")
         .text(folder, lineSep="\n")
     )
 

@@ -62,6 +62,7 @@ def write_odd_tables(folder: Path) -> None:
         .select(list(PLAIN))
         .add_column(0, "patient_record_id", pa.array(ids[: len(valid + faulty)])),
         "landing_lines": _landing_lines(),
+        "export_lines": _export_lines(),
         "quality_rules": _quality_rules(),
         "band_edges": _band_edges(),
         "orders": _orders(),
@@ -158,6 +159,29 @@ def _landing_lines() -> pa.Table:
         "header only.csv": [HEADER],
         "blank.csv": ["", "\r"],
     }
+    return _line_table(files)
+
+
+def _export_lines() -> pa.Table:
+    plain, older = csv_line(), csv_line(age="61.0", target=0)
+    good = [f",{HEADER},Visit Note", f'0,{plain},"a\r', "", f'{HEADER}"\r', f"1,{older}"]
+    good += [f"2,{plain},NA", f"3,{csv_line(chol='null')}"]
+    files = {
+        "good.csv": good,
+        "_again.csv": ["\ufeff", *good],
+        "invalid.csv": [f"{HEADER},_source_file", f"{csv_line(sex=2)},mine"],
+        "fraction.csv": [HEADER, plain, csv_line(trestbps=120.5)],
+        "lacking.csv": ["age;sex;device", "63.5;1;007"],
+        "broken off.csv": [f"{HEADER},lost", f"{plain},x", f'{plain},"never', "closed"],
+        "long.csv": [HEADER, f"{csv_line(age='junk')},1"],
+        "colliding.csv": [",unnamed:_0", "1,2"],
+        "header only.csv": ["unused"],
+        "blank.csv": [" "],
+    }
+    return _line_table(files)
+
+
+def _line_table(files: dict[str, list[str]]) -> pa.Table:
     lines = [
         {"file_name": name, "line_number": 2**33 * index - 5, "line_text": text}
         for name, texts in files.items()

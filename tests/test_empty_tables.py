@@ -11,11 +11,13 @@ from layerwise.queries.catalogue import ready_made_runs
 
 REFUSING = {
     "bronze_ingest": EmptyInputError,
+    "bronze_ingest_inferred": EmptyInputError,
     "silver_build": EmptyInputError,
     "gold_build": EmptyInputError,
     "gold_summary": EmptyInputError,
     "refresh_audited": RefreshError,
     "refresh_resume": RefreshError,
+    "refresh_without_lineage": RefreshError,
 }
 FIXED_ROW_COUNTS = {
     "duplicate_count": 1,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerwise.lineage import REASON, RESEND_ID, ROW_NUMBER, SILVER_AT, SOURCE_FILE, stamp
+from layerwise.operators.gate import assert_publishable
 from layerwise.plans import incremental
 from layerwise.plans.layout import Layout
 from layerwise.plans.silver import rejected_records
@@ -37,16 +38,17 @@ def test_merging_a_delivery_again_inserts_nothing(spark, tmp_path):
         assert rows_of(spark.read.parquet(layout.quarantine), REASON) == [("out_of_range_age;",)]
 
 
-def test_a_small_delivery_finds_its_repeats_in_a_much_larger_silver(spark, tmp_path):
+def test_a_small_delivery_finds_its_repeats_in_a_much_larger_silver(spark, tmp_path, caplog):
     layout = Layout.under(str(tmp_path))
     stored = exam_table(spark, [exam(chol=chol, oldpeak=-0.0) for chol in range(100, 200)], "int")
     stamp(stored, SILVER_AT).write.parquet(layout.silver)
     delivery = [exam(chol=chol, oldpeak=0) for chol in (199, 200)]
-    exam_table(spark, delivery, "string").write.parquet(layout.bronze)
+    exam_table(spark, delivery, "string").withColumn("ward", F.lit(1)).write.parquet(layout.bronze)
     merged = incremental.merge_into_silver(
         spark, layout.bronze, layout.silver, layout.quarantine, EXAMINATIONS
     )
     assert rows_of(merged, "chol") == [(chol,) for chol in range(100, 201)]
+    assert "not merged: ward" in caplog.text
 
 
 def test_gold_ids_survive_a_broken_off_and_a_repeated_append(spark, tmp_path):
@@ -63,6 +65,19 @@ def test_gold_ids_survive_a_broken_off_and_a_repeated_append(spark, tmp_path):
         assert rows_of(gold.read(), "patient_record_id", "age") == [(1, 70), (2, 62), (3, 61)]
 
 
+def test_an_append_asserts_on_its_own_batch_only(spark, tmp_path, monkeypatch):
+    table, checked = BatchTable(spark, str(tmp_path)), []
+    incremental.start_gold(exam_table(spark, [exam(age=70)]), table, EXAMINATIONS)
+
+    def spy(rows, contract):
+        checked.extend(rows_of(rows, "patient_record_id", "age"))
+        return assert_publishable(rows, contract)
+
+    monkeypatch.setattr("layerwise.plans.gold.assert_publishable", spy)
+    incremental.append_to_gold(exam_table(spark, [exam(age=70), exam()]), table, EXAMINATIONS)
+    assert checked == [(2, 50)]
+
+
 def test_upserting_the_same_resends_again_changes_nothing(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("bronze", "once", "twice")]
     resends = str(tmp_path / "resends")

@@ -13,15 +13,18 @@ from layerwise.errors import EmptyInputError
 from layerwise.functions.delimited import field_count, split_fields
 from layerwise.lineage import INGESTED_AT, LINEAGE, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER
 from layerwise.operators import joins
-from layerwise.plans.bronze import ingest_bronze
+from layerwise.plans.bronze import PROBLEMS, ingest_bronze
 from layerwise.plans.lean import ingest_typed_bronze
 from layerwise.presets import EXAMINATIONS
 from layerwise.session import default_settings
-from layerwise.sources import landing
+from layerwise.sources import line_tables
+from layerwise.sources.batches import BatchTable
 from layerwise.sources.landing import open_landing
 from layerwise.sources.layers import small_table
 from layerwise.sources.line_tables import write_files
-from tests.helpers import HEADER, NOON, csv_line, rows_of, write_landing
+from layerwise.streaming.layers import stream_bronze
+from layerwise.streaming.runtime import Schedule
+from tests.helpers import HEADER, NOON, PLAIN, csv_line, rows_of, write_landing
 
 
 def ingest(spark, tmp_path, files, **options):
@@ -75,14 +78,35 @@ def test_a_single_compressed_file_can_be_the_landing(spark, tmp_path):
     assert rows_of(result.bronze.rows, SOURCE_FILE, "n") == [("one.csv.gz", "7")]
 
 
-def test_fields_that_cannot_be_columns_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_COLUMNS", 3)
+def test_fields_that_cannot_be_columns_are_kept_as_json(spark, tmp_path):
     files = {"a.csv": "a.b,,_source_file,rare\n1,2,3,4\n", "b.csv": "a.b\n5\n"}
     rows = ingest(spark, tmp_path, files).bronze.rows
-    assert rows.columns == ["a.b", "_other_fields", *LINEAGE]
+    assert rows.columns == ["a.b", "rare", "_other_fields", *LINEAGE]
     first, second = rows_of(rows)
-    assert json.loads(first[1]) == {"": "2", "_source_file": "3", "rare": "4"}
-    assert second[:3] == ("5", None, "b.csv")
+    assert (first[1], json.loads(first[2])) == ("4", {"": "2", "_source_file": "3"})
+    assert second[:4] == ("5", None, None, "b.csv")
+
+
+def test_a_very_wide_file_and_its_neighbour_keep_every_value(spark, tmp_path):
+    wide = {f"lab_{n:03}": str(n) for n in range(500)} | {k: str(v) for k, v in PLAIN.items()}
+    files = {"a.csv": f"{','.join(wide)}\n{','.join(wide.values())}", "b.csv": "visit_note\nfine"}
+    batch = ingest(spark, tmp_path, files).bronze.rows
+    streamed, schedule = BatchTable(spark, f"{tmp_path}/streamed"), Schedule(f"{tmp_path}/progress")
+    stream_bronze(spark, str(tmp_path / "land ing"), streamed, schedule).awaitTermination()
+    for bronze in (batch, streamed.read()):
+        expected = [(None, *wide.values()), ("fine", *[None] * 514)]
+        assert rows_of(bronze, "visit_note", *wide) == expected
+
+
+def test_files_that_are_skipped_or_doubtful_are_listed_beside_the_layer(spark, tmp_path, caplog):
+    hidden = [".c.csv", "2025/_b.csv", "_b.csv", "x._COPYING_"]
+    files = dict.fromkeys([*hidden, "_SUCCESS"], "n\n1")
+    files |= {"open.csv": 'n;note\n1;"one\ntwo"', "closed.csv": 'n;note\n1;5" nail,"'}
+    ingest(spark, tmp_path, files)
+    stored = dict(spark.read.parquet(f"{tmp_path}/bronze/{PROBLEMS}").collect())
+    assert stored == dict.fromkeys(hidden, "hidden_name") | {"open.csv": None}
+    assert "open.csv ends inside quotes" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == 3
 
 
 def test_types_are_inferred_on_request(spark, tmp_path):
@@ -126,16 +150,17 @@ def test_the_lean_read_binds_by_position_and_refuses_nothing(spark, tmp_path):
     ]
 
 
-def test_a_line_table_survives_being_written_as_files_in_parts(spark, tmp_path):
+def test_a_line_table_survives_being_written_as_files_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_tables, "PART_LINES", 29)
+    lengths = {"hot.csv": 300, "_a/b=%2F+c?.csv": 2, "x._COPYING_": 1, "": 3, "1-of-(a)": 1}
     lines = [
-        (name, number, ["", " \r", f'{number};"é"\r'][number % 3])
-        for name, length in {"hot.csv": 300, "_a/b=%2F+c?.csv": 2}.items()
+        (name, number, ["", " \r", f'{number};"é"\r', "\ufeff50"][number % 4])
+        for name, length in lengths.items()
         for number in range(1, length + 1)
     ]
     table = small_table(spark, lines[::-1], "file_name string, line_number long, line_text string")
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_files(table, str(tmp_path / "files"))
-    assert len(list(tmp_path.glob("files/*hot.csv/part-*"))) > 4
+    write_files(table, str(tmp_path / "files"))
+    assert len(list(tmp_path.glob("files/*hot.csv*/part-*"))) > 4
     with open_landing(spark, str(tmp_path / "files")) as files:
         assert rows_of(files.read_lines()) == sorted(lines)
 

@@ -3,6 +3,8 @@
 import math
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from layerwise.cli import main
@@ -10,6 +12,7 @@ from layerwise.errors import EmptyInputError, FractionError, GateError, RefreshE
 from layerwise.lineage import GOLD_AT, LINEAGE, REASON, ROW_NUMBER, SILVER_AT
 from layerwise.operators.profiles import summarise_long, summarise_wide
 from layerwise.plans.audited import run_audited_refresh
+from layerwise.plans.bronze import ingest_bronze
 from layerwise.plans.gold import build_gold, publish_gold
 from layerwise.plans.layout import Layout
 from layerwise.plans.lean import clean_records, run_lean_refresh
@@ -124,6 +127,31 @@ def test_without_a_valid_record_silver_is_empty_and_gold_fails(spark, tmp_path,
     assert not Path(layout.gold).exists()
 
 
+def test_a_column_that_every_file_lacks_stops_silver_before_any_write(spark, tmp_path, layout):
+    lines = [HEADER.removesuffix(",target"), csv_line().removesuffix(",1")]
+    with pytest.raises(RefreshError, match="silver layer.*absent: target"):
+        run_audited_refresh(spark, land(tmp_path, lines), layout, EXAMINATIONS)
+    assert not Path(layout.silver).exists() and not Path(layout.quarantine).exists()
+
+
+def test_a_bronze_of_inferred_types_gives_the_same_silver(spark, tmp_path, layout, refreshed):
+    ingest_bronze(spark, land(tmp_path, DIRTY_LINES), layout.bronze, infer_types=True)
+    result = build_silver(spark, layout.bronze, layout.silver, layout.quarantine, EXAMINATIONS)
+    expected = refreshed[1].silver
+    assert result.funnel == expected.funnel
+    assert rows_of(result.silver.rows, *PLAIN) == rows_of(expected.silver.rows, *PLAIN)
+
+
+def test_layers_without_lineage_are_taken_in_their_stored_order(spark, layout):
+    Path(layout.bronze).mkdir()
+    for name, ages in {"a!.parquet": [60, 71, 61], "a b.parquet": [71, 70, 71]}.items():
+        pq.write_table(pa.Table.from_pylist([exam(age=n) for n in ages]), f"{layout.bronze}/{name}")
+    build_silver(spark, layout.bronze, layout.silver, layout.quarantine, EXAMINATIONS)
+    for source, ages in {layout.silver: [71, 70, 60, 61], layout.bronze: [71, 70, 71, 60]}.items():
+        gold = build_gold(spark, source, layout.gold, layout.summary, EXAMINATIONS).gold.rows
+        assert rows_of(gold, "patient_record_id", "age")[:4] == list(enumerate(ages, start=1))
+
+
 def test_a_refresh_does_not_resume_from_a_half_written_layer(spark, layout):
     exam_table(spark, [PLAIN], "string").write.parquet(layout.bronze)
     Path(layout.bronze, "_SUCCESS").unlink()

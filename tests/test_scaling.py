@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from layerwise.analytics import membership
 from layerwise.lineage import GOLD_AT, SOURCE_ORDER
 from layerwise.operators import components, joins, ordering
 from layerwise.operators.dedup import keep_first
@@ -118,6 +119,17 @@ def test_a_few_resends_do_not_shuffle_the_untouched_rows(spark, odd_dir, capsys)
     assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
 
 
+def test_the_screen_of_twenty_million_keys_is_broadcast(spark, capsys):
+    bloom_filter = stage(membership.build_filter(spark.range(20_000_000), ["id"]))
+    plan = physical_plan(membership.screen(spark.range(10), bloom_filter, ["id"]), capsys)
+    assert "BroadcastHashJoin Inner BuildRight" in plan and "Exchange" not in operators_in(plan)
+
+
+def test_only_rows_of_repeated_keys_are_shuffled_whole(spark, odd_dir, capsys):
+    operators = operators_in(physical_plan(steps.unique_key_violations(spark, odd_dir), capsys))
+    assert operators.index("BroadcastHashJoin") < len(operators) - operators[::-1].index("Exchange")
+
+
 def test_intermediate_tables_go_to_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = stage(spark.range(3))
