@@ -4,6 +4,8 @@ Each table arrives in waves. The stream works off a wave, stops while the later
 outstanding, and resumes from its checkpoint. What is stored after the last wave is returned.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise.lineage import INGESTED_AT
@@ -17,6 +19,9 @@ from layerwise.sources.scratch import scratch_folder
 from layerwise.streaming import dedup, figures, layers, replay, resends
 from layerwise.streaming.runtime import Schedule, watch_parquet
 
+# How much history each batch of a replay in time order holds. No result depends on it.
+REPLAY_STEP = timedelta(days=7)
+
 
 class _Workspace:
     """The scratch folders of one streaming run."""
@@ -98,10 +103,10 @@ def stream_resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass `typed_records` on in order of ingestion, forgetting each record after seven days."""
+    """Pass on the rows of `typed_records` whose record was not ingested in the week before."""
     work, rows = _Workspace(spark), read_table(spark, data_dir, "typed_records")
     fresh = work.table("fresh")
-    for _ in replay.replay_rows_in_order(rows, work.inbox, INGESTED_AT):
+    for _ in replay.replay_rows_in_order(rows, work.inbox, INGESTED_AT, REPLAY_STEP):
         # A wave is not sorted inside, so reading it in parts would make some of its rows late.
         arrivals = watch_parquet(spark, work.inbox, rows.schema, max_batch_bytes=None)
         dedup.stream_recent_dedup(

@@ -1,5 +1,9 @@
 """Dropping repeated records from a stream, for good or for a while."""
 
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,34 +11,37 @@ from pyspark.sql.streaming import StreamingQuery
 from layerwise.contract import TableContract
 from layerwise.functions.sql import listed, quoted
 from layerwise.operators.columns import nan_to_null
-from layerwise.operators.dedup import aggregate_by
-from layerwise.operators.joins import SALTS
+from layerwise.operators.dedup import keep_any
 from layerwise.operators.packing import Key, Packing, names_of
+from layerwise.session import default_settings
 from layerwise.sources.batches import BatchTable
 from layerwise.streaming.runtime import Schedule
 
-_SEEN_AT = "_seen_at"
+# Nothing waits for the watermark, so old state may as well go with the next batch that has rows.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def first_arrivals(stream: DataFrame, key: Key, time_column: str) -> DataFrame:
-    """One row of each key, in the first batch that has it, with that batch's time. Update mode.
+def first_arrivals(stream: DataFrame, key: Key) -> DataFrame:
+    """One row of each key, in the first batch that has it. The state holds each key once, no more.
 
-    `dropDuplicates` would shuffle every copy of a key to one task. This is an aggregation, so each
-    task collapses its copies first. A key is new while its first and last sighting are the same
-    batch. There is no watermark, so no row is ever too late.
+    There is no watermark, so no row is ever too late.
     """
-    keys = names_of(key)
-    rest = [name for name in stream.columns if name not in keys]
-    sightings = aggregate_by(
-        stream.withColumn(_SEEN_AT, F.current_timestamp()),
-        key,
-        F.min(_SEEN_AT).alias(time_column),
-        F.max(_SEEN_AT).alias("_last_seen_at"),
-        *([F.expr(f"min(struct({listed(rest)})) AS _kept")] if rest else []),
-    )
-    columns = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in stream.columns]
-    is_new = F.col(time_column) == F.col("_last_seen_at")
-    return sightings.where(is_new).selectExpr(*columns, quoted(time_column))
+    return keep_any(_thin_out(nan_to_null(stream, names_of(key)), names_of(key)), key)
+
+
+def _thin_out(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch, so that a hot key does not flood one task.
+
+    Every built-in step that could do this in a stream would keep state of its own.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_at", pa.arange(0, len(batch)))
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
 
 
 def stream_recent_dedup(
@@ -43,27 +50,42 @@ def stream_recent_dedup(
     contract: TableContract,
     schedule: Schedule,
     *,
-    remember: str = "7 days",
+    remember: timedelta = timedelta(days=7),
     time_column: str | None = None,
 ) -> StreamingQuery:
-    """Drop repeats that come within `remember`, and forget older records to bound the state.
+    """Pass a row on unless its record was seen, passed or not, at most `remember` before it.
 
     Time is the time of arrival, so no row is ever late. To replay history, name a `time_column`
-    instead, and deliver in its order: Spark drops rows that lag more than `remember` behind.
+    instead, and deliver the batches in its order; the result is then the same however long they
+    are. Spark drops rows that lag more than `remember` behind an earlier batch.
 
-    Expiring deduplication has no partial step, so each record's copies are first dealt over many
-    tasks and thinned out there.
+    Time is cut into periods of `remember`. Only a record's first row in a period can pass, which
+    depends on its last sighting in the period before. Both are aggregates of a window over the two
+    periods, so copies collapse before the shuffle and the state expires with the watermark.
     """
     schedule.pin_fields(typed.sparkSession, contract)
-    seen_at = F.col(time_column) if time_column else F.current_timestamp()
-    salt = F.expr(f"pmod(xxhash64({listed(typed.columns)}), {SALTS})")
-    rows = nan_to_null(typed, contract.columns).withColumns({_SEEN_AT: seen_at, "_salt": salt})
+    period = remember // timedelta(microseconds=1)
+    now = F.current_timestamp()
+    rows = nan_to_null(typed, contract.columns).withColumns(
+        {"_seen_at": F.col(time_column) if time_column else now, "_batch_at": now}
+    )
+    rest = [name for name in typed.columns if name not in contract.columns]
+    is_recent = f"unix_micros(_seen_at) >= unix_micros(window.start) + {period}"
     packing = Packing(rows, contract.fields)
-    packed = (
+    windows = (
         packing.pack(rows)
-        .withWatermark(_SEEN_AT, remember)
-        .dropDuplicatesWithinWatermark([*packing.keys, "_salt"])
-        .dropDuplicatesWithinWatermark(packing.keys)
+        .withWatermark("_seen_at", f"{period} microseconds")
+        .withColumn("window", F.window("_seen_at", *(f"{n * period} microseconds" for n in (2, 1))))
+        .groupBy("window", *packing.keys)
+        .agg(
+            F.expr(f"min(IF({is_recent}, struct({listed(['_seen_at', *rest])}), NULL)) AS _first"),
+            F.expr(f"max(IF({is_recent}, NULL, unix_micros(_seen_at))) AS _previous"),
+            F.expr(f"min(IF({is_recent}, _batch_at, NULL)) = max(_batch_at) AS _is_new"),
+        )
+    )
+    is_forgotten = f"(unix_micros(_first._seen_at) - _previous > {period}) IS NOT FALSE"
+    fresh = packing.unpack(windows.where(f"_is_new AND {is_forgotten}")).selectExpr(
+        *(f"_first.{quoted(name)}" if name in rest else quoted(name) for name in typed.columns)
     )
-    fresh = packing.unpack(packed).selectExpr(*map(quoted, typed.columns))
-    return schedule.start(fresh, output.write, large_state=True)
+    with default_settings(typed.sparkSession, _NO_EMPTY_BATCHES):
+        return schedule.start(fresh, output.write, mode="update", large_state=True)

@@ -48,11 +48,11 @@ def stream_cohorts(
 
     schedule.pin_fields(typed.sparkSession, contract)
     valid = keep_valid(typed, contract.rules).select(*contract.columns)
-    new_records = add_features(first_arrivals(valid, contract.fields, "_at"), contract.derived)
+    new_records = add_features(first_arrivals(valid, contract.fields), contract.derived)
     added = new_records.selectExpr(
         *map(quoted, cohort), *(f"{sql} AS {quoted(name)}" for name, sql in contributions.items())
     )
-    return schedule.start(added, add_to_figures, mode="update", large_state=True)
+    return schedule.start(added, add_to_figures, large_state=True)
 
 
 def stream_quality_monitor(

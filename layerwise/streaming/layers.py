@@ -1,17 +1,18 @@
 """Streams that feed the Bronze and Silver layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layerwise.contract import TableContract
 from layerwise.lineage import SILVER_AT, stamp_ingestion
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.rules import keep_rejected, keep_valid
-from layerwise.plans.bronze import report_refusals
+from layerwise.plans.bronze import report_problems
 from layerwise.plans.silver import conform
 from layerwise.sources.batches import BatchTable
 from layerwise.sources.filesystem import require_path
-from layerwise.sources.landing import Landing, scan_text
+from layerwise.sources.landing import Landing, scan_text, warn_of_hidden_files
 from layerwise.sources.scratch import cached, scratch_scope
 from layerwise.streaming.dedup import first_arrivals
 from layerwise.streaming.runtime import Schedule
@@ -22,17 +23,18 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each file that appears, whole, in a landing folder to Bronze exactly once.
 
-    Files are read by header as in the batch job. A refused file is logged and does not stop the
+    Files are read by header as in the batch job. A refused file is reported and does not stop the
     stream. A batch takes every file that has arrived, so the parts of one are never separated.
     """
 
     def append_files(text: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             delivery = Landing(text, landing_path).read_by_header()
-            report_refusals(delivery)
             bronze.write(stamp_ingestion(delivery.rows), batch_id)
+            report_problems(delivery, bronze.folder(batch_id))
 
     require_path(spark, landing_path)
+    warn_of_hidden_files(spark, landing_path)
     return schedule.start(scan_text(spark.readStream, landing_path), append_files)
 
 
@@ -55,5 +57,5 @@ def stream_silver(
 
     schedule.pin_fields(bronze.sparkSession, contract)
     typed = coerce_numbers(conform(bronze, contract), contract)
-    new_records = first_arrivals(typed, contract.fields, SILVER_AT)
-    return schedule.start(new_records, append_records, mode="update", large_state=True)
+    new_records = first_arrivals(typed, contract.fields).withColumn(SILVER_AT, F.now())
+    return schedule.start(new_records, append_records, large_state=True)

@@ -5,6 +5,7 @@ returned iterator then moves one whole wave into the folder and gives that wave'
 """
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,11 @@ def replay_rows(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[st
 
 
 def replay_rows_in_order(
-    rows: DataFrame, folder: str, time_column: str, waves: int = WAVES
+    rows: DataFrame, folder: str, time_column: str, step: timedelta
 ) -> Iterator[str]:
-    """Deliver rows as Parquet files in equal spans of time. Read each wave as one batch."""
-    seconds = F.unix_seconds(time_column)
-    first, last = rows.select(F.min(seconds), F.max(seconds)).first()
-    span = (last - first + 1) / waves if first is not None else 1
-    timed = rows.withColumn("wave", F.floor((seconds - F.lit(first)) / span))
-    return _replay_parquet(timed, folder)
+    """Deliver rows as Parquet files, one `step` of time after another. Read each as one batch."""
+    wave = F.floor(F.unix_seconds(time_column) / step.total_seconds())
+    return _replay_parquet(rows.withColumn("wave", wave), folder)
 
 
 def replay_files(lines: DataFrame, folder: str, waves: int = WAVES) -> Iterator[str]:

@@ -1,16 +1,15 @@
 """A table of the latest version of every resent row, kept from a stream of resend messages."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layerwise.contract import TableContract
 from layerwise.lineage import LINEAGE, RESEND_ID, ROW_KEY, VERSION_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.dedup import COPIES, keep_last
-from layerwise.operators.joins import SALTS
 from layerwise.operators.rules import add_reasons
 from layerwise.sources.batches import BatchTable
+from layerwise.streaming.dedup import first_arrivals
 from layerwise.streaming.runtime import Schedule
 
 VERSION_COUNT = "version_count"
@@ -33,7 +32,7 @@ def stream_resends(
             changed = _newest(changed.unionByName(_rows_as_of(upserts, batch_id - 1)))
         upserts.write(changed, batch_id)
 
-    versions = _each_message_once(messages.select(RESEND_ID, *contract.columns, *LINEAGE))
+    versions = first_arrivals(messages.select(RESEND_ID, *contract.columns, *LINEAGE), [RESEND_ID])
     latest = keep_last(versions, ROW_KEY, VERSION_ORDER, with_copies=True)
     checked = add_reasons(coerce_numbers(latest, contract), contract.rules)
     rows = checked.selectExpr(f"* EXCEPT ({COPIES})", f"{COPIES} AS {VERSION_COUNT}")
@@ -45,12 +44,6 @@ def current_rows(upserts: BatchTable) -> DataFrame:
     return _newest(_rows_as_of(upserts, upserts.batch_ids()[-1]))
 
 
-def _each_message_once(messages: DataFrame) -> DataFrame:
-    """Thin copies out in many tasks first, since a looping sender can fill a batch with them."""
-    salted = messages.withColumn("_salt", F.floor(F.rand(seed=0) * SALTS))
-    return salted.dropDuplicates([RESEND_ID, "_salt"]).drop("_salt").dropDuplicates([RESEND_ID])
-
-
 def _rows_as_of(upserts: BatchTable, batch_id: int) -> DataFrame:
     return upserts.read(range(batch_id - batch_id % SNAPSHOT_EVERY, batch_id + 1))
 

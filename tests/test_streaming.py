@@ -9,17 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from layerwise import Field
 from layerwise.errors import SchemaError
-from layerwise.lineage import INGESTED_AT, REASON, ROW_NUMBER, SILVER_AT, SOURCE_FILE
+from layerwise.lineage import INGESTED_AT, REASON, ROW_NUMBER, SILVER_AT, SOURCE_FILE, SOURCE_ORDER
 from layerwise.presets import EXAMINATIONS
 from layerwise.queries import streams
 from layerwise.queries.tables import read_table
 from layerwise.sources.batches import BatchTable
-from layerwise.streaming import resends
+from layerwise.streaming import dedup, resends
 from layerwise.streaming.dedup import stream_recent_dedup
 from layerwise.streaming.figures import stream_cohorts
 from layerwise.streaming.layers import stream_bronze, stream_silver
 from layerwise.streaming.runtime import Schedule, watch_parquet
-from tests.helpers import NOON, PLAIN, exam, exam_table, rows_of, write_landing
+from tests.helpers import NOON, PLAIN, exam, exam_table, physical_plan, rows_of, write_landing
 
 
 class CrashingTable(BatchTable):
@@ -45,6 +45,14 @@ def deliver(spark, tmp_path):
     return deliver
 
 
+def state_stores(spark, schedule):
+    operators = sorted(Path(schedule.checkpoint_path, "state").iterdir())
+    return [
+        spark.read.load(schedule.checkpoint_path, "statestore", operatorId=operator.name)
+        for operator in operators
+    ]
+
+
 def test_files_are_appended_once_and_refused_ones_reported(spark, tmp_path, schedule, caplog):
     bronze = BatchTable(spark, str(tmp_path / "bronze"))
     waves = [{"bad.csv": "a,a\n1,2"}, {"z.csv": "age\n1\n\n2"}, {"a.csv": "ward;age\nw;3"}, {}]
@@ -74,6 +82,8 @@ def test_silver_gets_each_record_once_despite_a_crash(spark, tmp_path, schedule,
     assert rows_of(silver.read(), "age", SOURCE_FILE) == [(50, "z"), (60, "a.csv")]
     assert len(set(rows_of(silver.read(), SILVER_AT))) == 2
     assert rows_of(quarantine.read(), REASON) == [("missing_age;",), ("missing_chol;",)]
+    [state] = state_stores(spark, schedule)
+    assert state.count() == 4 and SOURCE_FILE not in state.schema.simpleString()
 
 
 def test_a_repeated_batch_is_not_added_to_the_figures_twice(spark, tmp_path, schedule, deliver):
@@ -105,6 +115,14 @@ def test_upserts_stay_right_across_a_snapshot(spark, tmp_path, schedule, deliver
         messages = deliver(rows, "string").selectExpr("*", "BIGINT(age) AS resend_id")
         resends.stream_resends(messages, table, EXAMINATIONS, schedule).awaitTermination()
         assert rows_of(resends.current_rows(table), ROW_NUMBER, "age", "version_count") == expected
+    assert [state.count() for state in state_stores(spark, schedule)] == [3, 5]
+
+
+def test_copies_collapse_before_the_shuffle(spark, capsys):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr("IF(id % 3 = 0, NULL, id % 3) AS key", "id")
+    assert rows_of(dedup._thin_out(rows, ["key"]), "key") == [(None,)] * 4 + [(1,)] * 4 + [(2,)] * 4
+    plan = physical_plan(dedup.first_arrivals(rows, ["key"]), capsys)
+    assert plan.index(") MapInArrow") < plan.index(") Exchange")
 
 
 def test_a_record_passes_again_once_it_is_forgotten(spark, tmp_path, schedule, deliver):
@@ -125,19 +143,31 @@ def test_by_arrival_time_no_record_is_too_old(spark, tmp_path, schedule, deliver
     assert rows_of(output.read(), "age") == [(50,), (51,), (52,)]
 
 
-def test_expiring_dedup_of_a_whole_table_loses_no_record(spark, odd_dir):
-    def sightings(rows):
-        times = {}
-        for *record, at in rows_of(rows.replace(float("nan"), None), *PLAIN, INGESTED_AT):
-            times.setdefault(tuple(record), []).append(at)
-        return times
+@pytest.mark.parametrize(("folder", "days"), [("odd_dir", 1), ("odd_dir", 99), ("sample_dir", 20)])
+def test_expiring_dedup_follows_its_rule_whatever_the_batches(
+    spark, request, monkeypatch, folder, days
+):
+    monkeypatch.setattr(streams, "REPLAY_STEP", timedelta(days=days))
+    data_dir, columns = request.getfixturevalue(folder), [INGESTED_AT, *SOURCE_ORDER, *PLAIN]
+    delivered = read_table(spark, data_dir, "typed_records").replace(float("nan"), None)
+    last_seen, expected = {}, []
+    for row in rows_of(delivered, *columns):
+        at, record = row[0], row[3:]
+        if record not in last_seen or at - last_seen[record] > timedelta(days=7):
+            expected.append(row)
+        last_seen[record] = at
+    assert rows_of(streams.stream_dedup_expiring(spark, data_dir), *columns) == expected
 
-    delivered = sightings(read_table(spark, odd_dir, "typed_records"))
-    passed = sightings(streams.stream_dedup_expiring(spark, odd_dir))
-    assert passed.keys() == delivered.keys()
-    for record, times in passed.items():
-        assert set(times) <= set(delivered[record])
-        assert all(after - before > timedelta(days=7) for before, after in zip(times, times[1:]))
+
+def test_expiring_state_does_not_grow_with_the_history(spark, tmp_path, schedule, deliver):
+    output = BatchTable(spark, str(tmp_path / "output"))
+    for month in range(5):
+        rows = deliver([exam(age=50 + month, at=NOON + timedelta(days=30 * month))], "int")
+        stream_recent_dedup(
+            rows, output, EXAMINATIONS, schedule, time_column=INGESTED_AT
+        ).awaitTermination()
+    [state] = state_stores(spark, schedule)
+    assert state.count() == 4 and output.read().count() == 5
 
 
 def test_a_stream_does_not_resume_under_other_ranges(spark, schedule):
