@@ -1,5 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-A corpus is a DataFrame with an integer `doc_id` and a string `text`. Other columns are ignored or
-carried along; where an operator adds a column, it replaces one of the same name.
+A corpus is a DataFrame with an integer `doc_id` and a string `text`. Every operator takes each text
+whole, however long, with memory in proportion to it, and gives no rows for an empty table. Other
+columns are ignored or carried along; a column that an operator adds replaces one of its name.
 """

@@ -102,7 +102,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     Null texts and roles are empty, and a role is URL-encoded so that it cannot break its marker.
     Null turn numbers come last, equal ones go by role and then text, and repeated rows all stay.
-    Rows with a null `conv_id` are one conversation. Other columns are ignored.
+    Rows with a null `conv_id` are one conversation. Long texts stay whole, other columns are
+    ignored, and no turns give no segments.
     """
     before, after = map(literal, template.opening.split("{role}"))
     trained = _among("role", template.trained_roles)

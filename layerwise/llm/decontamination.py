@@ -49,7 +49,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
 
     `items` has an integer `item_id` and a `text`. Case and punctuation are ignored. A document or
     an item that is null, or too short for one shingle, matches nothing. Repeated rows of either
-    table count once, and of equally good places the first is given.
+    table count once, and of equally good places the first is given. Long texts are searched whole,
+    other columns are ignored, and if either table is empty there is no leak.
     """
     items = items.selectExpr("BIGINT(item_id)", "text", "octet_length(text) + 16 AS bytes")
     items = add_running_totals(items.dropna(subset="text").distinct(), "bytes", ["text", "item_id"])

@@ -113,7 +113,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judged on the whole `text` alone.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
-    no language. Ties go to the first language by name. Every row stays, and nothing is shuffled.
+    no language. Ties go to the first language by name. Every row stays, also a repeated one, with
+    its other columns except those of these two names. An empty corpus stays empty.
     """
     prediction = _prediction(docs, model)
     return docs.withColumns({"lang_pred": prediction["language"], "score": prediction["score"]})

@@ -71,7 +71,9 @@ def repeated_spans(docs: DataFrame, min_length: int = 200) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     """Add to every row its `removed_spans`, and the `kept_bytes` of its text that lie outside them.
 
-    All occurrences of a repeat go, as judged on the input. A cut may split a character.
+    All occurrences of a repeat go, as judged on the input. A cut may split a character. Null,
+    empty and short texts lose nothing, long ones are searched whole, and ids may be null or reused.
+    Other columns stay, except those of these two names. An empty corpus stays empty.
     """
     kept = """BINARY(array_join(zip_with(
         array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),

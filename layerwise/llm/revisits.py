@@ -43,7 +43,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Resolved rows get the response's `payload` and `headers`, the permitted ones updated.
 
     Each revisit gives one row, also a repeated one; a null URL or time finds no original. A
-    response at the same instant is not earlier, and simultaneous ones are chosen by a hash.
+    response at the same instant is not earlier, and simultaneous ones are chosen by a hash. Empty
+    and long payloads are passed on whole, other columns are ignored, and no records give no rows.
     """
     captures = stage(
         add_canonical_url(

@@ -63,7 +63,7 @@ class SecretFilter:
     dictionary: frozenset[str]
     forest: PipelineModel | None
 
-    def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def classify(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add each finding's `probability`, and `is_secret` if that reaches the threshold."""
         if self.forest is None:
             scored = findings.withColumn("probability", F.lit(1.0))
@@ -80,7 +80,8 @@ def find_candidates(docs: DataFrame, path_column: str = "path") -> DataFrame:
 
     A finding has its `doc_id` and `path`, its `rule`, `start` and `end` in characters from 0, its
     `value`, and a little text `before` and `after`. Null and empty texts have none, a path may be
-    null, and repeated rows repeat their findings.
+    null, and repeated rows repeat their findings. Where matches overlap, the earlier rule wins.
+    Other columns are ignored, and an empty corpus has no findings.
     """
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -137,7 +138,7 @@ def train_secret_filter(
 
 def scan_secrets(docs: DataFrame, model: SecretFilter, path_column: str = "path") -> DataFrame:
     """Every finding with its verdict. The report locates a secret but does not repeat it."""
-    return model.judge(find_candidates(docs, path_column)).drop("value", "before", "after")
+    return model.classify(find_candidates(docs, path_column)).drop("value", "before", "after")
 
 
 def describe_value(value: str, dictionary: frozenset[str]) -> list[float]:

@@ -31,7 +31,8 @@ def write_shards(
     Each row gains its `shard`, which names its subfolder, and its `slot` there, gapless from 0;
     columns of these names are replaced. Shard lengths differ by at most one, so some shards are
     empty if rows are few. The order depends on the rows' values, the seed and `bucket_bytes` alone.
-    Nulls are values like any other, and repeated rows all stay.
+    Nulls and empty or long texts are values like any other, repeated rows all stay, and an empty
+    table gives an empty folder.
     """
     if shard_count < 1:
         raise ValueError("There must be at least one shard.")

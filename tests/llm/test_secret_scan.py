@@ -79,7 +79,7 @@ def test_held_out_findings_are_judged_rightly(spark, model):
 
 def test_the_forest_does_not_depend_on_partitions_or_repeats(findings, model):
     other = train_secret_filter(findings.union(findings).repartition(5), max_examples=500)
-    assert rows_of(other.judge(findings)) == rows_of(model.judge(findings))
+    assert rows_of(other.classify(findings)) == rows_of(model.classify(findings))
 
 
 def test_odd_rows_are_scanned_whole(spark, model):
@@ -94,5 +94,5 @@ def test_odd_rows_are_scanned_whole(spark, model):
 
 @pytest.mark.parametrize("labelled", ["false", "is_secret"])
 def test_without_both_labels_nothing_is_dismissed(findings, labelled):
-    judged = train_secret_filter(findings.where(labelled)).judge(findings)
+    judged = train_secret_filter(findings.where(labelled)).classify(findings)
     assert set(rows_of(judged, "probability", "is_secret")) == {(1.0, True)}

@@ -91,11 +91,11 @@ def test_validators_decide_the_outcome(spark):
         revisit("other tag", 4, "ETag: b", "Last-Modified: Mon"),
         response("plain 304", 4, "Last-Modified: Mon", status=304, payload=b""),
         revisit("other digest", 4, "ETag: a", Payload_Digest="sha1:B"),
-        record("by reference", "revisit", b"", 4, Profile=NOT_MODIFIED, Refers_To="full"),
+        record("by record id", "revisit", b"", 4, Profile=NOT_MODIFIED, Refers_To="full"),
         revisit("says nothing", 4),
     ]
     assert rows_of(resolve(spark, records), "record_id", "outcome", "payload") == [
-        ("by reference", "resolved", b"body"),
+        ("by record id", "resolved", b"body"),
         ("neither has one", "resolved", b"body"),
         ("other digest", "mismatch", None),
         ("other tag", "mismatch", None),
