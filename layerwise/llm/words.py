@@ -2,12 +2,13 @@
 
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+_USUAL_LENGTH = 2**19
 # No letter or digit lies at or beyond this code point.
 _CODE_POINTS = 0x34000
 # Kana and Han are written without spaces, so each of their characters counts as a word.
@@ -62,7 +63,7 @@ def split_words(texts: Sequence[str]) -> Words:
     breaks = ~(joins[1:] & joins[:-1])
     starts = np.flatnonzero(breaks & inside[1:]) + 1
     ends = np.flatnonzero(breaks & inside[:-1]) + 1
-    powers, inverses = _powers(len(points).bit_length())
+    powers, inverses = _usual_powers() if len(points) <= _USUAL_LENGTH else _powers(len(points))
     sums = np.cumsum(points * powers[: len(points)])
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
     return Words(hashes, ends - starts, np.searchsorted(starts, bounds))
@@ -83,7 +84,11 @@ def _folding(categories: str) -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
+@cache
+def _usual_powers() -> tuple[np.ndarray, ...]:
+    return _powers(_USUAL_LENGTH)
+
+
+def _powers(count: int) -> tuple[np.ndarray, ...]:
     bases = (_BASE, pow(_BASE, -1, 2**64))
-    return tuple(np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases)
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
