@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerwise.lineage import RESEND_ID, ROW_NUMBER
-from layerwise.queries import audits, increments, statistics
+from layerwise.queries import audits, increments, refreshes, statistics, steps, streams
 from layerwise.sources.layers import small_table
 from tests.helpers import HEADER, NOON, assert_same_rows, csv_line, exam, exam_table, rows_of
 
@@ -34,6 +34,32 @@ FILES = {
     "commas": [HEADER, csv_line(), csv_line(age="60.0"), csv_line(age="60.0")],
     "too long": [HEADER, csv_line(age=70) + ",1"],
 }
+OTHER_TABLES = {
+    "quality_rules": (
+        [(1, "own", "chol", "required", None, 0, 0), (2, "own", "target", "domain", [1], 0, 0)],
+        """rule_id long, rule_set string, column_name string, rule_kind string,
+        allowed_values array<long>, min_value double, max_value double""",
+    ),
+    "band_edges": (
+        [(1, "own", "chol", "middle", 100, 300), (2, "own", "chol", "huge", 400, None)],
+        """band_id long, scheme string, column_name string, band_name string,
+        lower_edge double, upper_edge double""",
+    ),
+    "orders": (
+        [(9, 1, "F", 100_000, NOON), (5, 1, "O", 300_001, NOON), (7, None, "P", 5, NOON)],
+        """o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double,
+        o_orderdate timestamp""",
+    ),
+    "lineitem": (
+        [(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (2, None, "c"), (2, None, "c")],
+        "l_orderkey long, l_linenumber int, l_comment string",
+    ),
+    "gold_candidates": ([], "patient_record_id long"),
+    "landing_lines": (
+        [(name, n, text) for name, texts in FILES.items() for n, text in enumerate(texts)],
+        "file_name string, line_number long, line_text string",
+    ),
+}
 
 # Each run with a condition on its rows, the columns to compare, and the rows that are expected.
 EXAMPLES = {
@@ -122,23 +148,99 @@ EXAMPLES = {
         "day(ingestion_day) new_records number_of_records target_1_percentage",
         [(15, 1, 1, 100.0), (21, 1, 2, 50.0), (22, 0, 2, 50.0)],
     ),
+    statistics.cohort_cube: (
+        "age_group = 'all' AND blood_pressure_category = 'all' AND cholesterol_category = 'high'",
+        "sex record_count positive_share average_risk_factor_count",
+        [("0", 1, 0.0, 1.0), ("1", 2, 0.5, 1.0), ("all", 3, 1 / 3, 1.0)],
+    ),
+    statistics.band_table_counts: (
+        "true",
+        "*",
+        [(1, "own", "middle", 2, 1, 0.5), (2, "own", "huge", 0, 0, None)],
+    ),
+    statistics.measure_profile_by_target: (
+        "measure_name = 'chol' AND target = 1",
+        "*",
+        [("chol", 1, 2, 200.0, math.sqrt(20_000), 100.0, 150.0, 200.0, 250.0, 300.0)],
+    ),
+    audits.rule_violation_counts: (
+        "row_count > 0",
+        "*",
+        [("missing_chol", 1, 1, 1, 1), ("missing_target", 1, 1, 1, 1)],
+    ),
+    audits.rule_table_validation: (
+        "true",
+        "*",
+        [("own", "a", 3, 1, "missing_chol;"), ("own", "b", 2, 1, "invalid_target;")],
+    ),
+    audits.rule_set_impact: ("true", "*", [("own", 1, 1, 1, 1)]),
+    audits.unreadable_text_report: ("true", "*", [("chol", 1, "?", 1, 1)]),
+    audits.lean_cleaning_losses: (
+        "dropped_rows > 0",
+        "*",
+        [(1, "duplicate", 2, 4), (2, "incomplete", 2, 2)],
+    ),
+    audits.landing_header_check: (
+        "file_name = 'commas'",
+        "*",
+        [("commas", ",", 14, HEADER.replace(",", "|"), "", False)],
+    ),
+    audits.landing_row_check: (
+        "true",
+        "*",
+        [("commas", 0, 3, 0, 0, 0, "ok"), ("too long", 0, 1, 0, 1, 0, "long_lines")],
+    ),
+    audits.landing_type_inference: (
+        "column_position < 3",
+        "*",
+        [("commas", 1, "age", "double", 0), ("commas", 2, "sex", "integer", 0)],
+    ),
+    steps.missing_value_profile: (
+        "missing_count > 0",
+        "*",
+        [("chol", 1), ("target", 1), ("total", 2)],
+    ),
+    steps.duplicate_count: ("true", "*", [(6, 4, 1, 2)]),
+    steps.quality_funnel: ("true", "*", [(6, 2, 2, 2)]),
+    steps.unique_key_violations: ("true", "*", [(1, 1, 3, 2), (2, None, 2, 1)]),
+    steps.layer_preview: (
+        "preview_rank > 2",
+        f"preview_rank _source_file {ROW_NUMBER} chol",
+        [(3, "a", 3, "?"), (4, "b", 1, "200"), (5, "b", 2, "200")],
+    ),
+    steps.layer_profile: (
+        "layer = 'typed_records' AND column_name = 'chol'",
+        "*",
+        [("typed_records", 5, "chol", "int", 6, 17, 1)],
+    ),
+    refreshes.orders_contract_refresh: (
+        "true",
+        "*",
+        [
+            (5, "", 1, "high"),
+            (7, "missing_o_custkey;invalid_o_orderstatus;", None, None),
+            (9, "", 2, "low"),
+        ],
+    ),
+    streams.stream_quality_windows: (
+        "window_start IN (TIMESTAMP '2025-01-15 00:00:00Z', TIMESTAMP '2025-01-16 00:00:00Z')",
+        "row_count valid_rows missing_rows",
+        [(3, 2, 1), (5, 4, 1)],
+    ),
 }
 
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory, compute_ahead):
     folder = tmp_path_factory.mktemp("examples")
-    lines = [(name, n, text) for name, texts in FILES.items() for n, text in enumerate(texts)]
     tables = {
-        "bronze_records": exam_table(spark, DELIVERED, "string"),
+        "bronze_records": exam_table(spark, DELIVERED, "string").fillna({"chol": "?"}),
         "bronze_resends": exam_table(spark, RESENT, "string").select(
             F.col(ROW_NUMBER).alias(RESEND_ID), "*"
         ),
         "typed_records": exam_table(spark, DELIVERED, "int"),
         "silver_records": exam_table(spark, STORED),
-        "landing_lines": small_table(
-            spark, lines, "file_name string, line_number long, line_text string"
-        ),
+        **{name: small_table(spark, *table) for name, table in OTHER_TABLES.items()},
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
