@@ -104,7 +104,7 @@ def find_copies(docs: DataFrame, history: History) -> DataFrame:
     groups = history.look_up(_elect(members, "digest"), members.count())
     proposed = stage(members.join(groups, "digest"))
     refuted = stage(_unlike_their_winners(proposed, docs, history))
-    return proposed if refuted.isEmpty() else _regroup(proposed, refuted)
+    return proposed if refuted.isEmpty() else _regroup(proposed, refuted.distinct())
 
 
 def drop_copies(docs: DataFrame, history: History) -> DataFrame:
@@ -125,7 +125,7 @@ def _unlike_their_winners(proposed: DataFrame, docs: DataFrame, history: History
     corpus = docs.select("doc_id", "text").union(history.docs.select("doc_id", "text"))
     texts = stage(rows_of(corpus, needed).selectExpr(DOCUMENT, f"{_NORMALISED} AS text"))
     winners = texts.withColumnRenamed("document", "winner")
-    return repeats.join(texts, "document").join(winners, ["winner", "text"], "left_anti").distinct()
+    return repeats.join(texts, "document").join(winners, ["winner", "text"], "left_anti")
 
 
 def _regroup(proposed: DataFrame, refuted: DataFrame) -> DataFrame:
