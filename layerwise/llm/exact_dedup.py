@@ -7,6 +7,7 @@ byte by byte, with their winners. Texts that the history lacks are grouped among
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import Self
 
@@ -22,8 +23,9 @@ from layerwise.llm.runtime import ship_library, stage, staged_result
 
 SHARD_KEYS = 4096
 
-# Each run of ASCII white space becomes one space. A lone space needs no replacing.
-_NORMALISED = r"regexp_replace(coalesce(text, ''), r'\s{2,}|[\t-\r]', ' ')"
+# Each run of ASCII white space becomes one space. Plain replacing is much faster than a pattern.
+_SPACED = reduce("replace({}, '{}', ' ')".format, "\t\n\v\f\r", "coalesce(text, '')")
+_NORMALISED = f"IF(contains({_SPACED}, '  '), regexp_replace({_SPACED}, '  +', ' '), {_SPACED})"
 _DIGEST = f"unhex(sha2({_NORMALISED}, 256)) AS digest"
 _DIGEST_BYTES = 32
 _SHARD_COLUMNS = f"""shard long, level_sizes array<long>, bits binary, digests binary,
