@@ -25,16 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves get no row.
     """
     while True:
-        ends = map_sliced(edges.toDF("a", "b").hint("rebalance"), _merge, "node long, root long")
-        edges = stage(ends)
-        if _are_stars(edges):
-            return stage(edges.distinct())
-        parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        edges = (
-            edges.distinct()
-            .join(parents, "node")
-            .join(parents.toDF("root", "beyond"), "root", "left")
-            .selectExpr("IF(root = parent, node, parent)", "coalesce(beyond, root)")
+        merged = map_sliced(edges.toDF("a", "b"), _merge, "node long, root long")
+        # A node has at most one root from each run of edges.
+        nodes = stage(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        hooked = nodes.selectExpr("node", "array_min(roots) AS parent", "explode(roots) AS root")
+        if _are_stars(hooked):
+            return hooked.drop("parent")
+        beyond = nodes.selectExpr("node AS root", "array_min(roots) AS beyond")
+        edges = hooked.join(beyond, "root", "left").selectExpr(
+            "IF(root = parent, node, parent)", "coalesce(beyond, root)"
         )
 
 
@@ -42,7 +41,7 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has another."""
     claims = edges.selectExpr("explode(array(node, root)) AS node", "root")
     torn = claims.groupBy("node").agg((F.min("root") != F.max("root")).alias("is_torn"))
-    return torn.where("is_torn").count() == 0
+    return torn.where("is_torn").isEmpty()
 
 
 def _merge(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:

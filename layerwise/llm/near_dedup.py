@@ -13,6 +13,8 @@ pairs of a bucket are never listed:
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,14 @@ from xxhash import xxh3_128_digest
 from layerwise.llm.components import connected_components
 from layerwise.llm.documents import DOCUMENT, keep_winners, rows_of
 from layerwise.llm.order_minhash import OrderMinHash
-from layerwise.llm.runtime import apply_sliced, map_rows, stage, staged_result, strings_of
+from layerwise.llm.runtime import (
+    apply_sliced,
+    join_summary,
+    map_rows,
+    stage,
+    staged_result,
+    strings_of,
+)
 from layerwise.llm.words import split_words
 
 # A tile compares two blocks of about this many nodes, and a larger bucket is crowded.
@@ -54,11 +63,11 @@ def find_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    rooted = stage(_with_roots(nodes.drop("buckets"), _link(nodes, docs, method)))
+    rooted = reduce(_move_roots, _link(nodes, docs, method), nodes.selectExpr("*", "node AS root"))
     groups = rooted.groupBy("root").agg(
         F.min("document").alias("winner"), F.sum("rows").alias("group_size")
     )
-    verdicts = rooted.join(stage(groups), "root").select("digest", "winner", "group_size")
+    verdicts = join_summary(rooted, groups, "root").select("digest", "winner", "group_size")
     documents = sketches.groupBy("document", "digest").agg(F.count("*").alias("copies"))
     return documents.join(verdicts, "digest").drop("digest")
 
@@ -68,53 +77,55 @@ def drop_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
     return keep_winners(docs, find_near_copies(docs, method))
 
 
-def _link(nodes: DataFrame, docs: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The `root` of each `node` that is joined to a smaller one."""
+def _link(nodes: DataFrame, docs: DataFrame, method: OrderMinHash) -> Iterator[DataFrame]:
+    """The components that the pivots give, and then the components of those components."""
     entries = nodes.selectExpr("node", "nvl(document.doc_id, 0) AS age", "explode(buckets) bucket")
     pivots = entries.groupBy("bucket").agg(
         F.min_by("node", "age").alias("pivot"), F.count("*").alias("size")
     )
-    pivots = stage(pivots.where("size > 1").drop("size"))
-    members = stage(entries.join(pivots, "bucket").drop("age"))
+    members = stage(join_summary(entries, pivots.where("size > 1"), "bucket").drop("age", "size"))
     texts = _words_of(stage(nodes.drop("buckets").join(members, "node", "left_semi")), docs, method)
 
-    members = members.where("node <> pivot")
-    roots = connected_components(_aligned(members.select("node", "pivot"), texts, method))
-    members = stage(_with_roots(members.drop("pivot"), roots))
-    late_links = _aligned(_remaining_candidates(members, texts, method), texts, method)
-    return roots if late_links.isEmpty() else connected_components(roots.union(late_links))
+    members = members.where("node <> pivot").selectExpr("*", "node AS root")
+    links = _aligned(members.selectExpr("node", "pivot", "root", "pivot"), texts, method)
+    yield (roots := connected_components(links))
+    candidates = _remaining_candidates(_move_roots(members, roots), texts, method)
+    yield connected_components(_aligned(candidates, texts, method))
 
 
-def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _move_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(components.toDF("root", "new_root"), "root", "left")
+    return joined.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those pairs of nodes whose texts are similar."""
+    """Given pairs of nodes followed by their two roots, the roots of the pairs that are similar."""
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, words, others in rows:
+        for *roots, words, others in rows:
             if method.are_similar(_unpack(words), _unpack(others)):
-                yield a, b
+                yield roots
 
     texts = texts.select("node", "words")
     loaded = (
-        pairs.toDF("a", "b")
+        pairs.toDF("node", "other", "root", "other_root")
         .distinct()
-        .join(texts.toDF("b", "others"), "b")
-        .join(texts.toDF("a", "words"), "a")
+        .join(texts.toDF("other", "others"), "other")
+        .join(texts, "node")
+        .select("root", "other_root", "words", "others")
     )
-    return stage(map_rows(loaded.select("a", "b", "words", "others"), verify, "a long, b long"))
+    return stage(map_rows(loaded, verify, "root long, other_root long"))
 
 
 def _remaining_candidates(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """All pairs that share a bucket, lie in different groups and may yet be similar."""
-    members = _in_open_buckets(members)
+    members = stage(_in_open_buckets(members))
     crowd = members.where(f"size > {BLOCK_NODES}")
     if not crowd.isEmpty():
         hopeful = _sharing_enough(crowd.select("node", "root").distinct(), texts, method)
         rest = members.where(f"size <= {BLOCK_NODES}")
-        members = _in_open_buckets(rest.unionByName(crowd.join(hopeful, "node", "left_semi")))
+        members = stage(rest.unionByName(crowd.join(hopeful, "node", "left_semi")))
+        members = _in_open_buckets(members)
     # The largest group of a crowded bucket gets the last blocks, which need not meet each other.
     tiled = (
         members.join(texts.drop("words"), "node")
@@ -141,7 +152,7 @@ def _remaining_candidates(members: DataFrame, texts: DataFrame, method: OrderMin
     return map_rows(
         tiled.select("is_diagonal", "members"),
         lambda tiles: (pair for tile in tiles for pair in _screen_tile(*tile, method)),
-        "a long, b long",
+        "node long, other long, root long, other_root long",
     )
 
 
@@ -154,7 +165,7 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("largest"))
     )
-    return stage(members.join(stage(buckets.where("size > largest.size")), "bucket"))
+    return join_summary(members, buckets.where("size > largest.size"), "bucket")
 
 
 def _sharing_enough(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -170,7 +181,7 @@ def _sharing_enough(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) ->
     each = each.selectExpr("node", "root", "length", "explode(all) AS shingle")
     spread = each.groupBy("shingle").agg(F.expr("min(root) <> max(root) AS is_shared"))
     return stage(
-        each.join(stage(spread.where("is_shared")), "shingle", "left_semi")
+        join_summary(each, spread.where("is_shared"), "shingle", "left_semi")
         .groupBy("node", "length")
         .count()
         .where(F.col("count") >= F.floor(F.col("length") * method.threshold))
@@ -180,7 +191,7 @@ def _sharing_enough(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) ->
 def _screen_tile(is_diagonal: bool, members: list[dict], method: OrderMinHash) -> Iterator[tuple]:
     """Each differing parity bit shows a shingle that only one text has; an edit removes two."""
     longer, width = [], 0
-    for member in sorted(members, key=lambda member: -member["length"]):
+    for member in sorted(members, key=itemgetter("length", "node"), reverse=True):
         length, parity, node, root, block = member.values()
         while width > 8 * len(parity):
             width //= 2
@@ -189,7 +200,7 @@ def _screen_tile(is_diagonal: bool, members: list[dict], method: OrderMinHash) -
         for bits, margin, other, other_root, other_block in longer:
             if other_root != root and (is_diagonal or other_block != block):
                 if (own ^ bits).bit_count() <= margin + length:
-                    yield min(node, other), max(node, other)
+                    yield node, other, root, other_root
         longer.append((own, 2 * method.allowed_edits(length) - length, node, root, block))
 
 

@@ -21,7 +21,6 @@ from pyspark.sql.types import DataType
 
 from layerwise.session import default_settings
 from layerwise.sources.filesystem import write_file
-from layerwise.sources.layers import write_and_read
 from layerwise.sources.scratch import scratch_folder, scratch_scope
 
 # Work arrays are some tens of times larger than their input, so batches are cut to about this many
@@ -38,10 +37,12 @@ _supplying = Lock()
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Cut the lineage of rows by writing them to `path`, or to a new part of the shared folder."""
+    """Cut the lineage of rows by writing them to a new `path`, by default in the shared folder."""
     spark = rows.sparkSession
+    path = path or f"{scratch_folder(spark, 'stage')}/rows"
     with default_settings(spark, _STAGING_SETTINGS):
-        return write_and_read(rows, path or f"{scratch_folder(spark, 'stage')}/rows")
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -56,6 +57,17 @@ def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which a great many may share a key, to an aggregate by that key.
+
+    Adaptive execution deals a hot key over several tasks only if both sides come straight from a
+    shuffle, so the aggregate is made to forget how it is partitioned.
+    """
+    return rows.join(summary.coalesce(2**31 - 1), on, how)
+
+
 def apply_sliced(
     function: Callable[[pa.Array], pa.Array | list], column: Column | str, result_type: str
 ) -> Column:
