@@ -1,13 +1,13 @@
 """Grouping near-duplicate documents by Order MinHash, verified by banded alignment.
 
-The groups are exactly the connected components of all similar pairs that share a bucket, yet the
-pairs of a bucket are never listed:
+Groups are connected by similar pairs, and every similar pair that shares a bucket is in one group.
+Yet the pairs of a bucket are never listed:
 
 1. Documents with the same words are one node.
 2. Each node is aligned with the oldest node of each of its buckets. This joins a family of near
    copies of any size, with work in proportion to that size.
-3. Only buckets that still hold several groups stay open. In crowded ones, a node is set aside if
-   too few of its shingles occur in other groups, as when it merely shares boilerplate.
+3. Only buckets that still hold several groups stay open. The nodes of crowded ones are dealt anew
+   by their rarest shingles, which loses no similar pair and parts those that share boilerplate.
 4. The rest are cut into tiles of bounded size, leaving out the pairs within the largest group. A
    lower bound on the edit distance decides which pairs of different groups are still aligned.
 """
@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -122,10 +122,9 @@ def _remaining_candidates(members: DataFrame, texts: DataFrame, method: OrderMin
     members = stage(_in_open_buckets(members))
     crowd = members.where(f"size > {BLOCK_NODES}")
     if not crowd.isEmpty():
-        hopeful = _sharing_enough(crowd.select("node", "root").distinct(), texts, method)
-        rest = members.where(f"size <= {BLOCK_NODES}")
-        members = stage(rest.unionByName(crowd.join(hopeful, "node", "left_semi")))
-        members = _in_open_buckets(members)
+        dealt = _by_rarest_shingles(crowd.select("node", "root").distinct(), texts, method)
+        rest = members.where(f"size <= {BLOCK_NODES}").select(dealt.columns)
+        members = _in_open_buckets(stage(rest.union(dealt)))
     # The largest group of a crowded bucket gets the last blocks, which need not meet each other.
     tiled = (
         members.join(texts.drop("words"), "node")
@@ -157,19 +156,31 @@ def _remaining_candidates(members: DataFrame, texts: DataFrame, method: OrderMin
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with their `size` and `largest` group."""
+    """The members of buckets that hold several groups, with their `size` and `largest` group.
+
+    Buckets with the same members become one.
+    """
     members = members.select("bucket", "node", "root")
     buckets = (
         members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("content"))
         .groupBy("bucket")
-        .agg(F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("largest"))
+        .agg(
+            F.sum("size").alias("size"),
+            F.max(F.struct("size", "root")).alias("largest"),
+            F.bit_xor("content").alias("content"),
+        )
     )
-    return join_summary(members, buckets.where("size > largest.size"), "bucket")
+    members = join_summary(members, buckets.where("size > largest.size"), "bucket")
+    return members.selectExpr("content AS bucket", "node", "root", "size", "largest").distinct()
 
 
-def _sharing_enough(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes with enough shingles that also occur in other groups to be similar to one."""
+def _by_rarest_shingles(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """A prefix filter: each shingle that is not among a node's commonest is a `bucket` of it.
+
+    Similar texts share the `threshold` of their shingles, so the rarest shared one is a bucket of
+    both. A node that shares less than that with all other groups together gets none.
+    """
     labelled = apply_sliced(
         lambda packed: [
             method.labelled_shingles(_unpack(words)).view(np.int64) for words in packed.to_pylist()
@@ -179,12 +190,15 @@ def _sharing_enough(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) ->
     )
     each = stage(nodes.join(texts, "node").select("node", "root", "length", labelled.alias("all")))
     each = each.selectExpr("node", "root", "length", "explode(all) AS shingle")
-    spread = each.groupBy("shingle").agg(F.expr("min(root) <> max(root) AS is_shared"))
-    return stage(
-        join_summary(each, spread.where("is_shared"), "shingle", "left_semi")
-        .groupBy("node", "length")
-        .count()
-        .where(F.col("count") >= F.floor(F.col("length") * method.threshold))
+    spread = each.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.expr("min(root) <> max(root) AS is_shared")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    return (
+        join_summary(each, spread.where("is_shared"), "shingle")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") >= F.ceil(F.round(F.col("length") * method.threshold, 6)))
+        .selectExpr("shingle AS bucket", "node", "root")
     )
 
 
