@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves get no row.
     """
     while True:
-        merged = map_sliced(edges.toDF("a", "b"), _merge, "node long, root long")
+        # Sorted, so that a task that is run again after a loss merges the same runs.
+        ordered = edges.toDF("a", "b").sortWithinPartitions("b", "a")
+        merged = map_sliced(ordered, _merge, "node long, root long")
         # A node has at most one root from each run of edges.
         nodes = stage(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
         hooked = nodes.selectExpr("node", "array_min(roots) AS parent", "explode(roots) AS root")
