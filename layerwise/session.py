@@ -40,7 +40,7 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     if "PYSPARK_GATEWAY_PORT" not in os.environ:
         builder = builder.config(map=LAUNCH_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_where_unset(spark, DEFAULT_SETTINGS | local_settings(spark))
+    set_where_unset(spark, DEFAULT_SETTINGS | local_settings(spark))
     return spark
 
 
@@ -67,7 +67,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     """
     with _lock:
         holders = _holders.setdefault(spark, Counter())
-        held = [key for key in settings if holders[key]] + _set_where_unset(spark, settings)
+        held = [key for key in settings if holders[key]] + set_where_unset(spark, settings)
         holders.update(held)
     try:
         yield
@@ -79,7 +79,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply for good those of the settings that the user has not chosen, and name them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
