@@ -1,7 +1,7 @@
 """Formatting conversations for training: turn order checked, turns marked, loss flags set.
 
-Formatting uses built-in functions only and never gathers a conversation: each turn needs just the
-role before it, so a long conversation is processed in blocks of turns by many tasks.
+Formatting uses built-in functions only and shuffles no text. The state machine sees just turn
+numbers and roles, in blocks of turns, so that many tasks share a long conversation.
 """
 
 import hashlib
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerwise.functions.sql import any_of, literal
-from layerwise.llm.runtime import map_rows
+from layerwise.llm.runtime import map_rows, stage
+from layerwise.operators.joins import measured_for_join
 
-# Turns are formatted in blocks of 2**BLOCK_BITS turn numbers.
+# Turns are checked in blocks of 2**BLOCK_BITS turn numbers.
 BLOCK_BITS = 10
 
 
@@ -73,6 +74,18 @@ class ChatTemplate:
         if self.opening.count("{role}") != 1 or not re.search(r"\{role}[^\w.*%+-]", self.opening):
             raise ValueError("The opening must hold {role} once, followed by a separator.")
 
+    def segments(self, role: str, text: str) -> str:
+        """SQL for the array of a turn's segments, each a `text` with its `loss` flag."""
+        before, after = map(literal, self.opening.split("{role}"))
+        trained = _among(role, self.trained_roles)
+        parts = [
+            (f"concat({before}, url_encode({role}), {after})", "false"),
+            (self.escape(text), trained),
+            (literal(self.closing), trained if self.train_on_closing else "false"),
+        ]
+        structs = (f"struct({text} AS text, {loss} AS loss)" for text, loss in parts)
+        return f"array({', '.join(structs)})"
+
     def escape(self, text: str) -> str:
         """SQL for a text with its control strings defused."""
         for control in self.controls:
@@ -93,36 +106,46 @@ class ChatTemplate:
         return re.compile(f"{before}(.*?){after}(.*?){re.escape(self.closing)}", re.DOTALL)
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into text segments with `loss` flags.
+@dataclass(frozen=True)
+class FormattedChats:
+    """All `turns` with their `segments`, and the `violations` of the turn order among them."""
+
+    template: ChatTemplate
+    turns: DataFrame
+    violations: DataFrame
+
+    def valid_turns(self) -> DataFrame:
+        """The turns of the conversations that the state machine accepts."""
+        faulty = measured_for_join(stage(self.violations.selectExpr("conv_id AS id").distinct()))
+        return self.turns.join(faulty, F.expr("conv_id <=> id"), "left_anti")
+
 
-    Each turn has its `position` from 0 and gives three segments, numbered by `part`: its opening,
-    its escaped text and its closing. `violation` names a breach of the turn order at that turn;
-    nothing is dropped for it, and the machine goes on from that turn's role.
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> FormattedChats:
+    """Check rows of `conv_id`, `turn`, `role` and `text`, and replace each text by `segments`.
+
+    These are the turn's opening, its escaped text and its closing, each with a `loss` flag. A
+    `violation` is listed with its `conv_id` and `position` from 0; the machine then goes on from
+    that turn's role.
 
     Null texts and roles are empty, and a role is URL-encoded so that it cannot break its marker.
     Null turn numbers come last, equal ones go by role and then text, and repeated rows all stay.
     Rows with a null `conv_id` are one conversation. Long texts stay whole, other columns are
     ignored, and no turns give no segments.
     """
-    before, after = map(literal, template.opening.split("{role}"))
-    trained = _among("role", template.trained_roles)
-    parts = [
-        (f"concat({before}, url_encode(role), {after})", "false"),
-        (template.escape("text"), trained),
-        (literal(template.closing), trained if template.train_on_closing else "false"),
-    ]
-    segments = ", ".join(f"{index}, {text}, {loss}" for index, (text, loss) in enumerate(parts))
-    return _in_order(turns).selectExpr(
-        "conv_id",
-        "position",
-        "role",
-        f"stack({len(parts)}, {segments}) AS (part, text, loss)",
-        f"{template.order.violation('state', 'role', 'is_last')} AS violation",
+    turns = turns.selectExpr(
+        "conv_id", "turn", "nvl(role, '') AS role", "make_valid_utf8(nvl(text, '')) AS text"
+    )
+    violation = template.order.violation("state", "role", "is_last")
+    steps = _steps(turns).selectExpr("conv_id", "position", f"{violation} AS violation")
+    segments = f"{template.segments('role', 'text')} AS segments"
+    return FormattedChats(
+        template,
+        turns.selectExpr("conv_id", "turn", "role", segments),
+        steps.dropna(subset="violation"),
     )
 
 
-def audit_chats(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit_chats(chats: FormattedChats) -> DataFrame:
     """Read each conversation back from its formatted text alone, and digest what is found.
 
     `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`. `loss_chars`
@@ -130,14 +153,13 @@ def audit_chats(segments: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     characters, and `violation` is the first breach of the turn order. A digest is sequential, so a
     conversation streams through one task, which holds a turn of it at a time.
     """
-    pattern = template.turn_pattern()
+    template, pattern = chats.template, chats.template.turn_pattern()
 
     def audit(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, own in groupby(rows, itemgetter(0)):
             turns, loss = hashlib.sha256(), hashlib.sha256()
-            unread, first_violation, turn_count, loss_chars, all_chars = "", None, 0, 0, 0
-            for _, text, is_trained, violation in own:
-                first_violation = first_violation or violation
+            unread, turn_count, loss_chars, all_chars = "", 0, 0, 0
+            for _, text, is_trained in own:
                 all_chars += len(text)
                 if is_trained:
                     loss.update((plain := template.unescape(text)).encode())
@@ -147,27 +169,25 @@ def audit_chats(segments: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                     role, said = unquote_plus(turn[1]), template.unescape(turn[2])
                     turns.update(f"{role}\n{said}\n".encode())
                     turn_count, unread = turn_count + 1, unread[turn.end() :]
-            figures = turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), all_chars
-            yield conv_id, *figures, first_violation
+            yield conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), all_chars
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position", "part")
-    return map_rows(
-        ordered.select("conv_id", "text", "loss", "violation"),
+    in_order = ["conv_id", F.asc_nulls_last("turn"), "role", "segments"]
+    ordered = chats.turns.repartition("conv_id").sortWithinPartitions(in_order)
+    digests = map_rows(
+        ordered.select("conv_id", F.inline("segments")),
         audit,
-        f"""conv_id {dict(segments.dtypes)["conv_id"]}, n_turns long, turns_sha256 string,
-        loss_chars long, loss_sha256 string, formatted_chars long, violation string""",
+        f"""conv_id {dict(ordered.dtypes)["conv_id"]}, n_turns long, turns_sha256 string,
+        loss_chars long, loss_sha256 string, formatted_chars long""",
     )
+    first = F.min_by("violation", "position").alias("violation")
+    faulty = chats.violations.groupBy(F.col("conv_id").alias("id")).agg(first)
+    return digests.join(faulty, F.expr("conv_id <=> id"), "left").drop("id")
 
 
-def _in_order(turns: DataFrame) -> DataFrame:
+def _steps(turns: DataFrame) -> DataFrame:
     """Add each turn's `position`, the machine's `state` before it, and whether it `is_last`."""
-    turns = turns.selectExpr(
-        "conv_id",
-        "turn",
-        "coalesce(role, '') AS role",
-        "make_valid_utf8(coalesce(text, '')) AS text",
-        f"struct(conv_id, turn IS NULL, shiftright(turn, {BLOCK_BITS})) AS block",
-    )
+    block = f"struct(conv_id, turn IS NULL, shiftright(turn, {BLOCK_BITS})) AS block"
+    turns = turns.selectExpr("conv_id", "turn", "role", block)
     conversation = Window.partitionBy("block.conv_id")
     in_conversation = conversation.orderBy("block")
     blocks = (
@@ -180,7 +200,7 @@ def _in_order(turns: DataFrame) -> DataFrame:
             F.sum("size").over(conversation).alias("total"),
         )
     )
-    in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
+    in_block = Window.partitionBy("block").orderBy("turn", "role")
     return (
         turns.withColumns(
             {"rank": F.row_number().over(in_block), "previous": F.lag("role").over(in_block)}

@@ -16,21 +16,33 @@ def turns(spark, rows):
     return table.selectExpr("*", "1 AS block", "2 AS position", "3 AS state", "4 AS loss")
 
 
+def segments_of(chats):
+    return [tuple(part) for row in chats.turns.orderBy("turn").collect() for part in row.segments]
+
+
 def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
 def test_only_the_assistants_texts_are_under_the_loss(spark, capsys):
-    segments = format_chats(turns(spark, [(1, 9, "assistant", "<|im_end|>"), (1, 2, "user", "a")]))
-    assert rows_of(segments, "position", "part", "text", "loss") == [
-        (0, 0, "<|im_start|>user\n", False),
-        (0, 1, "a", False),
-        (0, 2, "<|im_end|>\n", False),
-        (1, 0, "<|im_start|>assistant\n", False),
-        (1, 1, "<\\|im_end|>", True),
-        (1, 2, "<|im_end|>\n", False),
+    chats = format_chats(turns(spark, [(1, 9, "assistant", "<|im_end|>"), (1, 2, "user", "a")]))
+    assert segments_of(chats) == [
+        ("<|im_start|>user\n", False),
+        ("a", False),
+        ("<|im_end|>\n", False),
+        ("<|im_start|>assistant\n", False),
+        ("<\\|im_end|>", True),
+        ("<|im_end|>\n", False),
     ]
-    assert "Python" not in physical_plan(segments, capsys)
+    assert "Exchange" not in physical_plan(chats.turns, capsys)
+
+
+def test_only_accepted_conversations_have_valid_turns(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (None, 0, "user", "c")]
+    chats = format_chats(turns(spark, [*rows, (2, 5, "assistant", "d"), (2, 7, "user", "e")]))
+    expected = [(None, 0, "unfinished"), (2, 0, "out_of_order"), (2, 1, "unfinished")]
+    assert rows_of(chats.violations) == expected
+    assert rows_of(chats.valid_turns(), "conv_id", "turn") == [(1, 0), (1, 1)]
 
 
 @pytest.mark.parametrize("block_bits", [0, 1, chat.BLOCK_BITS])
@@ -79,8 +91,8 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
 
 def test_another_template_may_train_on_the_end_of_a_turn(spark):
     template = ChatTemplate("[R]{role}: ", "[E]", ("[R]", "[E]"), ("bot",), train_on_closing=True)
-    segments = format_chats(turns(spark, [(1, 0, "me", "[E]"), (1, 1, "bot", "ok")]), template)
-    ordered = [row[2:] for row in rows_of(segments, "position", "part", "text", "loss")]
+    chats = format_chats(turns(spark, [(1, 0, "me", "[E]"), (1, 1, "bot", "ok")]), template)
+    ordered = segments_of(chats)
     assert "".join(text for text, _ in ordered) == "[R]me: [\\E][E][R]bot: ok[E]"
     assert "".join(text for text, loss in ordered if loss) == "ok[E]"
 
