@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -82,31 +83,37 @@ def train_language_model(
     row the model knows no language. The model takes 4 bytes per language and bucket whatever the
     corpus size; more than `max_languages` labels raise `ValueError`.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
+    labels = sorted(lang for (lang,) in labelled.select("lang").distinct().take(max_languages + 1))
+    if len(labels) > max_languages:
         raise ValueError(f"The corpus has more than {max_languages} language labels.")
-    languages, width = sorted(sizes), 2**ngrams.bits
+    # The last column, that of the spare bucket, counts documents instead.
+    shape = len(labels), 2**ngrams.bits + 1
 
     def count_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        seen = np.zeros((len(languages), width + 1), np.int64)
+        seen, sizes = np.zeros(shape, np.int64), np.zeros(len(labels), np.int64)
         for part in parts:
-            for language in part["lang"].unique():
-                texts = strings_of(part["text"].filter(pc.equal(part["lang"], language)))
+            for label in part["lang"].unique():
+                texts = strings_of(part["text"].filter(pc.equal(part["lang"], label)))
+                sizes[index := labels.index(label.as_py())] += len(texts)
                 for buckets, _ in ngrams.of(texts):
-                    np.add.at(seen[languages.index(language.as_py())], buckets, 1)
-        for index, row in enumerate(seen):
-            buckets = np.flatnonzero(row[:width])
-            yield [index * width + buckets, row[buckets]]
+                    np.add.at(seen[index], buckets, 1)
+        seen[:, -1] = sizes
+        yield [cells := np.flatnonzero(seen), seen.flat[cells]]
 
-    cells = map_sliced(labelled, count_partition, "cell long, count long")
+    cells = map_sliced(labelled.dropna(), count_partition, "cell long, count long")
     totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.full((len(languages), width), smoothing)
-    counts.flat[totals["cell"].to_numpy()] += totals["count"].to_numpy()
-    log_probabilities = np.zeros((len(languages), width + 1), np.float32)
-    log_probabilities[:, :width] = np.log(counts / counts.sum(axis=1, keepdims=True))
-    log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(ngrams, languages, log_priors, log_probabilities)
+    counts = np.zeros(shape)
+    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+    is_learned = counts[:, -1] > 0
+    sizes, counts = counts[is_learned, -1], counts[is_learned, :-1] + smoothing
+    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True), dtype=np.float32)
+    return LanguageModel(
+        ngrams,
+        list(compress(labels, is_learned)),
+        np.log(sizes / sizes.sum()),
+        np.pad(log_probabilities, ((0, 0), (0, 1))),
+    )
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
