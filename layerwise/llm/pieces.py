@@ -42,11 +42,26 @@ class Tokenizer:
             lambda lists: _null_like(lists, pa.array(model.value.decode(lists))), ids, "string"
         )
 
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """The `ids` of `encode`, and whether `decode` is `exact` on them, in one Python process."""
+        model = self._model
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = model.value.encode(strings_of(texts))
+            exact = pc.equal(pa.array(model.value.decode(ids)), texts).fill_null(True)
+            return pa.StructArray.from_arrays([_null_like(texts, ids), exact], ["ids", "exact"])
+
+        return apply_sliced(there_and_back, text, "struct<ids: array<int>, exact: boolean>")
+
 
 def add_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `token_ids` of each row's `text` and their number `n_tokens`; null for null."""
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.withColumn("n_tokens", F.array_size("token_ids"))
+    """Add each `text`'s `token_ids`, `n_tokens`, and whether its `round_trip` loses nothing.
+
+    A null text has null ids and loses nothing.
+    """
+    coded = tokenizer.encode_and_verify("text")
+    ids, exact = coded["ids"], coded["exact"]
+    return docs.withColumns({"token_ids": ids, "n_tokens": F.array_size(ids), "round_trip": exact})
 
 
 def _null_like(inputs: pa.Array, results: pa.Array) -> pa.Array:

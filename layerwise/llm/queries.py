@@ -4,7 +4,6 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from layerwise.llm.decontamination import flag_leaks
 from layerwise.llm.documents import group_report
@@ -95,5 +94,4 @@ def verified_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame
     """
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     tokenizer = Tokenizer(docs.sparkSession, path.read_bytes())
-    round_trip = tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip")
-    return add_tokens(docs, tokenizer).select("doc_id", "token_ids", "n_tokens", round_trip)
+    return add_tokens(docs, tokenizer).select("doc_id", "token_ids", "n_tokens", "round_trip")

@@ -13,6 +13,8 @@ from sentencepiece import SentencePieceProcessor
 
 from layerwise.llm import queries
 from layerwise.llm.piece_model import SPACE_MARK, PieceModel
+from layerwise.llm.pieces import Tokenizer, add_tokens
+from layerwise.llm.runtime import stage
 from tests.helpers import physical_plan, rows_of, run_sql
 from tests.llm.corpora import corpus, prose
 
@@ -82,7 +84,22 @@ def test_odd_rows_make_an_exact_round_trip(spark, bpe, capsys):
     assert found[:2] == [(None, None, None, True), (1, 0, [], True)]
     assert sorted(bpe[1].decode(row[2]) for row in found[2:]) == sorted(texts[1:])
     assert all(row[3] for row in found)
-    assert physical_plan(tokens, capsys).count(") ArrowEvalPython") == 2
+    assert physical_plan(tokens, capsys).count(") ArrowEvalPython") == 1
+
+
+def test_stored_ids_are_decoded_on_their_own(spark, bpe):
+    tokenizer = Tokenizer(spark, bpe[1].serialized_model_proto())
+    docs = corpus(spark, enumerate([None, "", " two  words\n😀"]))
+    stored = stage(docs.select("text", tokenizer.encode("text").alias("ids")))
+    assert all(a == b for a, b in stored.select("text", tokenizer.decode("ids")).collect())
+    foreign = spark.sql("SELECT array(1, 264, NULL, 99999, 2) AS ids")
+    assert foreign.select(tokenizer.decode("ids")).first()[0] == bpe[1].decode([264, 0, 0])
+
+
+def test_a_model_that_normalises_reports_what_it_loses(spark):
+    tokenizer = Tokenizer(spark, unigram_model({"a": -1.0, SPACE_MARK: -1.0}))
+    coded = add_tokens(corpus(spark, enumerate(["a a", "a  a", "b"])), tokenizer)
+    assert rows_of(coded, "doc_id", "round_trip") == [(0, True), (1, False), (2, False)]
 
 
 def test_a_whole_table_gets_the_librarys_ids(spark, sample_dir, bpe):
