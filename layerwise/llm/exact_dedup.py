@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from layerwise.llm.documents import DOCUMENT, DOCUMENT_TYPE, keep_winners, rows_of
 from layerwise.llm.perfect_hash import PerfectHash
-from layerwise.llm.runtime import ship_library, stage, staged_result
+from layerwise.llm.runtime import prepare_executors, stage, staged_result
 
 SHARD_KEYS = 4096
 
@@ -43,7 +43,7 @@ class History:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> Self:
         """Index the documents at `path`, or in the shared folder until the application ends."""
-        ship_library(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
         shard_count = max(ceil(docs.count() / SHARD_KEYS), 1)
         shards = (
             docs.selectExpr(DOCUMENT, _DIGEST)
@@ -64,7 +64,7 @@ class History:
 
     def look_up(self, groups: DataFrame, count: int) -> DataFrame:
         """Replace the `winner` of each known `digest`; there are at most `count`, all distinct."""
-        ship_library(groups.sparkSession)
+        prepare_executors(groups.sparkSession)
         # A delivery much larger than the history meets several copies of each shard.
         lanes = max(count // (self.shard_count * SHARD_KEYS), 1)
         probes = groups.selectExpr(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from layerwise.session import default_settings
+from layerwise.session import default_settings, set_where_unset
 from layerwise.sources.filesystem import write_file
 from layerwise.sources.scratch import scratch_folder, scratch_scope
 
@@ -32,6 +32,9 @@ _ROWS_PER_BATCH = 2048
 # A stored table no longer needs the shuffles that made it, so their disk space is freed at once.
 _STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The JVM and Python each hold several Arrow batches outside the heap, by default of 64 MB each.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -72,7 +75,7 @@ def apply_sliced(
     function: Callable[[pa.Array], pa.Array | list], column: Column | str, result_type: str
 ) -> Column:
     """Compute one result for each string or list of a column, a slice of them at a time."""
-    ship_library(SparkSession.active())
+    prepare_executors(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -88,7 +91,7 @@ def map_sliced(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], columns: str
 ) -> DataFrame:
     """Turn each partition, given in slices, into batches that are lists of their columns."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     schema = pa.schema(to_arrow_type(DataType.fromDDL(columns)))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +136,9 @@ def _sizes(values: pa.Array) -> np.ndarray:
     return sizes
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors once per application, so it need not be installed."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Ask for small batches, and send this library once, so that it need not be installed."""
+    set_where_unset(spark, _BATCH_SETTINGS)
     with _supplying:
         if spark.sparkContext in _supplied:
             return

@@ -40,7 +40,7 @@ def test_a_job_survives_losing_its_shuffles_and_leaves_only_its_result(spark, mo
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
-    runtime.ship_library(spark)
+    runtime.prepare_executors(spark)
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     docs = corpus(spark, enumerate([prose(0, 99), prose(1, 99), reworded(prose(0, 99), 50)]))
