@@ -116,12 +116,12 @@ class Segmenter:
         tables = self._outputs, self._links, self._lengths, self._scores
         outputs, links, lengths, scores = map(memoryview, tables)
         for place in range(at + 1, end + 1):
-            state = self._advance.one(state, points[place])
+            state = self._advance.one(state << _BITS | points[place])
             piece = outputs[state]
             while piece != _NO_PIECE and best[place] < self._perfect:
                 before = place - lengths[piece]
                 total = best[before] + scores[piece]
-                if total > best[place] and self._may_follow.one(last[before], piece):
+                if total > best[place] and self._may_follow.one(last[before] << _BITS | piece):
                     best[place], last[place] = total, piece
                 piece = links[piece]
 
@@ -135,7 +135,8 @@ class _Table:
     """Applies a function of two small integers to arrays, remembering results in a fixed space."""
 
     def __init__(self, function: Callable[[int, int], int]):
-        self.one = lru_cache(2 ** (_TABLE_BITS - 1))(function)
+        # Behind the table, whose entries displace each other, for the two integers packed in one.
+        self.one = lru_cache(2 ** (_TABLE_BITS - 1))(lambda pair: function(*divmod(pair, 2**_BITS)))
         self._entries = np.full(2**_TABLE_BITS, -1)
 
     def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
@@ -143,6 +144,6 @@ class _Table:
         slots = (keys * 0x2545F4914F6CDD1D >> 64 - _TABLE_BITS) & 2**_TABLE_BITS - 1
         results = self._entries.take(slots) ^ keys
         if len(missed := np.flatnonzero(results.view(np.uint64) >= 2**_BITS)):
-            results[missed] = [*map(self.one, firsts[missed].tolist(), seconds[missed].tolist())]
+            results[missed] = [*map(self.one, (keys[missed] >> _BITS).tolist())]
             self._entries[slots[missed]] = keys[missed] | results[missed]
         return results
