@@ -12,6 +12,8 @@ FRACTION_MESSAGE = "Not a whole number in integer column"
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?[0-9]++"
 _DECIMAL = rf"{_MANTISSA}(?:{_EXPONENT})?"
+# Whole files spell their integers as `150.0`. These fit 64 bits and need no decimal arithmetic.
+_PLAINLY_WHOLE = r"[0-9]{1,18}+(?:\.0*+)?"
 
 
 def _is_signed(text: str, body: str, padding: str = r"[ \t]*+") -> str:
@@ -64,9 +66,11 @@ def lenient_integer(text: str, fail_as: str | None = None) -> str:
     """
     # Zero is set apart because `0e99` does not fit a decimal.
     digits = f"IF(CAST({text} AS DOUBLE) = 0, '0', {text})"
+    before_point = f"substring_index({text}, '.', 1)"
     branches = [
         f"WHEN {_is_plain(text)} THEN CAST({text} AS BIGINT)",
-        f"WHEN NOT {_is_signed(text, _DECIMAL)} THEN NULL",
+        f"WHEN {_is_signed(text, _PLAINLY_WHOLE)} THEN CAST({before_point} AS BIGINT)",
+        f"WHEN {text} IS NULL OR NOT {_is_signed(text, _DECIMAL)} THEN NULL",
         f"WHEN {_is_whole(text)} THEN TRY_CAST(TRY_CAST({digits} AS DECIMAL(19, 0)) AS BIGINT)",
     ]
     if fail_as:

@@ -31,6 +31,7 @@ def test_integers_are_read_in_any_spelling_and_junk_is_null(spark):
     expected |= {"630e-1": 63, ".5e1": 5, "-0": 0, ".0": 0, "0e99": 0, "-7": -7}
     expected |= {str(value): value for value in (2**53 + 1, 2**63 - 1, -(2**63))}
     expected |= {f"{2**63 - 1}.0": 2**63 - 1, "0" * 60 + "7": 7, "0e-400": 0, "1200e-2": 12}
+    expected |= {"\t-63.00 ": -63, " +7\t": 7, "-0.0": 0, f"{'9' * 18}.0": 10**18 - 1}
     junk = [None, "", " ", ".", "-", "NaN", "inf", "1,5", "1d", "0x1p3", "1_0", "1e", "6 3", "63\n"]
     junk += ["\uff16\uff13", "\u0661", "1\u00a0", str(2**63), "1e19", "1e999999999999"]
     fractions = ["63.5", "1e-1", "63.00000000000000000001", "1e-400", "0.99999999999999999999e0"]
