@@ -6,11 +6,14 @@ ISMB 2019, and Myers, "A fast bit-vector algorithm for approximate string matchi
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from layerwise.llm.words import combine, mix, shingles
 
+# A long text is ranked for only a few sketches at a time, which keeps the ranks in the cache.
+_RANKS_AT_ONCE = 2**18
 _PARITY_BITS_PER_SHINGLE = 4
 _NARROWEST_BAND = 32
 _COLUMNS_PER_SHIFT = 256
@@ -37,14 +40,10 @@ class OrderMinHash:
         labelled = self.labelled_shingles(words)
         if not len(labelled):
             return np.empty(0, np.int64)
-        rows = np.arange(self.sketches)
-        salts = combine([np.full(self.sketches, self.seed + 1), rows.astype(np.uint64)])
-        ranks = np.multiply.outer(salts.astype(np.uint32) | 1, labelled.astype(np.uint32))
-        places = np.empty((min(self.sampled, len(labelled)), self.sketches), np.intp)
-        for least in places:
-            ranks.argmin(axis=1, out=least)
-            ranks[rows, least] = 2**32 - 1
-        return combine([salts, *labelled[np.sort(places, axis=0)]]).view(np.int64)
+        step = max(_RANKS_AT_ONCE // len(labelled), 1)
+        groups = (self._salts[first : first + step] for first in range(0, self.sketches, step))
+        places = np.hstack([self._least_places(labelled, salts) for salts in groups])
+        return combine([self._salts, *labelled[np.sort(places, axis=0)]]).view(np.int64)
 
     def labelled_shingles(self, words: np.ndarray) -> np.ndarray:
         """Each shingle's hash, altered by how often it occurred before, so that all differ."""
@@ -68,11 +67,12 @@ class OrderMinHash:
 
     def are_similar(self, words: np.ndarray, others: np.ndarray) -> bool:
         """Align two texts in a band, which is widened until it settles the question."""
-        a, b = (shingles(each, self.shingle_words).tolist() for each in (words, others))
+        a, b = (shingles(each, self.shingle_words) for each in (words, others))
         allowed = self.allowed_edits(max(len(a), len(b)))
         labelled = map(self.labelled_shingles, (words, others))
         # Every shingle of the longer text that the other lacks costs an edit.
         least = max(len(a), len(b)) - len(np.intersect1d(*labelled, assume_unique=True))
+        a, b = without_common_ends(a, b)
         while least <= allowed:
             band = min(max(2 * least, _NARROWEST_BAND), allowed)
             if banded_distance(a, b, band) <= allowed:
@@ -80,6 +80,30 @@ class OrderMinHash:
             least = band + 1
         return False
 
+    @cached_property
+    def _salts(self) -> np.ndarray:
+        numbers = np.arange(self.sketches, dtype=np.uint64)
+        return combine([np.full(self.sketches, self.seed + 1), numbers])
+
+    def _least_places(self, labelled: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Where the `sampled` shingles of least rank lie, with a column for each salt."""
+        ranks = np.multiply.outer(salts.astype(np.uint32) | 1, labelled.astype(np.uint32))
+        rows = np.arange(len(salts))
+        places = np.empty((min(self.sampled, len(labelled)), len(salts)), np.intp)
+        for least in places:
+            ranks.argmin(axis=1, out=least)
+            ranks[rows, least] = 2**32 - 1
+        return places
+
+
+def without_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    """Two sequences less their common start and end, which leaves their edit distance as it is."""
+    for _ in ("start", "end"):
+        shorter = min(len(a), len(b))
+        common = np.append(a[:shorter] != b[:shorter], True).argmax()
+        a, b = a[common:][::-1], b[common:][::-1]
+    return a.tolist(), b.tolist()
+
 
 def banded_distance(a: list[int], b: list[int], band: int) -> int:
     """The edit distance if it is at most `band`; otherwise a number that is not below it.

@@ -1,6 +1,7 @@
 """Near deduplication, compared with aligning all pairs in full."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from layerwise.llm import near_dedup, order_minhash
 from layerwise.llm.components import connected_components
 from layerwise.llm.documents import group_report
 from layerwise.llm.near_dedup import drop_near_copies, find_near_copies
-from layerwise.llm.order_minhash import OrderMinHash, banded_distance
+from layerwise.llm.order_minhash import OrderMinHash, banded_distance, without_common_ends
 from layerwise.llm.words import split_words
 from layerwise.sources.layers import small_table
 from tests.helpers import large_data_strategies, rows_of
@@ -61,6 +62,25 @@ def test_a_banded_alignment_is_exact_within_its_band(a, b, band):
     assert found == exact if exact <= band else found >= exact
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(0, 1)), st.lists(st.integers(0, 1)))
+def test_common_ends_cost_no_edit(a, b):
+    left, right = without_common_ends(np.array(a), np.array(b))
+    assert banded_distance(left, right, len(a) + len(b)) == edit_distance(a, b)
+    assert not (left and right) or (left[0] != right[0] and left[-1] != right[-1])
+
+
+def test_a_very_long_text_is_sketched_alike_in_little_memory(monkeypatch):
+    words = np.random.default_rng(0).integers(2**32, size=10**6, dtype=np.uint32)
+    tracemalloc.start()
+    buckets = OrderMinHash().buckets(words)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * len(words)
+    monkeypatch.setattr(order_minhash, "_RANKS_AT_ONCE", 2**30)
+    assert OrderMinHash().buckets(words).tolist() == buckets.tolist()
+
+
 def test_words_ignore_case_and_punctuation_and_split_ideographs():
     words = split_words(["", "Été, x1!", "été x1", "梦梦 a"])
     assert words.bounds.tolist() == [0, 0, 2, 4, 7]
