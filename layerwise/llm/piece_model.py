@@ -6,6 +6,7 @@ apart. The one path left is the model's own; see Berglund and van der Merwe, "Fo
 tokenization", NCMA 2023.
 """
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -24,7 +25,7 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _MODEL_TYPE, _SPACE_AS_SUFFIX = 1, 3, 3, 24
 _CHARACTER_MAP, _ADD_LEADING_SPACE, _SQUEEZE_SPACES = 2, 3, 4
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
 # How far an unknown character scores below the worst piece, and how its id is decoded.
@@ -38,7 +39,8 @@ _UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 class PieceModel:
     """A unigram or BPE model. Its ids are SentencePiece's own, except that U+2581 is not a space.
 
-    Models of other kinds, or with user-defined or unused pieces, raise `ValueError`.
+    A user-defined piece is always one token; of overlapping ones the first and then the longest
+    wins. Models of other kinds, or with unused pieces, raise `ValueError`.
     """
 
     def __init__(self, proto: bytes):
@@ -51,7 +53,7 @@ class PieceModel:
         if (
             trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
             or trainer.get(_SPACE_AS_SUFFIX)
-            or not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+            or not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE}
             or not set("".join(self._scores)) <= self._scores.keys()
         ):
             raise ValueError("Only unigram and BPE models of ordinary pieces are supported.")
@@ -67,7 +69,8 @@ class PieceModel:
         texts = list(map(self._normalise, texts))
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         bounds = np.cumsum([0, *map(len, texts)])
-        ids, places = self._segmenter.segment(points, bounds)
+        cuts = np.array([*bounds, *self._user_piece_edges(texts, bounds)])
+        ids, places = self._segmenter.segment(points, cuts)
 
         is_unknown, counts = ids == self._unknown, np.ones(len(ids), int)
         unknown = places[is_unknown]
@@ -92,12 +95,15 @@ class PieceModel:
         return [text.removeprefix(self._leading_space) for text in texts]
 
     def _index(self, pieces: list[str], kinds: list[int]) -> None:
-        self._texts, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
+        self._texts, self._scores, self._byte_ids, self._user_ids, surfaces = {}, {}, {}, {}, []
         for piece_id, (piece, kind) in enumerate(zip(pieces, kinds)):
             if kind == _NORMAL:
                 self._texts[piece_id] = text = piece.replace(SPACE_MARK, " ")
                 self._scores[text] = self._library.get_score(piece_id)
                 surfaces.append(text.encode())
+            elif kind == _USER_DEFINED:
+                self._user_ids[text := piece.replace(SPACE_MARK, " ")] = piece_id
+                surfaces.append(text.encode())
             elif kind == _BYTE:
                 surfaces.append(bytes.fromhex(piece[3:5]))
                 self._byte_ids[surfaces[-1][0]] = piece_id
@@ -109,9 +115,18 @@ class PieceModel:
     def _segmenter(self) -> Segmenter:
         scores = np.full(len(self._surfaces), min(self._scores.values()) - _UNKNOWN_PENALTY, "f4")
         scores[list(self._texts)] = [self._scores[text] for text in self._texts.values()]
-        pieces = {text: piece_id for piece_id, text in self._texts.items()}
+        scores[list(self._user_ids.values())] = 0
+        pieces = {text: piece_id for piece_id, text in self._texts.items()} | self._user_ids
         return Segmenter(pieces, scores, self._unknown, self._stay_apart if self._is_bpe else None)
 
+    def _user_piece_edges(self, texts: list[str], starts: np.ndarray) -> Iterator[int]:
+        """Cut off at both ends, a user-defined piece is the best path through its own text."""
+        if self._user_ids:
+            longest_first = sorted(self._user_ids, key=len, reverse=True)
+            pattern = re.compile("|".join(map(re.escape, longest_first)))
+            for text, start in zip(texts, starts):
+                yield from (start + at for found in pattern.finditer(text) for at in found.span())
+
     def _normalise(self, text: str) -> str:
         if self._rewrites:
             return self._library.normalize(text).replace(SPACE_MARK, " ")
@@ -119,7 +134,7 @@ class PieceModel:
 
     def _stay_apart(self, *ids: int) -> bool:
         """Whether merging the characters of some pieces, best rank first, gives just these."""
-        pieces = [self._texts[each] for each in ids if each != self._unknown]
+        pieces = [self._texts[each] for each in ids if each in self._texts]
         symbols, score = list("".join(pieces)), self._scores.get
         scores = [score(left + right, -inf) for left, right in pairwise(symbols)]
         while scores and (top := max(scores)) > -inf:

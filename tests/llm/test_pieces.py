@@ -27,7 +27,7 @@ def bpe():
     return PieceModel(proto), SentencePieceProcessor(model_proto=proto)
 
 
-def unigram_model(scores: dict[str, float], kind: int = 1, normaliser: bytes = b"") -> bytes:
+def model_file(scores: dict[str, float], *, user_defined=(), unused=(), is_bpe=False) -> bytes:
     """The file of a model that is made up for the tests."""
 
     def field(number, content):
@@ -36,8 +36,9 @@ def unigram_model(scores: dict[str, float], kind: int = 1, normaliser: bytes = b
     def piece(text, score, kind):
         return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
-    pieces = b"".join(piece(text, score, kind) for text, score in scores.items())
-    return piece("<unk>", 0, 2) + pieces + field(3, normaliser)
+    pieces = [piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())]
+    pieces += [piece(text, 0, 4) for text in user_defined] + [piece(text, 0, 5) for text in unused]
+    return b"".join(pieces) + field(2, bytes([0x18, 2 if is_bpe else 1])) + field(3, b"")
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
@@ -55,7 +56,7 @@ def test_a_unigram_model_gives_the_best_segmentation(letters):
     draw = random.Random(letters)
     pieces = ["".join(draw.choices(letters, k=draw.randint(2, 5))) for _ in range(30)]
     scores = {piece: -draw.uniform(1, 9) for piece in ["a", "b", SPACE_MARK, *pieces]}
-    proto = unigram_model(scores)
+    proto = model_file(scores)
     model, library = PieceModel(proto), SentencePieceProcessor(model_proto=proto)
 
     @cache
@@ -72,9 +73,22 @@ def test_a_unigram_model_gives_the_best_segmentation(letters):
     assert model.encode(["a??b ?", "?"]).to_pylist() == library.encode(["a??b ?", "?"])
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
+@pytest.mark.parametrize("is_bpe", [False, True])
+def test_user_defined_pieces_stay_whole(is_bpe):
+    pieces = ["a<", "ab", ">a", "ba", f"{SPACE_MARK}a", "aba", "a", "b", "<", ">", SPACE_MARK]
+    scores = {piece: -(rank**0.5) for rank, piece in enumerate(pieces, start=2)}
+    proto = model_file(scores, user_defined=["<a>", "<a>b", "<x>", "#"], is_bpe=is_bpe)
+    model, library = PieceModel(proto), SentencePieceProcessor(model_proto=proto)
+    draw, parts = random.Random(0), ["a", "b", " a", "<", ">", "<a>", "<x>", "#"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))).strip() for _ in range(500)]
+    assert model.encode(texts).to_pylist() == library.encode(texts)
+    assert [model.encode([text])[0].as_py() for text in texts] == library.encode(texts)
+    assert model.decode(model.encode(texts)) == texts
+
+
+def test_a_model_with_unused_pieces_is_refused():
     with pytest.raises(ValueError, match="ordinary pieces"):
-        PieceModel(unigram_model({"a": -1.0}) + unigram_model({"<x>": 0.0}, kind=4)[16:])
+        PieceModel(model_file({"a": -1.0}, unused=["<x>"]))
 
 
 def test_odd_rows_make_an_exact_round_trip(spark, bpe, capsys):
@@ -97,7 +111,7 @@ def test_stored_ids_are_decoded_on_their_own(spark, bpe):
 
 
 def test_a_model_that_normalises_reports_what_it_loses(spark):
-    tokenizer = Tokenizer(spark, unigram_model({"a": -1.0, SPACE_MARK: -1.0}))
+    tokenizer = Tokenizer(spark, model_file({"a": -1.0, SPACE_MARK: -1.0}))
     coded = add_tokens(corpus(spark, enumerate(["a a", "a  a", "b"])), tokenizer)
     assert rows_of(coded, "doc_id", "round_trip") == [(0, True), (1, False), (2, False)]
 
