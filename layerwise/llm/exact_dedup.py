@@ -43,18 +43,7 @@ class History:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> Self:
         """Index the documents at `path`, or in the shared folder until the application ends."""
-        prepare_executors(docs.sparkSession)
-        shard_count = max(ceil(docs.count() / SHARD_KEYS), 1)
-        shards = (
-            docs.selectExpr(DOCUMENT, _DIGEST)
-            .groupBy("digest")
-            .agg(F.min("document").alias("winner"))
-            .withColumn("shard", F.pmod(F.xxhash64("digest"), shard_count))
-            .groupBy("shard")
-            .applyInArrow(_build_shard, _SHARD_COLUMNS)
-            .withColumn("shard_count", F.lit(shard_count))
-        )
-        return cls(docs, stage(shards, path), shard_count)
+        return cls(docs, *_store_index(_winners_by_digest(docs), docs.count(), path))
 
     @classmethod
     def load(cls, docs: DataFrame, path: str) -> Self:
@@ -62,6 +51,22 @@ class History:
         shards = docs.sparkSession.read.parquet(path)
         return cls(docs, shards, shards.agg(F.max("shard_count")).first()[0] or 1)
 
+    def extended(self, docs: DataFrame, path: str | None = None) -> Self:
+        """A new index of this history and a delivery; earlier winners stay, whatever the ids.
+
+        Only the delivery's texts are read: the earlier digests are taken from their slots.
+        """
+        known = self.shards.selectExpr("digests", "posexplode(winners) AS (slot, winner)")
+        digest = f"substring(digests, slot * {_DIGEST_BYTES} + 1, {_DIGEST_BYTES}) AS digest"
+        winners = (
+            known.selectExpr(digest, "winner", "false AS is_new")
+            .union(_winners_by_digest(docs).selectExpr("*", "true AS is_new"))
+            .groupBy("digest")
+            .agg(F.min_by("winner", "is_new").alias("winner"))
+        )
+        count = (self.shards.agg(F.sum(F.size("winners"))).first()[0] or 0) + docs.count()
+        return type(self)(_texts_of(self.docs, docs), *_store_index(winners, count, path))
+
     def look_up(self, groups: DataFrame, count: int) -> DataFrame:
         """Replace the `winner` of each known `digest`; there are at most `count`, all distinct."""
         prepare_executors(groups.sparkSession)
@@ -114,6 +119,28 @@ def drop_copies(docs: DataFrame, history: History) -> DataFrame:
     return keep_winners(docs, find_copies(docs, history))
 
 
+def _texts_of(docs: DataFrame, others: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").union(others.select("doc_id", "text"))
+
+
+def _winners_by_digest(docs: DataFrame) -> DataFrame:
+    digests = docs.selectExpr(DOCUMENT, _DIGEST)
+    return digests.groupBy("digest").agg(F.min("document").alias("winner"))
+
+
+def _store_index(winners: DataFrame, count: int, path: str | None) -> tuple[DataFrame, int]:
+    """The shards for at most `count` distinct digests with their winners, and how many they are."""
+    prepare_executors(winners.sparkSession)
+    shard_count = max(ceil(count / SHARD_KEYS), 1)
+    shards = (
+        winners.withColumn("shard", F.pmod(F.xxhash64("digest"), shard_count))
+        .groupBy("shard")
+        .applyInArrow(_build_shard, _SHARD_COLUMNS)
+        .withColumn("shard_count", F.lit(shard_count))
+    )
+    return stage(shards, path), shard_count
+
+
 def _elect(members: DataFrame, key: str) -> DataFrame:
     return members.groupBy(key).agg(
         F.min("document").alias("winner"), F.sum("copies").alias("group_size")
@@ -124,7 +151,7 @@ def _unlike_their_winners(proposed: DataFrame, docs: DataFrame, history: History
     """The byte check. It fails where digests collide, or the history has lost a winner's text."""
     repeats = proposed.where("document <> winner")
     needed = repeats.selectExpr("explode(array(document, winner)) AS document").distinct()
-    corpus = docs.select("doc_id", "text").union(history.docs.select("doc_id", "text"))
+    corpus = _texts_of(docs, history.docs)
     texts = stage(rows_of(corpus, needed).selectExpr(DOCUMENT, f"{_NORMALISED} AS text"))
     winners = texts.withColumnRenamed("document", "winner")
     return repeats.join(texts, "document").join(winners, ["winner", "text"], "left_anti")

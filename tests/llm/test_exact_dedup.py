@@ -61,6 +61,19 @@ def test_a_stored_history_wins_over_a_later_delivery(spark, tmp_path):
     assert rows_of(group_report(found), "doc_id", "keep_id") == [(1, 50), (2, 2), (3, 2)]
 
 
+def test_a_history_grows_without_reading_its_texts_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SHARD_KEYS", 4)
+    earlier = corpus(spark, [(100 + n, f"text {n}") for n in range(20)])
+    delivery = corpus(spark, [*((n, f"text {n}") for n in range(10, 30)), (None, None)])
+    History.build(earlier, f"{tmp_path}/first")
+    unreadable = earlier.selectExpr("doc_id", "STRING(raise_error('read again')) AS text")
+    History.load(unreadable, f"{tmp_path}/first").extended(delivery, f"{tmp_path}/second")
+    history = History.load(earlier.union(delivery), f"{tmp_path}/second")
+    later = corpus(spark, [*((200 + n, f"text {n}") for n in range(31)), (300, "")])
+    found = rows_of(group_report(find_copies(later, history)), "doc_id", "keep_id")
+    assert [keep_id for _, keep_id in found] == [*range(100, 120), *range(20, 30), 230, None]
+
+
 def test_colliding_digests_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_DIGEST", "unhex(sha2(left(text, 1), 256)) AS digest")
     docs = corpus(spark, enumerate(["aa", "ab", "aa", "ab", "ba", "bb", "bb"]))
@@ -74,3 +87,4 @@ def test_either_corpus_may_be_empty(spark):
     history = older_half(nothing)
     assert drop_copies(nothing, history).count() == 0
     assert rows_of(drop_copies(docs, history), "doc_id") == [(1,)]
+    assert drop_copies(corpus(spark, [(0, "a")]), history.extended(docs)).count() == 0
