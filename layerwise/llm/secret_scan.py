@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise, product
 from math import log2
 
@@ -28,10 +29,13 @@ RULES = {
     "aws_access_key": r"(A[KS]IA[A-Z0-9]{16})\b",
     "github_token": r"(gh[pousr]_[A-Za-z0-9]{30,})",
     "slack_token": r"(xox[abprs]-[A-Za-z0-9-]{10,})",
-    "web_token": r"\b(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})",
+    "web_token": r"(?:^|[^\w-])(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})",
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
     "bearer_token": r"Bearer ([\w.~+/-]{12,}=*)",
-    "assignment": r"""(?i:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?([^\s"',;]{6,})""",
+    "assignment": (
+        r"(?i:password|passwd|pwd|secret|token|key)"
+        r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"',;]{6,})"""
+    ),
     "opaque_string": r"([\w+/-]{20,}=*)",
 }
 
@@ -147,20 +151,35 @@ def describe_value(value: str, dictionary: frozenset[str]) -> list[float]:
     kinds = [1 * c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in value]
     transitions = Counter(pairwise(kinds))
     strides = Counter(ord(b) - ord(a) for a, b in pairwise(value))
-    lower, covered = value.lower(), set()
-    for start, size in product(range(len(value)), range(_SHORTEST_WORD, _LONGEST_WORD + 1)):
-        if start + size <= len(value) and lower[start : start + size] in dictionary:
-            covered.update(range(start, start + size))
     return [
         len(value),
         -sum(count / length * log2(count / length) for count in Counter(value).values()),
-        len(covered) / length,
+        _covered(value.lower(), dictionary) / length,
         strides[0] / steps,
         strides[1] / steps,
         *(transitions[pair] / steps for pair in product(range(4), repeat=2)),
     ]
 
 
+def _covered(text: str, dictionary: frozenset[str]) -> int:
+    """How many characters of a text lie in some word of the dictionary."""
+    words, covered = _by_first_letters(dictionary), bytearray(len(text))
+    for start in range(len(text)):
+        for word in words.get(text[start : start + _SHORTEST_WORD], ()):
+            if text.startswith(word, start):
+                covered[start : start + len(word)] = b"\1" * len(word)
+    return covered.count(1)
+
+
+@lru_cache(maxsize=1)
+def _by_first_letters(dictionary: frozenset[str]) -> dict[str, list[str]]:
+    words = {}
+    for word in dictionary:
+        if _SHORTEST_WORD <= len(word) <= _LONGEST_WORD:
+            words.setdefault(word[:_SHORTEST_WORD], []).append(word)
+    return words
+
+
 def _matches(texts: pa.Array) -> Iterator[tuple]:
     """Arrow's linear-time matcher picks the few texts in which a rule's matches are then listed."""
     claimed = {}

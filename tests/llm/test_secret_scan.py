@@ -53,6 +53,9 @@ def test_each_shape_is_found_once_at_its_place(spark):
         ("url_password", "db://me:", "hunter22", "@host"),
         ("bearer_token", "Bearer ", "abc.DEF.123456", ""),
         ("assignment", '"DB_Password": "', "pä$$w0rd", '",'),
+        ("assignment", "passwd   =\t", "aligned", ""),
+        ("assignment", 'apiKey := "', "declared", '"'),
+        ("assignment", "'secret' => '", "mapped", "',"),
         ("opaque_string", "", "0a" * 20, ""),
     ]
     text = " 😀 ".join(["an_ordinary_but_very_long_word", *("".join(s[1:]) for s in secrets)])
@@ -63,11 +66,19 @@ def test_each_shape_is_found_once_at_its_place(spark):
     ]
 
 
+def test_a_long_run_of_false_starts_is_searched_once(spark):
+    token = "eyJabcdefgh.abcdefghi1.abcdefghi2"
+    found = find_candidates(corpus(spark, [(1, f"{token} {'eyJ-' * 250_000} {token}", "a")], PATH))
+    assert rows_of(found, "rule", "value") == [("web_token", token)] * 2
+
+
 def test_a_value_is_described_by_its_characters_and_words():
-    length, entropy, coverage, repeats, runs, *transitions = describe_value("Key1", {"key"})
+    words = frozenset(["key", "keyword", "words", "my"])
+    length, entropy, coverage, repeats, runs, *transitions = describe_value("Key1", words)
     assert (length, entropy, coverage, repeats, runs) == (4, 2, 0.75, 0, 0)
     assert sorted(transitions) == [0] * 13 + [1 / 3] * 3
-    assert set(describe_value("", set())) == {0}
+    assert describe_value("myKeywords", words)[2] == 0.8
+    assert set(describe_value("", frozenset())) == {0}
 
 
 def test_held_out_findings_are_judged_rightly(spark, model):
