@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from layerwise.functions.sql import array_of
 from layerwise.llm.runtime import stage
+from layerwise.operators.joins import prefilter
 
 # The headers that a 304 response may update; all others describe the stored payload or one hop.
 PERMITTED_HEADERS = (
@@ -56,14 +57,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             )
         )
     )
+    latest = stage(_latest_earlier(captures).dropna(subset="capture"))
     revisits = (
         captures.where("revisit IS NOT NULL")
         .drop("capture")
-        .join(stage(_latest_earlier(captures)), ["canonical_url", "captured_at"], "left")
+        .join(latest, ["canonical_url", "captured_at"], "left")
     )
-    originals = records.where(_IS_FULL).selectExpr(
-        f"{_CAPTURE} AS capture", f"{_DETAILS} AS original", "payload"
+    # Spark would push the filter below through a projection, and so parse each record again.
+    responses = records.where(_IS_FULL).selectExpr(
+        f"inline(array(struct({_CAPTURE} AS capture, {_DETAILS} AS original, payload)))"
     )
+    # While revisits are few, the payloads that none of them stands for are not shuffled.
+    originals = prefilter(responses, latest, ["capture"])
     if captures.dropna(subset="capture").groupBy("capture").count().where("count > 1").count():
         originals = stage(originals.dropDuplicates(["capture"]))
 

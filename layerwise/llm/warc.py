@@ -5,8 +5,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from layerwise.llm.runtime import map_sliced
+from layerwise.llm.runtime import map_sliced, stage
+from layerwise.operators.joins import measured_for_join
 
 _START = b"WARC/1."
 _BORDER = b"\r\n\r\n" + _START
@@ -14,11 +16,30 @@ _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECAS
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed records of plain or gzipped WARC files, streamed; plain files are also split."""
+    """The parsed records of plain or gzipped WARC files, streamed; plain files are also split.
+
+    A payload may itself hold what looks like a border of records, and a split may start there.
+    So split files are searched for such payloads first, and those with one are read in order.
+    """
     chunks = spark.read.text(path, lineSep=_BORDER.decode()).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split", "BINARY(value)"
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length < _metadata.file_size AS is_split",
+        "BINARY(value) AS record",
     )
-    return parse_records(map_sliced(chunks, _whole_records, "record binary"))
+    searched = _with_block(chunks.where("NOT endswith(file, '.gz') AND is_split"))
+    nested = stage(searched.where("length(block) < size").select("file").distinct())
+    records = _join_chunks(chunks)
+    if not nested.isEmpty():
+        nested = measured_for_join(nested)
+        in_order = (
+            chunks.withColumn("place", F.monotonically_increasing_id())
+            .join(nested, "file", "left_semi")
+            .repartition("file")
+            .sortWithinPartitions("file", "split", "place")
+        )
+        records = records.join(nested, "file", "left_anti").union(_join_chunks(in_order))
+    return parse_records(records)
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -29,9 +50,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     garbles is null. Header names are in lower case, and the payload is the stored bytes.
     """
     return (
-        raw.selectExpr("record", f"{_head('record')} AS head")
-        .selectExpr("*", f"try_cast({_field('Content-Length')} AS INT) AS size")
-        .selectExpr("head", "size", "substring(record, octet_length(head) + 5, size) AS block")
+        _with_block(raw.select("record"))
         .selectExpr("*", f"IF(startswith(block, BINARY('HTTP/')), {_head('block')}, NULL) AS http")
         .selectExpr(
             f"{_field('WARC-Record-ID')} AS record_id",
@@ -62,21 +81,36 @@ def _field(name: str) -> str:
     return rf"get(regexp_extract_all(head, r'\n(?i){name}:[ \t]*([^\r]*[^\s])'), 0)"
 
 
+def _with_block(raw: DataFrame) -> DataFrame:
+    """Add each `record`'s `head`, the `size` that it declares, and what it has of that `block`."""
+    return (
+        raw.selectExpr("*", f"{_head('record')} AS head")
+        .selectExpr("*", f"try_cast({_field('Content-Length')} AS INT) AS size")
+        .selectExpr("*", "substring(record, octet_length(head) + 5, size) AS block")
+    )
+
+
+def _join_chunks(chunks: DataFrame) -> DataFrame:
+    return map_sliced(chunks.select("file", "record"), _whole_records, "file string, record binary")
+
+
 def _whole_records(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Join again the chunks of a record whose own content looks like the border of records."""
-    pieces, missing, open_split = [], 0, None
+    pieces, missing, open_file = [], 0, None
     for part in parts:
-        records = []
-        for split, chunk in zip(*part.to_pydict().values()):
-            if missing > 0 and split == open_split:
+        files, records = [], []
+        for file, chunk in zip(*part.to_pydict().values()):
+            if missing > 0 and file == open_file:
                 pieces.append(chunk)
                 missing -= len(_BORDER) + len(chunk)
                 continue
             if pieces:
+                files.append(open_file)
                 records.append(_BORDER.join(pieces))
-            head, _, block = chunk.partition(b"\r\n\r\n")
+            head = chunk.partition(b"\r\n\r\n")[0]
             declared = _CONTENT_LENGTH.search(head)
-            missing = int(declared[1]) - len(block) if declared else 0
-            pieces, open_split = [_START + chunk.removeprefix(_START)], split
-        yield [records]
-    yield [[_BORDER.join(pieces)] if pieces else []]
+            missing = len(head) + 4 + int(declared[1]) - len(chunk) if declared else 0
+            pieces, open_file = [_START + chunk.removeprefix(_START)], file
+        yield [files, records]
+    if pieces:
+        yield [[open_file], [_BORDER.join(pieces)]]

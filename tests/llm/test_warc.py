@@ -2,13 +2,14 @@
 
 import gzip
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 from layerwise.llm.revisits import add_canonical_url, resolve_revisits
 from layerwise.llm.warc import parse_records, read_warc
 from layerwise.session import default_settings
 from layerwise.sources.layers import small_table
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 URL = "http://example.org/a"
 NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -51,6 +52,18 @@ def test_files_are_read_with_their_payloads_untouched(spark, tmp_path):
     assert found == sorted((name, body, False) for name, body in (tricky | plain).items())
 
 
+def test_an_archive_inside_a_record_stays_whole_across_splits(spark, tmp_path):
+    archive = b"".join(response(f"inner{n}", 0) for n in range(100))
+    nested = response("served", 0, payload=archive) + record("stored", "resource", archive)
+    (tmp_path / "a.warc").write_bytes(nested + response("last", 0))
+    (tmp_path / "b.warc").write_bytes(b"".join(response(f"p{n}", 0) for n in range(50)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = rows_of(read_warc(spark, str(tmp_path)), "record_id", "payload", "is_truncated")
+    payloads = dict.fromkeys(["last", *(f"p{n}" for n in range(50))], b"body")
+    payloads |= {"served": archive, "stored": archive}
+    assert found == sorted((name, body, False) for name, body in payloads.items())
+
+
 def test_spellings_of_a_url_become_one(spark):
     spellings = {
         "HTTP://Example.ORG:80": "http://example.org/",
@@ -121,6 +134,12 @@ def test_each_revisit_meets_the_latest_earlier_response(spark):
     ]
 
 
+def test_unwanted_payloads_are_dropped_by_a_key_that_is_computed_once(spark, capsys):
+    plan = physical_plan(resolve(spark, [response("full", 0), revisit("again", 1)]), capsys)
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert re.search(r"Left keys \[1]: \[xxhash64\(capture#", plan)
+
+
 def test_broken_and_repeated_records(spark):
     body = b"\xff" * 3_000_000
     records = [None, b"", b"junk\xff", response("cut short", 1)[:-7]]
