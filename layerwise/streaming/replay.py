@@ -10,12 +10,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerwise.session import default_settings
 from layerwise.sources.filesystem import make_folder, matching_paths, move
 from layerwise.sources.line_tables import write_files
 from layerwise.sources.scratch import scratch_folder
 
 WAVES = 3
 
+# A task keeps a file open per wave. Otherwise it first sorts all its rows by wave, in tens of times
+# the memory that they take as Parquet. A task that meets this many waves sorts its remaining rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def replay_rows(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[str]:
     """Deliver rows as Parquet files in no particular order, so that many arrive late."""
@@ -41,7 +46,8 @@ def replay_files(lines: DataFrame, folder: str, waves: int = WAVES) -> Iterator[
 
 def _replay_parquet(rows: DataFrame, folder: str) -> Iterator[str]:
     waiting = f"{scratch_folder(rows.sparkSession, 'replay')}/waiting"
-    rows.write.partitionBy("wave").parquet(waiting)
+    with default_settings(rows.sparkSession, _UNSORTED_WRITE):
+        rows.write.partitionBy("wave").parquet(waiting)
     return _release(waiting, folder, rows.drop("wave"), "parquet")
 
 

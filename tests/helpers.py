@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -129,3 +130,19 @@ def physical_plan(rows: DataFrame, capsys) -> str:
     capsys.readouterr()
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and give what Spark measured of each of its tasks."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    stages = [core.statusStore().taskList(stage_id, 0, 2**31 - 1) for stage_id in stage_ids]
+    return [tasks.apply(n).taskMetrics().get() for tasks in stages for n in range(tasks.size())]

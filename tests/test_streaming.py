@@ -14,12 +14,21 @@ from layerwise.presets import EXAMINATIONS
 from layerwise.queries import streams
 from layerwise.queries.tables import read_table
 from layerwise.sources.batches import BatchTable
-from layerwise.streaming import dedup, resends
+from layerwise.streaming import dedup, replay, resends
 from layerwise.streaming.dedup import stream_recent_dedup
 from layerwise.streaming.figures import stream_cohorts
 from layerwise.streaming.layers import stream_bronze, stream_silver
 from layerwise.streaming.runtime import Schedule, watch_parquet
-from tests.helpers import NOON, PLAIN, exam, exam_table, physical_plan, rows_of, write_landing
+from tests.helpers import (
+    NOON,
+    PLAIN,
+    exam,
+    exam_table,
+    physical_plan,
+    rows_of,
+    task_metrics,
+    write_landing,
+)
 
 
 class CrashingTable(BatchTable):
@@ -125,6 +134,19 @@ def test_copies_collapse_before_the_shuffle(spark, capsys):
     assert plan.index(") MapInArrow") < plan.index(") Exchange")
 
 
+@pytest.mark.parametrize(
+    ("deal", "options", "waves"),
+    [(replay.replay_rows, (), 3), (replay.replay_rows_in_order, ("at", timedelta(days=7)), 12)],
+    ids=["unordered", "in_order"],
+)
+def test_a_replay_holds_no_rows_in_memory_to_sort_them(spark, tmp_path, deal, options, waves):
+    rows = spark.range(0, 2000, 1, 2).selectExpr("id", "timestamp_seconds(id * 3600) AS at")
+    folders = []
+    tasks = task_metrics(spark, lambda: folders.extend(deal(rows, str(tmp_path), *options)))
+    assert max(task.peakExecutionMemory() for task in tasks) == 0
+    assert len(folders) == waves and rows_of(spark.read.parquet(*folders)) == rows_of(rows)
+
+
 def test_a_record_passes_again_once_it_is_forgotten(spark, tmp_path, schedule, deliver):
     output = BatchTable(spark, str(tmp_path / "output"))
     for wave in [[(0, 50), (0, 50)], [(1, 50), (30, 60)], [(31, 50), (31, 60)]]:
