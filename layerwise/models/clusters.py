@@ -5,17 +5,20 @@ several k-means++ runs draw their centres by hash, and all advance together: eac
 is one aggregation that gives every cluster of every run. Only those figures reach this process.
 """
 
-import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, product
-from math import inf
+from itertools import groupby
+from math import ceil, inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from layerwise.analytics.moments import measure_moments
-from layerwise.functions.sql import listed, quoted
+from layerwise.functions.sql import listed, literal, quoted
 from layerwise.sources.scratch import cached
 
 # The clusters have settled when at most this share of the rows would still change cluster.
@@ -24,6 +27,13 @@ _SETTLED_SHARE = 0.005
 _LEAST_GAIN = 0.002
 # Stands in for a centre that is not drawn yet. All points are equally far from it.
 _FAR_AWAY = 1e100
+# Rows per task.
+_FEWEST_ROWS, _MOST_ROWS = 20_000, 1_000_000
+_SUBTOTALS = pa.schema(
+    dict.fromkeys(["run", "id", "size", "moved"], pa.int64())
+    | dict.fromkeys(["cost", "ticket"], pa.float64())
+    | dict.fromkeys(["sums", "candidate"], pa.list_(pa.float64()))
+)
 
 Centres = list[list[float]]
 
@@ -72,20 +82,24 @@ def cluster_records(
 
     runs = [_Run() for _ in range(starts)]
     narrow = points.selectExpr(*axes, f"xxhash64({listed([*row_key, *columns])}) AS draw")
-    with cached(narrow.repartition("draw")) as narrow:
+    with cached(_deal_evenly(narrow, moments.count)) as narrow:
         while active := _worth_a_pass(runs):
             measured = _measure_clusters(narrow, axes, active, k)
             for number, clusters in groupby(measured, lambda cluster: cluster.run):
                 runs[number].advance(list(clusters), k)
 
-    own_distance = f"array({', '.join(f'_to_centres_{n}' for n in range(k))})[_previous]"
-    return _assign(points, axes, {0: _leader(runs)}, k).selectExpr(
-        *map(quoted, records.columns),
-        "_previous AS cluster_id",
-        f"{own_distance} AS squared_distance",
+    return _assign(points, axes, _leader(runs)).selectExpr(
+        *map(quoted, records.columns), "_cluster AS cluster_id", "_distance AS squared_distance"
     )
 
 
+def _deal_evenly(points: DataFrame, count: int) -> DataFrame:
+    """Every pass waits for its last task, so each core gets equally many, all of one size."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = min(ceil(count / _FEWEST_ROWS), cores * ceil(count / cores / _MOST_ROWS))
+    return points.repartition(tasks, "draw")
+
+
 def _leader(runs: list[_Run]) -> _Run:
     """Sums differ by rounding from one execution to the next, which must not change the choice."""
     least = min(run.cost for run in runs)
@@ -105,43 +119,97 @@ def _measure_clusters(
 ) -> list[Row]:
     """One pass: each occupied cluster's size, mean, cost, and points that `moved` into it.
 
-    The point with the least `ticket` is a draw in proportion to squared distance.
+    A run's `candidate` of least `ticket` is a draw in proportion to squared distance. Only runs
+    that lack a centre draw, so the rare pass that finds a cluster emptied is repeated.
     """
-    uniform = f"(shiftrightunsigned(xxhash64(draw, _run, _drawn), 12) + 0.5D) / {2**52}"
-    figures = f"""struct(
-        count(*) AS size, count_if(_centres <> _previous) AS moved, sum(_least_to_centres) AS cost,
-        array({", ".join(f"avg({axis})" for axis in axes)}) AS mean, min(ticket) AS ticket,
-        array({", ".join(f"min_by({axis}, ticket)" for axis in axes)}) AS candidate)"""
-    return sorted(
-        _assign(points, axes, runs, k)
-        .selectExpr("*", f"try_divide(-ln({uniform}), _least_to_centres) AS ticket")
-        .groupBy("_run", "_centres")
-        .agg(F.expr(figures).alias("figures"))
-        .selectExpr("_run AS run", "_centres AS id", "figures.*")
-        .collect()
-    )
-
 
-def _assign(points: DataFrame, axes: list[str], runs: dict[int, _Run], k: int) -> DataFrame:
-    """One row per point and `_run`, with the nearest of its `_centres` and of its `_previous` ones.
-
-    The runs are one constant value rather than code, so that all passes share a compiled plan.
-    """
-    constants = [{"_run": number, "_drawn": len(run.centres)} for number, run in runs.items()]
-    coordinates, distances, choices = [], [], []
-    for kind in ("centres", "previous"):
-        for index, place in product(range(k), range(len(axes))):
-            coordinates.append(f"_{kind}_{index}_{place}")
-            for constant, run in zip(constants, runs.values(), strict=True):
-                known = getattr(run, kind)
-                constant[coordinates[-1]] = known[index][place] if index < len(known) else _FAR_AWAY
-        names = [f"_to_{kind}_{index}" for index in range(k)]
-        for index, name in enumerate(names):
-            squares = (f"pow({axis} - _{kind}_{index}_{n}, 2)" for n, axis in enumerate(axes))
-            distances.append(f"{' + '.join(squares)} AS {name}")
-        least = f"least({', '.join(names)}, DOUBLE('inf'))"
-        cases = " ".join(f"WHEN {name} <= {least} THEN {index}" for index, name in enumerate(names))
-        choices += [f"{least} AS _least_to_{kind}", f"CASE {cases} END AS _{kind}"]
-    fields = ", ".join(["_run int", "_drawn int", *(f"{name} double" for name in coordinates)])
-    each_run = F.inline(F.from_json(F.lit(json.dumps(constants)), f"array<struct<{fields}>>"))
-    return points.select("*", each_run).selectExpr("*", *distances).selectExpr("*", *choices)
+    def measure(drawing: set[int]) -> list[Row]:
+        means = ", ".join(f"sum(sums[{place}]) / sum(size)" for place in range(len(axes)))
+        figures = f"""struct(
+            sum(size) AS size, sum(moved) AS moved, sum(cost) AS cost, array({means}) AS mean,
+            min(ticket) AS ticket, min_by(candidate, ticket) AS candidate)"""
+        return sorted(
+            _subtotal_clusters(points, axes, runs, drawing)
+            .groupBy("run", "id")
+            .agg(F.expr(figures).alias("figures"))
+            .select("run", "id", "figures.*")
+            .collect()
+        )
+
+    drawing = {number for number, run in runs.items() if len(run.centres) < k}
+    clusters = measure(drawing)
+    occupied = Counter(cluster.run for cluster in clusters)
+    lacking = {number for number in runs if occupied[number] < k}
+    return clusters if lacking == drawing else measure(lacking)
+
+
+def _subtotal_clusters(
+    points: DataFrame, axes: list[str], runs: dict[int, _Run], drawing: set[int]
+) -> DataFrame:
+    """One row per Arrow batch and cluster, which spares making a row per point and run."""
+    states = [
+        (number, run.centres or [[_FAR_AWAY] * len(axes)], run.previous)
+        for number, run in runs.items()
+    ]
+
+    # These functions are nested so that executors need not have this library installed.
+    def nearest(values: list[np.ndarray], centres: Centres) -> tuple[np.ndarray, np.ndarray]:
+        """The arithmetic is that of `_assign`, step by step, so that both break ties alike."""
+        ids, least = np.zeros(len(values[0]), np.int32), inf
+        for index, centre in enumerate(centres):
+            distance = 0.0
+            for along, coordinate in zip(values, centre, strict=True):
+                gap = along - coordinate
+                distance += np.square(gap, out=gap)
+            np.maximum(ids, (distance < least) * np.int32(index), out=ids)
+            least = np.minimum(least, distance, out=distance)
+        return ids.astype(np.intp), least
+
+    def draw(values: list[np.ndarray], least: np.ndarray, uniform: np.ndarray) -> dict:
+        with np.errstate(divide="ignore"):
+            tickets = -np.log(uniform) / least
+        place = tickets.argmin()
+        return {"ticket": tickets[place], "candidate": [along[place] for along in values]}
+
+    def subtotals(batch: pa.RecordBatch) -> Iterator[dict]:
+        values = [batch[axis].to_numpy() for axis in axes]
+        for number, centres, previous in states:
+            ids, least = nearest(values, centres)
+            has_moved = ids != (nearest(values, previous)[0] if previous else ids)
+            sizes, moved, costs, *sums = (
+                np.bincount(ids, weights) for weights in (None, has_moved, least, *values)
+            )
+            run = {"run": number}
+            if number in drawing:
+                run |= draw(values, least, batch[f"_uniform_{number}"].to_numpy())
+            for index in np.flatnonzero(sizes):
+                counts = {"id": index, "size": sizes[index], "moved": int(moved[index])}
+                yield run | counts | {"cost": costs[index], "sums": [each[index] for each in sums]}
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(subtotals(batch)), _SUBTOTALS)
+
+    def uniform(number: int) -> str:
+        bits = f"shiftrightunsigned(xxhash64(draw, {number}, {len(runs[number].centres)}), 12)"
+        return f"({bits} + 0.5D) / {2**52} AS _uniform_{number}"
+
+    with_draws = points.selectExpr(*axes, *map(uniform, sorted(drawing)))
+    return with_draws.mapInArrow(on_partition, from_arrow_schema(_SUBTOTALS))
+
+
+def _assign(points: DataFrame, axes: list[str], run: _Run) -> DataFrame:
+    """Add the `_cluster` that the run's previous centres give, and the `_distance` to its mean."""
+
+    def distances(centres: Centres) -> str:
+        squares = (
+            " + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(axes, centre))
+            for centre in centres
+        )
+        return f"array({', '.join(squares)})"
+
+    return (
+        points.selectExpr("*", f"{distances(run.previous)} AS _previous")
+        .selectExpr("*", "INT(array_position(_previous, array_min(_previous))) - 1 AS _cluster")
+        .selectExpr("*", f"{distances(run.centres)}[_cluster] AS _distance")
+    )

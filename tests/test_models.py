@@ -23,7 +23,7 @@ from layerwise.queries import predictions, statistics
 from layerwise.queries.statements import statement
 from layerwise.queries.tables import analysis_records
 from layerwise.sources.layers import small_table
-from tests.helpers import exam, exam_table, rows_of, run_sql
+from tests.helpers import exam, exam_table, physical_plan, rows_of, run_sql
 
 FEATURES, MEASURES = EXAMINATIONS.features, EXAMINATIONS.measures
 
@@ -213,6 +213,30 @@ def test_rare_points_still_get_clusters(spark):
     assert max(rows_of(clustered, "squared_distance")) == pytest.approx((0,), abs=1e-12)
 
 
+def test_a_clustering_pass_makes_no_row_per_point_and_start(spark, capsys, monkeypatch):
+    rows = spark.range(400).selectExpr("id", "id % 2 * 100 + id % 7 AS x", "id % 2 AS y")
+    plans, collect = [], type(rows).collect
+
+    def explain_and_collect(table):
+        plans.append(physical_plan(table, capsys))
+        return collect(table)
+
+    monkeypatch.setattr(type(rows), "collect", explain_and_collect)
+    clustered = clusters.cluster_records(rows, ["x", "y"], ["id"], 2)
+    assert len(plans) > 4 and not any("Generate" in plan for plan in plans)
+    assert set(rows_of(clustered, "y", "cluster_id")) in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
+def test_a_tie_goes_to_the_first_centre_and_an_emptied_cluster_is_drawn_anew(spark):
+    points = small_table(spark, [(0.0, 1), (1.0, 2), (2.0, 3)], "x double, draw long")
+    run = clusters._Run(centres=[[0.0], [9.0], [2.0]], previous=[[0.0], [1.0], [2.0]])
+    measured = clusters._measure_clusters(points, ["x"], {0: run}, 3)
+    figures = [(each.id, each.size, each.moved, each.cost, each.mean) for each in measured]
+    assert figures == [(0, 2, 1, 1, [0.5]), (2, 1, 0, 0, [2])]
+    run.advance(measured, 3)
+    assert run.centres == [[0], [2], [1]]
+
+
 def test_rank_correlation_joins_the_ranks_of_widely_spread_values(spark):
     draws = np.random.default_rng(0).integers(-9, 9, (60, 3)).cumsum(axis=1) * [1, 10**9, 1]
     table = pd.DataFrame(draws, columns=["narrow", "wide", "real"]).astype({"real": float})
