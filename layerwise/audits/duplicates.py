@@ -4,45 +4,51 @@ No function pairs up the rows of a record. Each compares a row with the one row
 for its record.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.contract import TableContract
 from layerwise.functions.sql import quoted
-from layerwise.lineage import INGESTED_AT, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER
+from layerwise.lineage import INGESTED_AT, LINEAGE, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER
 from layerwise.operators.coercion import coerce_numbers
 from layerwise.operators.columns import nan_to_null
 from layerwise.operators.components import connected_components
-from layerwise.operators.dedup import COPIES, aggregate_by, keep_first
+from layerwise.operators.dedup import COPIES, keep_first
 from layerwise.operators.joins import GroupTable
 from layerwise.operators.ordering import number_rows
-from layerwise.operators.packing import Packing
+from layerwise.operators.packing import Key, Packing
 from layerwise.operators.rules import keep_valid, passes
 from layerwise.sources.scratch import cached, stage
 
 _KEPT_ROW = {SOURCE_FILE: "kept_file", ROW_NUMBER: "kept_row_number"}
 
+# Aggregations by record and file give each task about this many rows at most.
+TASK_ROWS = 500_000
+# Copies first meet within stretches of a file, whose row numbers differ only in so many bits.
+_STRETCH_BITS = 12
+
 
 def list_duplicate_groups(typed: DataFrame, contract: TableContract) -> DataFrame:
     """Each repeated record with its kept row, and how often, how widely and when it came."""
-    per_file = aggregate_by(
-        nan_to_null(typed, contract.columns),
-        [*contract.fields, SOURCE_FILE],
-        F.count("*").alias(COPIES),
-        F.min(ROW_NUMBER).alias(ROW_NUMBER),
-        F.min(INGESTED_AT).alias("first_ingested"),
-        F.max(INGESTED_AT).alias("last_ingested"),
-    )
+    per_file = {
+        COPIES: ("sum", "1"),
+        "first_row": ("min", ROW_NUMBER),
+        "first_ingested": ("min", INGESTED_AT),
+        "last_ingested": ("max", INGESTED_AT),
+    }
     facts = {
         "removed_rows": F.sum(COPIES) - 1,
         "file_count": F.count("*"),
         "first_ingested": F.min("first_ingested"),
         "last_ingested": F.max("last_ingested"),
     }
-    records = aggregate_by(
-        per_file,
+    records = _aggregate_over_files(
+        nan_to_null(typed, contract.columns).select(*map(quoted, contract.columns), *LINEAGE),
         contract.fields,
-        F.min(F.struct(*SOURCE_ORDER)).alias("kept"),
+        per_file,
+        F.min(F.struct(SOURCE_FILE, F.col("first_row").alias(ROW_NUMBER))).alias("kept"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
     return records.where("removed_rows > 0").selectExpr(
@@ -81,16 +87,47 @@ def trace_rows(typed: DataFrame, contract: TableContract) -> DataFrame:
 def find_label_conflicts(typed: DataFrame, contract: TableContract) -> DataFrame:
     """The feature combinations whose valid rows carry both labels, which dedup keeps apart."""
     features = [each for each in contract.fields if each.name != contract.label]
-    counts = {f"{contract.label}_{value}_rows": F.col(contract.label) == value for value in (0, 1)}
-    combinations = aggregate_by(
-        keep_valid(typed, contract.rules),
+    counts = {
+        f"{contract.label}_{value}_rows": ("sum", f"IF({quoted(contract.label)} = {value}, 1, 0)")
+        for value in (0, 1)
+    }
+    places = [name for name in SOURCE_ORDER if name in typed.columns]
+    combinations = _aggregate_over_files(
+        keep_valid(typed, contract.rules).select(*map(quoted, contract.columns), *places),
         features,
-        *(F.count_if(has_label).alias(name) for name, has_label in counts.items()),
-        F.count_distinct(SOURCE_FILE).alias("file_count"),
+        counts,
+        *(F.sum(name).alias(name) for name in counts),
+        F.count(SOURCE_FILE).alias("file_count"),
     )
     return combinations.where(F.least(*counts) > 0)
 
 
+def _aggregate_over_files(
+    rows: DataFrame, key: Key, per_file: dict[str, tuple[str, str]], *overall: Column
+) -> DataFrame:
+    """Aggregate by key and file, then by key. `per_file` names a sum, min or max, and of what.
+
+    Most records occur once, so an aggregation holds nearly every row of its task in memory. Spark
+    sizes tasks by compressed bytes, of which a record has few, so here they are sized by rows.
+    A hot key is spread by stretches of its files, and reaches its last task as one row of each.
+    """
+    packing = Packing(rows, key)
+    packed, keys = stage(packing.pack(rows)), [quoted(name) for name in packing.keys]
+    tasks = max(ceil(packed.count() / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    stretch = F.shiftright(ROW_NUMBER, _STRETCH_BITS) if ROW_NUMBER in rows.columns else F.lit(0)
+    return packing.unpack(
+        packed.withColumn("_stretch", stretch)
+        .repartition(tasks, *keys, SOURCE_FILE, "_stretch")
+        .groupBy(*keys, SOURCE_FILE, "_stretch")
+        .agg(*(F.expr(f"{how}({value})").alias(name) for name, (how, value) in per_file.items()))
+        .repartition(tasks, *keys)
+        .groupBy(*keys, SOURCE_FILE)
+        .agg(*(F.expr(f"{how}({quoted(name)})").alias(name) for name, (how, _) in per_file.items()))
+        .groupBy(*keys)
+        .agg(*overall)
+    )
+
+
 def measure_file_overlap(typed: DataFrame, contract: TableContract) -> DataFrame:
     """Per file and `origin_file`: how many of its distinct records that earlier file had first."""
     packing = Packing(typed, contract.fields)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from layerwise.analytics import membership
-from layerwise.lineage import GOLD_AT, SOURCE_ORDER
+from layerwise.audits import duplicates
+from layerwise.lineage import GOLD_AT, INGESTED_AT, ROW_NUMBER, SOURCE_FILE, SOURCE_ORDER
 from layerwise.operators import components, joins, ordering
 from layerwise.operators.dedup import keep_first
 from layerwise.operators.resends import apply_resends
@@ -26,7 +27,7 @@ from layerwise.queries.tables import read_table, typed_bronze
 from layerwise.session import default_settings
 from layerwise.sources.layers import small_table
 from layerwise.sources.scratch import scratch_folder, scratch_scope, stage
-from tests.helpers import large_data_strategies, physical_plan, rows_of, run_sql
+from tests.helpers import exam, large_data_strategies, physical_plan, rows_of, run_sql, task_metrics
 
 
 @pytest.fixture
@@ -48,6 +49,35 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_large):
     assert max(sizes) < 1.3 * 9000 / len(sizes)
 
 
+@pytest.mark.parametrize(
+    ("audit", "columns", "expected"),
+    [
+        (duplicates.find_label_conflicts, ["target_0_rows", "target_1_rows"], [(20000, 20000, 2)]),
+        (
+            duplicates.list_duplicate_groups,
+            ["kept_row_number", "removed_rows"],
+            [(0, 19999, 2), (3, 19999, 2)],
+        ),
+    ],
+    ids=["label_conflicts", "duplicate_groups"],
+)
+def test_audits_by_record_and_file_bound_their_tasks(spark, monkeypatch, audit, columns, expected):
+    monkeypatch.setattr(duplicates, "TASK_ROWS", 4000, raising=False)
+    # Every third row has the same features, and no two others do.
+    cells = exam(oldpeak="IF(id % 3 = 0, 0D, id / 2e4)", target="id % 2") | {
+        SOURCE_FILE: "IF(id < 100000, 'a.csv', 'b.csv')",
+        INGESTED_AT: "timestamp_seconds(id)",
+        ROW_NUMBER: "id",
+    }
+    rows = spark.range(120_000).selectExpr(*(f"{sql} AS {name}" for name, sql in cells.items()))
+
+    def check_result():
+        assert rows_of(audit(rows, EXAMINATIONS), *columns, "file_count") == expected
+
+    tasks = task_metrics(spark, check_result)
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 9000
+
+
 def test_ids_are_gapless_however_the_rows_are_partitioned(spark, as_if_large):
     chance = random.Random(1)
     places = {(chance.choice("aBé"), chance.randrange(-50, 500) ** 3) for _ in range(600)}
